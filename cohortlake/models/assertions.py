@@ -65,7 +65,7 @@ ENDS_NEGATION = "amb|con|with|pacient|paciente"
 # More characters than any cue and the words within its reach take up.
 CONTEXT_LENGTH = 200
 # Brackets each mention while a clause is split. It is a noncharacter, which has no place in a text.
-MARK = "﷐"
+MARK = "\ufdd0"
 
 
 def _whole_words(pattern: str) -> str:

@@ -41,7 +41,8 @@ def lab_profile_clusters(
     Only patients with all of them take part. ``distance`` is how far a patient's standardised profile lies
     from the mean profile of the cluster, and ``n_results`` how many results it rests on.
     """
-    labs = Warehouse(spark, warehouse).table("labs").where(present("patient_ref", "lab_sap_ref") & is_finite("result_num"))
+    usable = present("patient_ref", "lab_sap_ref") & is_finite("result_num")
+    labs = Warehouse(spark, warehouse).table("labs").where(usable)
     frequent = labs.groupBy("lab_sap_ref").count().orderBy(F.desc("count"), "lab_sap_ref").limit(analytes)
     codes = [row.lab_sap_ref for row in frequent.collect()]
     # With too few analytes in the data, the missing ones match nothing and no patient qualifies.
@@ -60,6 +61,6 @@ def lab_profile_clusters(
     assigned = _clustered(profiles, columns, clusters, attempts)
 
     centres = assigned.groupBy("cluster").agg(*(F.avg(name).alias(f"centre_{name}") for name in columns))
-    distance = F.sqrt(sum((F.col(name) - F.col(f"centre_{name}")) ** 2 for name in columns))
-    # One row per cluster.
-    return assigned.join(F.broadcast(centres), "cluster").select("patient_ref", "n_results", "cluster", distance.alias("distance"))
+    distance = F.sqrt(sum((F.col(name) - F.col(f"centre_{name}")) ** 2 for name in columns)).alias("distance")
+    # The broadcast holds one row per cluster.
+    return assigned.join(F.broadcast(centres), "cluster").select("patient_ref", "n_results", "cluster", distance)

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.functions.predicates import decode
+from cohortlake.functions.predicates import all_of, decode
 from cohortlake.operators.cohorts import ANCHOR, around_anchor
 
 # Provision classes: the imaging category, its top level, and the level-2 codes of CT and MRI with their labels.
@@ -17,16 +17,21 @@ MODALITIES = {CT: "TC", MRI: "RMN"}
 ABDOMINAL_CT, ABDOMINAL_MRI = "ct_abdominal", "mri_abdominal"
 
 
+def class_tests(modalities: Sequence[str] = (CT, MRI)) -> dict[str, Column]:
+    """What a provision's classes must say for it to be a study of the modalities."""
+    return {
+        "category": F.col("category") == IMAGING_CATEGORY,
+        "level_1": F.col("level_1_ref") == IMAGING_LEVEL,
+        "level_2": F.col("level_2_ref").isin(*modalities),
+    }
+
+
 def imaging_studies(provisions: DataFrame, codes: DataFrame, modalities: Sequence[str] = (CT, MRI)) -> DataFrame:
     """The studies of the modalities whose ``prov_ref`` is a ``code``, labelled in ``modalitat``.
 
     The label follows the provision's class, whichever set lists its code. Inferred classes do not count.
     """
-    imaging = provisions.where(
-        (F.col("category") == IMAGING_CATEGORY)
-        & (F.col("level_1_ref") == IMAGING_LEVEL)
-        & F.col("level_2_ref").isin(*modalities)
-    )
+    imaging = provisions.where(all_of(class_tests(modalities).values()))
     listed = imaging.join(codes, F.col("prov_ref") == F.col("code"), "left_semi")
     return listed.withColumn("modalitat", decode("level_2_ref", MODALITIES))
 

@@ -39,6 +39,24 @@ def _per_slice(intervals: DataFrame, span: Span, days: int = SLICE_DAYS) -> Data
     return intervals.where(span.holds(span.start)).withColumn("_slice", F.explode(slices))
 
 
+def _in_cells_of(rows: DataFrame, others: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """A pre-filter that keeps the rows whose ``cell`` occurs in ``others``, and by chance a few more.
+
+    Comparing hashes keeps ``others`` narrow, and the rows do not stay partitioned by cell, so a grouping that
+    follows still combines them before its shuffle.
+    """
+    used = others.select(F.xxhash64(*cell).alias("_used"))
+    return rows.join(used, F.xxhash64(*cell) == F.col("_used"), "left_semi")
+
+
+def near_intervals(
+    events: DataFrame, intervals: DataFrame, keys: Sequence[str], span: Span, time: str, slice_days: int = SLICE_DAYS
+) -> DataFrame:
+    """Drop the events that are far from every interval of their key, ahead of more costly exact work."""
+    sliced = events.where(present(*keys, time)).withColumn("_slice", time_slice(time, slice_days))
+    return _in_cells_of(sliced, _per_slice(intervals, span, slice_days), [*keys, "_slice"]).drop("_slice")
+
+
 def interval_join(
     intervals: DataFrame,
     events: DataFrame,
@@ -167,11 +185,11 @@ def window_aggregates(
     )
     edges = windows.where(present(*keys, start)).select("*", F.inline(F.array(opens, closes)))
     edges = edges.withColumn("_block", block("_time"))
-    blocked = events.withColumns({"_time": F.col(time), "_block": block(time)})
+    blocked = events.where(present(*keys, time)).withColumns({"_time": F.col(time), "_block": block(time)})
     if rarer == "windows":
-        blocked = blocked.join(edges.select(*cell), cell, "left_semi")
+        blocked = _in_cells_of(blocked, edges, cell)
     else:
-        edges = edges.join(blocked.select(*cell), cell, "left_semi")
+        edges = _in_cells_of(edges, blocked, cell)
 
     instants = (
         blocked.groupBy(*cell, "_time")

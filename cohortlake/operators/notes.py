@@ -16,6 +16,7 @@ CLEARER_NAMES = {"id": "report_id", "type": "report_type"}
 REPORT_COLUMNS = ("report_id", "creation_date", "report_type", "patient_ref", "episode_ref")
 # Versions that agree in these columns are shown as one note.
 NOTE_COLUMNS = ("report_id", "creation_date", "patient_ref", "episode_ref")
+SECTION_KEY = ("report_id", "version", "section_pos")
 TIE_BREAKERS = ("report_id", "section_id", "section_snippet", "report_type", "patient_ref", "episode_ref")
 LISTING_SIZE = 100
 

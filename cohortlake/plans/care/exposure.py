@@ -37,7 +37,9 @@ def _next_occupants(beds: DataFrame, moves: DataFrame, within: timedelta) -> Dat
     """The exposures of episodes that enter one of the beds soon enough after it was left."""
     arrivals = moves.select("episode_ref", "place_ref", "start_date", (F.col("start_date") - within).alias("since"))
     lowest = {"carrier_ref": Measure(F.min, F.col("carrier_ref"))}
-    exposed = window_aggregates(arrivals, beds, ["place_ref"], "since", within, "time", lowest, True, "events")
+    exposed = window_aggregates(
+        arrivals, beds, ["place_ref"], "since", within, "time", lowest, closed=True, rarer="events"
+    )
     return exposed.select("episode_ref", F.col("start_date").alias("time"), "carrier_ref")
 
 
@@ -71,6 +73,7 @@ def bed_exposure_reach(spark: SparkSession, warehouse: str, hours: int = 24) ->
         if frontier.isEmpty():
             break
         beds = materialize(_beds_left(frontier, moves), "beds-left")
-        frontier = _next_occupants(beds, moves, timedelta(hours=hours)).join(known, ["episode_ref", "time"], "left_anti")
+        exposed = _next_occupants(beds, moves, timedelta(hours=hours))
+        frontier = exposed.join(known, ["episode_ref", "time"], "left_anti")
     log.info("No new exposure after %d hops", hops)
     return first_per_key(known, ["episode_ref"], ["hops", "carrier_ref"]).select("episode_ref", "hops", "carrier_ref")

@@ -38,8 +38,8 @@ def emergency_admission_link(spark: SparkSession, warehouse: str, hours: float =
     """
     source = Warehouse(spark, warehouse)
     visits = _episodes(source, EMERGENCY).select("episode_ref", "patient_ref", "end_date")
-    admissions = _episodes(source, *ADMISSION_TYPES).select("patient_ref", "start_date", "episode_ref", "episode_type_ref")
-    linked = asof_join(visits, admissions, ["patient_ref"], "end_date", "start_date")
+    starts = _episodes(source, *ADMISSION_TYPES).select("patient_ref", "start_date", "episode_ref", "episode_type_ref")
+    linked = asof_join(visits, starts, ["patient_ref"], "end_date", "start_date")
     nearest = F.array_min(_neighbours_within(hours, "end_date", "start_date"))["episode"]
     return linked.withColumn("admission", nearest).select(
         F.col("episode_ref").alias("emergency_ref"),
@@ -103,4 +103,6 @@ def patient_journeys(spark: SparkSession, warehouse: str, hours: float = TRANSFE
         F.min("start_date").alias("journey_start"),
         F.when(F.count("end_date") == F.count("*"), F.max("end_date")).alias("journey_end"),
     )
-    return members.select("episode_ref", "patient_ref", "chain").join(materialize(journeys, "journeys"), "chain").drop("chain")
+    # Spark splits the join of a very long journey over tasks only if the other side is not a pending grouping.
+    described = members.join(materialize(journeys, "journeys"), "chain")
+    return described.drop("chain", "start_date", "end_date")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlake.functions.predicates import decode, present, yes_no
@@ -18,6 +18,17 @@ SEX_LABELS = {1: "Male", 2: "Female", 3: "Other"}
 STAY = Span("admission_date", "effective_discharge_date", closed=True)
 
 
+def _extent() -> list[Column]:
+    """Aggregates for a stay's bounds and its length in whole hours, days and minutes."""
+    admitted, discharged = F.min("start_date"), F.max("effective_end")
+    return [
+        admitted.alias(STAY.start),
+        F.max("end_date").alias("discharge_date"),
+        discharged.alias(STAY.end),
+        *(elapsed(unit, admitted, discharged).alias(f"{unit}s_stay") for unit in ("hour", "day", "minute")),
+    ]
+
+
 def _summarise_stays(moves: DataFrame, units: Sequence[str]) -> DataFrame:
     """One row per stay, with its bounds, its length and its time in each unit."""
     minutes, ranks = {}, []
@@ -27,13 +38,9 @@ def _summarise_stays(moves: DataFrame, units: Sequence[str]) -> DataFrame:
         minutes[f"minutes_{unit.lower()}"] = F.zeroifnull(spent)
         ranks.append(F.when(entered.isNotNull(), unit_rank(spent, entered, F.lit(unit))))
     visited = F.array_compact(F.array(*ranks))
-    admitted, discharged = F.min("start_date"), F.max("effective_end")
     return moves.groupBy(*EPISODE_KEYS, "stay_id").agg(
         F.array_min(visited)["unit"].alias("ou_loc_ref"),
-        admitted.alias(STAY.start),
-        F.max("end_date").alias("discharge_date"),
-        discharged.alias(STAY.end),
-        *(elapsed(unit, admitted, discharged).alias(f"{unit}s_stay") for unit in ("hour", "day", "minute")),
+        *_extent(),
         yes_no(F.max("end_date").isNull()).alias("still_admitted"),
         F.sum("copies").alias("num_movements"),
         F.size(visited).cast("bigint").alias("num_units_visited"),
@@ -84,13 +91,40 @@ def ward_stays(
     return _with_outcomes(stays, source.table("demographics")).orderBy(STAY.start, *EPISODE_KEYS)
 
 
+def _hospital_moves(source: Warehouse, tolerance_minutes: int, as_of: datetime, *columns: str) -> DataFrame:
+    """The bed movements of all units with their ``stay_id`` and any further ``columns``."""
+    moves = bed_movements(source.table("movements"), as_of)
+    moves = moves.select("episode_ref", "ou_loc_ref", "start_date", "effective_end", *columns)
+    return number_stays(moves, "stay_id", tolerance_minutes)
+
+
+def assign_stay_ids(
+    spark: SparkSession, warehouse: str, tolerance_minutes: int = TOLERANCE_MINUTES, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Show the stay that each distinct bed movement belongs to, so that a stay can be traced to its rows."""
+    moves = _hospital_moves(Warehouse(spark, warehouse), tolerance_minutes, as_of, "place_ref", "end_date")
+    return moves.select("episode_ref", "stay_id", "ou_loc_ref", "place_ref", "start_date", "end_date", "copies")
+
+
+def stay_rollup(
+    spark: SparkSession, warehouse: str, tolerance_minutes: int = TOLERANCE_MINUTES, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """List every stay in the hospital with its bounds, its length and the number of units it passed through."""
+    moves = _hospital_moves(Warehouse(spark, warehouse), tolerance_minutes, as_of, "end_date")
+    return moves.groupBy("episode_ref", "stay_id").agg(
+        *_extent(),
+        F.bool_or(F.isnull("end_date")).alias("has_open_movement"),
+        F.sum("copies").alias("num_movements"),
+        F.count_distinct("ou_loc_ref").alias("num_units_visited"),
+    )
+
+
 def unit_time_per_stay(
     spark: SparkSession, warehouse: str, tolerance_minutes: int = TOLERANCE_MINUTES, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """Stitch bed movements into stays across the whole hospital and split each stay's time by unit."""
-    moves = bed_movements(Warehouse(spark, warehouse).table("movements"), as_of)
-    moves = moves.select("episode_ref", "ou_loc_ref", "start_date", "effective_end")
-    per_unit = number_stays(moves, "stay_id", tolerance_minutes).groupBy("episode_ref", "stay_id", "ou_loc_ref").agg(
+    moves = _hospital_moves(Warehouse(spark, warehouse), tolerance_minutes, as_of)
+    per_unit = moves.groupBy("episode_ref", "stay_id", "ou_loc_ref").agg(
         F.sum("copies").alias("n_movements"),
         F.min("start_date").alias("first_entry"),
         F.sum(movement_minutes()).alias("minutes_in_unit"),

@@ -78,7 +78,8 @@ def diagnosis_pairs(spark: SparkSession, warehouse: str, min_patients: int = 5)
         .where(F.col("patients_both") >= min_patients)
     )
     population = has.agg(F.count_distinct("patient_ref")).scalar()
-    lift = F.col("patients_both").cast("double") * population / (F.col("patients_a").cast("double") * F.col("patients_b"))
+    both, first, second = (F.col(name).cast("double") for name in ("patients_both", "patients_a", "patients_b"))
+    lift = both * population / (first * second)
     return (
         pairs.join(common.toDF("category_a", "patients_a"), "category_a")
         .join(common.toDF("category_b", "patients_b"), "category_b")

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.predicates import is_finite, present
+from cohortlake.sources.warehouse import Warehouse
 from cohortlake.vocabulary import EPISODE_KEYS
 
 
-def latest_form_answers(answers: DataFrame, questions: Sequence[str]) -> DataFrame:
+def last_saves(answers: DataFrame, questions: Sequence[str]) -> DataFrame:
     """One row per episode and form from its last save, with a lower-case column for each of ``questions``.
 
     ``answers`` has form_ref, form_date, question_ref and value_num. A question that the last save leaves out
@@ -27,3 +28,8 @@ def latest_form_answers(answers: DataFrame, questions: Sequence[str]) -> DataFra
     latest = saves.groupBy(*form).agg(F.count("*").alias("n_saves"), F.max("save").alias("save"))
     answered = (F.col("save")[name].alias(name) for name in chosen)
     return latest.select(*form, "save.form_date", "n_saves", "save.n_questions", *answered)
+
+
+def latest_form_answers(spark: SparkSession, warehouse: str, questions: Sequence[str]) -> DataFrame:
+    """Turn the answers in the table ``dynamic_forms`` into one row per episode and form, from the last save."""
+    return last_saves(Warehouse(spark, warehouse).table("dynamic_forms"), questions)

@@ -71,3 +71,12 @@ def approx_lab_percentiles(spark: SparkSession, warehouse: str, accuracy: int =
         F.max("result_num").alias("max_value"),
         *(estimates[position].alias(name) for position, name in enumerate(QUANTILES)),
     )
+
+
+def loinc_coverage(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per analyte, show its LOINC code and how many results are in another unit or none, before pooling them."""
+    return loinc_join(spark, warehouse).groupBy("lab_sap_ref", "loinc_code", "canonical_units").agg(
+        F.count("*").alias("n_results"),
+        F.count_if("units_differ").alias("in_other_units"),
+        F.count_if(F.isnull("units")).alias("without_units"),
+    )

@@ -1,17 +1,18 @@
-"""Surgery and pathology. Not every warehouse has these tables, so the jobs take them as DataFrames."""
+"""Surgery and pathology, for warehouses that have these tables."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.predicates import present
 from cohortlake.operators.rows import keep_unmatched, sort_nulls_last
+from cohortlake.sources.warehouse import Warehouse
 
 # The two types of pathology finding.
 LOCATION, HISTOLOGY = "L", "M"
 
 
-def surgery_detail(surgeries: DataFrame, team: DataFrame, timestamps: DataFrame) -> DataFrame:
-    """List surgeries with one row per team task and theatre event, by patient, start and event time.
+def with_tasks_and_events(surgeries: DataFrame, team: DataFrame, timestamps: DataFrame) -> DataFrame:
+    """One row per surgery, team task and theatre event, by patient, start and event time.
 
     A surgery without tasks or without events stays, with nulls on that side.
     """
@@ -26,8 +27,14 @@ def surgery_detail(surgeries: DataFrame, team: DataFrame, timestamps: DataFrame)
     return sort_nulls_last(rows, "patient_ref", "start_date", "event_timestamp", *key, "task_descr")
 
 
-def pathology_pairs(samples: DataFrame, findings: DataFrame) -> DataFrame:
-    """Put each pathology sample's distinct location and histology findings on one row, joined with ``|``."""
+def surgery_detail(spark: SparkSession, warehouse: str) -> DataFrame:
+    """List surgeries with their team tasks and theatre events."""
+    source = Warehouse(spark, warehouse)
+    return with_tasks_and_events(*map(source.table, ("surgery", "surgery_team", "surgery_timestamps")))
+
+
+def with_findings(samples: DataFrame, findings: DataFrame) -> DataFrame:
+    """One row per sample, with its distinct location and histology findings sorted and joined with ``|``."""
     sample = ["case_ref", "sample_ref"]
 
     def described(kind: str) -> Column:
@@ -38,3 +45,9 @@ def pathology_pairs(samples: DataFrame, findings: DataFrame) -> DataFrame:
         described(LOCATION).alias("locations"), described(HISTOLOGY).alias("histologies")
     )
     return samples.select(*sample).where(present(*sample)).distinct().join(summary, sample, "left")
+
+
+def pathology_pairs(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Put each pathology sample's location and histology findings on one row."""
+    source = Warehouse(spark, warehouse)
+    return with_findings(source.table("pathology_sample"), source.table("pathology_diagnostic"))

@@ -27,7 +27,8 @@ lines AS (
 ),
 numbered AS (
     SELECT *,
-           CASE WHEN regexp_full_match(id, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(id AS decimal(38, 12)) END AS n,
+           CASE WHEN regexp_full_match(id, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                THEN TRY_CAST(id AS decimal(38, 12)) END AS n,
            TRY_CAST(if(n - floor(n) = 0.5, floor(n) + abs(floor(n) % 2), round(n)) AS bigint) AS sap
     FROM lines
 ),
@@ -40,6 +41,7 @@ written AS (
     FROM dated
 )
 SELECT workbook, row_no, sap,
-       CASE WHEN regexp_full_match(iso, '\d{4}-\d\d-\d\d') AND iso >= '0001' THEN TRY_CAST(iso AS date) END AS date_of_birth,
+       CASE WHEN regexp_full_match(iso, '\d{4}-\d\d-\d\d') AND iso >= '0001'
+            THEN TRY_CAST(iso AS date) END AS date_of_birth,
        status
 FROM written

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from cohortlake.functions.parsing import local_time
 from cohortlake.functions.predicates import decode
 from cohortlake.functions.times import in_years
-from cohortlake.operators.cohorts import listed_patients
+from cohortlake.operators.cohorts import listed_patients, same_patient
 from cohortlake.operators.imaging import ABDOMINAL_CT, CT, imaging_studies
 from cohortlake.operators.rows import conform_columns, keep_unmatched, union_by_name
-from cohortlake.plans.cohort.spreadsheets import clean_workbooks
+from cohortlake.plans.cohort.spreadsheets import LIST_SHEET, export_list
 from cohortlake.sources.csv_files import export_csv, read_csv
 from cohortlake.sources.files import fingerprint, materialize, require, work_folder
 from cohortlake.sources.rosters import Cohort, open_roster, warn_of_repeats
 from cohortlake.sources.versions import latest_version
 from cohortlake.sources.warehouse import Warehouse
-from cohortlake.sources.workbooks import export_xlsx
+from cohortlake.sources.workbooks import export_xlsx, open_cells
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +49,7 @@ def _with_studies(members: DataFrame, source: Warehouse, groups: GroupYears) ->
     first_years, last_years = zip(*groups.values())
     studies = abdominal_ct(source).where(in_years("start_date", min(first_years), max(last_years)))
     in_own_years = decode("status", {label: in_years("start_date", *years) for label, years in groups.items()})
-    return members.join(studies.withColumnRenamed("patient_ref", "nhc"), "nhc").where(in_own_years)
+    return members.join(studies, same_patient()).where(in_own_years)
 
 
 def _coverage(rows: DataFrame, group: str) -> DataFrame:
@@ -134,7 +134,7 @@ def workbooks_to_ct_extract(
     roster = stage(
         "list",
         fingerprint(spark, workbooks),
-        lambda folder, notes: clean_workbooks(spark, workbooks, folder, notes=notes),
+        lambda folder, notes: export_list(open_cells(spark, workbooks, LIST_SHEET), folder, notes=notes),
     )
     tables = map(source.path, ("demographics", "provisions", "code_sets"))
     extract = stage(

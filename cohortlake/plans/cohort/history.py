@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.predicates import is_finite, present
 from cohortlake.functions.times import elapsed, midnight
-from cohortlake.operators.cohorts import ANCHOR, ANCHOR_WINDOW, WINDOW_MONTHS, anchored_cases, of_cohort
+from cohortlake.operators.cohorts import ANCHOR, ANCHOR_WINDOW, WINDOW_MONTHS, anchored_cases, near_anchors, of_cohort
 from cohortlake.operators.ordered import Measure, running
 from cohortlake.operators.rows import union_by_name
 from cohortlake.sources.rosters import Cohort, open_roster
@@ -61,8 +61,8 @@ def labs_around_anchor(
     """
     source = Warehouse(spark, warehouse)
     cases = anchored_cases(open_roster(source, cohort), months)
-    numeric = source.table("labs").where(present("lab_sap_ref", "extrac_date") & is_finite("result_num"))
-    labs = of_cohort(numeric, cases).withColumnRenamed("patient_ref", "nhc")
+    numeric = source.table("labs").where(present("lab_sap_ref") & is_finite("result_num"))
+    labs = near_anchors(numeric, cases, "extrac_date")
 
     # One row per day, so the calendar bounds the series of any patient and analyte.
     series, day = ["nhc", "lab_sap_ref"], midnight("extrac_date")

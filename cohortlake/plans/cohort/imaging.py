@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.parsing import iso_date
+from cohortlake.functions.predicates import present
+from cohortlake.functions.text import strip
 from cohortlake.functions.times import midnight
 from cohortlake.operators.cohorts import (
     ANCHOR,
@@ -13,13 +15,16 @@ from cohortlake.operators.cohorts import (
     WINDOW_MONTHS,
     anchored_cases,
     around_anchor,
+    near_anchors,
     of_cohort,
 )
+from cohortlake.operators.counts import count_grains
 from cohortlake.operators.imaging import (
     ABDOMINAL_CT,
     ABDOMINAL_MRI,
     IMAGING_CATEGORY,
     MODALITIES,
+    class_tests,
     imaging_studies,
     studies_around_anchor,
 )
@@ -71,6 +76,14 @@ def _per_modality(matches: DataFrame) -> DataFrame:
     return rows.where((F.col("proves") > 0) | (F.col("modalitat") == ALL_MODALITIES))
 
 
+def _envelope(cases: DataFrame) -> DataFrame:
+    return cases.agg(
+        F.count("*").alias("cases"),
+        F.min(ANCHOR_WINDOW.start).cast("date").alias("start_min"),
+        F.date_sub(F.max(ANCHOR_WINDOW.end), 1).alias("start_max"),
+    )
+
+
 def imaging_around_anchor(
     spark: SparkSession,
     warehouse: str,
@@ -107,8 +120,8 @@ def imaging_modality_summary(
     cases = anchored_cases(open_roster(source, cohort), months)
     windows = cases.groupBy("nhc", ANCHOR_WINDOW.start, ANCHOR_WINDOW.end).agg(F.count("*").alias("cases"))
     study_days = (
-        of_cohort(_abdominal_studies(source), cases)
-        .groupBy("patient_ref", "modalitat", midnight("start_date").alias("day"))
+        near_anchors(_abdominal_studies(source), cases, "start_date")
+        .groupBy("nhc", "modalitat", midnight("start_date").alias("day"))
         .agg(F.count("*").alias("studies"))
     )
     pairs = around_anchor(windows, study_days, "day")
@@ -124,8 +137,8 @@ def nearest_imaging_to_anchor(
     """
     source = Warehouse(spark, warehouse)
     cases = anchored_cases(open_roster(source, cohort), months).withColumn("anchor_time", midnight(ANCHOR))
-    studies = of_cohort(_abdominal_studies(source), cases)
-    studies = studies.select(F.col("patient_ref").alias("nhc"), "start_date", "accession_number")
+    studies = near_anchors(_abdominal_studies(source), cases, "start_date")
+    studies = studies.select("nhc", "start_date", "accession_number")
     nearest = asof_join(cases, studies, ["nhc"], "anchor_time", "start_date", simultaneous="following")
     sides = {}
     for side, study in (("before", "previous"), ("after", "following")):
@@ -135,6 +148,11 @@ def nearest_imaging_to_anchor(
     return nearest.withColumns(sides).select("line_no", "nhc", ANCHOR, *sides)
 
 
+def cohort_bounds(spark: SparkSession, warehouse: str, cohort: Cohort = None, months: int = WINDOW_MONTHS) -> DataFrame:
+    """Give the number of cases and the study period that their windows span, as a data request must state it."""
+    return _envelope(anchored_cases(open_roster(Warehouse(spark, warehouse), cohort), months))
+
+
 def cohort_envelope_provisions(
     spark: SparkSession, warehouse: str, cohort: Cohort = None, months: int = WINDOW_MONTHS
 ) -> DataFrame:
@@ -142,8 +160,8 @@ def cohort_envelope_provisions(
     source = Warehouse(spark, warehouse)
     cases = anchored_cases(open_roster(source, cohort), months)
     # As literals the two bounds reach the scan, which can then skip whole files.
-    earliest, latest = (F.lit(day).cast("date") for day in cases.agg(F.min(ANCHOR), F.max(ANCHOR)).first())
-    first_day, last_day = F.add_months(earliest, -months), F.add_months(latest, months)
+    bounds = _envelope(cases).select(F.unix_date("start_min"), F.unix_date("start_max")).first()
+    first_day, last_day = (F.date_from_unix_date(F.lit(day)) for day in bounds)
     imaging = source.table("provisions").where(
         (F.col("category") == IMAGING_CATEGORY)
         & (F.col("start_date") >= midnight(first_day))
@@ -157,3 +175,17 @@ def cohort_envelope_provisions(
         first_day.alias("start_min"),
         last_day.alias("start_max"),
     )
+
+
+def imaging_exclusions(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Count the provisions with an abdominal code by the ``reason`` that keeps them out of the imaging jobs.
+
+    Those jobs compare codes and classes exactly, so a padded code or an inferred class loses a study silently.
+    The reason is the first test that fails, or ``included``.
+    """
+    source = Warehouse(spark, warehouse)
+    codes = source.codes(ABDOMINAL_CT, ABDOMINAL_MRI).distinct()
+    listed = source.table("provisions").join(codes, F.upper(strip("prov_ref")) == F.col("code"))
+    tests = {"code_spelling": F.col("prov_ref") == F.col("code"), **class_tests(), "no_start": present("start_date")}
+    reason = F.coalesce(*(F.when(~test.eqNullSafe(True), name) for name, test in tests.items()), F.lit("included"))
+    return count_grains(listed, [reason.alias("reason")], ["occurrences", "patients"])

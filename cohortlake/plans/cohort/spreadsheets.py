@@ -25,25 +25,19 @@ def _clean_rows(cells: DataFrame, names: list[str]) -> DataFrame:
     """One trimmed row per sheet row that holds anything, with the id and the birth date typed."""
     text = strip("cell_value")
     is_birth_date = (F.col("column_name") == "date_of_birth") & (F.col("cell_type") == "date")
-    value = F.coalesce(F.when(is_birth_date, local_date(text).cast("string")), text)
-    rows = sheets.cells_to_rows(cells.withColumn("cell_value", value), list(dict.fromkeys([*names, *LIST_COLUMNS])))
+    trimmed = cells.withColumn("cell_value", F.coalesce(F.when(is_birth_date, local_date(text).cast("string")), text))
+    rows = sheets.cells_to_rows(trimmed, list(dict.fromkeys([*names, *LIST_COLUMNS])))
     return rows.withColumns({"sap": rounded_id("sap"), "date_of_birth": european_date("date_of_birth")})
 
 
-def clean_workbooks(
-    spark: SparkSession,
-    path: str,
-    output: str,
-    sheet: str = LIST_SHEET,
-    header_row: int = 0,
-    notes: Mapping[str, Any] | None = None,
+def export_list(
+    cells: DataFrame, output: str, sheet: str = LIST_SHEET, header_row: int = 0, notes: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Export the patient lists in ``path`` (XLSX files or a cell table) as one CSV list and return its core.
+    """Export the patient lists in a cell table as one CSV list, and return its id, birth date and label.
 
     Columns are matched across workbooks by their normalised header. The export has the id and every column
-    that holds a value, in the order of workbooks and rows; the result has the id, birth date and label.
+    that holds a value, in the order of workbooks and rows.
     """
-    cells = open_cells(spark, path, sheet)
     columns = materialize(sheets.table_columns(cells, sheet, header_row), "list-columns")
     names = list(dict.fromkeys(["sap", *sheets.column_names(columns)]))
     rows = materialize(_clean_rows(sheets.named_cells(cells, columns, sheet, header_row), names), "clean-list")
@@ -52,20 +46,31 @@ def clean_workbooks(
     return rows.select(*sheets.ROW_KEYS, *LIST_COLUMNS)
 
 
-def inspect_workbooks(spark: SparkSession, path: str, header_row: int = 0) -> DataFrame:
-    """Show the sheets, used columns and row counts in ``path`` without exporting or revealing any data."""
-    return sheets.profile_sheets(open_cells(spark, path), header_row)
+def clean_workbooks(
+    spark: SparkSession,
+    path: str,
+    output: str | None = None,
+    sheet: str = LIST_SHEET,
+    header_row: int = 0,
+    inspect: bool = False,
+) -> DataFrame:
+    """Turn the patient lists in XLSX files, or in a cell table, into one typed list and export it as CSV.
+
+    With ``inspect`` nothing is exported; the result then shows sheets, used columns and row counts, but no data.
+    """
+    if inspect:
+        return sheets.profile_sheets(open_cells(spark, path), header_row)
+    return export_list(open_cells(spark, path, sheet), output or work_folder(spark, "roster"), sheet, header_row)
 
 
 def clean_roster(spark: SparkSession, warehouse: str, output: str | None = None) -> DataFrame:
     """Turn the spreadsheets uploaded to the warehouse into a typed patient list and export it as CSV."""
-    uploads = Warehouse(spark, warehouse).path("workbook_cells")
-    return clean_workbooks(spark, uploads, output or work_folder(spark, "roster"))
+    return clean_workbooks(spark, Warehouse(spark, warehouse).path("workbook_cells"), output)
 
 
-def workbook_profile(spark: SparkSession, warehouse: str, header_row: int = 0) -> DataFrame:
+def workbook_profile(spark: SparkSession, warehouse: str) -> DataFrame:
     """List the uploaded workbooks' sheets with their used columns and row counts, showing no patient data."""
-    return inspect_workbooks(spark, Warehouse(spark, warehouse).path("workbook_cells"), header_row)
+    return clean_workbooks(spark, Warehouse(spark, warehouse).path("workbook_cells"), inspect=True)
 
 
 def workbook_header_map(

@@ -56,8 +56,8 @@ def unnest_sections(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def sections_preview(spark: SparkSession, warehouse: str, limit: int = LISTING_SIZE) -> DataFrame:
     """Show some note sections exactly as stored, for a quick look at the data."""
-    sections = notes.unnest(Warehouse(spark, warehouse).table("clinical_reports"))
-    return sections.withColumnsRenamed(notes.CLEARER_NAMES).select(*REPORT_COLUMNS, "section_id", "section_text").limit(limit)
+    stored = Warehouse(spark, warehouse).table("clinical_reports").withColumnsRenamed(notes.CLEARER_NAMES)
+    return notes.unnest(stored).select(*REPORT_COLUMNS, "section_id", "section_text").limit(limit)
 
 
 def latest_report_version(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -14,7 +14,7 @@ from cohortlake.functions.predicates import any_of, true_labels
 from cohortlake.functions.text import within_edits, words
 from cohortlake.operators import notes
 from cohortlake.operators.counts import count_grains
-from cohortlake.operators.notes import LISTING_SIZE, NOTE_COLUMNS, REPORT_COLUMNS, Search
+from cohortlake.operators.notes import LISTING_SIZE, NOTE_COLUMNS, REPORT_COLUMNS, SECTION_KEY, Search
 from cohortlake.sources.warehouse import Warehouse
 
 HIT_COLUMNS = (*REPORT_COLUMNS, "section_id", "section_snippet")
@@ -72,13 +72,31 @@ def search_latest_reports(
     return notes.newest(current.select(*HIT_COLUMNS), limit)
 
 
+def search_in_context(
+    spark: SparkSession, warehouse: str, pattern: str = vocabulary.ENDOPHTHALMITIS, margin: int = 80
+) -> DataFrame:
+    """Show every matching section by the text around its first match, for review; an opening may lack the match."""
+    hits = notes.matching_sections(Warehouse(spark, warehouse).notes(), Search(pattern))
+    text, wanted = F.lower("section_text"), F.lit(pattern)
+    found = F.regexp_substr(text, wanted)
+    # Not ``regexp_instr``, which counts an emoji as two characters.
+    start = F.length(F.get(F.split(text, wanted, 2), 0)) + 1
+    first = F.greatest(start - margin, F.lit(1))
+    return hits.select(
+        *SECTION_KEY,
+        "section_id",
+        F.regexp_count(text, wanted).alias("n_matches"),
+        start.alias("match_start"),
+        F.substr("section_text", first, start + F.length(found) + margin - first).alias("context"),
+    ).distinct()
+
+
 def text_negation_search(
     spark: SparkSession, warehouse: str, pattern: str = vocabulary.DIABETES, unless: str = vocabulary.DIABETES_DENIED
 ) -> DataFrame:
     """Find all sections that match ``pattern`` and contain none of its negated forms, given in ``unless``."""
     hits = notes.matching_sections(Warehouse(spark, warehouse).notes(), Search(pattern, unless=unless))
-    section = ["report_id", "version", "section_pos"]
-    return hits.select(*section, *vocabulary.EPISODE_KEYS, "section_id", "section_snippet").distinct()
+    return hits.select(*SECTION_KEY, *vocabulary.EPISODE_KEYS, "section_id", "section_snippet").distinct()
 
 
 def history_and_plan(
@@ -119,8 +137,7 @@ def search_term_variants(
 ) -> DataFrame:
     """Find the spellings and typos of search terms that occur in the notes, to widen a pattern with."""
     sections = notes.unnest(Warehouse(spark, warehouse).notes())
-    place = ["report_id", "version", "section_pos"]
-    tokens = sections.select(*place, F.posexplode(words("section_text")).alias("word_pos", "word"))
+    tokens = sections.select(*SECTION_KEY, F.posexplode(words("section_text")).alias("word_pos", "word"))
     close = {term: within_edits("word", term, max_distance) for term in terms}
     # Equal places belong to repeated table rows, which count once.
     hits = tokens.where(any_of(close.values())).distinct()

@@ -65,12 +65,14 @@ def sql_query(
     statement: str = PROVISIONS_BY_EPISODE_TYPE,
     parameters: Mapping[str, Any] = EXAMPLE_PARAMETERS,
     schema: str = PRIMARY,
+    stored_as: str | None = None,
 ) -> DataFrame:
     """Run a SELECT over the warehouse's ``schema.table`` names, with ``:name`` markers bound to values.
 
-    By default it counts, per episode type, the provisions of a period whose description contains a term.
+    ``stored_as`` says which schema the folder is, if not the one that the statement names. The default
+    statement counts, per episode type, the provisions of a period whose description contains a term.
     """
-    return open_schema(spark, {schema: warehouse}, schema).sql(statement, parameters)
+    return open_schema(spark, {stored_as or schema: warehouse}, schema).sql(statement, parameters)
 
 
 def schema_variant(

@@ -1,10 +1,12 @@
 """Defects that make joins lose or multiply rows without any error."""
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlake.functions.predicates import present
 from cohortlake.functions.times import effective_end
 from cohortlake.operators.counts import with_empty_groups
 from cohortlake.operators.intervals import flag_overlaps
@@ -13,6 +15,18 @@ from cohortlake.sources.schemas import SHARED_DATASETS
 from cohortlake.sources.warehouse import Warehouse
 from cohortlake.vocabulary import SNAPSHOT_TIME
 
+# The columns that one would expect to identify a row.
+NATURAL_KEYS = {
+    "roster": ["nhc"],
+    "demographics": ["patient_ref"],
+    "episodes": ["episode_ref"],
+    "movements": ["episode_ref", "start_date"],
+    "provisions": ["accession_number"],
+    "labs": ["patient_ref", "extrac_date", "lab_sap_ref"],
+    "prescriptions": ["patient_ref", "treatment_ref"],
+    "clinical_reports": ["id", "version"],
+}
+
 
 def _labelled(source: Warehouse, *tables: str) -> list[DataFrame]:
     return [source.table(name).withColumn("table_name", F.lit(name)) for name in tables]
@@ -65,3 +79,23 @@ def interval_audit(spark: SparkSession, warehouse: str, as_of: datetime = SNAPSH
     )
     counts = _count_classes(intervals, classes, F.lit(1)).join(overlaps, "table_name", "left")
     return with_empty_groups(counts, listed_values(spark, "table_name", names))
+
+
+def duplicate_key_count(
+    spark: SparkSession, warehouse: str, keys: Mapping[str, Sequence[str]] = NATURAL_KEYS
+) -> DataFrame:
+    """Count, per table, the rows beyond the first of each key. A join on that key multiplies by them."""
+
+    def repeats(table: DataFrame, key: Sequence[str]) -> DataFrame:
+        rows, complete = F.col("count"), present(*key)
+        return table.groupBy(*key).count().agg(
+            F.sum(rows).alias("n_rows"),
+            F.sum(F.when(~complete, rows)).alias("incomplete_keys"),
+            F.sum(F.when(complete, rows - 1)).alias("repeats"),
+            F.max(F.when(complete, rows)).alias("most_rows_per_key"),
+        )
+
+    source = Warehouse(spark, warehouse)
+    return union_by_name(
+        repeats(source.table(name), key).select(F.lit(name).alias("table_name"), "*") for name, key in keys.items()
+    ).fillna(0)

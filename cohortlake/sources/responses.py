@@ -12,14 +12,8 @@ RESPONSE = "data struct<cols: array<struct<name: string>>, rows: array<array<str
 STUDY_COLUMNS = "accession_number string, nhc bigint, prov_descr string, start_date string"
 
 
-def read_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder with one saved response per file, as (``file``, ``payload``)."""
-    texts = spark.read.text(files.require(spark, path, "the saved responses"), wholetext=True)
-    return texts.select(F.input_file_name().alias("file"), F.col("value").alias("payload"))
-
-
 def decode_responses(responses: DataFrame, schema: str, output: str) -> DataFrame:
-    """Store the rows of all responses as a table with the DDL ``schema`` and return it.
+    """Store the rows of all responses, given as (file, payload), as a table with the DDL ``schema``.
 
     Values are found by column name, so responses may order their columns differently. A response that is
     not JSON or carries no result, as when the gateway answers with an error, is quarantined and reported
@@ -46,6 +40,12 @@ def decode_responses(responses: DataFrame, schema: str, output: str) -> DataFram
     return stored.accepted.select(*fields.names)
 
 
+def load_responses(spark: SparkSession, path: str, schema: str, output: str) -> DataFrame:
+    """Decode a folder with one saved gateway response per file into a table with the DDL ``schema``."""
+    texts = spark.read.text(files.require(spark, path, "the saved responses"), wholetext=True)
+    return decode_responses(texts.select(F.input_file_name(), "value").toDF("file", "payload"), schema, output)
+
+
 def decode_studies(responses: DataFrame, output: str) -> DataFrame:
     """Decode saved study lists. Their start times mix winter and summer offsets, and the clock reading counts."""
     studies = decode_responses(responses, STUDY_COLUMNS, output)

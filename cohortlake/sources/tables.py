@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from cohortlake.operators.rows import collect_bounded
 from cohortlake.sources import files
-from cohortlake.sources.versions import Version, latest_version, new_version
+from cohortlake.sources.versions import Version, all_versions, latest_version, new_version
 
 MAX_PARTITIONS = 100_000
 
@@ -35,6 +35,16 @@ def read_table(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, version, version.notes["folders"].values())
 
 
+def superseded_versions(spark: SparkSession, folder: str) -> list[str]:
+    """The version folders of a table or export that it no longer needs, for a retention job to remove."""
+    latest = latest_version(spark, folder)
+    if latest is None:
+        return []
+    needed = {part.partition("/")[0] for part in latest.notes.get("folders", {}).values() if part}
+    older = (version for version in all_versions(spark, folder) if version.number < latest.number)
+    return [version.path for version in older if version.name not in needed]
+
+
 def save_table(rows: DataFrame, folder: str) -> DataFrame:
     """Make ``rows`` the whole table, replacing what an earlier run stored, and read it back."""
     with new_version(rows.sparkSession, folder) as version:
@@ -96,7 +106,7 @@ class PartitionedTable:
         """Make ``rows`` the content of ``partitions``. The rows and the notes become visible together."""
         # Rebalancing merges small partitions into few files and spreads a large one over many tasks.
         placed = rows.withColumn(self.name, self.partition).hint("rebalance", self.name)
-        with new_version(self.spark, self.folder) as version:
+        with new_version(self.spark, self.folder, based_on=self._version) as version:
             version.notes.update(self.notes, **notes)
             emptied = self.notes["folders"] | dict.fromkeys(map(str, partitions))
             version.notes["folders"] = emptied | _write_partitions(placed, version, self.name)
@@ -105,7 +115,8 @@ class PartitionedTable:
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
         """Replace the partitions that ``changes`` fall into with ``combine(their stored rows)``."""
         touched = self.partitions_of(changes)
-        self.replace(touched, combine(self.read(touched)), **notes)
+        if touched or notes:
+            self.replace(touched, combine(self.read(touched)), **notes)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Let ``changes`` replace all stored rows with their keys. The keys must decide the partition."""

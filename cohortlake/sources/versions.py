@@ -14,41 +14,50 @@ from pyspark.sql import SparkSession
 
 from cohortlake.sources import files
 
-FINISHED = "_FINISHED.json"
-
 
 class Version(NamedTuple):
     folder: str
-    name: str
+    number: int
     notes: dict[str, Any]
 
+    @property
+    def name(self) -> str:
+        return f"v{self.number:06d}"
+
     @property
     def path(self) -> str:
         return f"{self.folder}/{self.name}"
 
-
-def _numbers(spark: SparkSession, folder: str) -> list[int]:
-    names = (name for name in files.child_names(spark, folder) if re.fullmatch(r"v\d{6,}", name))
-    return sorted(int(name[1:]) for name in names)
+    @property
+    def marker(self) -> str:
+        return f"{self.path}/_FINISHED.json"
 
 
-def _version(folder: str, number: int) -> Version:
-    return Version(folder, f"v{number:06d}", {})
+def all_versions(spark: SparkSession, folder: str) -> list[Version]:
+    """Every version, finished or not, oldest first and without its notes."""
+    names = (name for name in files.child_names(spark, folder) if re.fullmatch(r"v\d{6,}", name))
+    return [Version(folder, number, {}) for number in sorted(int(name[1:]) for name in names)]
 
 
 def latest_version(spark: SparkSession, folder: str) -> Version | None:
     """The newest finished version with the notes its writer left, or None."""
-    for number in reversed(_numbers(spark, folder)):
-        version = _version(folder, number)
-        marker = f"{version.path}/{FINISHED}"
-        if files.exists(spark, marker):
-            return version._replace(notes=json.loads(files.read_text(spark, marker)))
+    for version in reversed(all_versions(spark, folder)):
+        if files.exists(spark, version.marker):
+            return version._replace(notes=json.loads(files.read_text(spark, version.marker)))
     return None
 
 
 @contextmanager
-def new_version(spark: SparkSession, folder: str) -> Iterator[Version]:
-    """Offer an unused version to write. It is finished, with its notes, if the block ends without error."""
-    version = _version(folder, max(_numbers(spark, folder), default=0) + 1)
+def new_version(spark: SparkSession, folder: str, based_on: Version | None = None) -> Iterator[Version]:
+    """Offer an unused version to write. It is finished, with its notes, if the block ends without error.
+
+    A version that is ``based_on`` another is refused if a later one has been finished meanwhile.
+    """
+    earlier = [based_on] if based_on else all_versions(spark, folder)
+    version = Version(folder, earlier[-1].number + 1 if earlier else 1, {})
+    while files.exists(spark, version.path):
+        if files.exists(spark, version.marker):
+            raise FileExistsError(f"Another run has written {version.path}")
+        version = version._replace(number=version.number + 1)
     yield version
-    files.create_text(spark, f"{version.path}/{FINISHED}", json.dumps(version.notes))
+    files.create_text(spark, version.marker, json.dumps(version.notes))

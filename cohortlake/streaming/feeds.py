@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cohortlake.sources import files
+from cohortlake.sources.files import staged
 from cohortlake.sources.schemas import TABLES, dataset_schema
 
 # State without a watermark outgrows the heap, so it goes to disk unless the session says otherwise.
@@ -15,6 +15,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -57,7 +58,7 @@ class Feed:
 
         def handle(batch: DataFrame, _number: int) -> None:
             # Stored first: the batch is then computed once, and joins see its true size.
-            with files.staged(spark, batch) as rows:
+            with staged(spark, batch) as rows:
                 to_table(rows)
 
         return self.start(spark, changes.writeStream.outputMode("update").foreachBatch(handle), output)

@@ -25,7 +25,8 @@ def maintain_daily_vitals(
     value = (F.col("result_num") + 0.0).alias("value")
     readings = feed.read(spark, "rc").where(wanted).select("patient_ref", "rc_sap_ref", "result_date", value)
     day = ["patient_ref", "rc_sap_ref", "reading_day"]
-    summaries = readings.dropDuplicates().withColumn("reading_day", F.col("result_date").cast("date")).groupBy(*day).agg(
+    unique = readings.dropDuplicates().withColumn("reading_day", F.col("result_date").cast("date"))
+    summaries = unique.groupBy(*day).agg(
         F.count("*").alias("n_readings"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
