@@ -12,13 +12,16 @@ from cohortlake.functions.predicates import is_finite, present
 from cohortlake.sources.files import materialize
 from cohortlake.sources.warehouse import Warehouse
 
+# Means of equal values can differ by this share through floating-point error alone.
+NOISE = 1e-12
+
 
 def _standardised(profiles: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Scale the columns to mean 0 and population deviation 1. A constant column becomes 0."""
     spreads = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
     return profiles.withColumns(
         {
-            name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+            name: (F.col(name) - mean) / deviation if deviation and deviation > NOISE * abs(mean) else F.lit(0.0)
             for name, (mean, deviation) in zip(columns, spreads)
         }
     )
@@ -29,7 +32,9 @@ def _clustered(profiles: DataFrame, columns: Sequence[str], clusters: int, attem
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*columns)))
-    models = (KMeans(k=clusters, seed=seed, tol=1e-2, predictionCol="cluster").fit(points) for seed in range(attempts))
+    # Unlike the default solver, this one copes with fewer distinct profiles than clusters.
+    kmeans = KMeans(k=clusters, tol=1e-2, solver="row", predictionCol="cluster")
+    models = (kmeans.setSeed(seed).fit(points) for seed in range(attempts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 

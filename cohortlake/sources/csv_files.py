@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.operators.rows import sort_nulls_last
 from cohortlake.sources import files
-from cohortlake.sources.versions import Version, new_version
+from cohortlake.sources.versions import Version, latest_version, new_version
 
 BYTE_ORDER_MARK = "\ufeff"
 # ``monotonically_increasing_id`` counts the rows of a task in this many low bits.
@@ -16,18 +16,15 @@ ROW_BITS = 33
 
 
 def read_csv(spark: SparkSession, path: str, order_column: str | None = None) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, with or without a byte order mark.
+    """Read a CSV file, a folder of files with one header, or an export; a byte order mark is optional.
 
     Every field is text, since guessing types would turn the code ``039`` into 39; an empty field is null.
     ``order_column`` grows from line to line and from file to file, in order of name. In a single file it is
     the record's number. A file with quoted line breaks cannot be split, so large inputs should come in parts.
     """
+    export = latest_version(spark, files.require(spark, path, "the CSV input"))
     lines = spark.read.csv(
-        files.require(spark, path, "the CSV input"),
-        header=True,
-        escape='"',
-        multiLine=True,
-        enforceSchema=False,
+        export.path if export else path, header=True, escape='"', multiLine=True, enforceSchema=False
     )
     if order_column is None:
         return lines

@@ -20,7 +20,6 @@ def load_reports(spark: SparkSession, path: str, output: str) -> DataFrame:
         files.require(spark, path, "the report files"),
         schema=f"{schema.toDDL()}, unparsed string",
         multiLine=True,
-        encoding="UTF-8",
         columnNameOfCorruptRecord="unparsed",
     )
     records = scan.withColumn("source_file", F.input_file_name())

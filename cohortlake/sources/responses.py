@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlake.functions.parsing import local_date, local_time
+from cohortlake.operators.rows import keep_unmatched
 from cohortlake.sources import files
 from cohortlake.sources.tables import save_screened
 
@@ -42,8 +43,10 @@ def decode_responses(responses: DataFrame, schema: str, output: str) -> DataFram
 
 def load_responses(spark: SparkSession, path: str, schema: str, output: str) -> DataFrame:
     """Decode a folder with one saved gateway response per file into a table with the DDL ``schema``."""
-    texts = spark.read.text(files.require(spark, path, "the saved responses"), wholetext=True)
-    return decode_responses(texts.select(F.input_file_name(), "value").toDF("file", "payload"), schema, output)
+    scan = spark.read.format("binaryFile").load(files.require(spark, path, "the saved responses"))
+    responses = scan.select(F.input_file_name().alias("file"), F.col("content").cast("string").alias("payload"))
+    # A scan skips files of zero bytes, which are failed downloads and must be reported too.
+    return decode_responses(keep_unmatched(responses, files.scanned_files(scan), ["file"]), schema, output)
 
 
 def decode_studies(responses: DataFrame, output: str) -> DataFrame:

@@ -4,8 +4,11 @@ import inspect
 import math
 import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -43,6 +46,24 @@ def write_warehouse(folder: Path, **datasets: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def note(number: str, version: str, *sections: tuple[str | None, str | None]) -> dict:
+    """A report version with sections given as (code, text)."""
+    parts = [{"section_id": code, "section_index": 0, "section_text": text} for code, text in sections]
+    return {"id": number, "version": version, "sections": parts}
+
+
+def stop_at_call(owner: type, method: str, number: int) -> AbstractContextManager:
+    """Within the block, the ``number``-th call of a method raises ``InterruptedError`` instead of running."""
+    original, calls = getattr(owner, method), count(1)
+
+    def guarded(*arguments, **options):
+        if next(calls) == number:
+            raise InterruptedError
+        return original(*arguments, **options)
+
+    return patch.object(owner, method, guarded)
+
+
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows in the order they come in, optionally only some columns."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
