@@ -61,6 +61,7 @@ def _add_job(commands: Any, job: Callable) -> None:
         if parameter.annotation is Feed:
             command.add_argument("--feed", required=True, help="folder in which the files arrive")
             command.add_argument("--files-per-batch", type=int)
+            command.add_argument("--state-partitions", type=int)
             command.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
         elif settings := _how_to_read(parameter.annotation):
             required = parameter.default is parameter.empty
@@ -89,7 +90,7 @@ def _run(job: Callable, options: dict[str, Any]) -> None:
     to_csv, to_table = options.pop("to_csv", None), options.pop("to_table", None)
     show = options.pop("show", SHEETS_SHOWN if options.get("inspect") else None)
     if "feed" in options:
-        pace = {name: options.pop(name) for name in ("files_per_batch", "every") if name in options}
+        pace = {name: options.pop(name) for name in ("files_per_batch", "every", "state_partitions") if name in options}
         options["feed"] = Feed(options["feed"], **pace)
     if "warehouse" in options:
         source = Warehouse(spark, options["warehouse"])

@@ -28,7 +28,8 @@ def conform_columns(rows: DataFrame, schema: str) -> DataFrame:
 
 
 def sort_nulls_last(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.orderBy(*map(F.asc_nulls_last, columns))
+    """Sort ascending. Ties go by the partition they come from, so that a mass of them is not one task's."""
+    return rows.orderBy(*map(F.asc_nulls_last, columns), F.spark_partition_id())
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

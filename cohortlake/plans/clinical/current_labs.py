@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.functions.predicates import all_of, present
+from cohortlake.functions.predicates import present
 from cohortlake.functions.times import instant
 from cohortlake.operators.rows import first_per_key
-from cohortlake.sources.files import fingerprint, work_folder
+from cohortlake.sources.files import work_folder
 from cohortlake.sources.tables import PartitionedTable, period_number, read_table, save_screened
 from cohortlake.sources.warehouse import Warehouse
 
@@ -46,6 +46,14 @@ def merge_load(labs: DataFrame, output: str, name: str, content: str = "", perio
     return True
 
 
+def _load(start: datetime | None, end: datetime | None) -> tuple[str, Column]:
+    """The name of the load between two cutoffs, and the test for its rows."""
+    name = "-".join(f"{moment:%Y%m%dT%H%M%S}" if moment else "open" for moment in (start, end))
+    loaded = F.col("load_date")
+    in_time = loaded < instant(end) if end else F.lit(True)
+    return name, in_time & (loaded >= instant(start)) if start else in_time | loaded.isNull()
+
+
 def labs_incremental_merge(
     spark: SparkSession,
     warehouse: str,
@@ -56,15 +64,13 @@ def labs_incremental_merge(
     """Bring the table of current lab results up to date load by load, and return it.
 
     The ``cutoffs`` divide the warehouse's results into loads by ``load_date``; undated rows go with the first.
-    After a stop it continues with the first unfinished load. ``period`` (year, month or day) divides the table
-    and should be about as long as a load.
+    A later run merges only the loads that are unfinished or have gained rows. ``period`` (year, month or day)
+    divides the table and should be about as long as a load.
     """
-    source, output = Warehouse(spark, warehouse), output or work_folder(spark, "current-labs")
-    content, loaded = fingerprint(spark, source.path("measurements")), F.col("load_date")
-    for start, end in pairwise([None, *sorted(cutoffs), None]):
-        bounds = [loaded >= instant(start)] if start else []
-        bounds += [loaded < instant(end)] if end else []
-        in_load = all_of(bounds) if start else all_of(bounds) | loaded.isNull()
-        name = "-".join(f"{moment:%Y%m%dT%H%M%S}" if moment else "open" for moment in (start, end))
-        merge_load(source.table("labs").where(in_load), output, name, content, period)
+    labs, output = Warehouse(spark, warehouse).table("labs"), output or work_folder(spark, "current-labs")
+    loads = dict(_load(start, end) for start, end in pairwise([None, *sorted(cutoffs), None]))
+    which = F.coalesce(*(F.when(rows, name) for name, rows in loads.items()))
+    contents = dict(labs.groupBy(which).agg(F.concat_ws(" rows up to ", F.count("*"), F.max("load_date"))).collect())
+    for name, rows in loads.items():
+        merge_load(labs.where(rows), output, name, contents.get(name, ""), period)
     return read_table(spark, f"{output}/current")

@@ -20,10 +20,12 @@ def with_tasks_and_events(surgeries: DataFrame, team: DataFrame, timestamps: Dat
     surgery, event = ["patient_ref", *key, "start_date", "end_date"], ["event_descr", "event_timestamp"]
     numbers = surgeries.select(*key).distinct()
     rows = surgeries.select(*surgery)
-    for child in (team.select(*key, "task_descr"), timestamps.select(*key, *event)):
-        padded = keep_unmatched(child.where(present(*key)), numbers, key).withColumnRenamed(*key, "parent")
-        rows = rows.join(padded, F.col("surgery_ref").eqNullSafe(F.col("parent"))).drop("parent")
-    # The last keys also spread the rows of one large surgery over the sort's tasks.
+    for step, child in enumerate([team.select(*key, "task_descr"), timestamps.select(*key, *event)]):
+        # As a struct the key also matches a surgery without a number to its placeholder. The step gives each
+        # join a shuffle of its own, without which Spark would not split a surgery with very many rows.
+        link = F.struct(*key, F.lit(step))
+        padded = keep_unmatched(child.where(present(*key)), numbers, key).withColumn("link", link).drop(*key)
+        rows = rows.join(padded, link == F.col("link")).drop("link")
     return sort_nulls_last(rows, "patient_ref", "start_date", "event_timestamp", *key, "task_descr")
 
 

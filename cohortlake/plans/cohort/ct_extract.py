@@ -1,7 +1,9 @@
 """Abdominal CT of a cohort whose groups each have their own years of interest. Logs give counts only."""
 
+import json
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,12 +13,13 @@ from cohortlake.functions.predicates import decode
 from cohortlake.functions.times import in_years
 from cohortlake.operators.cohorts import listed_patients, same_patient
 from cohortlake.operators.imaging import ABDOMINAL_CT, CT, imaging_studies
-from cohortlake.operators.rows import conform_columns, keep_unmatched, union_by_name
+from cohortlake.operators.rows import keep_unmatched, union_by_name
 from cohortlake.plans.cohort.spreadsheets import LIST_SHEET, export_list
-from cohortlake.sources.csv_files import export_csv, read_csv
+from cohortlake.sources.csv_files import export_csv
 from cohortlake.sources.files import fingerprint, materialize, require, work_folder
 from cohortlake.sources.rosters import Cohort, open_roster, warn_of_repeats
-from cohortlake.sources.versions import latest_version
+from cohortlake.sources.tables import read_table, save_table
+from cohortlake.sources.versions import up_to_date
 from cohortlake.sources.warehouse import Warehouse
 from cohortlake.sources.workbooks import export_xlsx, open_cells
 
@@ -24,12 +27,10 @@ log = logging.getLogger(__name__)
 
 GroupYears = Mapping[str, tuple[int, int]]
 
-# First and last year for each group label: colorectal cancer, and Lynch syndrome under surveillance.
+# First and last year for each group label: the cancer group and the surveillance group.
 GROUP_YEARS = {"CRC": (2006, 2026), "LynchP": (2020, 2024)}
 # The extract is read in Spanish.
 SEX_LABELS = {1: "Hombre", 2: "Mujer", 3: "Otro"}
-EXTRACT_COLUMNS = """estado string, nhc bigint, fecha_nacimiento date, sexo string, episodio_sap bigint,
-    fecha_prueba date, hora_prueba string, prestacion string, descripcion string, accession_number string"""
 EXTRACT_ORDER = ("estado", "nhc", "fecha_prueba", "hora_prueba", "accession_number")
 
 
@@ -64,27 +65,27 @@ def _coverage(rows: DataFrame, group: str) -> DataFrame:
 def _extract(source: Warehouse, cohort: Cohort, groups: GroupYears) -> DataFrame:
     roster = open_roster(source, cohort)
     warn_of_repeats(roster)
-    people = source.table("demographics").select(
-        F.col("patient_ref").alias("nhc"),
-        F.col("birth_date").alias("fecha_nacimiento"),
-        decode("sex", SEX_LABELS).alias("sexo"),
-    )
+    people = source.table("demographics").select(F.col("patient_ref").alias("nhc"), "birth_date", "sex")
     members = _members(roster, groups).join(people, "nhc", "left")
     studies = materialize(_with_studies(members, source, groups), "ct-studies")
-    rows = keep_unmatched(studies, members, ["nhc"]).withColumns(
-        {
-            "estado": F.col("status"),
-            "episodio_sap": F.col("episode_ref"),
-            "fecha_prueba": F.col("start_date").cast("date"),
-            "hora_prueba": local_time("start_date"),
-            "prestacion": F.col("prov_ref"),
-            "descripcion": F.col("prov_descr"),
-        }
+    return keep_unmatched(studies, members, ["nhc"]).select(
+        F.col("status").alias("estado"),
+        "nhc",
+        F.col("birth_date").alias("fecha_nacimiento"),
+        decode("sex", SEX_LABELS).alias("sexo"),
+        F.col("episode_ref").alias("episodio_sap"),
+        F.col("start_date").cast("date").alias("fecha_prueba"),
+        local_time("start_date").alias("hora_prueba"),
+        F.col("prov_ref").alias("prestacion"),
+        F.col("prov_descr").alias("descripcion"),
+        "accession_number",
     )
-    extract = materialize(conform_columns(rows, EXTRACT_COLUMNS), "ct-extract")
-    for counts in _coverage(extract, "estado").collect():
+
+
+def _export(extract: DataFrame, output: str, notes: Mapping[str, str] | None = None) -> None:
+    log.info("Wrote %s", export_csv(extract, output, EXTRACT_ORDER, notes=notes).path)
+    for counts in sorted(_coverage(extract, "estado").collect()):
         log.info("%s: %d studies, in %d of %d patients", *counts)
-    return extract
 
 
 def ct_cohort_extract(
@@ -100,8 +101,8 @@ def ct_cohort_extract(
     A patient counts once, under the label of their first line, and keeps one row even without a study.
     The export is sorted CSV; ``xlsx_output`` adds the same rows as workbooks.
     """
-    extract = _extract(Warehouse(spark, warehouse), cohort, groups)
-    log.info("Wrote %s", export_csv(extract, output or work_folder(spark, "ct-export"), EXTRACT_ORDER).path)
+    extract = materialize(_extract(Warehouse(spark, warehouse), cohort, groups), "ct-extract")
+    _export(extract, output or work_folder(spark, "ct-export"))
     if xlsx_output:
         log.info("Wrote %s", export_xlsx(extract, xlsx_output, EXTRACT_ORDER).path)
     return extract
@@ -114,36 +115,26 @@ def workbooks_to_ct_extract(
     output: str | None = None,
     groups: GroupYears = GROUP_YEARS,
 ) -> DataFrame:
-    """Go from spreadsheets to a cleaned list (``output/list``) and on to its CT extract (``output/extract``).
+    """Go from spreadsheets through a cleaned list to its CT extract, and return the patients and study days.
 
-    ``workbooks`` defaults to the warehouse's uploads. Run again with the same output, it reuses each stage
-    that finished on the same inputs. It returns the patients and study days of the written extract.
+    ``workbooks`` defaults to the warehouse's uploads. The stages are folders of ``output``: ``list`` (CSV),
+    ``table`` and ``extract`` (CSV). A second run reuses each stage that finished on the same inputs.
     """
     source, output = Warehouse(spark, warehouse), output or work_folder(spark, "ct-chain")
     workbooks = require(spark, workbooks or source.path("workbook_cells"), "the workbooks")
 
-    def stage(name: str, inputs: str, write: Callable[[str, dict[str, str]], object]) -> str:
-        folder, notes = f"{output}/{name}", {"inputs": inputs}
-        finished = latest_version(spark, folder)
-        if finished is not None and finished.notes == notes:
-            log.info("Reusing %s", finished.path)
-            return finished.path
-        write(folder, notes)
-        return latest_version(spark, folder).path
-
-    roster = stage(
-        "list",
-        fingerprint(spark, workbooks),
-        lambda folder, notes: export_list(open_cells(spark, workbooks, LIST_SHEET), folder, notes=notes),
-    )
-    tables = map(source.path, ("demographics", "provisions", "code_sets"))
-    extract = stage(
-        "extract",
-        f"{fingerprint(spark, roster, *tables)} {sorted(groups.items())}",
-        lambda folder, notes: export_csv(_extract(source, roster, groups), folder, EXTRACT_ORDER, notes=notes),
-    )
-    written = conform_columns(read_csv(spark, extract), EXTRACT_COLUMNS)
-    return written.select("estado", "nhc", "fecha_nacimiento", "accession_number", "fecha_prueba")
+    def clean(folder: str, notes: Mapping[str, str]) -> None:
+        export_list(open_cells(spark, workbooks, LIST_SHEET), folder, notes=notes)
+
+    def extract(folder: str, notes: Mapping[str, str]) -> None:
+        save_table(_extract(source, roster.path, groups), folder, notes)
+
+    roster = up_to_date(spark, f"{output}/list", fingerprint(spark, workbooks), clean)
+    tables = fingerprint(spark, *map(source.path, ("demographics", "provisions", "code_sets")))
+    table = up_to_date(spark, f"{output}/table", json.dumps([roster.name, tables, groups], sort_keys=True), extract)
+    rows = read_table(spark, table.folder)
+    up_to_date(spark, f"{output}/extract", table.name, partial(_export, rows))
+    return rows.select("estado", "nhc", "fecha_nacimiento", "accession_number", "fecha_prueba")
 
 
 def ct_coverage_summary(

@@ -62,16 +62,18 @@ def table_scan(spark: SparkSession, warehouse: str, schema: str = PRIMARY) -> Da
 def sql_query(
     spark: SparkSession,
     warehouse: str,
-    statement: str = PROVISIONS_BY_EPISODE_TYPE,
-    parameters: Mapping[str, Any] = EXAMPLE_PARAMETERS,
+    statement: str | None = None,
+    parameters: Mapping[str, Any] | None = None,
     schema: str = PRIMARY,
     stored_as: str | None = None,
 ) -> DataFrame:
     """Run a SELECT over the warehouse's ``schema.table`` names, with ``:name`` markers bound to values.
 
     ``stored_as`` says which schema the folder is, if not the one that the statement names. The default
-    statement counts, per episode type, the provisions of a period whose description contains a term.
+    statement counts, per episode type, the provisions from ``lo`` up to ``hi`` that are described with a ``term``.
     """
+    if statement is None:
+        statement, parameters = PROVISIONS_BY_EPISODE_TYPE, {**EXAMPLE_PARAMETERS, **(parameters or {})}
     return open_schema(spark, {stored_as or schema: warehouse}, schema).sql(statement, parameters)
 
 

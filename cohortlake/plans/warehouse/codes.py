@@ -1,6 +1,6 @@
 """Finding codes. The warehouse has almost no dictionaries; each fact row carries its code's description."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,8 +51,14 @@ EXAMPLE_TERMS = {
 SKETCH_BITS = 14
 
 
-def _coded_rows(source: Warehouse, label: str, kinds: Iterable[str]) -> DataFrame:
-    columns = {kind: CODE_COLUMNS[kind] for kind in kinds}
+def _code_columns(kinds: Collection[str]) -> dict[str, CodeColumn]:
+    if unknown := set(kinds) - CODE_COLUMNS.keys():
+        raise ValueError(f"No kind of code {', '.join(sorted(unknown))}. These exist: {', '.join(CODE_COLUMNS)}")
+    return {kind: CODE_COLUMNS[kind] for kind in kinds}
+
+
+def _coded_rows(source: Warehouse, label: str, kinds: Collection[str]) -> DataFrame:
+    columns = _code_columns(kinds)
     parts = {kind: Part(table, present(code), code=code, descr=descr) for kind, (table, code, descr) in columns.items()}
     return source.stack(label, parts, keep=["patient_ref"])
 
@@ -66,9 +72,8 @@ def code_lookup(
     ``regex`` the terms are regular expressions.
     """
     parts = {}
-    for kind, wanted in terms.items():
-        table, code, descr = CODE_COLUMNS[kind]
-        wanted = [wanted] if isinstance(wanted, str) else wanted
+    for kind, (table, code, descr) in _code_columns(terms).items():
+        wanted = [terms[kind]] if isinstance(terms[kind], str) else terms[kind]
         found = F.col(descr).rlike("|".join(wanted)) if regex else contains_any(descr, wanted)
         parts[kind] = Part(table, found, code=code, descr=descr)
     return Warehouse(spark, warehouse).stack("lookup", parts).distinct()

@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.functions.times import instant
-from cohortlake.sources.files import qualified, work_folder
+from cohortlake.sources.files import exists, qualified, work_folder
 from cohortlake.sources.schemas import locate
 from cohortlake.sources.warehouse import Warehouse
 
@@ -81,14 +81,15 @@ class Schema:
 
 
 def open_schema(spark: SparkSession, folders: Mapping[str, str], requested: str = PRIMARY) -> Schema:
-    """Pick a schema among those that exist, given as schema name to warehouse folder.
+    """Pick a schema, given each one's warehouse folder. A schema exists if its folder does.
 
     The validation schema stands in for a missing primary one, never the other way.
     """
+    existing = sorted(name for name, folder in folders.items() if exists(spark, folder))
     candidates = [requested, VALIDATION] if requested == PRIMARY else [requested]
-    name = next((candidate for candidate in candidates if candidate in folders), None)
+    name = next((candidate for candidate in candidates if candidate in existing), None)
     if name is None:
-        raise LookupError(f"No schema {requested}. These exist: {', '.join(sorted(folders)) or 'none'}")
+        raise LookupError(f"No schema {requested}. These exist: {', '.join(existing) or 'none'}")
     if name != requested:
         log.warning("No schema %s; using %s", requested, name)
     return Schema(name, requested, Warehouse(spark, folders[name]))

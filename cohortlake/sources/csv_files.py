@@ -15,7 +15,7 @@ BYTE_ORDER_MARK = "\ufeff"
 ROW_BITS = 33
 
 
-def read_csv(spark: SparkSession, path: str, order_column: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, order_column: str) -> DataFrame:
     """Read a CSV file, a folder of files with one header, or an export; a byte order mark is optional.
 
     Every field is text, since guessing types would turn the code ``039`` into 39; an empty field is null.
@@ -26,8 +26,6 @@ def read_csv(spark: SparkSession, path: str, order_column: str | None = None) ->
     lines = spark.read.csv(
         export.path if export else path, header=True, escape='"', multiLine=True, enforceSchema=False
     )
-    if order_column is None:
-        return lines
     position = F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1) + 1
     order = F.shiftleft("_file_no", ROW_BITS) + F.col(order_column)
     return (

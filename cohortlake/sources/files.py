@@ -50,6 +50,8 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_folder(spark: SparkSession, folder: str) -> None:
     system, location = _locate(spark, folder)
+    if system.exists(location):
+        raise FileExistsError(f"{folder} already exists")
     system.mkdirs(location)
 
 

@@ -1,6 +1,6 @@
 """Result tables in Parquet. The notes of a table's latest version name the folders that make it up."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,11 +45,11 @@ def superseded_versions(spark: SparkSession, folder: str) -> list[str]:
     return [version.path for version in older if version.name not in needed]
 
 
-def save_table(rows: DataFrame, folder: str) -> DataFrame:
+def save_table(rows: DataFrame, folder: str, notes: Mapping[str, Any] | None = None) -> DataFrame:
     """Make ``rows`` the whole table, replacing what an earlier run stored, and read it back."""
     with new_version(rows.sparkSession, folder) as version:
         rows.write.parquet(version.path)
-        version.notes.update(schema=rows.schema.jsonValue(), folders={"all": version.name})
+        version.notes.update(notes or {}, schema=rows.schema.jsonValue(), folders={"all": version.name})
     return _read(rows.sparkSession, version, [version.name])
 
 

@@ -5,8 +5,9 @@ The output is the newest finished one. An output folder takes one writer at a ti
 """
 
 import json
+import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 
 from cohortlake.sources import files
 
+log = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     folder: str
@@ -61,3 +64,13 @@ def new_version(spark: SparkSession, folder: str, based_on: Version | None = Non
         version = version._replace(number=version.number + 1)
     yield version
     files.create_text(spark, version.marker, json.dumps(version.notes))
+
+
+def up_to_date(spark: SparkSession, folder: str, inputs: str, write: Callable[..., object]) -> Version:
+    """Reuse the latest version if it was made from ``inputs``; otherwise call ``write(folder, notes=...)``."""
+    latest = latest_version(spark, folder)
+    if latest is not None and latest.notes.get("inputs") == inputs:
+        log.info("Reusing %s", latest.path)
+        return latest
+    write(folder, notes={"inputs": inputs})
+    return latest_version(spark, folder)

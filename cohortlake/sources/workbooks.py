@@ -89,7 +89,10 @@ def read_sheet(spark: SparkSession, path: str, sheet: str, header_row: int = 0)
 
 
 def write_workbooks(cells: DataFrame, folder: str) -> None:
-    """Write a cell table as one file per ``workbook``. A value that does not read as its type becomes text."""
+    """Write a cell table as one file per ``workbook`` into a new folder that PyArrow can reach.
+
+    A value that does not read as its type becomes text.
+    """
     kind, value = F.col("cell_type"), F.col("cell_value")
     is_number = (kind == "number") & value.rlike(DECIMAL_NUMBER) & is_finite(value.try_cast("double"))
     is_date = (kind == "date") & iso_timestamp(value).isNotNull()
@@ -101,6 +104,8 @@ def write_workbooks(cells: DataFrame, folder: str) -> None:
     def pack(rows: Iterator[Row]) -> None:
         system, root = FileSystem.from_uri(address)
         for name, workbook in groupby(rows, lambda row: row[0]):
+            if "/" in name:
+                raise ValueError("A workbook's name must be a plain file name")
             # Renaming a finished draft keeps a lost or repeated task from leaving half a file.
             draft = f"{root}/.{uuid.uuid4().hex}.draft"
             with system.open_output_stream(draft) as file:

@@ -2,5 +2,5 @@
 
 Each job returns a started ``StreamingQuery`` and keeps its table and its progress under one ``output`` folder.
 Started again with that folder, it goes on where it stopped. Hospital rows can arrive months late and must
-still count, so no job sets a watermark.
+still count, so no job sets a watermark unless it is asked to.
 """

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cohortlake.session import temporary_settings
 from cohortlake.sources.files import staged
 from cohortlake.sources.schemas import TABLES, dataset_schema
 
@@ -24,11 +25,13 @@ class Feed:
     """A folder in which files shaped like a warehouse dataset appear.
 
     With ``every``, such as ``"5 minutes"``, a stream keeps watching it; otherwise it stops when it has caught up.
+    ``state_partitions`` replaces the session's shuffle partitions, which a stream's first start fixes for good.
     """
 
     folder: str
     files_per_batch: int = 1_000
     every: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A stream of one warehouse table's rows, with its declared schema."""
@@ -39,15 +42,12 @@ class Feed:
 
     def start(self, spark: SparkSession, writer: DataStreamWriter, output: str) -> StreamingQuery:
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
+        settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings when it starts, so they can be put back right away.
-        added = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-        for key, value in added.items():
-            spark.conf.set(key, value)
-        try:
+        with temporary_settings(spark, settings):
             return writer.option("checkpointLocation", f"{output}/progress").start()
-        finally:
-            for key in added:
-                spark.conf.unset(key)
 
     def apply(self, changes: DataFrame, output: str, to_table: Callable[[DataFrame], None]) -> StreamingQuery:
         """Pass each batch of new or changed rows to ``to_table``.

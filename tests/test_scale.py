@@ -1,7 +1,6 @@
 """What the plans must look like to hold up on a cluster, checked with broadcasting out of the way."""
 
 import re
-from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortlake.jobs import all_jobs
 from cohortlake.operators.cohorts import of_cohort
 from cohortlake.operators.ordered import Measure, number_runs, running
+from cohortlake.session import temporary_settings
 from tests.support import sql_file
 
 JOBS = all_jobs()
@@ -23,18 +23,6 @@ LAZY = [
 ]
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 @pytest.fixture(autouse=True)
 def as_if_large(spark):
     large = {
@@ -43,7 +31,7 @@ def as_if_large(spark):
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.maxMetadataStringLength": "5000",
     }
-    with settings(spark, large):
+    with temporary_settings(spark, large):
         yield
 
 
@@ -109,7 +97,7 @@ def test_a_cohort_join_is_split_even_when_a_grouping_by_patient_follows(spark, o
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, small):
+    with temporary_settings(spark, small):
         latest = one_patient.groupBy("patient_ref").agg(F.max("time"))
         latest.collect()
         assert "skew=true" in plan(latest)

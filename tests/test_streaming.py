@@ -57,6 +57,15 @@ def test_daily_vitals(spark, deliver, output, lose_last_commit):
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_closed_days_ignore_late_readings(spark, deliver, output):
+    heart_rate = {"source": "rc", "patient_ref": 1, "rc_sap_ref": "FC", "result_num": 60.0}
+    for times in (["2024-01-01 10:00", "2024-05-20 10:00"], ["2024-06-01"], ["2024-01-01 11:00", "2024-05-20 11:00"]):
+        rows = [heart_rate | {"result_date": at(time)} for time in times]
+        deliver(vitals.maintain_daily_vitals, "measurements", rows, close_after_days=30)
+    counts = vitals.daily_vitals(spark, output).select("reading_day", "n_readings")
+    assert_rows(counts, [(date(2024, 1, 1), 1), (date(2024, 5, 20), 2), (date(2024, 6, 1), 1)])
+
+
 def test_imaging_matches(spark, deliver, output, tmp_path, lose_last_commit):
     codes = [{"set_name": "mri_abdominal", "kind": "provision", "code": "9530"}]
     static = write_warehouse(tmp_path / "static", code_sets=codes)

@@ -54,12 +54,12 @@ def test_a_parameter_is_only_ever_a_value(spark, awkward):
     assert result.isEmpty() and result.dtypes == [("accession_number", "string"), ("category", "int")]
 
 
-def test_fallback_goes_one_way(spark):
-    both = {PRIMARY: "one", VALIDATION: "two"}
-    assert [open_schema(spark, both, name).warehouse.folder for name in both] == ["one", "two"]
-    assert open_schema(spark, {VALIDATION: "two"}).used_fallback and not open_schema(spark, both).used_fallback
-    with pytest.raises(LookupError, match="These exist: archive, clinical"):
-        open_schema(spark, {PRIMARY: "one", "archive": "three"}, VALIDATION)
+def test_fallback_goes_one_way(spark, awkward, empty, tmp_path):
+    both, missing = {PRIMARY: awkward, VALIDATION: empty}, str(tmp_path / "missing")
+    assert [open_schema(spark, both, name).warehouse.folder for name in both] == [awkward, empty]
+    assert open_schema(spark, both | {PRIMARY: missing}).used_fallback and not open_schema(spark, both).used_fallback
+    with pytest.raises(LookupError, match="These exist: archive, clinical$"):
+        open_schema(spark, both | {VALIDATION: missing, "archive": empty}, VALIDATION)
 
 
 def test_after_a_fallback_keys_are_renamed_but_literals_are_not(spark, awkward):
