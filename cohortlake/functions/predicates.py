@@ -24,6 +24,15 @@ def present(*columns: ColumnOrName) -> Column:
     return all_of(as_column(column).isNotNull() for column in columns)
 
 
+def same_key(left: str, right: str) -> Column:
+    """Equality of two integer keys, for a join that must not leave its rows partitioned by them.
+
+    After a join on the bare key, Spark runs the next grouping or window in the join's own tasks, a whole key
+    in one, and will not split an oversized task because that would cost a shuffle.
+    """
+    return F.bitwise_not(left) == F.bitwise_not(right)
+
+
 def is_finite(number: ColumnOrName) -> Column:
     """Neither infinite nor NaN, which Spark orders above infinity."""
     return F.abs(number) < float("inf")

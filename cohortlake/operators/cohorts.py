@@ -4,11 +4,11 @@ A roster has ``line_no``, the patient number ``nhc``, a group label ``status`` a
 ``data_donacio`` as text.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.parsing import iso_date
-from cohortlake.functions.predicates import present
+from cohortlake.functions.predicates import present, same_key
 from cohortlake.functions.text import strip
 from cohortlake.functions.times import midnight
 from cohortlake.operators.intervals import Span, interval_join, near_intervals
@@ -40,18 +40,9 @@ def anchored_cases(roster: DataFrame, months: int = WINDOW_MONTHS) -> DataFrame:
     )
 
 
-def same_patient() -> Column:
-    """The join condition ``patient_ref = nhc``, in a form that does not leave rows partitioned by patient.
-
-    After a join on the bare key, Spark runs the next grouping or window in the join's own tasks, one patient
-    per task, and will not split an oversized one because that would cost a shuffle.
-    """
-    return F.bitwise_not("patient_ref") == F.bitwise_not("nhc")
-
-
 def of_cohort(events: DataFrame, cohort: DataFrame) -> DataFrame:
     """The events of the cohort's patients. A patient listed twice does not multiply them."""
-    return events.join(cohort.select("nhc"), same_patient(), "left_semi")
+    return events.join(cohort.select("nhc"), same_key("patient_ref", "nhc"), "left_semi")
 
 
 def around_anchor(cases: DataFrame, events: DataFrame, time: str) -> DataFrame:

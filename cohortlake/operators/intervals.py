@@ -16,7 +16,7 @@ from cohortlake.functions import ColumnOrName
 from cohortlake.functions.predicates import present
 from cohortlake.functions.times import SLICE_DAYS, instant, midnight, seconds_between, time_slice
 from cohortlake.operators.ordered import Measure, running
-from cohortlake.operators.rows import union_by_name
+from cohortlake.operators.rows import nulls_last, size_checked, union_by_name
 
 EPOCH = date(1970, 1, 1)
 
@@ -28,9 +28,11 @@ class Span(NamedTuple):
     end: str
     closed: bool = False
 
+    def lasts_until(self, time: str) -> Column:
+        return F.col(time) <= F.col(self.end) if self.closed else F.col(time) < F.col(self.end)
+
     def holds(self, time: str) -> Column:
-        not_over = F.col(time) <= F.col(self.end) if self.closed else F.col(time) < F.col(self.end)
-        return (F.col(time) >= F.col(self.start)) & not_over
+        return (F.col(time) >= F.col(self.start)) & self.lasts_until(time)
 
 
 def _per_slice(intervals: DataFrame, span: Span, days: int = SLICE_DAYS) -> DataFrame:
@@ -54,7 +56,9 @@ def near_intervals(
 ) -> DataFrame:
     """Drop the events that are far from every interval of their key, ahead of more costly exact work."""
     sliced = events.where(present(*keys, time)).withColumn("_slice", time_slice(time, slice_days))
-    return _in_cells_of(sliced, _per_slice(intervals, span, slice_days), [*keys, "_slice"]).drop("_slice")
+    cell = [*keys, "_slice"]
+    used = size_checked(_per_slice(intervals, span, slice_days).select(*cell))
+    return _in_cells_of(sliced, used, cell).drop("_slice")
 
 
 def interval_join(
@@ -70,7 +74,7 @@ def interval_join(
     ``slice_days`` affects only speed; about the length of a typical interval is best.
     """
     sliced_events = events.withColumn("_slice", time_slice(time, slice_days))
-    pairs = _per_slice(intervals, span, slice_days).join(sliced_events, [*keys, "_slice"])
+    pairs = size_checked(_per_slice(intervals, span, slice_days)).join(sliced_events, [*keys, "_slice"])
     return pairs.where(span.holds(time)).drop("_slice")
 
 
@@ -85,6 +89,45 @@ def intervals_with_event(
     return held.drop("_slice").distinct()
 
 
+def _merged_pieces(intervals: DataFrame, keys: Sequence[str], span: Span, rank: Column) -> DataFrame:
+    """Per slice, the intervals as pieces ``_from`` to ``_until``, with their ``_weight`` and ``_best`` rank.
+
+    Bounds outside a slice make no difference within it, so all intervals that cross it become one piece.
+    """
+
+    def within_slice(bound: str, beyond: date) -> Column:
+        return F.coalesce(F.when(time_slice(bound) == F.col("_slice"), F.col(bound)), instant(beyond))
+
+    bounds = {"_from": within_slice(span.start, date.min), "_until": within_slice(span.end, date.max)}
+    return (
+        _per_slice(intervals.where(present(*keys)), span)
+        .withColumns(bounds)
+        .groupBy(*keys, "_slice", *bounds)
+        .agg(F.min(rank).alias("_best"), F.count("*").alias("_weight"))
+    )
+
+
+def _sweep(instants: DataFrame, pieces: DataFrame, cell: Sequence[str], time: str, closed: bool) -> DataFrame:
+    """The instants that some piece holds, with ``n_covering`` and the piece that started last before them."""
+
+    def edge(at: str, turn: int, change: Column, started: Column) -> Column:
+        return F.struct(
+            F.col(at).alias(time), F.lit(turn).alias("_turn"), change.alias("_change"), started.alias("_piece")
+        )
+
+    # At one time, starts come before the instants; ends come after them only if they are included.
+    starts = edge("_from", -1, F.col("_weight"), F.struct("_best", "_until"))
+    ends = edge("_until", 1 if closed else -1, -F.col("_weight"), F.lit(None))
+    edges = pieces.select(*cell, F.inline(F.array(starts, ends)))
+    so_far = Window.partitionBy(*cell).orderBy(time, "_turn").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        union_by_name([instants.withColumn("_turn", F.lit(0)), edges])
+        .withColumns({"n_covering": F.sum("_change").over(so_far), "_piece": F.min("_piece").over(so_far)})
+        .where((F.col("_turn") == 0) & (F.col("n_covering") > 0))
+        .select(*cell, time, "n_covering", "_piece.*")
+    )
+
+
 def covering_interval(
     events: DataFrame,
     intervals: DataFrame,
@@ -104,51 +147,23 @@ def covering_interval(
     are joined to the intervals around them.
     """
     cell = [*keys, "_slice"]
-    rank = F.struct(
-        (instant(EPOCH) - F.col(span.start)).alias("_age"),
-        *ties,
-        *(part for name in details for part in (F.isnull(name), F.col(name))),
-    )
-
-    def within_slice(bound: str, beyond: date) -> Column:
-        return F.when(time_slice(bound) == F.col("_slice"), F.col(bound)).otherwise(instant(beyond))
+    age = (instant(EPOCH) - F.col(span.start)).alias("_age")
+    rank = F.struct(age, *ties, *nulls_last(details))
+    pieces = _merged_pieces(intervals, keys, span, rank)
+    instants = events.select(*keys, time).where(present(*keys, time)).distinct()
+    swept = _sweep(instants.withColumn("_slice", time_slice(time)), pieces, cell, time, span.closed)
 
-    # Bounds outside a slice make no difference within it, so all intervals that cross it become one piece.
+    # The pieces far outnumber the stored rows that Spark sizes them by, so they must not be broadcast.
     piece = Span("_from", "_until", span.closed)
-    pieces = (
-        _per_slice(intervals.where(present(*keys)), span)
-        .withColumns({"_from": within_slice(span.start, date.min), "_until": within_slice(span.end, date.max)})
-        .groupBy(*cell, "_from", "_until")
-        .agg(F.min(rank).alias("_best"), F.count("*").alias("_weight"))
-    )
-
-    # At one instant, starts come before the events; ends come after them only if they are included.
-    def edge(at: str, turn: int, change: Column, started: Column) -> Column:
-        return F.struct(
-            F.col(at).alias(time), F.lit(turn).alias("_turn"), change.alias("_change"), started.alias("_piece")
-        )
-
-    starts = edge("_from", -1, F.col("_weight"), F.struct("_best", "_from", "_until"))
-    ends = edge("_until", 1 if span.closed else -1, -F.col("_weight"), F.lit(None))
-    asked = events.select(*keys, time).where(present(*keys, time)).distinct()
-    asked = asked.withColumns({"_slice": time_slice(time), "_turn": F.lit(0)})
-    so_far = Window.partitionBy(*cell).orderBy(time, "_turn").rowsBetween(Window.unboundedPreceding, 0)
-    swept = (
-        union_by_name([asked, pieces.select(*cell, F.inline(F.array(starts, ends)))])
-        .withColumns({"n_covering": F.sum("_change").over(so_far), "_piece": F.min("_piece").over(so_far)})
-        .where((F.col("_turn") == 0) & (F.col("n_covering") > 0))
-        .select(*cell, time, "n_covering", "_piece.*")
-    )
-
     nested = (
-        swept.where(~piece.holds(time))
-        .select(*cell, time, "n_covering")
-        .join(pieces, cell)
+        swept.where(~piece.lasts_until(time))
+        .select(*cell, time)
+        .join(pieces.hint("merge"), cell)
         .where(piece.holds(time))
-        .groupBy(*cell, time, "n_covering")
-        .agg(F.min("_best").alias("_best"))
+        .groupBy(*cell, time)
+        .agg(F.min("_best").alias("_best"), F.sum("_weight").alias("n_covering"))
     )
-    answers = union_by_name([swept.where(piece.holds(time)), nested])
+    answers = union_by_name([swept.where(piece.lasts_until(time)), nested])
     answers = answers.select(*keys, time, *(f"_best.{name}" for name in details), "n_covering")
     return events.join(answers, [*keys, time], "left").fillna(0, ["n_covering"])
 

@@ -11,6 +11,7 @@ from cohortlake.functions import ColumnOrName, as_column
 from cohortlake.functions.parsing import integer, iso_date
 from cohortlake.functions.predicates import all_of, any_of
 from cohortlake.functions.text import mentions, snippet
+from cohortlake.operators.rows import first_per_key
 
 CLEARER_NAMES = {"id": "report_id", "type": "report_type"}
 REPORT_COLUMNS = ("report_id", "creation_date", "report_type", "patient_ref", "episode_ref")
@@ -99,6 +100,11 @@ def version_rank(version: str = "version") -> Column:
     return F.struct(integer(version).alias("number"), F.col(version).alias("text"))
 
 
+def distinct_versions(notes: DataFrame) -> DataFrame:
+    """Each version of a report once. Rows that agree in id and version are copies."""
+    return first_per_key(notes, ["report_id", "version"], ["version"])
+
+
 def latest_versions(notes: DataFrame) -> DataFrame:
     """Each report's highest version as (report_id, version). Joining to this keeps texts out of the ranking."""
     return notes.groupBy("report_id").agg(F.max(version_rank())["text"].alias("version"))

@@ -2,7 +2,8 @@
 
 A window partitioned by patient gives a monitored or placeholder patient a single task. These operators
 partition by key and time slice instead. Only one summary row per slice is then put in order per key, and the
-calendar bounds how many of those there are.
+calendar bounds how many of those there are. They repartition explicitly, because Spark would accept input that
+happens to be partitioned by key alone.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.predicates import present
 from cohortlake.functions.times import time_slice
-from cohortlake.operators.rows import union_by_name
+from cohortlake.operators.rows import nulls_last, union_by_name
 
 
 class Measure(NamedTuple):
@@ -53,7 +54,8 @@ def running(
     )
     # Each slice gains one leading row that stands for all the slices on either side of it.
     carried = accumulate(totals.withColumn("_carried", F.lit(True)), keys, ["_slice"])
-    complete = accumulate(union_by_name([sliced, carried]), [*keys, "_slice"], order)
+    cell = [*keys, "_slice"]
+    complete = accumulate(union_by_name([sliced, carried]).repartition(*cell), cell, order)
     return complete.where(~F.col("_carried")).drop("_slice", "_carried")
 
 
@@ -107,11 +109,11 @@ def number_runs(
     """
     time = order[0]
     distinct = rows.where(present(*keys, time)).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    position = F.struct(*(part for column in order for part in (F.isnull(column), F.col(column))))
+    position = F.struct(*nulls_last(order))
     fields = [column for column in distinct.columns if column not in keys]
     packed = distinct.select(
         *keys, time_slice(time).alias("_slice"), F.struct(position.alias("_position"), *fields).alias("_row")
-    )
+    ).repartition(*keys, "_slice")
 
     def linked(previous: Column, current: Column) -> Column:
         return F.when(previous.isNotNull() & continues(previous, current), 1).otherwise(0)

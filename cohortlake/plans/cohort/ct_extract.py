@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlake.functions.parsing import local_time
-from cohortlake.functions.predicates import decode
+from cohortlake.functions.predicates import decode, same_key
 from cohortlake.functions.times import in_years
-from cohortlake.operators.cohorts import listed_patients, same_patient
+from cohortlake.operators.cohorts import listed_patients
 from cohortlake.operators.imaging import ABDOMINAL_CT, CT, imaging_studies
 from cohortlake.operators.rows import keep_unmatched, union_by_name
 from cohortlake.plans.cohort.spreadsheets import LIST_SHEET, export_list
@@ -50,7 +50,7 @@ def _with_studies(members: DataFrame, source: Warehouse, groups: GroupYears) ->
     first_years, last_years = zip(*groups.values())
     studies = abdominal_ct(source).where(in_years("start_date", min(first_years), max(last_years)))
     in_own_years = decode("status", {label: in_years("start_date", *years) for label, years in groups.items()})
-    return members.join(studies, same_patient()).where(in_own_years)
+    return members.join(studies, same_key("patient_ref", "nhc")).where(in_own_years)
 
 
 def _coverage(rows: DataFrame, group: str) -> DataFrame:

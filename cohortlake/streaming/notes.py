@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlake.functions.predicates import present
-from cohortlake.operators.notes import as_notes, concepts_mentioned, unnest, version_rank
-from cohortlake.operators.rows import first_per_key
+from cohortlake.operators.notes import (
+    as_notes,
+    concepts_mentioned,
+    distinct_versions,
+    latest_versions,
+    unnest,
+    version_rank,
+)
+from cohortlake.sources.files import staged
 from cohortlake.sources.tables import PartitionedTable, neighbourhood_bucket, read_table
 from cohortlake.streaming.feeds import Feed
 from cohortlake.vocabulary import CHEST_PAIN, ENDOPHTHALMITIS, INFECTION
@@ -34,9 +41,10 @@ def maintain_latest_sections(spark: SparkSession, feed: Feed, output: str, bucke
     def replace_outdated(batch: DataFrame) -> None:
         first_rows = table.read(table.partitions_of(batch)).where(F.zeroifnull("section_pos") <= 1)
         stored = first_rows.select("report_id", F.col("version").alias("stored"))
-        arrived = first_per_key(batch, ["report_id"], [version_rank().desc()]).join(stored, "report_id", "left")
-        higher = arrived.where(version_rank() > version_rank("stored"))
-        table.upsert(_section_rows(higher), ["report_id"])
+        higher = latest_versions(batch).join(stored, "report_id", "left").where(version_rank() > version_rank("stored"))
+        with staged(spark, higher.drop("stored")) as winners:
+            fresh = _section_rows(distinct_versions(batch).join(winners, winners.columns, "left_semi"))
+            table.merge(winners, lambda rows: fresh.unionByName(rows.join(winners, "report_id", "left_anti")))
 
     return feed.apply(reports, output, replace_outdated)
 

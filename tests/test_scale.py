@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from cohortlake.jobs import all_jobs
 from cohortlake.operators.cohorts import of_cohort
 from cohortlake.operators.ordered import Measure, number_runs, running
+from cohortlake.operators.rows import size_checked
 from cohortlake.session import temporary_settings
 from tests.support import sql_file
 
 JOBS = all_jobs()
-# Jobs that only declare a plan. The others run Spark jobs of their own on the way.
+# Jobs that store results on the way return a plan that only reads them back.
 STORING = {"bed_exposure_reach", "patient_journeys"}
 LAZY = [
     name
@@ -72,6 +73,13 @@ def test_stacked_tables_scan_each_dataset_once(spark, sample):
     assert plan(JOBS["code_lookup"](spark, sample)).count("FileScan") == 6
 
 
+def test_exploded_rows_are_broadcast_only_if_they_are_few(spark):
+    exploded = spark.range(10).select("id", F.explode(F.array_repeat(F.lit("x" * 100), 1_000)).alias("text"))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        plans = [plan(spark.range(10**6).join(size_checked(exploded, limit), "id")) for limit in (10**7, 10**6)]
+    assert ["Broadcast" in text for text in plans] == [True, False]
+
+
 @pytest.fixture
 def one_patient(spark) -> DataFrame:
     """Four years of hourly events, all of one patient."""
@@ -86,8 +94,9 @@ def largest_share(rows: DataFrame) -> float:
 
 
 def test_one_patients_timeline_is_spread_over_the_tasks(one_patient):
-    counted = running(one_patient, ["patient_ref"], ["time"], before={"n": Measure(F.sum, F.lit(1))})
-    numbered = number_runs(one_patient, ["patient_ref"], ["time"], lambda a, b: F.lit(True), "run")
+    gathered = one_patient.repartition("patient_ref")
+    counted = running(gathered, ["patient_ref"], ["time"], before={"n": Measure(F.sum, F.lit(1))})
+    numbered = number_runs(gathered, ["patient_ref"], ["time"], lambda a, b: F.lit(True), "run")
     assert largest_share(counted) < 0.25 and largest_share(numbered) < 0.25
     assert counted.agg(F.max("n")).first()[0] == 34_999 and numbered.agg(F.max("run")).first()[0] == 1
 
