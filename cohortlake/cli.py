@@ -92,7 +92,7 @@ def _run(job: Callable, options: dict[str, Any]) -> None:
     if "feed" in options:
         pace = {name: options.pop(name) for name in ("files_per_batch", "every", "state_partitions") if name in options}
         options["feed"] = Feed(options["feed"], **pace)
-    if "warehouse" in options:
+    if options.pop("check_schema") and "warehouse" in options:
         source = Warehouse(spark, options["warehouse"])
         source.verify(source.table_names())
 
@@ -106,6 +106,9 @@ def _run(job: Callable, options: dict[str, Any]) -> None:
 def main(arguments: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cohortlake", description="Clinical cohort jobs on Apache Spark.")
     parser.add_argument("--master", help="Spark master (default: that of spark-submit, or all local cores)")
+    parser.add_argument(
+        "--no-schema-check", dest="check_schema", action="store_false", help="trust the warehouse's columns"
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in all_jobs().values():
         _add_job(commands, job)

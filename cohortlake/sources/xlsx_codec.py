@@ -41,9 +41,18 @@ def _stream(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
                 element.clear()
 
 
+def _encoded(text: str) -> str:
+    """Write the characters that XML cannot carry as ``_xHHHH_``."""
+    return NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", text)
+
+
+def _decoded(text: str) -> str:
+    return ESCAPED.sub(lambda code: chr(int(code[1], 16)), text)
+
+
 def _text(item: Element) -> str:
     runs = item.findall("{*}t") or item.findall("{*}r/{*}t")
-    return ESCAPED.sub(lambda code: chr(int(code[1], 16)), "".join(run.text or "" for run in runs))
+    return _decoded("".join(run.text or "" for run in runs))
 
 
 def _date_styles(styles: Element) -> set[str]:
@@ -99,7 +108,7 @@ def read_cells(file: BinaryIO, only_sheet: str | None = None) -> Iterator[Cell]:
         return "number" if kind == "n" else "text", stored
 
     for sheet in book.findall("{*}sheets/{*}sheet"):
-        name, row_no, empty = sheet.attrib["name"], -1, True
+        name, row_no, empty = _decoded(sheet.attrib["name"]), -1, True
         if only_sheet not in (None, name):
             continue
         link_id = next(value for key, value in sheet.attrib.items() if key.endswith("}id"))
@@ -125,8 +134,7 @@ def _cell_xml(cell: Cell) -> str:
         days = (datetime.fromisoformat(value) - EPOCH_1900) / timedelta(days=1)
         kind, stored = ("n", days) if days >= FIRST_REGULAR_DAY else ("d", value)
         return f'<c {place} s="1" t="{kind}"><v>{stored}</v></c>'
-    text = escape(NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", value))
-    return f'<c {place} t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+    return f'<c {place} t="inlineStr"><is><t xml:space="preserve">{escape(_encoded(value))}</t></is></c>'
 
 
 def _links_xml(targets: dict[str, str]) -> str:
@@ -144,7 +152,7 @@ def write_cells(file: BinaryIO, cells: Iterable[Cell]) -> None:
         for number, (name, sheet) in enumerate(groupby(cells, itemgetter(0)), 1):
             part = f"xl/worksheets/sheet{number}.xml"
             parts[part] = "worksheet"
-            tabs += f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>'
+            tabs += f'<sheet name={quoteattr(_encoded(name))} sheetId="{number}" r:id="rId{number}"/>'
             with archive.open(part, "w") as content:
                 content.write(f'<worksheet xmlns="{SPREADSHEET}"><sheetData>'.encode())
                 for row_no, row in groupby(sheet, itemgetter(1)):

@@ -40,6 +40,13 @@ def test_a_wrong_column_is_named(spark, empty, tmp_path, dataset, damage, messag
         table_scan(spark, warehouse)
 
 
+def test_a_dataset_may_be_stored_in_one_folder_per_source(spark, awkward, tmp_path):
+    flat, divided = Warehouse(spark, awkward), Warehouse(spark, str(tmp_path))
+    flat.dataset("measurements").write.partitionBy("source").parquet(divided.path("measurements"))
+    divided.verify(divided.table_names())
+    assert_rows(divided.table("rc"), tuples(flat.table("rc")))
+
+
 def test_published_tables_have_only_their_own_rows_and_columns(spark, awkward):
     sizes = dict(tuples(table_scan(spark, awkward, schema="published"), "table_name", "n_rows"))
     perfusions = spark.table("published.perfusions")
