@@ -12,7 +12,7 @@ from cohortlake.functions.predicates import present
 from cohortlake.functions.times import instant
 from cohortlake.operators.rows import first_per_key
 from cohortlake.sources.files import work_folder
-from cohortlake.sources.tables import PartitionedTable, period_number, read_table, save_screened
+from cohortlake.sources.tables import PartitionedTable, Partitioning, read_table, save_screened
 from cohortlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,8 +31,8 @@ def merge_load(labs: DataFrame, output: str, name: str, content: str = "", perio
     that it touches are rewritten, and they become visible together with the record that it is finished.
     """
     load = labs.select(*COLUMNS)
-    partition = period_number("extrac_date", period)
-    table = PartitionedTable(labs.sparkSession, f"{output}/current", load.schema, period, partition)
+    partitioning = Partitioning.by_period("extrac_date", period)
+    table = PartitionedTable(labs.sparkSession, f"{output}/current", load.schema, partitioning)
     finished = table.notes.get("finished_loads", {})
     if finished.get(name) == content:
         return False

@@ -10,7 +10,7 @@ from cohortlake.functions.predicates import any_of
 from cohortlake.functions.times import in_years
 from cohortlake.plans.cohort.ct_extract import abdominal_ct
 from cohortlake.sources.files import work_folder
-from cohortlake.sources.tables import PartitionedTable
+from cohortlake.sources.tables import PartitionedTable, Partitioning
 from cohortlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,8 @@ def yearly_extract(
     """
     rows = extraction(Warehouse(spark, warehouse))
     rows = rows.select(rows.columns[0], F.year(time).alias("extract_year"), *rows.columns[1:])
-    table = PartitionedTable(spark, output or work_folder(spark, "by-year"), rows.schema, "year", "extract_year")
+    output = output or work_folder(spark, "by-year")
+    table = PartitionedTable(spark, output, rows.schema, Partitioning.by_period(time, "year"))
     wanted = range(years[0], years[1] + 1)
     pending = [year for year in wanted if year in redo or year not in table.partitions]
     for done in range(0, len(pending), years_per_pass):

@@ -1,7 +1,7 @@
 """Result tables in Parquet. The notes of a table's latest version name the folders that make it up."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,18 +70,45 @@ def save_screened(rows: DataFrame, folder: str, accept: Column, without: Sequenc
     return Screened(*(_read(rows.sparkSession, version, [written.get(part)]) for part in Screened._fields))
 
 
-class PartitionedTable:
-    """A table that is updated by rewriting only the partitions that change.
+class Partitioning(NamedTuple):
+    """How rows are divided into folders: by the integer that the SQL ``expression`` gives, labelled ``name``."""
 
-    A row's partition is the integer that the SQL ``expression`` gives; ``name`` labels the folders.
-    """
+    name: str
+    expression: str
+
+    @classmethod
+    def by_period(cls, time: str, period: str) -> Self:
+        """By the ``year``, ``month`` or ``day`` of a column, numbered as in 2024, 202403 or 20240315."""
+        month = f"year({time}) * 100 + month({time})"
+        numbers = {"year": f"year({time})", "month": month, "day": f"({month}) * 100 + day({time})"}
+        if period not in numbers:
+            raise ValueError(f"The period must be one of {', '.join(numbers)}")
+        return cls(period, numbers[period])
+
+    @classmethod
+    def by_neighbourhood(cls, key: str, buckets: int) -> Self:
+        """By a hash of a key without its last four characters.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, name: str, expression: str):
-        self.spark, self.folder, self.name, self.partition = spark, folder, name, F.expr(expression)
+        Keys are issued in sequence, so the recent ones that a batch is mostly about fall into few buckets.
+        """
+        return cls("bucket", f"pmod(xxhash64(left(string({key}), length(string({key})) - 4)), {buckets})")
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column, gather small partitions into few tasks and spread a large one over many."""
+        return rows.withColumn(self.name, F.expr(self.expression)).hint("rebalance", self.name)
+
+
+class PartitionedTable:
+    """A table that is updated by rewriting only the partitions that change. It starts out empty."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, partitioning: Partitioning):
+        self.spark, self.folder, self.partitioning = spark, folder, partitioning
+        expression = partitioning.expression
         self._version = latest_version(spark, folder)
         if self._version is None:
-            with new_version(spark, folder) as self._version:
-                self._version.notes.update(schema=schema.jsonValue(), divided_by=expression, folders={})
+            with new_version(spark, folder) as first:
+                first.notes.update(schema=schema.jsonValue(), divided_by=expression, folders={})
+            self._version = first
         if self.notes.get("divided_by") != expression:
             raise ValueError(f"{folder} is divided by {self.notes.get('divided_by')}, not by {expression}")
 
@@ -99,17 +126,15 @@ class PartitionedTable:
         return _read(self.spark, self._version, (self.notes["folders"].get(str(value)) for value in wanted))
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        found = collect_bounded(rows.select(self.partition).distinct(), MAX_PARTITIONS, "table partitions")
-        return [row[0] for row in found]
+        values = rows.selectExpr(self.partitioning.expression).distinct()
+        return [row[0] for row in collect_bounded(values, MAX_PARTITIONS, "table partitions")]
 
     def replace(self, partitions: Iterable[int], rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the content of ``partitions``. The rows and the notes become visible together."""
-        # Rebalancing merges small partitions into few files and spreads a large one over many tasks.
-        placed = rows.withColumn(self.name, self.partition).hint("rebalance", self.name)
         with new_version(self.spark, self.folder, based_on=self._version) as version:
             version.notes.update(self.notes, **notes)
-            emptied = self.notes["folders"] | dict.fromkeys(map(str, partitions))
-            version.notes["folders"] = emptied | _write_partitions(placed, version, self.name)
+            written = _write_partitions(self.partitioning.arrange(rows), version, self.partitioning.name)
+            version.notes["folders"] = self.notes["folders"] | dict.fromkeys(map(str, partitions)) | written
         self._version = version
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
@@ -122,17 +147,3 @@ class PartitionedTable:
         """Let ``changes`` replace all stored rows with their keys. The keys must decide the partition."""
         changed = changes.select(*keys)
         self.merge(changes, lambda stored: changes.unionByName(stored.join(changed, list(keys), "left_anti")))
-
-
-def period_number(time: str, period: str) -> str:
-    """SQL that numbers the ``year``, ``month`` or ``day`` of a column, as in 2024, 202403 or 20240315."""
-    month = f"year({time}) * 100 + month({time})"
-    return {"year": f"year({time})", "month": month, "day": f"({month}) * 100 + day({time})"}[period]
-
-
-def neighbourhood_bucket(key: str, buckets: int) -> str:
-    """SQL that hashes a key without its last four characters.
-
-    Keys are issued in sequence, so the recent ones that a batch is mostly about fall into few buckets.
-    """
-    return f"pmod(xxhash64(regexp_replace(string({key}), '.{{4}}$', '')), {buckets})"

@@ -16,7 +16,7 @@ from cohortlake.operators.notes import (
     version_rank,
 )
 from cohortlake.sources.files import staged
-from cohortlake.sources.tables import PartitionedTable, neighbourhood_bucket, read_table
+from cohortlake.sources.tables import PartitionedTable, Partitioning, read_table
 from cohortlake.streaming.feeds import Feed
 from cohortlake.vocabulary import CHEST_PAIN, ENDOPHTHALMITIS, INFECTION
 
@@ -35,8 +35,8 @@ def maintain_latest_sections(spark: SparkSession, feed: Feed, output: str, bucke
     A higher version replaces all stored sections of its report; a lower or repeated one changes nothing.
     """
     reports = as_notes(feed.read(spark, "clinical_reports")).select("report_id", "version", "patient_ref", "sections")
-    bucket = neighbourhood_bucket("report_id", buckets)
-    table = PartitionedTable(spark, f"{output}/sections", _section_rows(reports).schema, "bucket", bucket)
+    partitioning = Partitioning.by_neighbourhood("report_id", buckets)
+    table = PartitionedTable(spark, f"{output}/table", _section_rows(reports).schema, partitioning)
 
     def replace_outdated(batch: DataFrame) -> None:
         first_rows = table.read(table.partitions_of(batch)).where(F.zeroifnull("section_pos") <= 1)
@@ -51,7 +51,7 @@ def maintain_latest_sections(spark: SparkSession, feed: Feed, output: str, bucke
 
 def latest_sections(spark: SparkSession, output: str) -> DataFrame:
     """The sections that ``maintain_latest_sections`` has stored so far."""
-    return read_table(spark, f"{output}/sections").where(present("section_pos"))
+    return read_table(spark, f"{output}/table").where(present("section_pos"))
 
 
 def maintain_monthly_mentions(
@@ -70,10 +70,10 @@ def maintain_monthly_mentions(
         F.count_if(F.col("column") == "patient_ref").alias("patients"),
     )
     # One row per concept and month stays small, so the table is a single partition.
-    table = PartitionedTable(spark, f"{output}/months", counts.schema, "part", "0")
+    table = PartitionedTable(spark, f"{output}/table", counts.schema, Partitioning("part", "0"))
     return feed.apply(counts, output, lambda changed: table.upsert(changed, group))
 
 
 def monthly_mentions(spark: SparkSession, output: str) -> DataFrame:
     """The counts that ``maintain_monthly_mentions`` has stored so far."""
-    return read_table(spark, f"{output}/months")
+    return read_table(spark, f"{output}/table")

@@ -7,49 +7,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlake.functions.predicates import is_finite, present
-from cohortlake.functions.times import SECONDS_PER
-from cohortlake.sources.tables import PartitionedTable, period_number, read_table
+from cohortlake.sources.tables import Partitioning, read_table
 from cohortlake.streaming.feeds import Feed
+from cohortlake.streaming.groups import maintain_groups
 from cohortlake.vocabulary import VITAL_SIGNS
 
+DAY = ("patient_ref", "rc_sap_ref", "reading_day")
+
+
+def _summaries(readings: DataFrame) -> DataFrame:
+    return readings.groupBy(*DAY).agg(
+        F.count("*").alias("n_readings"),
+        F.min("result_num").alias("min_value"),
+        F.max("result_num").alias("max_value"),
+        F.avg("result_num").alias("mean_value"),
+    )
+
 
 def maintain_daily_vitals(
-    spark: SparkSession,
-    feed: Feed,
-    output: str,
-    codes: Sequence[str] = VITAL_SIGNS,
-    period: str = "day",
-    close_after_days: int | None = None,
+    spark: SparkSession, feed: Feed, output: str, codes: Sequence[str] = VITAL_SIGNS, period: str = "day"
 ) -> StreamingQuery:
     """Keep a summary per patient, vital sign and day current from a feed of measurements.
 
     A reading that is sent again counts once, and a late one updates its day. The table is divided by
-    ``period`` (day, month or year), and a batch rewrites only the periods it has readings for.
-
-    By default no reading is too late, so the state remembers all of them. ``close_after_days`` bounds it by
-    ignoring readings that much older than the newest one.
+    ``period`` (day, month or year), and a batch works only on the periods it has readings for.
     """
     wanted = F.col("rc_sap_ref").isin(*codes) & present("patient_ref", "result_date") & is_finite("result_num")
-    # Adding zero makes -0.0 and 0.0 the same key in the state store.
-    value = (F.col("result_num") + 0.0).alias("value")
-    readings = feed.read(spark, "rc").where(wanted).select("patient_ref", "rc_sap_ref", "result_date", value)
-    day = ["patient_ref", "rc_sap_ref", "reading_day"]
-    # A watermark needs a zoned time. The end of the day, read as UTC, lets a day's state expire all at once.
-    day_end = F.timestamp_seconds((F.unix_date("reading_day").cast("bigint") + 1) * SECONDS_PER["day"])
-    readings = readings.withColumn("reading_day", F.col("result_date").cast("date")).withColumn("day_end", day_end)
-    if close_after_days is not None:
-        readings = readings.withWatermark("day_end", f"{close_after_days} days")
-    summaries = readings.dropDuplicates().groupBy(*day, "day_end").agg(
-        F.count("*").alias("n_readings"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
-    )
-    summaries = summaries.drop("day_end")
-    table = PartitionedTable(spark, f"{output}/days", summaries.schema, period, period_number("reading_day", period))
-    return feed.apply(summaries, output, lambda changed: table.upsert(changed, day))
+    dated = feed.read(spark, "rc").where(wanted).withColumn("reading_day", F.col("result_date").cast("date"))
+    readings = dated.select(*DAY, "result_date", "result_num")
+    return maintain_groups(feed, readings, output, DAY, _summaries, Partitioning.by_period("reading_day", period))
 
 
 def daily_vitals(spark: SparkSession, output: str) -> DataFrame:
     """The summaries that ``maintain_daily_vitals`` has stored so far."""
-    return read_table(spark, f"{output}/days")
+    return read_table(spark, f"{output}/table")

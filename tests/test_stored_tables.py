@@ -13,7 +13,7 @@ from cohortlake.plans.clinical.vitals import rc_episode_backfill
 from cohortlake.plans.warehouse.codes import code_dictionary
 from cohortlake.plans.warehouse.yearly import yearly_extract
 from cohortlake.sources.files import staged, work_folder
-from cohortlake.sources.tables import PartitionedTable, read_table, save_table, superseded_versions
+from cohortlake.sources.tables import PartitionedTable, Partitioning, read_table, save_table, superseded_versions
 from cohortlake.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_rows, at, frame, sql_file, stop_at_call, tuples, write_warehouse
 
@@ -50,7 +50,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     def rows(*pairs):
         return frame(spark, "key int, value string", pairs)
 
-    table = PartitionedTable(spark, str(tmp_path), rows().schema, "tens", "key div 10")
+    table = PartitionedTable(spark, str(tmp_path), rows().schema, Partitioning("tens", "key div 10"))
     table.upsert(rows((1, "a"), (2, "b"), (-11, "c")), ["key"])
     untouched = table.read([-1]).inputFiles()
     table.upsert(rows((2, "B"), (3, "d")), ["key"])
@@ -61,13 +61,13 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
 
 
 def test_a_table_refuses_another_layout_and_an_outdated_writer(spark, tmp_path):
-    rows = spark.range(3)
-    first, second = (PartitionedTable(spark, str(tmp_path), rows.schema, "half", "id % 2") for _ in range(2))
+    rows, halves = spark.range(3), Partitioning("part", "id % 2")
+    first, second = (PartitionedTable(spark, str(tmp_path), rows.schema, halves) for _ in range(2))
     first.upsert(rows, ["id"])
     with pytest.raises(FileExistsError):
         second.upsert(rows, ["id"])
     with pytest.raises(ValueError, match="divided by id % 2"):
-        PartitionedTable(spark, str(tmp_path), rows.schema, "half", "id % 3")
+        PartitionedTable(spark, str(tmp_path), rows.schema, Partitioning("part", "id % 3"))
 
 
 @pytest.mark.parametrize("job", [code_dictionary, rc_episode_backfill])

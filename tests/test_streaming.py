@@ -54,16 +54,15 @@ def test_daily_vitals(spark, deliver, output, lose_last_commit):
     readings()
     expected = [(1, "FC", date(2020, 1, 1), 2, 60.0, 90.0, 75.0), (1, "FC", date(2026, 1, 1), 1, 0.0, 0.0, 0.0)]
     assert_rows(vitals.daily_vitals(spark, output), expected)
-    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
-def test_closed_days_ignore_late_readings(spark, deliver, output):
-    heart_rate = {"source": "rc", "patient_ref": 1, "rc_sap_ref": "FC", "result_num": 60.0}
-    for times in (["2024-01-01 10:00", "2024-05-20 10:00"], ["2024-06-01"], ["2024-01-01 11:00", "2024-05-20 11:00"]):
-        rows = [heart_rate | {"result_date": at(time)} for time in times]
-        deliver(vitals.maintain_daily_vitals, "measurements", rows, close_after_days=30)
-    counts = vitals.daily_vitals(spark, output).select("reading_day", "n_readings")
-    assert_rows(counts, [(date(2024, 1, 1), 1), (date(2024, 5, 20), 2), (date(2024, 6, 1), 1)])
+def test_a_batch_leaves_other_days_files_alone(spark, deliver, output):
+    stored = []
+    for day in ("2020-01-01", "2020-01-02"):
+        reading = {"source": "rc", "patient_ref": 1, "rc_sap_ref": "FC", "result_date": at(day), "result_num": 60.0}
+        deliver(vitals.maintain_daily_vitals, "measurements", [reading])
+        stored.append(set(vitals.daily_vitals(spark, output).inputFiles()))
+    assert stored[0] < stored[1]
 
 
 def test_imaging_matches(spark, deliver, output, tmp_path, lose_last_commit):
@@ -107,6 +106,7 @@ def test_monthly_mentions(spark, deliver, output, lose_last_commit):
     january = date(2026, 1, 1)
     expected = [("infection", january, 2, 1), ("chest_pain", january, 1, 1), ("infection", date(2006, 5, 1), 1, 0)]
     assert_rows(notes.monthly_mentions(spark, output), expected)
+    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
 def test_ward_stays_are_joined_and_renumbered(spark, deliver, output):
@@ -124,6 +124,6 @@ def test_ward_stays_are_joined_and_renumbered(spark, deliver, output):
     assert_rows(arrive((1, 8, 9), (1, 4, 6), (2, 0, 1)), [*apart, other])
     assert_rows(arrive((1, 6, 8), (1, 4, 6)), [(1, 1, hour(4), hour(9), 3), other])
     # Stop between storing the movement and revising the stays.
-    with stop_at_call(PartitionedTable, "replace", 2), pytest.raises(StreamingQueryException):
+    with stop_at_call(PartitionedTable, "replace", 1), pytest.raises(StreamingQueryException):
         arrive((1, 1, 2))
     assert_rows(arrive(), [(1, 1, hour(1), hour(2), 1), (1, 2, hour(4), hour(9), 3), other])
