@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Split an oversized join partition even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is measured in compressed bytes, and the rows of one key compress far better than the rest.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Recording a Python call site for every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The web page would show plans, and with them any patient numbers passed as parameters.

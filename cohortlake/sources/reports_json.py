@@ -6,29 +6,33 @@ from pyspark.sql import functions as F
 from cohortlake.operators.notes import outline
 from cohortlake.sources import files
 from cohortlake.sources.schemas import TABLES
-from cohortlake.sources.tables import save_screened
+from cohortlake.sources.tables import save_table
+
+EMPTY_ARRAY = r"^\x{FEFF}?\s*\[\s*\]\s*\z"
+EMPTY_ARRAY_BYTES = 1_000
+
+
+def _empty_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` that is a well-formed array without reports. Only tiny files are opened."""
+    tiny = spark.read.format("binaryFile").load(path).where(F.col("length") <= EMPTY_ARRAY_BYTES)
+    return tiny.where(F.col("content").cast("string").rlike(EMPTY_ARRAY)).select(F.input_file_name().alias("file"))
 
 
 def load_reports(spark: SparkSession, path: str, output: str) -> DataFrame:
     """Store the reports of all files as a nested table in ``output`` and return an outline of each record.
 
-    A file that does not parse as the declared schema is left out whole. Such files, and those without any
-    report, are named in the log. Stored rows name their ``source_file``.
+    A file that does not parse as the declared schema is left out whole and named in the log. Stored rows name
+    their ``source_file``.
     """
-    schema = TABLES["clinical_reports"].schema
+    # Such files are found by their absence. A corrupt-record column would hold the whole file once per record.
     scan = spark.read.json(
         files.require(spark, path, "the report files"),
-        schema=f"{schema.toDDL()}, unparsed string",
+        schema=TABLES["clinical_reports"].schema,
         multiLine=True,
-        columnNameOfCorruptRecord="unparsed",
+        mode="DROPMALFORMED",
     )
-    records = scan.withColumn("source_file", F.input_file_name())
-    stored = save_screened(records, output, F.col("unparsed").isNull(), without=["unparsed"])
-
-    def files_of(rows: DataFrame) -> DataFrame:
-        return rows.select(F.col("source_file").alias("file")).distinct()
-
-    unused = files.scanned_files(scan).join(files_of(stored.accepted), "file", "left_anti")
-    unparsed = files_of(stored.quarantine).withColumn("problem", F.lit("does not parse"))
-    files.report_problems(unused.join(unparsed, "file", "left").fillna("no reports"), "report files")
-    return outline(stored.accepted)
+    stored = save_table(scan.withColumn("source_file", F.input_file_name()), output)
+    parsed = stored.select(F.col("source_file").alias("file")).distinct().union(_empty_deliveries(spark, path))
+    unparsed = files.scanned_files(scan).join(parsed, "file", "left_anti")
+    files.report_problems(unparsed.withColumn("problem", F.lit("does not parse")), "report files")
+    return outline(stored)

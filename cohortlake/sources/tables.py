@@ -58,12 +58,9 @@ class Screened(NamedTuple):
     quarantine: DataFrame
 
 
-def save_screened(rows: DataFrame, folder: str, accept: Column, without: Sequence[str] = ()) -> Screened:
-    """In one pass, store the accepted rows as the table and the rest in ``screening=quarantine`` beside it.
-
-    The columns in ``without`` serve only to decide and are not stored.
-    """
-    screened = rows.withColumn("screening", F.when(accept, "accepted").otherwise("quarantine")).drop(*without)
+def save_screened(rows: DataFrame, folder: str, accept: Column) -> Screened:
+    """In one pass, store the accepted rows as the table and the rest in ``screening=quarantine`` beside it."""
+    screened = rows.withColumn("screening", F.when(accept, "accepted").otherwise("quarantine"))
     with new_version(rows.sparkSession, folder) as version:
         written = _write_partitions(screened, version, "screening")
         version.notes["folders"] = {"all": written.get("accepted")}

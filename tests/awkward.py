@@ -104,6 +104,7 @@ def _report(dice: Dice, number: int, version: str) -> dict:
         "type": dice.choice(["IA_ALTA", "IA_UDT", "IQ", "ia_alta", "OTHER"]),
         "patient_ref": shared.choice([f"{number % 12:07d}"] * 6 + ["x1", " 1", "-1", "9" * 20, "0" * 25 + "1"]),
         "episode_ref": f"{number:010d}",
+        # Name and identity number are made up for the test.
         "identifiable_data": {"first_name": "Madeup", "dni": "00000000T"},
         "demographic_data": dice.with_nulls(dice.picks(birth_date=births, postal_code=["08000"], sex=["1", "2"])),
         "sections": [section() for _ in range(dice.randint(0, 5))],

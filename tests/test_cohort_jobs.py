@@ -9,16 +9,17 @@ from pathlib import Path
 import pytest
 
 from cohortlake.plans.cohort import ct_extract
-from cohortlake.plans.cohort.ct_extract import ct_cohort_extract, workbooks_to_ct_extract
+from cohortlake.plans.cohort.ct_extract import ct_cohort_extract, ct_coverage_summary, workbooks_to_ct_extract
 from cohortlake.plans.cohort.imaging import imaging_around_anchor
 from cohortlake.plans.cohort.spreadsheets import clean_workbooks
 from cohortlake.plans.cohort.validation import roster_reconciliation
 from cohortlake.sources.rosters import Case
 from cohortlake.sources.tables import read_table
 from cohortlake.sources.versions import latest_version
+from cohortlake.sources.warehouse import SchemaError
 from cohortlake.sources.workbooks import read_sheet
 from cohortlake.sources.xlsx_codec import write_cells
-from tests.support import assert_rows, at, tuples, write_warehouse
+from tests.support import assert_rows, at, frame, tuples, write_warehouse
 
 ANA, BEA, CAI = 7001234, 7005678, 7009999
 STUDIES = {
@@ -127,6 +128,14 @@ def test_ct_extract_from_a_csv_file(spark, hospital, tmp_path, caplog):
     assert "1 lines repeat a patient" in caplog.text and "LynchP: 2 studies, in 1 of 2 patients" in caplog.text
 
 
+def test_a_cohort_can_be_any_ordered_frame(spark, hospital):
+    cohort = frame(spark, "nhc int, status string, line_no int", [(ANA, "LynchP", 2), (ANA, "CRC", 1)])
+    assert tuples(ct_coverage_summary(spark, hospital, cohort)) == [("CRC", 4, 1, 1)]
+    assert tuples(ct_coverage_summary(spark, hospital, cohort, {"CRC": (2025, 2025)})) == [("CRC", 2, 1, 1)]
+    with pytest.raises(SchemaError, match="line_no"):
+        ct_coverage_summary(spark, hospital, cohort.drop("line_no"))
+
+
 def test_ct_extract_keeps_its_columns_without_any_patient(spark, hospital, tmp_path):
     ct_cohort_extract(spark, hospital, [], str(tmp_path / "out"))
     (header,) = exported(spark, tmp_path / "out")

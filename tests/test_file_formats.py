@@ -1,6 +1,7 @@
 """Readers and writers. The file contents, including the deliberately damaged ones, are made up for the tests."""
 
 import json
+import re
 from datetime import date
 from pathlib import Path
 from zipfile import ZipFile
@@ -107,6 +108,7 @@ def test_bad_workbooks_are_reported_and_give_no_cells(spark, tmp_path, caplog):
     save_as_office_would(tmp_path / "good.xlsx", row * 2)
     save_as_office_would(tmp_path / "blank.xlsx", "")
     save_as_office_would(tmp_path / "other.xlsx", row * 2, sheet="Full1")
+    # The damage is made up for the test.
     save_as_office_would(tmp_path / "cut.xlsx", row * 5_000 + "<row><c>")
     (tmp_path / "text.xlsx").write_text("not a workbook")
     (tmp_path / "zero.xlsx").touch()
@@ -120,13 +122,14 @@ def test_reports_are_stored_whole_and_bad_files_reported(spark, awkward, tmp_pat
     folder.mkdir()
     (folder / "a.json").write_text(json.dumps(records[:50], indent=2, ensure_ascii=False), encoding="utf-8-sig")
     (folder / "b.json").write_text(json.dumps(records[50:]))
+    # The damage is made up for the test.
     (folder / "cut.json").write_text(json.dumps(records[:3])[:-20])
     (folder / "mistyped.json").write_text('[{"id": "fine"}, {"id": "odd", "sections": "text"}]')
+    (folder / "zero.json").touch()
     (folder / "none.json").write_text("[]")
     assert load_reports(spark, str(folder), str(tmp_path / "table")).count() == len(records)
     assert_rows(read_table(spark, str(tmp_path / "table")).drop("source_file"), tuples(reports))
-    for problem in ("cut.json (does not parse)", "mistyped.json (does not parse)", "none.json (no reports)"):
-        assert problem in caplog.text
+    assert re.findall(r"(\w+)\.json \(does not parse\)", caplog.text) == ["cut", "mistyped", "zero"]
 
 
 def response(names: list[str], *rows: list) -> str:
@@ -139,6 +142,7 @@ def test_responses_are_decoded_by_name_and_failures_reported(spark, tmp_path, ca
         "b": response(["extra", "text", "id"], [True, None, 7]),
         "c": response(["id"], [8]),
         "empty": response(["id", "text"]),
+        # These failures are made up for the test.
         "error": '{"error": "timeout"}',
         "cut": response(["id", "text"], [1, "a"], [2, "b"])[:-9],
         "page": "<html></html>",
