@@ -59,7 +59,8 @@ CUES = {
 }
 
 # A cue acts within its clause, which ends at punctuation or a contrasting conjunction.
-CLAUSE_END = r"[;!\r\n]|[.,](?!\d)|(?<=\?)|(?<!\p{L})(?:per[oò]|aunque|encara que|but)(?!\p{L})"
+CLAUSE_END = r"[;!\r\n.,](?<![.,](?=\d))"
+CONTRAST = " (?:per[oò]|aunque|encara que|but) "
 # Words that take up the patient's own state again: "sense al·lèrgies amb diabetis".
 ENDS_NEGATION = "amb|con|with|pacient|paciente"
 # More characters than any cue and the words within its reach take up.
@@ -91,6 +92,8 @@ def classify_mentions(sections: DataFrame, conditions: Mapping[str, str] = CONDI
     kept = [name for name in sections.columns if name != "section_text"]
     any_condition = _whole_words("|".join(conditions.values()))
     text = F.replace(F.lower("section_text"), F.lit(MARK), F.lit(" "))
+    # A question mark is a cue itself, so it stays with its clause.
+    text = F.regexp_replace(F.replace(text, F.lit("?"), F.lit("?;")), CONTRAST, ";")
     clauses = sections.select(*kept, F.posexplode(F.split(text, CLAUSE_END)).alias("clause_no", "clause"))
     # Split at the marks, a clause alternates between other text and mentions.
     pieces = F.split(F.regexp_replace("clause", any_condition, f"{MARK}$0{MARK}"), MARK)

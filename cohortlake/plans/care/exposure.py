@@ -2,7 +2,6 @@
 
 import logging
 from datetime import timedelta
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from cohortlake.functions.predicates import present
 from cohortlake.operators.intervals import window_aggregates
 from cohortlake.operators.ordered import Measure, running
 from cohortlake.operators.rows import first_per_key, union_by_name
-from cohortlake.sources.files import materialize, work_folder
+from cohortlake.sources.files import materialize, staged, work_folder
 from cohortlake.sources.warehouse import Warehouse
 from cohortlake.vocabulary import RESISTANT
 
@@ -34,7 +33,11 @@ def _beds_left(exposures: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def _next_occupants(beds: DataFrame, moves: DataFrame, within: timedelta) -> DataFrame:
-    """The exposures of episodes that enter one of the beds soon enough after it was left."""
+    """The exposures of episodes that enter one of the beds soon enough after it was left.
+
+    An episode that returns to its own bed is among them, which is harmless: it was reached earlier and in
+    fewer hops.
+    """
     arrivals = moves.select("episode_ref", "place_ref", "start_date", (F.col("start_date") - within).alias("since"))
     lowest = {"carrier_ref": Measure(F.min, F.col("carrier_ref"))}
     exposed = window_aggregates(
@@ -57,7 +60,7 @@ def bed_exposure_reach(spark: SparkSession, warehouse: str, hours: int = 24) ->
     in_bed = present("episode_ref", "place_ref") & (F.col("end_date") > F.col("start_date"))
     moves = source.table("movements").where(in_bed).select("episode_ref", "place_ref", "start_date", "end_date")
     moves = materialize(moves.distinct(), "bed-moves")
-    frontier = (
+    carriers = (
         source.table("antibiograms")
         .where((F.col("sensitivity") == RESISTANT) & present("episode_ref", "extrac_date"))
         .groupBy("episode_ref")
@@ -65,15 +68,18 @@ def bed_exposure_reach(spark: SparkSession, warehouse: str, hours: int = 24) ->
     )
 
     # Every hop is written to the shared folder, so the plan does not grow and a lost executor repeats little.
-    folder, schema = work_folder(spark, "exposures"), frontier.schema
-    for hops in count():
-        frontier.write.parquet(f"{folder}/hops={hops}")
-        frontier = spark.read.schema(schema).parquet(f"{folder}/hops={hops}")
-        known = spark.read.schema(schema).parquet(folder)
-        if frontier.isEmpty():
-            break
-        beds = materialize(_beds_left(frontier, moves), "beds-left")
-        exposed = _next_occupants(beds, moves, timedelta(hours=hours))
-        frontier = exposed.join(known, ["episode_ref", "time"], "left_anti")
-    log.info("No new exposure after %d hops", hops)
-    return first_per_key(known, ["episode_ref"], ["hops", "carrier_ref"]).select("episode_ref", "hops", "carrier_ref")
+    folder, reader = work_folder(spark, "exposures"), spark.read.schema(carriers.schema)
+
+    def store(exposures: DataFrame, hops: int) -> DataFrame:
+        exposures.write.parquet(f"{folder}/hops={hops}")
+        return reader.parquet(f"{folder}/hops={hops}")
+
+    hops, frontier = 0, store(carriers, hops=0)
+    while not frontier.isEmpty():
+        hops += 1
+        with staged(spark, _beds_left(frontier, moves)) as beds:
+            exposed = _next_occupants(beds, moves, timedelta(hours=hours))
+            frontier = store(exposed.join(reader.parquet(folder), ["episode_ref", "time"], "left_anti"), hops)
+    log.info("Hop %d found no new exposure", hops)
+    shortest = first_per_key(reader.parquet(folder), ["episode_ref"], ["hops", "carrier_ref"])
+    return shortest.select("episode_ref", F.col("hops").cast("int"), "carrier_ref")

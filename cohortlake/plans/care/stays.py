@@ -74,8 +74,8 @@ def ward_stays(
 
     Only movements in these units that touch the year are stitched: time in another unit splits a stay, and a
     movement that starts after the year does not extend one. ``still_admitted`` means that no movement of the
-    stay has ended. Stays in which no prescription starts are taken for bookings and left out unless
-    ``require_prescription`` is off. Rows come by admission time.
+    stay has ended. Stays in which no prescription starts are left out unless ``require_prescription`` is off.
+    Rows come by admission time.
     """
     source = Warehouse(spark, warehouse)
     moves = (
