@@ -37,7 +37,7 @@ CELLS_PER_BATCH = 10_000
 # A power of two, so that a task's row ids start a new workbook, and well below the limit of a sheet.
 ROWS_PER_WORKBOOK = 2**19
 UNREADABLE = "unreadable"
-DAMAGE = (BadZipFile, EOFError, LookupError, ParseError, RuntimeError, ValueError, zlib.error)
+DAMAGE = (BadZipFile, EOFError, LookupError, OSError, ParseError, RuntimeError, ValueError, zlib.error)
 
 
 def read_workbooks(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from zipfile import ZIP_DEFLATED, ZipFile
 
 # Sheet, row and column from 0, type (text, number, date or blank) and the value as text.
 Cell = tuple[str, int, int, str, str | None]
+POSITIONS = range(2**31)
 
 # Dates are stored as days. Up to 1900-02-28 they are off by one, as the format takes 1900 for a leap year.
 EPOCH_1900, EPOCH_1904, FIRST_REGULAR_DAY = datetime(1899, 12, 30), datetime(1904, 1, 1), 61
@@ -118,6 +119,8 @@ def read_cells(file: BinaryIO, only_sheet: str | None = None) -> Iterator[Cell]:
             for cell in row.findall("{*}c"):
                 letters = cell.get("r", "").rstrip("0123456789")
                 col_no, empty = _column_number(letters) if letters else col_no + 1, False
+                if row_no not in POSITIONS or col_no not in POSITIONS:
+                    raise ValueError("A cell lies outside the sheet")
                 yield name, row_no, col_no, *content(cell)
         if empty:
             yield name, 0, 0, "blank", None

@@ -110,10 +110,11 @@ def test_bad_workbooks_are_reported_and_give_no_cells(spark, tmp_path, caplog):
     save_as_office_would(tmp_path / "other.xlsx", row * 2, sheet="Full1")
     # The damage is made up for the test.
     save_as_office_would(tmp_path / "cut.xlsx", row * 5_000 + "<row><c>")
+    save_as_office_would(tmp_path / "wild.xlsx", '<row r="99999999999"><c><v>1</v></c></row>')
     (tmp_path / "text.xlsx").write_text("not a workbook")
     (tmp_path / "zero.xlsx").touch()
     assert tuples(read_sheet(spark, str(tmp_path), "Hoja1"), "workbook") == [("good.xlsx",)]
-    assert "4 workbooks skipped: cut.xlsx (unreadable); other.xlsx (no sheet Hoja1); text.xlsx (unr" in caplog.text
+    assert "5 workbooks skipped: cut.xlsx (unreadable); other.xlsx (no sheet Hoja1); text.xlsx (unr" in caplog.text
 
 
 def test_reports_are_stored_whole_and_bad_files_reported(spark, awkward, tmp_path, caplog):
