@@ -19,6 +19,8 @@ from cohortlake.vocabulary import INPATIENT_TYPES
 log = logging.getLogger(__name__)
 
 FEATURES = ("age", "age_unknown", "female", "surgical", "earlier_admissions")
+# Stands in for an unknown age, so that the risk stays sensible even if no such stay was learnt from.
+TYPICAL_AGE = 65
 OLDEST_AGE = 105
 MANY_ADMISSIONS = 8
 
@@ -33,7 +35,7 @@ def _admissions(source: Warehouse) -> DataFrame:
     age = completed_years("birth_date", "start_date")
     return episodes.join(history, moment, "left").join(people, "patient_ref", "left").withColumns(
         {
-            "age": F.least(F.greatest(age, F.lit(0)), F.lit(OLDEST_AGE)),
+            "age": F.least(F.greatest(F.coalesce(age, F.lit(TYPICAL_AGE)), F.lit(0)), F.lit(OLDEST_AGE)),
             "age_unknown": age.isNull().cast("int"),
             "female": F.col("sex").eqNullSafe(2).cast("int"),
             "surgical": (F.col("episode_type_ref") == "HOSP_IQ").cast("int"),

@@ -2,7 +2,7 @@
 
 import logging
 from bisect import bisect_left, bisect_right
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -76,6 +76,19 @@ def test_clusters_report_true_distances(spark, warehouse, large):
         assert set(clusters) == set(range(6)) and np.mean([row[3] ** 2 for row in rows]) <= 1.8
 
 
+def test_well_separated_profiles_are_recovered(spark, tmp_path):
+    labs = [
+        {"source": "labs", "patient_ref": patient, "lab_sap_ref": code}
+        | {"result_num": 100.0 * (patient % 6 >> bit & 1) + patient / 100}
+        for patient in range(120)
+        for bit, code in zip((0, 1, 2, 0), "ABCD")
+    ]
+    odd = [labs[0] | change for change in ({"result_num": float("nan")}, {"patient_ref": None}, {"patient_ref": 999})]
+    found = tuples(lab_profile_clusters(spark, write_warehouse(tmp_path, measurements=labs + odd)))
+    assert len(found) == 120
+    assert len({(patient % 6, cluster) for patient, _, cluster, _ in found}) == len({row[2] for row in found}) == 6
+
+
 def test_identical_profiles_have_no_distance(spark, tmp_path):
     labs = [
         {"source": "labs", "patient_ref": patient, "lab_sap_ref": code, "result_num": 0.1}
@@ -98,6 +111,23 @@ def test_long_stay_risk_ranks_held_out_stays(spark, large, caplog):
     assert all(0 < risk < 1 for _, _, risk in rows)
 
 
+def test_long_stay_risk_learns_only_from_earlier_stays(spark, tmp_path):
+    def stay(number: int, patient: int | None, year: int, days: int) -> dict:
+        start = at(f"{year}-06-01")
+        period = {"start_date": start, "end_date": start + timedelta(days=days)}
+        return {"episode_ref": number, "patient_ref": patient, "episode_type_ref": "HOSP"} | period
+
+    people = [{"patient_ref": age, "birth_date": date(2024 - age, 1, 1)} for age in range(20, 90)]
+    earlier = [stay(age, age, 2024, 10 if age > 60 else 2) for age in range(20, 90)]
+    # The later stays say the opposite, so a model that saw them would rank the other way.
+    later = [stay(1_000 + n, age, 2025, 2 if age > 60 else 10) for n, age in enumerate([25, 85] * 100)]
+    odd = [stay(2_000, None, 2025, 1), stay(2_001, 7, 2025, 1), stay(2_002, 25, 2025, -1)]
+    warehouse = write_warehouse(tmp_path, demographics=people, episodes=earlier + later + odd)
+    risks = dict(tuples(long_stay_model(spark, warehouse), "episode_ref", "risk"))
+    assert risks[1_000] < 0.1 and risks[1_001] > 0.9 and 2_002 not in risks
+    assert risks[1_000] < risks[2_000] == risks[2_001] < risks[1_001]
+
+
 def test_long_stay_risk_ignores_row_order_and_what_happens_after_admission(spark, sample, tmp_path):
     episodes, people = (pq.read_table(f"{sample}/{name}.parquet").to_pylist() for name in ("episodes", "demographics"))
     for episode in episodes:
@@ -133,6 +163,14 @@ def test_sections_of_new_reports_are_classified(spark, warehouse, large):
         assert np.mean([code == predicted for *_, code, predicted in rows if code]) >= 0.7
 
 
+def test_uncoded_sections_get_the_code_whose_words_they_use(spark, tmp_path):
+    sections = [("ANTEC", "Exfumador, al·lèrgia antiga"), ("PLAN_TER", "Continuar tractament, control"), (None, "res")]
+    old = [note("old", "0", *sections) | {"creation_date": "2024-12-31"}, note("old", "1", *sections)]
+    new = note("new", "0", (None, "EXFUMADOR"), ("EVOL", ""), ("EVOL", None), ("EVOL", "control del tractament"))
+    result = section_classifier(spark, write_warehouse(tmp_path, clinical_reports=[*old, new, new]))
+    assert_rows(result, [("new", "0", 1, None, "ANTEC"), ("new", "0", 4, "EVOL", "PLAN_TER")])
+
+
 def test_without_old_reports_nothing_is_predicted(spark, tmp_path):
     warehouse = write_warehouse(tmp_path, clinical_reports=[note("1", "0", ("EVOL", "text"))])
     assert tuples(section_classifier(spark, warehouse)) == [("1", "0", 1, "EVOL", None)]
@@ -169,6 +207,60 @@ def test_assertions_of_labelled_sentences(spark):
     assert found == LABELLED_SENTENCES
 
 
+# Made up for the test after the cue lists were fixed, with one mention each. Do not tune the cues to them.
+HELD_OUT_SENTENCES = {
+    "affirmed": [
+        "Ingresa por fiebre de tres días de evolución.",
+        "Diabetis mellitus tipus 2 en tractament amb metformina.",
+        "Refereix dolor toràcic opressiu des d'ahir.",
+        "No cede la fiebre a pesar del antibiótico.",
+        "Acude con su madre por fiebre.",
+        "Esquizofrenia paranoide en seguimiento.",
+        "Sin cambios; persiste la hipoacusia izquierda.",
+        "Es confirma infecció urinària per E. coli.",
+        "Endoftalmitis postquirúrgica resolta.",
+        "Paciente diabético sin complicaciones.",
+    ],
+    "negated": [
+        "No ha presentado fiebre durante el ingreso.",
+        "No refereix dolor toràcic.",
+        "Sin evidencia clínica de infección.",
+        "Se descarta endoftalmitis.",
+        "Absència de símptomes psicòtics.",
+        "Nunca ha tenido fiebre.",
+        "No diabético.",
+        "Cribratge de diabetis negatiu.",
+        "Fiebre: no.",
+        "No se observan en la exploración signos de infección.",
+    ],
+    "suspected": [
+        "Sospecha de infección de la herida.",
+        "Probable brot psicòtic.",
+        "Quadre compatible amb endoftalmitis.",
+        "Se solicita analítica para descartar diabetes.",
+        "Podría tratarse de una infección.",
+        "Hipoacúsia en estudi.",
+        "Imagen sugestiva de infección.",
+        "No es pot descartar psicosi.",
+    ],
+    "family_history": [
+        "Padre diabético.",
+        "Germana amb esquizofrènia.",
+        "Su abuela materna tenía diabetes.",
+        "Història familiar d'hipoacúsia.",
+        "Un hijo con diabetes tipo 1.",
+        "AF: diabetes.",
+    ],
+}
+
+
+def test_assertion_accuracy_on_held_out_sentences(spark):
+    labelled = [(label, text) for label, texts in HELD_OUT_SENTENCES.items() for text in texts]
+    found = tuples(classify_mentions(frame(spark, "label string, section_text string", labelled)), "label", "assertion")
+    assert len(found) == len(labelled)
+    assert np.mean([label == assertion for label, assertion in found]) >= 0.7
+
+
 def test_assertions_cover_whole_texts_and_count_repeated_rows_once(spark, tmp_path):
     report = note("1", "0", ("EVOL", "paraula " * 20_000 + "sense diabetis"), ("ANTEC", None), (None, "\ufdd0febre"))
     result = mention_assertion_model(spark, write_warehouse(tmp_path, clinical_reports=[report, report]))
