@@ -28,15 +28,20 @@ def snippet(text: ColumnOrName, length: int = SNIPPET_LENGTH) -> Column:
     return F.substring(text, 1, length)
 
 
+def lowered(text: ColumnOrName) -> Column:
+    """Lower case that keeps every character's position. ``lower`` alone makes two characters of a dotted I."""
+    return F.lower(F.replace(text, F.lit("İ"), F.lit("I")))
+
+
 def mentions(text: ColumnOrName, pattern: str, unless: str | None = None) -> Column:
     """The lower-cased text matches ``pattern`` somewhere, and ``unless`` nowhere."""
-    found = F.lower(text).rlike(pattern)
-    return found if unless is None else found & ~F.lower(text).rlike(unless)
+    found = lowered(text).rlike(pattern)
+    return found if unless is None else found & ~lowered(text).rlike(unless)
 
 
 def words(text: ColumnOrName) -> Column:
     """The runs of Unicode letters in the lower-cased text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+    return F.regexp_extract_all(lowered(text), F.lit(r"\p{L}+"), 0)
 
 
 def within_edits(word: ColumnOrName, term: str, edits: int) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.predicates import present
+from cohortlake.functions.text import lowered
 from cohortlake.operators.notes import unnest
 from cohortlake.sources.warehouse import Warehouse
 
@@ -91,7 +92,7 @@ def classify_mentions(sections: DataFrame, conditions: Mapping[str, str] = CONDI
     """
     kept = [name for name in sections.columns if name != "section_text"]
     any_condition = _whole_words("|".join(conditions.values()))
-    text = F.replace(F.lower("section_text"), F.lit(MARK), F.lit(" "))
+    text = F.replace(lowered("section_text"), F.lit(MARK), F.lit(" "))
     # A question mark is a cue itself, so it stays with its clause.
     text = F.regexp_replace(F.replace(text, F.lit("?"), F.lit("?;")), CONTRAST, ";")
     clauses = sections.select(*kept, F.posexplode(F.split(text, CLAUSE_END)).alias("clause_no", "clause"))

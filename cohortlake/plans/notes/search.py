@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlake import vocabulary
 from cohortlake.functions.predicates import any_of, true_labels
-from cohortlake.functions.text import within_edits, words
+from cohortlake.functions.text import lowered, within_edits, words
 from cohortlake.operators import notes
 from cohortlake.operators.counts import count_grains
 from cohortlake.operators.notes import LISTING_SIZE, NOTE_COLUMNS, REPORT_COLUMNS, SECTION_KEY, Search
@@ -77,7 +77,7 @@ def search_in_context(
 ) -> DataFrame:
     """Show every matching section by the text around its first match, for review; an opening may lack the match."""
     hits = notes.matching_sections(Warehouse(spark, warehouse).notes(), Search(pattern))
-    text, wanted = F.lower("section_text"), F.lit(pattern)
+    text, wanted = lowered("section_text"), F.lit(pattern)
     found = F.regexp_substr(text, wanted)
     # Not ``regexp_instr``, which counts an emoji as two characters.
     start = F.length(F.get(F.split(text, wanted, 2), 0)) + 1

@@ -14,7 +14,7 @@ def store(tmp_path):
 
 
 def test_a_match_beyond_the_snippet_is_found_and_can_be_shown(spark, store):
-    warehouse = store(note("1", "0", ("EVOL", "😀" * 50_000 + " ENDOFTALMITIS greu")))
+    warehouse = store(note("1", "0", ("EVOL", "😀" * 25_000 + "İ" + "😀" * 24_999 + " ENDOFTALMITIS greu")))
     assert tuples(search.search_reports(spark, warehouse), "section_snippet") == [("😀" * 1_000,)]
     shown = search.search_in_context(spark, warehouse, margin=3)
     assert tuples(shown, "match_start", "context") == [(50_002, "😀😀 ENDOFTALMITIS gr")]
