@@ -9,6 +9,7 @@ from cohortlake.functions.parsing import padded_key
 from cohortlake.functions.predicates import contains_any, present, starts_with_any, true_labels
 from cohortlake.operators.counts import count_grains
 from cohortlake.operators.notes import Search
+from cohortlake.sources.files import materialize
 from cohortlake.sources.warehouse import Part, Warehouse
 from cohortlake.vocabulary import DIABETES, DIABETES_DENIED, EPISODE_KEYS
 
@@ -16,6 +17,8 @@ from cohortlake.vocabulary import DIABETES, DIABETES_DENIED, EPISODE_KEYS
 DIABETES_CODES = ("250", "E10", "E11")
 DIABETES_DRUGS = ("A10",)
 
+PATIENTS_SET_ASIDE = 16
+
 
 def diagnosis_cohort(spark: SparkSession, warehouse: str, terms: Sequence[str] = ("diabetes",)) -> DataFrame:
     """Find the patients and episodes with a diagnosis whose description contains one of the terms."""
@@ -55,33 +58,38 @@ def diabetes_evidence(
     return flags.withColumn("n_sources", sum(F.col(name).cast("int") for name in sources))
 
 
+def _count_pairs(has: DataFrame) -> DataFrame:
+    """Count the patients of each two categories. The ICD catalogues bound how many categories a patient has."""
+    sets = has.groupBy("patient_ref").agg(F.sort_array(F.collect_list("category")).alias("categories"))
+    firsts = sets.select("categories", F.posexplode("categories").alias("position", "category_a"))
+    later = F.slice("categories", F.col("position") + 2, F.size("categories"))
+    return firsts.select("category_a", F.explode(later).alias("category_b")).groupBy("category_a", "category_b").count()
+
+
 def diagnosis_pairs(spark: SparkSession, warehouse: str, min_patients: int = 5) -> DataFrame:
     """Find three-character diagnosis categories that occur in the same patients, with their lift over chance.
 
-    A patient is first reduced to the set of categories that enough patients have. The ICD catalogues bound
-    that set at a few thousand members, however many rows the patient has.
+    No pairs are formed for rare categories, nor for the few patients with the most categories, such as a
+    placeholder who has them all. Those patients are too few to make a pair qualify by themselves, so it is
+    exact to add them only to the pairs that others have.
     """
     coded = Warehouse(spark, warehouse).table("diagnostics").where(present("patient_ref", "code"))
-    has = coded.select("patient_ref", F.substring("code", 1, 3).alias("category")).distinct()
-    common = has.groupBy("category").count().where(F.col("count") >= min_patients)
-    sets = (
-        has.join(common, "category", "left_semi")
-        .groupBy("patient_ref")
-        .agg(F.sort_array(F.collect_list("category")).alias("categories"))
-    )
-    later = F.slice("categories", F.col("position") + 2, F.size("categories"))
-    pairs = (
-        sets.select("categories", F.posexplode("categories").alias("position", "category_a"))
-        .select("category_a", F.explode(later).alias("category_b"))
-        .groupBy("category_a", "category_b")
-        .agg(F.count("*").alias("patients_both"))
-        .where(F.col("patients_both") >= min_patients)
+    has = materialize(coded.select("patient_ref", F.substring("code", 1, 3).alias("category")).distinct(), "categories")
+    patients = has.groupBy("patient_ref").count()
+    largest = patients.orderBy(F.desc("count"), "patient_ref").take(min(min_patients - 1, PATIENTS_SET_ASIDE))
+    set_aside = F.col("patient_ref").isin([row.patient_ref for row in largest])
+
+    common = has.groupBy("category").agg(
+        F.count("*").alias("patients"), F.collect_list(F.when(set_aside, F.col("patient_ref"))).alias("aside")
     )
-    population = has.agg(F.count_distinct("patient_ref")).scalar()
-    both, first, second = (F.col(name).cast("double") for name in ("patients_both", "patients_a", "patients_b"))
-    lift = both * population / (first * second)
-    return (
-        pairs.join(common.toDF("category_a", "patients_a"), "category_a")
-        .join(common.toDF("category_b", "patients_b"), "category_b")
-        .select(*pairs.columns, "patients_a", "patients_b", lift.alias("lift"))
+    common = common.where(F.col("patients") >= min_patients)
+    pairs = _count_pairs(has.where(~set_aside).join(common, "category", "left_semi"))
+    for side in ("a", "b"):
+        pairs = pairs.join(common.toDF(*(f"{name}_{side}" for name in common.columns)), f"category_{side}")
+
+    both = F.col("count") + F.size(F.array_intersect("aside_a", "aside_b"))
+    population = patients.agg(F.count("*").cast("double")).scalar()
+    lift = both * population / (F.col("patients_a").cast("double") * F.col("patients_b"))
+    return pairs.where(both >= min_patients).select(
+        "category_a", "category_b", both.alias("patients_both"), "patients_a", "patients_b", lift.alias("lift")
     )

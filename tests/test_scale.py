@@ -1,7 +1,9 @@
 """What the plans must look like to hold up on a cluster, checked with broadcasting out of the way."""
 
 import re
+import string
 from datetime import timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,7 +14,7 @@ from cohortlake.operators.cohorts import of_cohort
 from cohortlake.operators.ordered import Measure, number_runs, running
 from cohortlake.operators.rows import size_checked
 from cohortlake.session import temporary_settings
-from tests.support import sql_file
+from tests.support import sql_file, tuples, write_warehouse
 
 JOBS = all_jobs()
 # Jobs that store results on the way return a plan that only reads them back.
@@ -73,6 +75,15 @@ def test_stacked_tables_scan_each_dataset_once(spark, sample):
     assert plan(JOBS["code_lookup"](spark, sample)).count("FileScan") == 6
 
 
+def test_a_patient_with_every_diagnosis_is_counted_without_pairing_them_all(spark, tmp_path):
+    categories = list(map("".join, product(string.ascii_letters, repeat=3)))
+    rows = [(0, code) for code in categories] + [(1 + number // 2, code) for number, code in enumerate(categories)]
+    codings = [{"source": "diagnostics", "patient_ref": patient, "code": code} for patient, code in rows]
+    # Patient 0 alone has ten billion pairs.
+    pairs = JOBS["diagnosis_pairs"](spark, write_warehouse(tmp_path, codings=codings), min_patients=2)
+    assert tuples(pairs.groupBy("patients_both").count()) == [(2, len(categories) // 2)]
+
+
 def test_exploded_rows_are_broadcast_only_if_they_are_few(spark):
     exploded = spark.range(10).select("id", F.explode(F.array_repeat(F.lit("x" * 100), 1_000)).alias("text"))
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
