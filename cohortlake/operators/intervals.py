@@ -16,9 +16,10 @@ from cohortlake.functions import ColumnOrName
 from cohortlake.functions.predicates import present
 from cohortlake.functions.times import SLICE_DAYS, instant, midnight, seconds_between, time_slice
 from cohortlake.operators.ordered import Measure, running
-from cohortlake.operators.rows import nulls_last, size_checked, union_by_name
+from cohortlake.operators.rows import nulls_last, union_by_name
 
 EPOCH = date(1970, 1, 1)
+BROADCAST_BYTES = 64 * 2**20
 
 
 class Span(NamedTuple):
@@ -41,6 +42,25 @@ def _per_slice(intervals: DataFrame, span: Span, days: int = SLICE_DAYS) -> Data
     return intervals.where(span.holds(span.start)).withColumn("_slice", F.explode(slices))
 
 
+def _join_sides(
+    intervals: DataFrame, events: DataFrame, span: Span, time: str, slice_days: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their slices, after one look at the intervals.
+
+    Their overall bounds become a filter that reaches the events' scan. Their size decides whether they may be
+    broadcast: Spark would judge by the files they come from, however many slices each stored row has become.
+    """
+    pieces = _per_slice(intervals, span, slice_days)
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in pieces.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(8 * len(pieces.columns)))
+    size, *bounds = pieces.agg(
+        F.zeroifnull(F.sum(row_bytes)), F.min(span.start).cast("string"), F.max(span.end).cast("string")
+    ).first()
+    within = events.where(F.col(time).between(*(F.lit(bound).cast("timestamp_ntz") for bound in bounds)))
+    sliced = within.withColumn("_slice", time_slice(time, slice_days))
+    return pieces if size <= BROADCAST_BYTES else pieces.hint("merge"), sliced
+
+
 def _in_cells_of(rows: DataFrame, others: DataFrame, cell: Sequence[str]) -> DataFrame:
     """A pre-filter that keeps the rows whose ``cell`` occurs in ``others``, and by chance a few more.
 
@@ -55,10 +75,8 @@ def near_intervals(
     events: DataFrame, intervals: DataFrame, keys: Sequence[str], span: Span, time: str, slice_days: int = SLICE_DAYS
 ) -> DataFrame:
     """Drop the events that are far from every interval of their key, ahead of more costly exact work."""
-    sliced = events.where(present(*keys, time)).withColumn("_slice", time_slice(time, slice_days))
-    cell = [*keys, "_slice"]
-    used = size_checked(_per_slice(intervals, span, slice_days).select(*cell))
-    return _in_cells_of(sliced, used, cell).drop("_slice")
+    pieces, sliced = _join_sides(intervals.select(*keys, span.start, span.end), events, span, time, slice_days)
+    return _in_cells_of(sliced.where(present(*keys)), pieces, [*keys, "_slice"]).drop("_slice")
 
 
 def interval_join(
@@ -73,9 +91,8 @@ def interval_join(
 
     ``slice_days`` affects only speed; about the length of a typical interval is best.
     """
-    sliced_events = events.withColumn("_slice", time_slice(time, slice_days))
-    pairs = size_checked(_per_slice(intervals, span, slice_days)).join(sliced_events, [*keys, "_slice"])
-    return pairs.where(span.holds(time)).drop("_slice")
+    pieces, sliced = _join_sides(intervals, events, span, time, slice_days)
+    return pieces.join(sliced, [*keys, "_slice"]).where(span.holds(time)).drop("_slice")
 
 
 def intervals_with_event(

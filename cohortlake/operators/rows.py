@@ -9,8 +9,6 @@ from pyspark.sql.types import StructType
 
 from cohortlake.functions import ColumnOrName
 
-BROADCAST_BYTES = 64 * 2**20
-
 
 def listed_values(spark: SparkSession, name: str, values: Iterable[str | int]) -> DataFrame:
     """A one-column frame of a few given values."""
@@ -58,16 +56,6 @@ def keep_unmatched(children: DataFrame, parents: DataFrame, keys: Sequence[str])
     return union_by_name([children, childless])
 
 
-def size_checked(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a join side, and have it shuffled instead of broadcast if it has more than ``limit`` bytes.
-
-    Spark sizes exploded rows by the files they come from, however many each stored row has become.
-    """
-    texts = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name, kind in rows.dtypes if "string" in kind)
-    size = rows.agg(F.sum(sum(texts, F.lit(8 * len(rows.columns))))).first()[0] or 0
-    return rows if size <= limit else rows.hint("merge")
-
-
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch rows that should be few, such as column names, and fail rather than fetch more than ``limit``."""
     found = rows.limit(limit + 1).collect()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.predicates import is_finite, present
-from cohortlake.functions.times import effective_end, in_period, instant
+from cohortlake.functions.times import effective_end, in_period
 from cohortlake.operators.intervals import Span, covering_interval, interval_join, window_aggregates
 from cohortlake.operators.ordered import Measure
 from cohortlake.operators.rows import sort_nulls_last
@@ -40,8 +40,8 @@ def vitals_during_episode(
     source = Warehouse(spark, warehouse)
     episodes = _episodes(source, episode_types, as_of).where(in_period("start_date", start, end))
     reading = ["rc_sap_ref", "rc_descr", "result_num", "units", "result_date"]
-    readings = source.table("rc").where(F.col("rc_sap_ref").isin(*codes) & (F.col("result_date") >= instant(start)))
-    during = interval_join(episodes, readings.select("patient_ref", *reading), ["patient_ref"], EPISODE, "result_date")
+    readings = source.table("rc").where(F.col("rc_sap_ref").isin(*codes)).select("patient_ref", *reading)
+    during = interval_join(episodes, readings, ["patient_ref"], EPISODE, "result_date")
     return sort_nulls_last(during.select(*EPISODE_KEYS, *reading), *EPISODE_KEYS, "result_date")
 
 

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cohortlake.functions.parsing import rounded_id
 from cohortlake.functions.text import strip
@@ -19,8 +21,6 @@ from cohortlake.sources.warehouse import SchemaError, Warehouse
 
 log = logging.getLogger(__name__)
 
-ROSTER_COLUMNS = TABLES["roster"].columns
-
 
 class Case(NamedTuple):
     """A line of a cohort given in code: patient number, anchor date, case code, diagnosis and group label."""
@@ -40,7 +40,7 @@ def _as_roster(lines: DataFrame) -> DataFrame:
     id_column = next((name for name in ("nhc", "sap") if name in lines.columns), None)
     if id_column is None:
         raise SchemaError("The cohort needs a column nhc or sap with the patient numbers")
-    return conform_columns(lines.withColumn("nhc", rounded_id(strip(id_column))), ROSTER_COLUMNS)
+    return conform_columns(lines.withColumn("nhc", rounded_id(strip(id_column))), TABLES["roster"].columns)
 
 
 def read_roster(spark: SparkSession, path: str) -> DataFrame:
@@ -62,10 +62,11 @@ def open_roster(warehouse: Warehouse, cohort: Cohort) -> DataFrame:
             raise SchemaError("The cohort needs a column line_no that puts its lines in order")
         return _as_roster(cohort)
     lines = [
-        (number, case.nhc, case.status, case.data_donacio and str(case.data_donacio), case.codi_cas, case.diagnostic)
+        case._asdict() | {"line_no": number, "data_donacio": case.data_donacio and str(case.data_donacio)}
         for number, case in enumerate(cohort, 1)
     ]
-    return warehouse.spark.createDataFrame(lines, ROSTER_COLUMNS)
+    # Spark knows the size of an Arrow table, unlike that of a list, and so can broadcast a small cohort.
+    return warehouse.spark.createDataFrame(pa.Table.from_pylist(lines, to_arrow_schema(TABLES["roster"].schema)))
 
 
 def warn_of_repeats(roster: DataFrame) -> None:

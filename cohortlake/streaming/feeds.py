@@ -22,7 +22,7 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which files shaped like a warehouse dataset appear.
+    """A folder into which finished Parquet files, shaped like a warehouse dataset, are moved.
 
     With ``every``, such as ``"5 minutes"``, a stream keeps watching it; otherwise it stops when it has caught up.
     ``state_partitions`` replaces the session's shuffle partitions, which a stream's first start fixes for good.

@@ -110,6 +110,11 @@ def test_anchor_window_is_clamped_to_month_ends(spark, hospital, tmp_path, caplo
     assert "1 lines are skipped" in caplog.text and "TC: 2 studies of 1 patients" in caplog.text
 
 
+def test_anchors_at_the_ends_of_the_calendar_do_no_harm(spark, hospital):
+    cases = [Case(ANA, date.min), Case(ANA, date.max), Case(BEA, "2020-01-01")]
+    assert tuples(imaging_around_anchor(spark, hospital, cases), "accession_number") == [("B1",)]
+
+
 def test_ct_extract_from_a_csv_file(spark, hospital, tmp_path, caplog):
     cohort = tmp_path / "cohort.csv"
     cohort.write_text(f"status,sap\nLynchP,{BEA}\nLynchP\t,{ANA}.0\nCRC,{ANA}\nCRC,{CAI}\nCRC,\nOther,5\n")

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.jobs import all_jobs
-from cohortlake.operators.cohorts import of_cohort
+from cohortlake.operators.cohorts import anchored_cases, around_anchor, of_cohort
+from cohortlake.operators.intervals import Span, interval_join
 from cohortlake.operators.ordered import Measure, number_runs, running
-from cohortlake.operators.rows import size_checked
 from cohortlake.session import temporary_settings
-from tests.support import sql_file, tuples, write_warehouse
+from cohortlake.sources.rosters import Case, open_roster
+from cohortlake.sources.warehouse import Warehouse
+from tests.support import at, frame, sql_file, tuples, write_warehouse
 
 JOBS = all_jobs()
 # Jobs that store results on the way return a plan that only reads them back.
@@ -84,11 +86,23 @@ def test_a_patient_with_every_diagnosis_is_counted_without_pairing_them_all(spar
     assert tuples(pairs.groupBy("patients_both").count()) == [(2, len(categories) // 2)]
 
 
-def test_exploded_rows_are_broadcast_only_if_they_are_few(spark):
-    exploded = spark.range(10).select("id", F.explode(F.array_repeat(F.lit("x" * 100), 1_000)).alias("text"))
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        plans = [plan(spark.range(10**6).join(size_checked(exploded, limit), "id")) for limit in (10**7, 10**6)]
-    assert ["Broadcast" in text for text in plans] == [True, False]
+@pytest.mark.parametrize(("end", "broadcast"), [("2024-01-02", True), ("9999-12-31", False)])
+def test_intervals_are_broadcast_only_if_they_make_few_slices(spark, sample, end, broadcast):
+    stays = [(patient, at("2024-01-01"), at(end)) for patient in range(2_000)]
+    intervals = frame(spark, "patient_ref bigint, s timestamp_ntz, e timestamp_ntz", stays)
+    readings = Warehouse(spark, sample).table("rc")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        text = plan(interval_join(intervals, readings, ["patient_ref"], Span("s", "e"), "result_date"))
+    assert ("Broadcast" in text) == broadcast
+
+
+def test_a_short_list_of_cases_is_broadcast_and_narrows_the_scan(spark, sample):
+    source = Warehouse(spark, sample)
+    cases = anchored_cases(open_roster(source, [Case(1, "2024-06-15")]))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        text = plan(around_anchor(cases, source.table("provisions"), "start_date"))
+    assert "BroadcastHashJoin" in text
+    assert "GreaterThanOrEqual(start_date,2023-12-15" in text and "LessThanOrEqual(start_date,2024-12-16" in text
 
 
 @pytest.fixture

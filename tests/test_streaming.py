@@ -109,6 +109,23 @@ def test_monthly_mentions(spark, deliver, output, lose_last_commit):
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_watching_stream_picks_up_new_files_and_keeps_its_state_on_disk(spark, tmp_path, output):
+    (tmp_path / "feed").mkdir()
+    feed = Feed(str(tmp_path / "feed"), every="100 milliseconds", state_partitions=2)
+    query = notes.maintain_monthly_mentions(spark, feed, output)
+    try:
+        for number in (1, 2):
+            report = note(str(number), "0", ("EVOL", "febre")) | {"creation_date": "2026-01-05"}
+            write_dataset(tmp_path / "next.parquet", "clinical_reports", [report])
+            (tmp_path / "next.parquet").rename(tmp_path / f"feed/{number}.parquet")
+            query.processAllAvailable()
+            assert_rows(notes.monthly_mentions(spark, output).select("reports"), [(number,)])
+        state = query.lastProgress.stateOperators[0]
+    finally:
+        query.stop()
+    assert state.numShufflePartitions == 2 and any(name.startswith("rocksdb") for name in state.customMetrics)
+
+
 def test_ward_stays_are_joined_and_renumbered(spark, deliver, output):
     def hour(number: int):
         return at(f"2024-01-01 {number:02d}:00")
