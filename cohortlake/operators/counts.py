@@ -1,6 +1,6 @@
 """Counting at a stated grain. Codes repeat within episodes and sections within reports, so rows mislead."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,3 +33,14 @@ def patients_by_year(rows: DataFrame, label: str, time: str, years: Sequence[int
     """Distinct patients per label, with one column for each of ``years`` and 0 where there are none."""
     counts = count_grains(rows, [label, F.year(time).alias("year")], ["patients"])
     return counts.groupBy(label).pivot("year", list(years)).sum("patients").fillna(0)
+
+
+def attrition(rows: DataFrame, criteria: Mapping[str, Column]) -> DataFrame:
+    """Apply inclusion criteria in order and count, in one pass, the rows ``remaining`` and ``removed`` at each."""
+    steps, before = [], F.lit(True)
+    for number, (name, criterion) in enumerate(criteria.items(), 1):
+        after = before & criterion
+        counts = F.count_if(after).alias("remaining"), (F.count_if(before) - F.count_if(after)).alias("removed")
+        steps.append(F.struct(F.lit(number).alias("step_no"), F.lit(name).alias("step"), *counts))
+        before = after
+    return rows.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))

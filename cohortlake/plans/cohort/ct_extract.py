@@ -12,6 +12,7 @@ from cohortlake.functions.parsing import local_time
 from cohortlake.functions.predicates import decode, same_key
 from cohortlake.functions.times import in_years
 from cohortlake.operators.cohorts import listed_patients
+from cohortlake.operators.counts import attrition
 from cohortlake.operators.imaging import ABDOMINAL_CT, CT, imaging_studies
 from cohortlake.operators.rows import keep_unmatched, union_by_name
 from cohortlake.plans.cohort.spreadsheets import LIST_SHEET, export_list
@@ -146,6 +147,25 @@ def ct_coverage_summary(
     return _coverage(union_by_name([members, _with_studies(members, source, groups)]), "status")
 
 
+def cohort_attrition(
+    spark: SparkSession, warehouse: str, cohort: Cohort = None, groups: GroupYears = GROUP_YEARS
+) -> DataFrame:
+    """Count what is left at each step from the list's lines to the patients with a CT, for a study's flow chart."""
+    source = Warehouse(spark, warehouse)
+    roster = open_roster(source, cohort)
+    scanned = _with_studies(_members(roster, groups), source, groups).select("nhc", F.lit(True).alias("scanned"))
+    patients = listed_patients(roster).join(scanned.distinct(), "nhc", "left")
+    first_lines = patients.select("line_no", "status", "scanned", F.lit(True).alias("first"))
+    criteria = {
+        "listed": F.lit(True),
+        "has_id": F.isnotnull("nhc"),
+        "first_line_of_patient": F.col("first"),
+        "in_a_group": F.col("status").isin(*groups),
+        "has_ct": F.col("scanned"),
+    }
+    return attrition(roster.select("line_no", "nhc").join(first_lines, "line_no", "left"), criteria)
+
+
 def ct_surveillance_intervals(
     spark: SparkSession,
     warehouse: str,
