@@ -85,7 +85,7 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID or tag in FRAME:
             if tag in ("br", "hr"):
-                self.parts.append(" ")
+                self.end_run()
             return
         attributes = dict(attrs)
         unread = tag in UNREAD or (bool(attrs) and _is_hidden(attributes))
@@ -143,5 +143,6 @@ def count_up(body: Node) -> list[Node]:
         parent.chars += node.chars
         parent.link_chars += node.link_chars
         parent.links += node.links
-        parent.tags += node.tags + bool(node.tag)
+        # A run of text beside other blocks is a paragraph in all but its markup.
+        parent.tags += node.tags + (bool(node.tag) or len(parent.children) > 1)
     return nodes
