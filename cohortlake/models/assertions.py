@@ -1,7 +1,8 @@
 """What a note says about a condition that it mentions: affirmed, negated, suspected or in the family.
 
-Notes come without such labels, so the classifier is built on cue words and their scope, after ConText
-(Harkema, Dowling, Thornblade and Chapman, Journal of Biomedical Informatics 42, 2009).
+The classifier follows cue phrases and their scope, after ConText (Harkema, Dowling, Thornblade and Chapman, Journal
+of Biomedical Informatics 42, 2009). A text is cut into tokens once, and one pass carries the open scope along them.
+Reach is counted in words and starts anew with every item of a list, so neither padding nor a long list matters.
 """
 
 from collections.abc import Mapping
@@ -10,19 +11,22 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.functions.predicates import present
+from cohortlake.functions.predicates import decode
 from cohortlake.functions.text import lowered
-from cohortlake.operators.notes import unnest
+from cohortlake.operators.notes import SECTION_KEY, unnest
+from cohortlake.operators.rows import union_by_name
 from cohortlake.sources.warehouse import Warehouse
 
-AFFIRMED = "affirmed"
+AFFIRMED, FAMILY, NEGATED, SUSPECTED = "affirmed", "family_history", "negated", "suspected"
 
 # Whole-word patterns for lower-cased text, with common typos. "febre" must not match the month "febrer".
+# In all patterns of this module a space stands for any run of spaces.
 CONDITIONS = {
     "diabetes": r"diab[eèé]?t\p{L}*",
     "infection": r"infecci[oó]\p{L}*",
     "fever": "febre|fiebre",
     "chest_pain": r"dolor tor\S{1,2}cico?|chest pain",
+    "pain": "dolor|pain",
     "hearing_loss": r"hipoac[uú]\p{L}+|p[eèé]rd(?:ua|ida) auditiva",
     "endophthalmitis": r"endo(?:f|ph)th?almi\p{L}+",
     "psychosis": r"psicosis?|psic[oòó]tic\p{L}*|esquizofr[eèé]n\p{L}+",
@@ -30,93 +34,141 @@ CONDITIONS = {
 
 
 class Cues(NamedTuple):
-    """Phrases that act on a mention up to ``reach`` words after them, and phrases that directly follow one."""
+    """Phrases that act on a list starting up to ``reach`` words after them, and phrases that follow a list."""
 
     leading: str
     reach: int
     trailing: str
 
 
-# Catalan, Spanish and English cues. The first class that applies wins: "mare sense diabetis" is about the
-# family, and "no se descarta diabetes" is a suspicion.
+# Catalan, Spanish and English cues. Where several fit, the first class wins: "no se descarta" is a suspicion.
+RELATIVE = (
+    "mare|pares?|madre|padres?|germ[aà]|germana|herman[oa]s?|avi|[aà]via|abuel[oa]s?|oncle|t[ií][oa]|filla?|hij[oa]s?"
+    "|mother|father|sister|brother"
+)
+A_RELATIVE = f"(?:(?:la|el|su|una?|seu|seva|his|her) |l')*(?:{RELATIVE}|fam[ií]lia)"
+ANSWERED_NO = r":\h*+no(?!\h*+\p{L})"
 CUES = {
-    "family_history": Cues(
-        "mare|pares?|madre|padres?|germ[aà]|germana|herman[oa]s?|avi|[aà]via|abuel[oa]s?|oncle|t[ií][oa]"
-        "|(?:antecedente?s?|hist[oò]ria) familiar(?:e?s)?|mother|father|family history",
+    FAMILY: Cues(
+        f"{RELATIVE}|(?:antecedente?s?|hist[oò]ria) familiar(?:e?s)?|family history|af",
         5,
-        r"(?:en|a|al|del?) (?:la |el |su )?(?:mare|pare|madre|padre|fam[ií]lia)",
+        f"(?:en|al?|del?|p[eo]r parte? del?) {A_RELATIVE}",
     ),
-    "suspected": Cues(
-        "poss?ible|probable|sospita|sospecha|dubte|duda|dudos[oa]|descartar|no (?:se|es) (?:puede |pot )?descartar?"
-        "|compatible|suggestiu|suggestiva|sugestiv[oa]|suspected|rule out",
+    SUSPECTED: Cues(
+        "poss?ible|probable|sospita|sospecha|dubte|duda|dudos[oa]|(?:a |p[eo]r )?descartar"
+        "|no (?:se|es) (?:puede |pot )?(?:descartar?|excluir|excloure)"
+        "|podr[ií]a(?: tratarse| tractar-se| ser)?|compatible|suggestiu|suggestiva|sugestiv[oa]|suspected|rule out",
         3,
-        r"\?|a descartar|per descartar|poss?ible|probable|dudos[oa]|en estudio?|no descartad[oa]",
+        r"\?|(?:a|p[eo]r|pendi?ente? de) (?:descartar|confirmar)|poss?ible|probable|dudos[oa]|en estudio?"
+        "|no descartad[oa]",
     ),
-    "negated": Cues(
-        "no|ni|sense|sin|nega|niega|abs[eè]ncia|ausencia|descarta|descartad[oa]|descartat|without|denies",
-        3,
-        "descartad[oa]|descartat|negatiu|negativ[oa]|absent|ausente",
+    NEGATED: Cues(
+        "no|ni|sense|sin|ni?ega(?: que (?:el|la) paciente?)?|abs[eè]ncia|ausencia|descarta|descartad[oa]|descartat"
+        "|negati(?:u|v[oa]) (?:para|per a)|nunca|mai|ning[uú]na?|cap|without|denies|never",
+        4,
+        f"descartad[oa]s?|descartats?|descartades|negati(?:u|v[oa])(?! para| per a)|absent|ausente|{ANSWERED_NO}",
     ),
 }
-
-# A cue acts within its clause, which ends at punctuation or a contrasting conjunction.
-CLAUSE_END = r"[;!\r\n.,](?<![.,](?=\d))"
-CONTRAST = " (?:per[oò]|aunque|encara que|but) "
-# Words that take up the patient's own state again: "sense al·lèrgies amb diabetis".
-ENDS_NEGATION = "amb|con|with|pacient|paciente"
-# More characters than any cue and the words within its reach take up.
-CONTEXT_LENGTH = 200
-# Brackets each mention while a clause is split. It is a noncharacter, which has no place in a text.
-MARK = "\ufdd0"
-
-
-def _whole_words(pattern: str) -> str:
-    return rf"(?<!\p{{L}})(?:{pattern})(?!\p{{L}})"
+# Phrases that end any scope: contrasts, a return to the patient, and those that only look like a cue.
+STOPS = (
+    "per[oò]|aunque|encara que|tot i que|but|adem[aá]s|a m[eé]s|pacient|paciente|patient"
+    f"|(?:acude|acudeix|viene|ve|vive|viu|acompa(?:ñ|ny)a[dt][oa]?) (?:con|amb|p[eo]r|de) {A_RELATIVE}"
+    "|no (?:cede|cedeix|mejora|millora|remite|remet|fuma|bebe|beu|s[oó]lo|nom[eé]s)"
+    "|(?:sin|sense) (?:duda|dubte|mejor[ií]a|millora|cambios|canvis|embargo)"
+)
+# Words that take up what the patient does have: "sense al·lèrgies amb diabetis".
+ENDS_NEGATION = "amb|con|with|(?:y|i|and) (?:tiene|t[eé]|presenta|has)"
+CONJUNCTIONS = "y|e|i|o|u|ni|and|or"
+SENTENCE_ENDS = r".;!?\r\n"
+TRAILING_REACH = 1
+
+STATE = """struct<read: int, scope: string, cue: string, gap: int, listed: int, since_mention: int,
+    found: array<struct<char_pos: int, mention: string, assertion: string, cue: string>>>"""
+
+
+def _spaced(*patterns: str) -> str:
+    return "(?:" + "|".join(patterns).replace(" ", r"\h++") + ")"
+
+
+def _tokens(text: Column, conditions: Mapping[str, str]) -> Column:
+    """A text's phrases, other words and marks, each with its ``length`` from the end of the one before."""
+    cues = (pattern for one in CUES.values() for pattern in (one.trailing, one.leading))
+    phrase = rf"{_spaced(*conditions.values(), STOPS, *cues, ENDS_NEGATION)}(?!\p{{L}})"
+    skipped = rf"(?:(?!{ANSWERED_NO})[^\p{{L}},{SENTENCE_ENDS}]|(?<=\d)[.,](?=\d))*+"
+    pattern = F.lit(rf"\G{skipped}({phrase}|\p{{L}}++|[,{SENTENCE_ENDS}])")
+
+    def describe(whole: Column, token: Column) -> Column:
+        def reads(*patterns: str) -> Column:
+            return token.rlike(rf"^{_spaced(*patterns)}\z")
+
+        return F.struct(
+            token.alias("text"),
+            F.length(whole).alias("length"),
+            reads(*conditions.values()).alias("is_mention"),
+            reads(STOPS, f"[{SENTENCE_ENDS}]").alias("stops"),
+            reads(ENDS_NEGATION).alias("ends_negation"),
+            reads(CONJUNCTIONS, ",").alias("joins"),
+            F.coalesce(*(F.when(reads(one.leading), label) for label, one in CUES.items())).alias("opens"),
+            F.coalesce(*(F.when(reads(one.trailing), label) for label, one in CUES.items())).alias("closes"),
+        )
+
+    return F.zip_with(F.regexp_extract_all(text, pattern, 0), F.regexp_extract_all(text, pattern, 1), describe)
+
+
+def _advance(state: Column, token: Column) -> Column:
+    """Read one token. ``gap`` counts words since the cue or list item, and ``listed`` the open list's mentions."""
+    read, nothing, zero = state.read + token.length, F.lit(None), F.lit(0)
+
+    def changed(**fields: Column) -> Column:
+        names = ("scope", "cue", "gap", "listed", "since_mention", "found")
+        return F.struct(read, *(fields.get(name, state[name]) for name in names)).cast(STATE)
+
+    def ended(**fields: Column) -> Column:
+        return changed(**dict(scope=nothing, cue=nothing, gap=zero, listed=zero, since_mention=nothing) | fields)
+
+    def relabel(one: Column, at: Column) -> Column:
+        closed = one.withField("assertion", token.closes).withField("cue", token.text)
+        return F.when((at >= F.size(state.found) - state.listed) & (one.assertion != FAMILY), closed).otherwise(one)
+
+    mention = F.struct(
+        (read - F.length(token.text) + 1).alias("char_pos"),
+        token.text.alias("mention"),
+        F.coalesce(state.scope, F.lit(AFFIRMED)).alias("assertion"),
+        state.cue.alias("cue"),
+    )
+    listed = changed(gap=zero, listed=state.listed + 1, since_mention=zero, found=F.array_append(state.found, mention))
+    closes_list = token.closes.isNotNull() & (state.since_mention <= TRAILING_REACH)
+    # "Mare sense diabetis" is still about the family.
+    opens_scope = token.opens.isNotNull() & ~(state.scope.eqNullSafe(FAMILY) & (state.listed == 0))
+    reach = decode(state.scope, {label: one.reach for label, one in CUES.items()}, CUES[SUSPECTED].reach)
+    return (
+        F.when(token.is_mention, listed)
+        .when(closes_list, ended(found=F.transform(state.found, relabel)))
+        .when(token.stops | (token.ends_negation & (state.scope == NEGATED)), ended())
+        .when(opens_scope, ended(scope=token.opens, cue=token.text))
+        .when(token.joins, changed(gap=zero, since_mention=nothing))
+        .when(state.gap >= reach, ended())
+        .otherwise(changed(gap=state.gap + 1, since_mention=F.coalesce(state.since_mention + 1, _item_of_list(state))))
+    )
 
 
-def _cue(label: str, before: Column, after: Column) -> Column:
-    """The cue of a class that acts on the mention between ``before`` and ``after``, or null."""
-    cues = CUES[label]
-    stop = f"(?!{_whole_words(ENDS_NEGATION)})" if label == "negated" else ""
-    gap = rf"(?:\P{{L}}++{stop}\p{{L}}++){{0,{cues.reach}}}\P{{L}}*+\z"
-    leading = F.regexp_substr(before, F.lit(f"{_whole_words(cues.leading)}(?={gap})"))
-    trailing = F.regexp_extract(after, rf"^[\s:]*({cues.trailing})(?!\p{{L}})", 1)
-    return F.coalesce(leading, F.nullif(trailing, F.lit("")))
+def _item_of_list(state: Column) -> Column:
+    """A word that follows a conjunction in a list is an item too, so a trailing cue may come after it."""
+    return F.when(state.listed > 0, 0)
 
 
 def classify_mentions(sections: DataFrame, conditions: Mapping[str, str] = CONDITIONS) -> DataFrame:
-    """One row per mention in ``section_text``, which is replaced by what was found.
+    """One row per mention in the whole ``section_text``, which is replaced by what was found.
 
-    ``clause_no`` and ``mention_no`` place it, ``mention`` is its wording, ``condition`` what it names, and
+    ``char_pos`` places it, in code points from 1. ``mention`` is its wording, ``condition`` what it names, and
     ``assertion`` its class, with the ``cue`` that decided it.
     """
-    kept = [name for name in sections.columns if name != "section_text"]
-    any_condition = _whole_words("|".join(conditions.values()))
-    text = F.replace(lowered("section_text"), F.lit(MARK), F.lit(" "))
-    # A question mark is a cue itself, so it stays with its clause.
-    text = F.regexp_replace(F.replace(text, F.lit("?"), F.lit("?;")), CONTRAST, ";")
-    clauses = sections.select(*kept, F.posexplode(F.split(text, CLAUSE_END)).alias("clause_no", "clause"))
-    # Split at the marks, a clause alternates between other text and mentions.
-    pieces = F.split(F.regexp_replace("clause", any_condition, f"{MARK}$0{MARK}"), MARK)
-    split = clauses.where(F.col("clause").rlike(any_condition)).select(*kept, "clause_no", pieces.alias("pieces"))
-
-    place, longest_reach = F.col("place"), max(cues.reach for cues in CUES.values())
-    earlier = F.concat_ws("", *(F.get("pieces", place - back) for back in range(2 * longest_reach + 1, 0, -1)))
-    mentions = split.select("*", F.posexplode("pieces").alias("place", "mention")).where(place % 2 == 1)
-    before, after = F.right(earlier, F.lit(CONTEXT_LENGTH)), F.get("pieces", place + 1)
-    mentions = mentions.withColumns({"before": before, "after": after})
-    cued = mentions.withColumns({label: _cue(label, F.col("before"), F.col("after")) for label in CUES})
-
-    named = (F.when(F.col("mention").rlike(rf"^(?:{pattern})\z"), name) for name, pattern in conditions.items())
-    return cued.select(
-        *kept,
-        (F.col("clause_no") + 1).alias("clause_no"),
-        ((place + 1) / 2).cast("int").alias("mention_no"),
-        F.coalesce(*named).alias("condition"),
-        "mention",
-        F.coalesce(*(F.when(present(label), label) for label in CUES), F.lit(AFFIRMED)).alias("assertion"),
-        F.coalesce(*CUES).alias("cue"),
-    )
+    kept, text = sections.drop("section_text").columns, lowered("section_text")
+    start = F.struct(*map(F.lit, (0, None, None, 0, 0, None)), F.array()).cast(STATE)
+    found = F.aggregate(_tokens(text, conditions), start, _advance).found
+    mentions = sections.where(text.rlike(_spaced(*conditions.values()))).select(*kept, F.inline(found))
+    named = (F.when(F.col("mention").rlike(rf"^{_spaced(pattern)}\z"), name) for name, pattern in conditions.items())
+    return mentions.select(*kept, "char_pos", F.coalesce(*named).alias("condition"), "mention", "assertion", "cue")
 
 
 def mention_assertion_model(
@@ -126,3 +178,29 @@ def mention_assertion_model(
     sections = unnest(Warehouse(spark, warehouse).notes())
     sections = sections.select("report_id", "version", "patient_ref", "section_pos", "section_id", "section_text")
     return classify_mentions(sections, conditions).distinct()
+
+
+def assertion_accuracy(
+    spark: SparkSession, warehouse: str, split: str = "test", conditions: Mapping[str, str] = CONDITIONS
+) -> DataFrame:
+    """Score the classifier per class against the annotators' readings in one split of ``mention_labels``.
+
+    Readings of report sections and of ``note_passages`` are counted apart. ``located`` are those whose position is
+    that of a mention, and ``accuracy`` is the share of these that the classifier reads alike.
+    """
+    source = Warehouse(spark, warehouse)
+    labels = source.table("mention_labels").where((F.col("split") == split) & F.col("label").isin(AFFIRMED, *CUES))
+    passages = source.table("note_passages").withColumnRenamed("passage_text", "section_text")
+    texts = {"passages": (passages, ["passage_id"]), "reports": (unnest(source.notes()), list(SECTION_KEY))}
+
+    def readings(origin: str, sections: DataFrame, key: list[str]) -> DataFrame:
+        found = classify_mentions(sections.select(*key, "section_text"), conditions).distinct()
+        return labels.dropna(subset=key).join(found, [*key, "char_pos"], "left").withColumn("origin", F.lit(origin))
+
+    right, located = F.count_if(F.col("assertion") == F.col("label")), F.count("assertion")
+    return union_by_name(readings(origin, *text) for origin, text in texts.items()).groupBy("origin", "label").agg(
+        F.count("*").alias("readings"),
+        located.alias("located"),
+        right.alias("read_alike"),
+        F.try_divide(right, located).alias("accuracy"),
+    )
