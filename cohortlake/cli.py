@@ -7,6 +7,7 @@ import argparse
 import inspect
 import json
 import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
@@ -21,7 +22,6 @@ from cohortlake.jobs import all_jobs
 from cohortlake.session import get_session
 from cohortlake.sources.csv_files import export_csv
 from cohortlake.sources.tables import save_table
-from cohortlake.sources.warehouse import Warehouse
 from cohortlake.streaming.feeds import Feed
 
 SHEETS_SHOWN = 1_000
@@ -41,6 +41,8 @@ def _how_to_read(annotation: Any) -> dict[str, Any] | None:
         return {"type": READERS[arguments[0]], "nargs": len(arguments) if origin is tuple else "+"}
     if origin is Mapping:
         return {"type": json.loads, "metavar": "JSON"}
+    if origin is Callable:
+        return {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
     return {"type": READERS[annotation]} if annotation in READERS else None
@@ -65,7 +67,8 @@ def _add_job(commands: Any, job: Callable) -> None:
             command.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
         elif settings := _how_to_read(parameter.annotation):
             required = parameter.default is parameter.empty
-            shown = None if required or parameter.default in (None, ()) else f"default: {parameter.default}"
+            default = getattr(parameter.default, "__name__", parameter.default)
+            shown = None if required or default in (None, ()) else f"default: {default}"
             command.add_argument(f"--{parameter.name.replace('_', '-')}", required=required, help=shown, **settings)
     if signature.return_annotation is DataFrame:
         result = command.add_argument_group("what to do with the result (default: count its rows)")
@@ -92,9 +95,6 @@ def _run(job: Callable, options: dict[str, Any]) -> None:
     if "feed" in options:
         pace = {name: options.pop(name) for name in ("files_per_batch", "every", "state_partitions") if name in options}
         options["feed"] = Feed(options["feed"], **pace)
-    if options.pop("check_schema") and "warehouse" in options:
-        source = Warehouse(spark, options["warehouse"])
-        source.verify(source.table_names())
 
     result = job(spark, **options)
     if isinstance(result, StreamingQuery):
@@ -106,9 +106,6 @@ def _run(job: Callable, options: dict[str, Any]) -> None:
 def main(arguments: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cohortlake", description="Clinical cohort jobs on Apache Spark.")
     parser.add_argument("--master", help="Spark master (default: that of spark-submit, or all local cores)")
-    parser.add_argument(
-        "--no-schema-check", dest="check_schema", action="store_false", help="trust the warehouse's columns"
-    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in all_jobs().values():
         _add_job(commands, job)

@@ -9,6 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortlake.clock import now
 from cohortlake.functions import ColumnOrName, as_column
 
 SECONDS_PER = {"second": 1, "minute": 60, "hour": 3_600, "day": 86_400}
@@ -28,9 +29,9 @@ def midnight(day: ColumnOrName) -> Column:
     return as_column(day).cast("date").cast("timestamp_ntz")
 
 
-def effective_end(end: ColumnOrName, as_of: datetime) -> Column:
-    """The end of an interval, with an open one running until ``as_of``."""
-    return F.coalesce(end, instant(as_of))
+def effective_end(end: ColumnOrName, as_of: datetime | None = None) -> Column:
+    """The end of an interval, with an open one running until ``as_of``, by default now."""
+    return F.coalesce(end, instant(now(as_of)))
 
 
 def in_period(time: ColumnOrName, start: date | datetime, end: date | datetime) -> Column:

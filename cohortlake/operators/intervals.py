@@ -124,25 +124,33 @@ def _merged_pieces(intervals: DataFrame, keys: Sequence[str], span: Span, rank:
     )
 
 
-def _sweep(instants: DataFrame, pieces: DataFrame, cell: Sequence[str], time: str, closed: bool) -> DataFrame:
-    """The instants that some piece holds, with ``n_covering`` and the piece that started last before them."""
-
-    def edge(at: str, turn: int, change: Column, started: Column) -> Column:
-        return F.struct(
-            F.col(at).alias(time), F.lit(turn).alias("_turn"), change.alias("_change"), started.alias("_piece")
-        )
-
-    # At one time, starts come before the instants; ends come after them only if they are included.
-    starts = edge("_from", -1, F.col("_weight"), F.struct("_best", "_until"))
-    ends = edge("_until", 1 if closed else -1, -F.col("_weight"), F.lit(None))
-    edges = pieces.select(*cell, F.inline(F.array(starts, ends)))
-    so_far = Window.partitionBy(*cell).orderBy(time, "_turn").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        union_by_name([instants.withColumn("_turn", F.lit(0)), edges])
-        .withColumns({"n_covering": F.sum("_change").over(so_far), "_piece": F.min("_piece").over(so_far)})
-        .where((F.col("_turn") == 0) & (F.col("n_covering") > 0))
-        .select(*cell, time, "n_covering", "_piece.*")
-    )
+def _segments(pieces: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """Cut overlapping pieces into disjoint segments ``_at`` to ``_next``, with ``n_covering`` and the ``_best`` rank.
+
+    A sweep along the timeline knows at each bound how many pieces are open and which one started last. That
+    settles a segment unless this piece has already ended inside a longer one. Only those segments are joined to
+    the pieces around them.
+    """
+
+    def edge(at: str, change: Column, started: Column) -> Column:
+        return F.struct(F.col(at).alias("_at"), change.alias("_change"), started.alias("_piece"))
+
+    starts = edge("_from", F.col("_weight"), F.struct("_best", "_until"))
+    edges = pieces.select(*cell, F.inline(F.array(starts, edge("_until", -F.col("_weight"), F.lit(None)))))
+    timeline = Window.partitionBy(*cell).orderBy("_at")
+    swept = edges.withColumns(
+        {
+            "n_covering": F.sum("_change").over(timeline),
+            "_piece": F.min("_piece").over(timeline),
+            "_next": F.lead("_at").over(timeline),
+        }
+    ).where((F.col("n_covering") > 0) & (F.col("_next") > F.col("_at")))
+
+    segment, settled = [*cell, "_at", "_next", "n_covering"], F.col("_piece._until") > F.col("_at")
+    # The pieces far outnumber the stored rows that Spark sizes them by, so they must not be broadcast.
+    around = swept.where(~settled).join(pieces.hint("merge"), list(cell)).where(Span("_from", "_until").holds("_at"))
+    nested = around.groupBy(*segment).agg(F.min("_best").alias("_best"))
+    return swept.where(settled).select(*segment, "_piece._best").unionByName(nested)
 
 
 def covering_interval(
@@ -157,32 +165,21 @@ def covering_interval(
     """Add to every event the ``details`` of the latest-started interval that holds it, and ``n_covering``.
 
     Among equal starts the smallest ``ties`` win, then the smallest details, nulls last. Events outside all
-    intervals stay, with null details.
-
-    A sweep along the timeline knows at each instant how many intervals are open and which one started last.
-    That settles an instant unless this interval has already ended inside a longer one. Only those instants
-    are joined to the intervals around them.
+    intervals stay, with null details. Overlaps are resolved among the intervals alone, so the events are read
+    and joined once.
     """
+    if span.closed:
+        intervals, span = intervals.withColumn(span.end, F.col(span.end) + timedelta.resolution), Span(*span[:2])
     cell = [*keys, "_slice"]
-    age = (instant(EPOCH) - F.col(span.start)).alias("_age")
-    rank = F.struct(age, *ties, *nulls_last(details))
-    pieces = _merged_pieces(intervals, keys, span, rank)
-    instants = events.select(*keys, time).where(present(*keys, time)).distinct()
-    swept = _sweep(instants.withColumn("_slice", time_slice(time)), pieces, cell, time, span.closed)
-
-    # The pieces far outnumber the stored rows that Spark sizes them by, so they must not be broadcast.
-    piece = Span("_from", "_until", span.closed)
-    nested = (
-        swept.where(~piece.lasts_until(time))
-        .select(*cell, time)
-        .join(pieces.hint("merge"), cell)
-        .where(piece.holds(time))
-        .groupBy(*cell, time)
-        .agg(F.min("_best").alias("_best"), F.sum("_weight").alias("n_covering"))
+    rank = F.struct((instant(EPOCH) - F.col(span.start)).alias("_age"), *ties, *nulls_last(details))
+    segments = _segments(_merged_pieces(intervals, keys, span, rank), cell).hint("merge").alias("segment")
+    sliced = events.withColumn("_slice", time_slice(time)).alias("event")
+    same_cell = [F.col(f"event.{key}") == F.col(f"segment.{key}") for key in cell]
+    return sliced.join(segments, [*same_cell, Span("_at", "_next").holds(time)], "left").select(
+        *(f"event.{name}" for name in (*keys, time, *events.drop(*keys, time).columns)),
+        *(f"_best.{name}" for name in details),
+        F.zeroifnull("n_covering").alias("n_covering"),
     )
-    answers = union_by_name([swept.where(piece.lasts_until(time)), nested])
-    answers = answers.select(*keys, time, *(f"_best.{name}" for name in details), "n_covering")
-    return events.join(answers, [*keys, time], "left").fillna(0, ["n_covering"])
 
 
 def window_aggregates(

@@ -139,3 +139,30 @@ def number_runs(
         .select(*keys, "_row.*", (F.col("_number") + F.zeroifnull("_offset")).alias(name))
         .drop("_position")
     )
+
+
+def number_moments(rows: DataFrame, keys: Sequence[str], time: str, name: str, previous: str) -> DataFrame:
+    """Number each key's distinct times from 1 in the column ``name``, and add the ``previous`` such time.
+
+    Rows without a key or a time are left out. The others are read and shuffled once.
+    """
+    cell, row = [*keys, "_slice"], F.col("_row")
+    packed = rows.where(present(*keys, time)).select(
+        *keys, time_slice(time).alias("_slice"), F.struct(time, *rows.drop(*keys, time).columns).alias("_row")
+    )
+    in_slice = Window.partitionBy(*cell).orderBy(row[time])
+    ranked = packed.repartition(*cell).withColumns(
+        {"_rank": F.dense_rank().over(in_slice), "_before": F.lag(row[time]).over(in_slice)}
+    )
+
+    # Taking the whole last row keeps both uses of the shuffle alike, so that Spark runs it only once.
+    slices = ranked.groupBy(*cell).agg(F.max("_rank").alias("moments"), F.max(row).alias("last"))
+    in_key = Window.partitionBy(*keys).orderBy("_slice")
+    offset, carried = F.sum("moments").over(in_key) - F.col("moments"), F.lag(F.col("last")[time]).over(in_key)
+    earlier = F.max(F.when(F.col("_before") < row[time], F.col("_before"))).over(in_slice)
+    return (
+        ranked.withColumn("_before", earlier)
+        .join(slices.select(*cell, offset.alias("_offset"), carried.alias("_carried")), cell)
+        .withColumns({name: F.col("_rank") + F.col("_offset"), previous: F.coalesce("_before", "_carried")})
+        .select(*keys, "_row.*", name, previous)
+    )

@@ -21,10 +21,21 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def conform_columns(rows: DataFrame, schema: str) -> DataFrame:
-    """Give the rows exactly the columns of a DDL schema. Missing columns and unreadable values are null."""
-    fields = StructType.fromDDL(schema)
-    filled = rows.withColumns({name: F.lit(None) for name in fields.names if name not in rows.columns})
-    return filled.select(*(F.col(field.name).try_cast(field.dataType) for field in fields))
+    """Give the rows exactly the columns of a DDL schema, matched without case, as Spark matches them.
+
+    Missing columns and unreadable values are null.
+    """
+    fields, given = StructType.fromDDL(schema), {name.lower() for name in rows.columns}
+    filled = rows.withColumns({name: F.lit(None) for name in fields.names if name.lower() not in given})
+    return filled.select(*(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields))
+
+
+def spare_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames uses."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def nulls_last(columns: Iterable[str]) -> list[Column]:
@@ -33,10 +44,32 @@ def nulls_last(columns: Iterable[str]) -> list[Column]:
 
 
 def sort_nulls_last(rows: DataFrame, *columns: str) -> DataFrame:
-    """Sort ascending. Ties go by the partition they come from, so that a mass of them is not one task's."""
+    """Sort ascending. Ties go by the other columns, so that a mass of them is not one task's."""
+    others = (f"`{name}`" for name in rows.columns if name not in columns)
+    return rows.orderBy(*map(F.asc_nulls_last, [*columns, *others]))
+
+
+def sort_for_export(rows: DataFrame, *columns: str) -> DataFrame:
+    """Sort ascending and spread even copies of one row. No filter passes below this, so use it just before writing."""
     return rows.orderBy(*map(F.asc_nulls_last, columns), F.spark_partition_id())
 
 
+def number_rows(rows: DataFrame, key: str, identity: Sequence[str], name: str) -> DataFrame:
+    """Number each non-null key's rows from 0 without gaps, in an order scrambled by their ``identity`` columns.
+
+    Rows are numbered within slices of that order, and only one count per slice is carried along the key.
+    """
+    part, before, scrambled = spare_name("part", rows), spare_name("before", rows), F.xxhash64(*identity)
+    slice_bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
+    sliced, count = rows.withColumn(part, F.shiftright(scrambled, 64 - slice_bits)), F.count("*")
+    starts = sliced.groupBy(key, part).agg(
+        (F.sum(count).over(Window.partitionBy(key).orderBy(part)) - count).alias(before)
+    )
+    within = F.row_number().over(Window.partitionBy(key, part).orderBy(scrambled, *identity)) - 1
+    numbered = sliced.withColumn(name, within).join(starts, [key, part])
+    return numbered.withColumn(name, F.col(before) + F.col(name)).drop(part, before)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Keep each key's first row in ``order``.
 

@@ -3,7 +3,7 @@
 import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.predicates import present
@@ -17,6 +17,18 @@ from cohortlake.vocabulary import RESISTANT
 log = logging.getLogger(__name__)
 
 
+def _handovers(moves: DataFrame, within: timedelta) -> DataFrame:
+    """The moves that enter a bed soon after someone has left it, or leave one soon before someone enters it."""
+
+    def near(since: Column, event: str) -> DataFrame:
+        events, seen = moves.select("place_ref", F.col(event).alias("time")), {"seen": Measure(F.max, F.lit(1))}
+        windows = moves.withColumn("since", since)
+        return window_aggregates(windows, events, ["place_ref"], "since", within, "time", seen, closed=True)
+
+    sides = [near(F.col("start_date") - within, "end_date"), near(F.col("end_date"), "start_date")]
+    return union_by_name(sides).select(*moves.columns).distinct()
+
+
 def _beds_left(exposures: DataFrame, moves: DataFrame) -> DataFrame:
     """The beds that episodes leave at or after an exposure, each with the lowest carrier behind it by then."""
     departures = moves.join(exposures.select("episode_ref"), "episode_ref", "left_semi").select(
@@ -54,12 +66,14 @@ def bed_exposure_reach(spark: SparkSession, warehouse: str, hours: int = 24) ->
     episode's shortest chain, 0 for carriers, and ``carrier_ref`` the lowest carrier with a chain that short.
 
     The search is breadth-first over (episode, time of exposure), because a longer chain can expose an episode
-    earlier and so lead further. It ends when a hop finds nothing new.
+    earlier and so lead further. A later exposure cannot, so it is dropped, and the search ends when none is left.
     """
     source = Warehouse(spark, warehouse)
     in_bed = present("episode_ref", "place_ref") & (F.col("end_date") > F.col("start_date"))
     moves = source.table("movements").where(in_bed).select("episode_ref", "place_ref", "start_date", "end_date")
-    moves = materialize(moves.distinct(), "bed-moves")
+    within = timedelta(hours=hours)
+    with staged(spark, moves.distinct()) as distinct_moves:
+        moves = materialize(_handovers(distinct_moves, within), "bed-handovers")
     carriers = (
         source.table("antibiograms")
         .where((F.col("sensitivity") == RESISTANT) & present("episode_ref", "extrac_date"))
@@ -78,8 +92,10 @@ def bed_exposure_reach(spark: SparkSession, warehouse: str, hours: int = 24) ->
     while not frontier.isEmpty():
         hops += 1
         with staged(spark, _beds_left(frontier, moves)) as beds:
-            exposed = _next_occupants(beds, moves, timedelta(hours=hours))
-            frontier = store(exposed.join(reader.parquet(folder), ["episode_ref", "time"], "left_anti"), hops)
+            earliest = reader.parquet(folder).groupBy("episode_ref").agg(F.min("time").alias("earliest"))
+            exposed = _next_occupants(beds, moves, within).join(earliest, "episode_ref", "left")
+            sooner = exposed.where(F.isnull("earliest") | (F.col("time") < F.col("earliest")))
+            frontier = store(sooner.drop("earliest"), hops)
     log.info("Hop %d found no new exposure", hops)
     shortest = first_per_key(reader.parquet(folder), ["episode_ref"], ["hops", "carrier_ref"])
     return shortest.select("episode_ref", F.col("hops").cast("int"), "carrier_ref")

@@ -6,13 +6,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlake.clock import now
 from cohortlake.functions.predicates import decode, present, yes_no
 from cohortlake.functions.times import completed_years, effective_end, elapsed, in_years, instant, touches_years
 from cohortlake.operators.intervals import Span, intervals_with_event, midnight_counts
 from cohortlake.operators.ordered import number_runs
 from cohortlake.operators.stays import TOLERANCE_MINUTES, bed_movements, movement_minutes, number_stays, unit_rank
 from cohortlake.sources.warehouse import Warehouse
-from cohortlake.vocabulary import EPISODE_KEYS, FOLLOWED_UNITS, SNAPSHOT_TIME
+from cohortlake.vocabulary import EPISODE_KEYS, FOLLOWED_UNITS
 
 SEX_LABELS = {1: "Male", 2: "Female", 3: "Other"}
 STAY = Span("admission_date", "effective_discharge_date", closed=True)
@@ -68,7 +69,7 @@ def ward_stays(
     year: int = 2024,
     tolerance_minutes: int = TOLERANCE_MINUTES,
     require_prescription: bool = True,
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Rebuild a year's stays in some units, with predominant unit, length, age and death during the stay.
 
@@ -91,7 +92,7 @@ def ward_stays(
     return _with_outcomes(stays, source.table("demographics")).orderBy(STAY.start, *EPISODE_KEYS)
 
 
-def _hospital_moves(source: Warehouse, tolerance_minutes: int, as_of: datetime, *columns: str) -> DataFrame:
+def _hospital_moves(source: Warehouse, tolerance_minutes: int, as_of: datetime | None, *columns: str) -> DataFrame:
     """The bed movements of all units with their ``stay_id`` and any further ``columns``."""
     moves = bed_movements(source.table("movements"), as_of)
     moves = moves.select("episode_ref", "ou_loc_ref", "start_date", "effective_end", *columns)
@@ -99,7 +100,7 @@ def _hospital_moves(source: Warehouse, tolerance_minutes: int, as_of: datetime,
 
 
 def assign_stay_ids(
-    spark: SparkSession, warehouse: str, tolerance_minutes: int = TOLERANCE_MINUTES, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, warehouse: str, tolerance_minutes: int = TOLERANCE_MINUTES, as_of: datetime | None = None
 ) -> DataFrame:
     """Show the stay that each distinct bed movement belongs to, so that a stay can be traced to its rows."""
     moves = _hospital_moves(Warehouse(spark, warehouse), tolerance_minutes, as_of, "place_ref", "end_date")
@@ -107,7 +108,7 @@ def assign_stay_ids(
 
 
 def stay_rollup(
-    spark: SparkSession, warehouse: str, tolerance_minutes: int = TOLERANCE_MINUTES, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, warehouse: str, tolerance_minutes: int = TOLERANCE_MINUTES, as_of: datetime | None = None
 ) -> DataFrame:
     """List every stay in the hospital with its bounds, its length and the number of units it passed through."""
     moves = _hospital_moves(Warehouse(spark, warehouse), tolerance_minutes, as_of, "end_date")
@@ -120,7 +121,7 @@ def stay_rollup(
 
 
 def unit_time_per_stay(
-    spark: SparkSession, warehouse: str, tolerance_minutes: int = TOLERANCE_MINUTES, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, warehouse: str, tolerance_minutes: int = TOLERANCE_MINUTES, as_of: datetime | None = None
 ) -> DataFrame:
     """Stitch bed movements into stays across the whole hospital and split each stay's time by unit."""
     moves = _hospital_moves(Warehouse(spark, warehouse), tolerance_minutes, as_of)
@@ -153,12 +154,12 @@ def care_level_runs(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def daily_unit_census(
-    spark: SparkSession, warehouse: str, first_day: date = date(2005, 1, 1), as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, warehouse: str, first_day: date = date(2005, 1, 1), as_of: datetime | None = None
 ) -> DataFrame:
     """Count the patients and the occupied beds of each unit at every midnight before ``as_of``."""
     moves = Warehouse(spark, warehouse).table("movements").where(present("patient_ref", "ou_loc_ref", "place_ref"))
     moves = moves.withColumn("end_date", effective_end("end_date", as_of))
     counted = {"patients": "patient_ref", "beds": "place_ref"}
-    last_day = (as_of - timedelta.resolution).date()
+    last_day = (now(as_of) - timedelta.resolution).date()
     census = midnight_counts(moves, "ou_loc_ref", "start_date", "end_date", counted, first_day, last_day)
     return census.withColumnRenamed("day", "census_date")

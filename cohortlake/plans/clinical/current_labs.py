@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.predicates import present
 from cohortlake.functions.times import instant
-from cohortlake.operators.rows import first_per_key
+from cohortlake.operators.rows import first_per_key, nulls_last
 from cohortlake.sources.files import work_folder
 from cohortlake.sources.tables import PartitionedTable, Partitioning, read_table, save_screened
 from cohortlake.sources.warehouse import Warehouse
@@ -23,14 +23,21 @@ COLUMNS = (*IDENTITY, "episode_ref", "result_num", "result_txt", "units", "load_
 PRECEDENCE = ("load_date", "result_num", "result_txt", "units", "episode_ref")
 
 
-def merge_load(labs: DataFrame, output: str, name: str, content: str = "", period: str = "month") -> bool:
+def _content() -> Column:
+    """An aggregate that changes with any value of a load, but not with the order of its rows."""
+    row_hash = F.xxhash64(*nulls_last(COLUMNS))
+    return F.concat_ws("-", F.count("*"), F.sum(row_hash.cast("decimal(38,0)")))
+
+
+def merge_load(labs: DataFrame, output: str, name: str, content: str | None = None, period: str = "month") -> bool:
     """Merge one load into ``output/current``; return False if it was merged before.
 
-    A load is known by its ``name`` and a description of its ``content``. It is first kept in
+    A load is known by its ``name`` and a digest of its ``content``, computed unless given. It is first kept in
     ``output/loads/<name>``, with the rows that lack an identity in a quarantine. Only the sampling periods
     that it touches are rewritten, and they become visible together with the record that it is finished.
     """
     load = labs.select(*COLUMNS)
+    content = content or load.agg(_content()).first()[0]
     partitioning = Partitioning.by_period("extrac_date", period)
     table = PartitionedTable(labs.sparkSession, f"{output}/current", load.schema, partitioning)
     finished = table.notes.get("finished_loads", {})
@@ -64,13 +71,13 @@ def labs_incremental_merge(
     """Bring the table of current lab results up to date load by load, and return it.
 
     The ``cutoffs`` divide the warehouse's results into loads by ``load_date``; undated rows go with the first.
-    A later run merges only the loads that are unfinished or have gained rows. ``period`` (year, month or day)
+    A later run merges only the loads that are unfinished or have changed. ``period`` (year, month or day)
     divides the table and should be about as long as a load.
     """
     labs, output = Warehouse(spark, warehouse).table("labs"), output or work_folder(spark, "current-labs")
     loads = dict(_load(start, end) for start, end in pairwise([None, *sorted(cutoffs), None]))
     which = F.coalesce(*(F.when(rows, name) for name, rows in loads.items()))
-    contents = dict(labs.groupBy(which).agg(F.concat_ws(" rows up to ", F.count("*"), F.max("load_date"))).collect())
+    contents = dict(labs.groupBy(which).agg(_content()).collect())
     for name, rows in loads.items():
-        merge_load(labs.where(rows), output, name, contents.get(name, ""), period)
+        merge_load(labs.where(rows), output, name, contents.get(name, "0"), period)
     return read_table(spark, f"{output}/current")

@@ -18,6 +18,7 @@ DIABETES_CODES = ("250", "E10", "E11")
 DIABETES_DRUGS = ("A10",)
 
 PATIENTS_SET_ASIDE = 16
+CATEGORIES_PER_STRIP = 64
 
 
 def diagnosis_cohort(spark: SparkSession, warehouse: str, terms: Sequence[str] = ("diabetes",)) -> DataFrame:
@@ -59,11 +60,19 @@ def diabetes_evidence(
 
 
 def _count_pairs(has: DataFrame) -> DataFrame:
-    """Count the patients of each two categories. The ICD catalogues bound how many categories a patient has."""
+    """Count the patients of each two categories. The ICD catalogues bound how many categories a patient has.
+
+    A patient's first categories are dealt out in strips, so that many tasks share the pairs of a wide one.
+    """
     sets = has.groupBy("patient_ref").agg(F.sort_array(F.collect_list("category")).alias("categories"))
-    firsts = sets.select("categories", F.posexplode("categories").alias("position", "category_a"))
-    later = F.slice("categories", F.col("position") + 2, F.size("categories"))
-    return firsts.select("category_a", F.explode(later).alias("category_b")).groupBy("category_a", "category_b").count()
+    count = F.size("categories")
+    strips = sets.withColumn("first", F.explode(F.sequence(F.lit(1), count, F.lit(CATEGORIES_PER_STRIP))))
+    strips = strips.withColumn("categories", F.slice("categories", "first", count))
+    # With a number of tasks given, Spark does not merge these few rows, which stand for much work, into one.
+    strips = strips.repartition(int(has.sparkSession.conf.get("spark.sql.shuffle.partitions")), "patient_ref", "first")
+    own = F.posexplode(F.slice("categories", 1, CATEGORIES_PER_STRIP)).alias("position", "category_a")
+    later = F.explode(F.slice("categories", F.col("position") + 2, count)).alias("category_b")
+    return strips.select("categories", own).select("category_a", later).groupBy("category_a", "category_b").count()
 
 
 def diagnosis_pairs(spark: SparkSession, warehouse: str, min_patients: int = 5) -> DataFrame:

@@ -11,7 +11,7 @@ from cohortlake.functions.times import effective_end, in_period
 from cohortlake.operators.intervals import Span, covering_interval
 from cohortlake.operators.rows import sort_nulls_last
 from cohortlake.sources.warehouse import Warehouse
-from cohortlake.vocabulary import EPISODE_KEYS, SNAPSHOT_TIME
+from cohortlake.vocabulary import EPISODE_KEYS
 
 LOINC_DICTIONARY = "lab_loinc"
 RESULT_COLUMNS = (*EPISODE_KEYS, "extrac_date", "lab_sap_ref", "result_num")
@@ -43,7 +43,7 @@ def loinc_join(spark: SparkSession, warehouse: str) -> DataFrame:
     return mapped.select(*RESULT_COLUMNS, "units", "loinc_code", "canonical_units", differ)
 
 
-def with_care_context(events: DataFrame, time: str, source: Warehouse, as_of: datetime) -> DataFrame:
+def with_care_context(events: DataFrame, time: str, source: Warehouse, as_of: datetime | None) -> DataFrame:
     """Add to any event that carries both keys its episode's type, and the unit and care level at ``time``.
 
     Where movements overlap, the one that started last counts.
@@ -55,7 +55,7 @@ def with_care_context(events: DataFrame, time: str, source: Warehouse, as_of: da
     return placed.join(episodes, list(EPISODE_KEYS), "left").select(*events.columns, "episode_type_ref", *place)
 
 
-def episode_context_join(spark: SparkSession, warehouse: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def episode_context_join(spark: SparkSession, warehouse: str, as_of: datetime | None = None) -> DataFrame:
     """Attach to every lab result its episode type and the unit and care level where the sample was taken."""
     source = Warehouse(spark, warehouse)
     return with_care_context(source.table("labs").select(*RESULT_COLUMNS), "extrac_date", source, as_of)

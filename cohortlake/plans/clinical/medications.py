@@ -10,10 +10,8 @@ from cohortlake.functions.predicates import contains_any, is_finite, is_marked,
 from cohortlake.functions.times import SECONDS_PER, effective_end, seconds_between
 from cohortlake.operators.counts import most_frequent
 from cohortlake.sources.warehouse import Part, Warehouse
-from cohortlake.vocabulary import EPISODE_KEYS, SNAPSHOT_TIME
+from cohortlake.vocabulary import ANTIBACTERIALS, EPISODE_KEYS
 
-# The ATC class of antibacterials for systemic use.
-ANTIBACTERIALS = ("J01",)
 TREATMENT = ["patient_ref", "treatment_ref"]
 
 
@@ -29,7 +27,7 @@ def drug_administrations(spark: SparkSession, warehouse: str, atc: Sequence[str]
     return products.join(source.table("administrations").select(*TREATMENT, *dose), TREATMENT).select(*product, *dose)
 
 
-def treatment_chain(spark: SparkSession, warehouse: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def treatment_chain(spark: SparkSession, warehouse: str, as_of: datetime | None = None) -> DataFrame:
     """Sum up each prescribed treatment: its products, its given and withheld doses and its infused volume.
 
     The three tables are stacked rather than joined, so doses and infusions cannot multiply each other.

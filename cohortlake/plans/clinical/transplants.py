@@ -7,11 +7,11 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlake.clock import now
 from cohortlake.functions.predicates import code_categories, decode, present, starts_with_any
 from cohortlake.functions.times import in_years
 from cohortlake.operators.counts import patients_by_year
 from cohortlake.sources.warehouse import Warehouse
-from cohortlake.vocabulary import SNAPSHOT_TIME
 
 # ICD-9 and ICD-10 procedure prefixes of each kind of transplant, and its title in the activity report.
 TRANSPLANT_CODES = {
@@ -70,10 +70,10 @@ def transplant_survival(
     spark: SparkSession,
     warehouse: str,
     organs: Sequence[str] = ("heart", "liver", "kidney"),
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Estimate survival after a patient's first transplant of each organ, censored at ``as_of``."""
-    source, today = Warehouse(spark, warehouse), F.lit(as_of.date())
+    source, today = Warehouse(spark, warehouse), F.lit(now(as_of).date())
     firsts = (
         _transplants(source, {organ: TRANSPLANT_CODES[organ] for organ in organs})
         .groupBy("patient_ref", "organ")

@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.predicates import is_finite, present
-from cohortlake.functions.times import effective_end, in_period
+from cohortlake.functions.times import effective_end, elapsed, in_period
 from cohortlake.operators.intervals import Span, covering_interval, interval_join, window_aggregates
 from cohortlake.operators.ordered import Measure
 from cohortlake.operators.rows import sort_nulls_last
 from cohortlake.sources.files import work_folder
 from cohortlake.sources.tables import save_table
 from cohortlake.sources.warehouse import Warehouse
-from cohortlake.vocabulary import BEDDED_TYPES, EPISODE_KEYS, SNAPSHOT_TIME, VITAL_SIGNS
+from cohortlake.vocabulary import BEDDED_TYPES, EPISODE_KEYS, INPATIENT_TYPES, NEWBORN, VITAL_SIGNS
 
 EPISODE = Span("start_date", "end_date")
 
 
-def _episodes(source: Warehouse, types: Sequence[str], as_of: datetime) -> DataFrame:
+def _episodes(source: Warehouse, types: Sequence[str], as_of: datetime | None) -> DataFrame:
     episodes = source.table("episodes").where(F.col("episode_type_ref").isin(*types))
     return episodes.select(*EPISODE_KEYS, "start_date", effective_end("end_date", as_of).alias("end_date"))
 
@@ -31,7 +31,7 @@ def vitals_during_episode(
     episode_types: Sequence[str] = ("HOSP",),
     start: datetime = datetime(2024, 1, 1),
     end: datetime = datetime(2025, 1, 1),
-    as_of: datetime = SNAPSHOT_TIME,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Attach vital signs to the episodes, begun from ``start`` up to ``end``, during which they were measured.
 
@@ -46,7 +46,7 @@ def vitals_during_episode(
 
 
 def rc_episode_backfill(
-    spark: SparkSession, warehouse: str, output: str | None = None, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, warehouse: str, output: str | None = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Store a copy of the bedside measurements with the episode filled in, and return its key columns.
 
@@ -95,3 +95,37 @@ def icu_first_day_vitals(
     )
     derived = {"mean_value": F.col("total") / F.col("n_readings"), "first_reading": F.col("first.result_num")}
     return summary.withColumns(derived).drop("total", "first")
+
+
+def hourly_vitals_grid(
+    spark: SparkSession,
+    warehouse: str,
+    codes: Sequence[str] = VITAL_SIGNS,
+    episode_types: Sequence[str] = (*INPATIENT_TYPES, NEWBORN),
+    carry_hours: int = 6,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Turn irregular bedside readings into an hourly series per episode, with one column for each sign.
+
+    An hour's value is the median of its readings, or else that of the latest of the ``carry_hours`` before it.
+    Hours without any value are left out. Each measured hour offers its values to the next few, so no episode is
+    sorted or expanded into its empty hours.
+    """
+    source, signs = Warehouse(spark, warehouse), {code.lower(): code for code in codes}
+    readings = source.table("rc").where(F.col("rc_sap_ref").isin(*codes) & is_finite("result_num"))
+    readings = readings.select("patient_ref", "result_date", "rc_sap_ref", "result_num")
+    episodes = _episodes(source, episode_types, as_of)
+    during = interval_join(episodes, readings, ["patient_ref"], EPISODE, "result_date")
+    measured = during.groupBy(*episodes.columns, elapsed("hour", "start_date", "result_date").alias("measured")).agg(
+        F.count("*").alias("readings"),
+        *(F.median(F.when(F.col("rc_sap_ref") == code, F.col("result_num"))).alias(sign) for sign, code in signs.items()),
+    )
+
+    age = F.col("age")
+    offers = measured.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(carry_hours))))
+    offers = offers.withColumn("hour_no", F.col("measured") + age)
+    offers = offers.withColumn("hour_start", F.col("start_date") + F.col("hour_no") * F.lit(timedelta(hours=1)))
+    return offers.where(EPISODE.holds("hour_start")).groupBy("episode_ref", "hour_no", "patient_ref", "hour_start").agg(
+        *(F.min_by(sign, F.when(present(sign), age)).alias(sign) for sign in signs),
+        F.sum(F.when(age == 0, F.col("readings")).otherwise(0)).alias("n_readings"),
+    )

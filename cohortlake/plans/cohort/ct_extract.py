@@ -18,7 +18,7 @@ from cohortlake.operators.rows import keep_unmatched, union_by_name
 from cohortlake.plans.cohort.spreadsheets import LIST_SHEET, export_list
 from cohortlake.sources.csv_files import export_csv
 from cohortlake.sources.files import fingerprint, materialize, require, work_folder
-from cohortlake.sources.rosters import Cohort, open_roster, warn_of_repeats
+from cohortlake.sources.rosters import Cohort, open_roster, read_roster, warn_of_repeats
 from cohortlake.sources.tables import read_table, save_table
 from cohortlake.sources.versions import up_to_date
 from cohortlake.sources.warehouse import Warehouse
@@ -64,7 +64,7 @@ def _coverage(rows: DataFrame, group: str) -> DataFrame:
 
 
 def _extract(source: Warehouse, cohort: Cohort, groups: GroupYears) -> DataFrame:
-    roster = open_roster(source, cohort)
+    roster = open_roster(source, cohort, "status")
     warn_of_repeats(roster)
     people = source.table("demographics").select(F.col("patient_ref").alias("nhc"), "birth_date", "sex")
     members = _members(roster, groups).join(people, "nhc", "left")
@@ -128,7 +128,8 @@ def workbooks_to_ct_extract(
         export_list(open_cells(spark, workbooks, LIST_SHEET), folder, notes=notes)
 
     def extract(folder: str, notes: Mapping[str, str]) -> None:
-        save_table(_extract(source, roster.path, groups), folder, notes)
+        lines = read_roster(spark, roster.path, id_column="sap")
+        save_table(_extract(source, lines, groups), folder, notes)
 
     roster = up_to_date(spark, f"{output}/list", fingerprint(spark, workbooks), clean)
     tables = fingerprint(spark, *map(source.path, ("demographics", "provisions", "code_sets")))
@@ -143,7 +144,7 @@ def ct_coverage_summary(
 ) -> DataFrame:
     """Per group, count CT studies (``pruebas``), the patients with one and all its patients."""
     source = Warehouse(spark, warehouse)
-    members = _members(open_roster(source, cohort), groups)
+    members = _members(open_roster(source, cohort, "status"), groups)
     return _coverage(union_by_name([members, _with_studies(members, source, groups)]), "status")
 
 
@@ -152,7 +153,7 @@ def cohort_attrition(
 ) -> DataFrame:
     """Count what is left at each step from the list's lines to the patients with a CT, for a study's flow chart."""
     source = Warehouse(spark, warehouse)
-    roster = open_roster(source, cohort)
+    roster = open_roster(source, cohort, "status")
     scanned = _with_studies(_members(roster, groups), source, groups).select("nhc", F.lit(True).alias("scanned"))
     patients = listed_patients(roster).join(scanned.distinct(), "nhc", "left")
     first_lines = patients.select("line_no", "status", "scanned", F.lit(True).alias("first"))
@@ -175,7 +176,7 @@ def ct_surveillance_intervals(
 ) -> DataFrame:
     """Show how regularly each patient of a group had an abdominal CT: days with one, and the gaps between."""
     source, group = Warehouse(spark, warehouse), {label: years}
-    members = _members(open_roster(source, cohort), group)
+    members = _members(open_roster(source, cohort, "status"), group)
     days = _with_studies(members, source, group).select("nhc", F.col("start_date").cast("date").alias("day"))
     gap = F.datediff("day", F.lag("day").over(Window.partitionBy("nhc").orderBy("day")))
     rhythm = days.distinct().withColumn("gap", gap).groupBy("nhc").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions.predicates import is_finite, present
 from cohortlake.functions.times import elapsed, midnight
 from cohortlake.operators.cohorts import ANCHOR, ANCHOR_WINDOW, WINDOW_MONTHS, anchored_cases, near_anchors, of_cohort
-from cohortlake.operators.ordered import Measure, running
+from cohortlake.operators.ordered import number_moments
 from cohortlake.operators.rows import union_by_name
 from cohortlake.sources.rosters import Cohort, open_roster
 from cohortlake.sources.warehouse import Part, Warehouse
@@ -31,15 +31,9 @@ def cohort_timeline(spark: SparkSession, warehouse: str, cohort: Cohort = None)
     ]
     stacked = source.stack("kind", {part.table: part for part in kinds}, keep=EPISODE_KEYS)
     events = of_cohort(stacked.where(present("event_time")), open_roster(source, cohort))
-
-    moment = ["patient_ref", "event_time"]
-    earlier = {"n_earlier": Measure(F.sum, F.lit(1)), "previous": Measure(F.max, F.col("event_time"))}
-    moments = running(events.select(*moment).distinct(), ["patient_ref"], ["event_time"], before=earlier)
-    return events.join(moments, moment).select(
-        *stacked.columns,
-        (F.zeroifnull("n_earlier") + 1).alias("moment_no"),
-        elapsed("second", "previous", "event_time").alias("seconds_since_previous"),
-    )
+    numbered = number_moments(events, ["patient_ref"], "event_time", "moment_no", "previous")
+    pause = elapsed("second", "previous", "event_time").alias("seconds_since_previous")
+    return numbered.select(*stacked.columns, "moment_no", pause)
 
 
 def _nearest_result() -> Column:
@@ -60,7 +54,7 @@ def labs_around_anchor(
     all numeric results of the analyte in the window.
     """
     source = Warehouse(spark, warehouse)
-    cases = anchored_cases(open_roster(source, cohort), months)
+    cases = anchored_cases(open_roster(source, cohort, ANCHOR), months)
     numeric = source.table("labs").where(present("lab_sap_ref") & is_finite("result_num"))
     labs = near_anchors(numeric, cases, "extrac_date")
 

@@ -97,7 +97,7 @@ def imaging_around_anchor(
     patient and study day. The log gives counts only.
     """
     source = Warehouse(spark, warehouse)
-    roster = open_roster(source, cohort)
+    roster = open_roster(source, cohort, ANCHOR)
     malformed = roster.where((F.col(ANCHOR) != "") & iso_date(ANCHOR).isNull()).count()
     if malformed:
         log.warning("%d lines are skipped because their anchor is not a yyyy-MM-dd date", malformed)
@@ -117,7 +117,7 @@ def imaging_modality_summary(
     """Count the case-and-study matches (``proves``) and their patients, per modality and overall."""
     source = Warehouse(spark, warehouse)
     # Both sides are counted per day first, so the calendar bounds the pairs of any one patient.
-    cases = anchored_cases(open_roster(source, cohort), months)
+    cases = anchored_cases(open_roster(source, cohort, ANCHOR), months)
     windows = cases.groupBy("nhc", ANCHOR_WINDOW.start, ANCHOR_WINDOW.end).agg(F.count("*").alias("cases"))
     study_days = (
         near_anchors(_abdominal_studies(source), cases, "start_date")
@@ -136,7 +136,7 @@ def nearest_imaging_to_anchor(
     A side with no study inside the case's window is null. Simultaneous studies go by accession number.
     """
     source = Warehouse(spark, warehouse)
-    cases = anchored_cases(open_roster(source, cohort), months).withColumn("anchor_time", midnight(ANCHOR))
+    cases = anchored_cases(open_roster(source, cohort, ANCHOR), months).withColumn("anchor_time", midnight(ANCHOR))
     studies = near_anchors(_abdominal_studies(source), cases, "start_date")
     studies = studies.select("nhc", "start_date", "accession_number")
     nearest = asof_join(cases, studies, ["nhc"], "anchor_time", "start_date", simultaneous="following")
@@ -150,7 +150,7 @@ def nearest_imaging_to_anchor(
 
 def cohort_bounds(spark: SparkSession, warehouse: str, cohort: Cohort = None, months: int = WINDOW_MONTHS) -> DataFrame:
     """Give the number of cases and the study period that their windows span, as a data request must state it."""
-    return _envelope(anchored_cases(open_roster(Warehouse(spark, warehouse), cohort), months))
+    return _envelope(anchored_cases(open_roster(Warehouse(spark, warehouse), cohort, ANCHOR), months))
 
 
 def cohort_envelope_provisions(
@@ -158,7 +158,7 @@ def cohort_envelope_provisions(
 ) -> DataFrame:
     """Cut out all imaging of the cohort's patients between the first and the last day of any case's window."""
     source = Warehouse(spark, warehouse)
-    cases = anchored_cases(open_roster(source, cohort), months)
+    cases = anchored_cases(open_roster(source, cohort, ANCHOR), months)
     # As literals the two bounds reach the scan, which can then skip whole files.
     bounds = _envelope(cases).select(F.unix_date("start_min"), F.unix_date("start_max")).first()
     first_day, last_day = (F.date_from_unix_date(F.lit(day)) for day in bounds)

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 
 def roster_status_counts(spark: SparkSession, warehouse: str, cohort: Cohort = None) -> DataFrame:
     """Count patients per label, most first, with the lines lost as repeats or for lack of an id."""
-    roster = open_roster(Warehouse(spark, warehouse), cohort)
+    roster = open_roster(Warehouse(spark, warehouse), cohort, "status")
     lines = roster.select(strip("status").alias("status"), "nhc", F.lit(False).alias("is_patient"))
     patients = listed_patients(roster).select("status", "nhc", F.lit(True).alias("is_patient"))
     is_patient, has_id = F.col("is_patient"), F.col("nhc").isNotNull()
@@ -41,7 +41,7 @@ def roster_reconciliation(
     ``bad_anchor`` and ``repeated_case`` (an earlier line has the same patient and anchor), or else ``ok``.
     """
     source = Warehouse(spark, warehouse)
-    roster = open_roster(source, cohort)
+    roster = open_roster(source, cohort, ANCHOR)
     known = source.table("demographics").select(F.col("patient_ref").alias("nhc"), F.lit(True).alias("known"))
     first_lines = anchored_cases(roster).groupBy("nhc", ANCHOR).agg(F.min("line_no").alias("line_no"))
     verdict = (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortlake.operators import notes
 from cohortlake.operators.counts import count_grains, with_empty_groups
 from cohortlake.operators.notes import Search
+from cohortlake.sources.csv_files import read_csv
 from cohortlake.sources.warehouse import Warehouse
 from cohortlake.vocabulary import CHEST_PAIN, INFECTION
 
@@ -53,3 +54,32 @@ def section_mention_trend(
     found = Warehouse(spark, warehouse).notes().where(Search(pattern, sections).in_any_section())
     month = F.trunc("creation_date", "month").alias("month")
     return count_grains(found, [month], ["patients", "episodes", "reports"]).orderBy(F.asc_nulls_last("month"))
+
+
+def report_section_catalog(spark: SparkSession, warehouse: str, labels: str | DataFrame) -> DataFrame:
+    """Show which sections each document type has and how often, under the caller's readable labels.
+
+    ``labels`` is a CSV path or a DataFrame of ``kind`` (``report_type`` or ``section``), ``code`` and ``label``; of
+    several labels for one code the smallest counts. ``share`` is out of all reports of the type.
+    """
+    labels = read_csv(spark, labels, "line_no") if isinstance(labels, str) else labels
+
+    def labels_of(kind: str, code: str, label: str) -> DataFrame:
+        return labels.where(F.col("kind") == kind).groupBy("code").agg(F.min("label")).toDF(code, label)
+
+    notes = Warehouse(spark, warehouse).notes()
+    sections = notes.select("report_id", "report_type", F.inline("sections"))
+    counts = (
+        sections.groupBy("report_type", "section_id", "report_id")
+        .agg(F.bool_or(F.col("section_text") != "").alias("has_text"))
+        .groupBy("report_type", "section_id")
+        .agg(F.count("*").alias("reports"), F.count_if("has_text").alias("reports_with_text"))
+    )
+    totals = notes.groupBy(F.col("report_type").alias("type")).agg(F.count_distinct("report_id").alias("total"))
+    share = (F.col("reports") / F.col("total")).alias("share")
+    return (
+        counts.join(totals, F.col("report_type").eqNullSafe(F.col("type")))
+        .join(labels_of("report_type", "report_type", "type_label"), "report_type", "left")
+        .join(labels_of("section", "section_id", "section_label"), "section_id", "left")
+        .select("report_type", "section_id", "type_label", "section_label", "reports", "reports_with_text", share)
+    )

@@ -6,13 +6,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlake.clock import now
 from cohortlake.functions.parsing import dotted_date, padded_key
 from cohortlake.functions.predicates import present
 from cohortlake.functions.times import completed_years
 from cohortlake.operators import notes
 from cohortlake.operators.notes import LISTING_SIZE, REPORT_COLUMNS
 from cohortlake.sources.warehouse import Warehouse
-from cohortlake.vocabulary import DISCHARGE_REPORTS, EPISODE_KEYS, SNAPSHOT_TIME
+from cohortlake.vocabulary import DISCHARGE_REPORTS, EPISODE_KEYS
 
 VERSION_COLUMNS = ("report_id", "version", "creation_date", "report_type", "patient_ref", "episode_ref")
 
@@ -26,14 +27,14 @@ def recent_discharge_reports(
 
 
 def reports_last_30_days(
-    spark: SparkSession, warehouse: str, days: int = 30, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession, warehouse: str, days: int = 30, as_of: datetime | None = None
 ) -> DataFrame:
     """List the reports created at most ``days`` before ``as_of``, including any dated in the future."""
     reports = Warehouse(spark, warehouse).table("clinical_reports")
-    return notes.notes_created(reports, as_of.date() - timedelta(days=days)).select(*REPORT_COLUMNS).distinct()
+    return notes.notes_created(reports, now(as_of).date() - timedelta(days=days)).select(*REPORT_COLUMNS).distinct()
 
 
-def report_demographics(spark: SparkSession, warehouse: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def report_demographics(spark: SparkSession, warehouse: str, as_of: datetime | None = None) -> DataFrame:
     """Lift the demographic fields out of each note that has a readable birth date, and add the age.
 
     The sex code stays as written, because notes need not use the warehouse's coding.
@@ -43,7 +44,7 @@ def report_demographics(spark: SparkSession, warehouse: str, as_of: datetime = S
         "report_id",
         "patient_ref",
         "birth_date",
-        completed_years("birth_date", F.lit(as_of.date())).alias("age_years"),
+        completed_years("birth_date", F.lit(now(as_of).date())).alias("age_years"),
         *(f"demographic_data.{field}" for field in ("sex", "postal_code", "nation")),
     )
 

@@ -121,9 +121,12 @@ def ordered_section_concat(
     """Show each of the newest matching notes once, with its matching sections in full and in order."""
     reports, search = Warehouse(spark, warehouse).notes(), Search(pattern, sections)
     if limit is not None:
-        # The notes are picked by their keys alone, so only the texts that will be shown are shuffled.
+        # The notes are picked by their keys alone. Their ids then narrow the scan for the texts to show.
         note = F.struct(*NOTE_COLUMNS)
         shown = notes.newest(reports.where(search.in_any_section()).select(*NOTE_COLUMNS).distinct(), limit)
+        chosen = shown.toArrow()
+        reports = reports.where(F.col("report_id").isin(chosen["report_id"].to_pylist()))
+        shown = spark.createDataFrame(chosen, shown.schema)
         reports = reports.join(shown.select(note.alias("shown")), note == F.col("shown"), "left_semi")
     joined = notes.join_sections(notes.matching_sections(reports, search), "relevant_sections_text")
     return notes.newest(joined, limit)

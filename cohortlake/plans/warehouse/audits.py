@@ -13,7 +13,6 @@ from cohortlake.operators.intervals import flag_overlaps
 from cohortlake.operators.rows import listed_values, union_by_name
 from cohortlake.sources.schemas import SHARED_DATASETS
 from cohortlake.sources.warehouse import Warehouse
-from cohortlake.vocabulary import SNAPSHOT_TIME
 
 # The columns that one would expect to identify a row.
 NATURAL_KEYS = {
@@ -58,7 +57,7 @@ def join_key_audit(spark: SparkSession, warehouse: str) -> DataFrame:
     return _count_classes(looked_up, classes, F.col("count")).withColumn("joins_nothing", F.col("linked") == 0)
 
 
-def interval_audit(spark: SparkSession, warehouse: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def interval_audit(spark: SparkSession, warehouse: str, as_of: datetime | None = None) -> DataFrame:
     """Count the episodes and movements that are open, backward, empty or overlap another of their patient."""
     names = ("episodes", "movements")
     intervals = union_by_name(_labelled(Warehouse(spark, warehouse), *names))

@@ -1,57 +1,103 @@
 """Extractions that span many years."""
 
+import hashlib
+import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.predicates import any_of
 from cohortlake.functions.times import in_years
+from cohortlake.operators.rows import union_by_name
 from cohortlake.plans.cohort.ct_extract import abdominal_ct
-from cohortlake.sources.files import work_folder
+from cohortlake.session import temporary_settings
+from cohortlake.sources.files import qualified, work_folder
 from cohortlake.sources.tables import PartitionedTable, Partitioning
 from cohortlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-Extraction = Callable[[Warehouse], DataFrame]
+# Takes a warehouse. One with a parameter ``year`` is called once for each year.
+Extraction = Callable[..., DataFrame]
 
 # SQL gateways cut an answer off at 2,000 rows without saying so. A year is flagged from this size on.
 NEAR_GATEWAY_CAP = 1_900
+YEARS_PER_PASS = 25
 
 
-def yearly_extract(
-    spark: SparkSession,
-    warehouse: str,
-    output: str | None = None,
-    years: tuple[int, int] = (2006, 2026),
-    extraction: Extraction = abdominal_ct,
-    time: str = "start_date",
+def _extract(source: Warehouse, extraction: Extraction, time: str, years: Sequence[int]) -> DataFrame:
+    """The extraction's rows whose ``time`` lies in one of the years, with that as ``extract_year``."""
+    if "year" in inspect.signature(extraction).parameters:
+        rows = union_by_name(extraction(source, year=year).where(in_years(time, year, year)) for year in years)
+    else:
+        rows = extraction(source).where(any_of(in_years(time, year, year) for year in years))
+    return rows.select(rows.columns[0], F.year(time).alias("extract_year"), *rows.columns[1:])
+
+
+def _definition(source: Warehouse, rows: DataFrame) -> str:
+    """A digest of a query's warehouse, columns and logical plan that is the same in every session."""
+    with temporary_settings(source.spark, {"spark.sql.debug.maxToStringFields": str(2**31 - 1)}):
+        plan = re.sub(r"(_\d+)?#\d+", "", rows._jdf.queryExecution().analyzed().toString())
+    return hashlib.sha256(f"{qualified(source.spark, source.folder)} {rows.dtypes} {plan}".encode()).hexdigest()
+
+
+def store_by_year(
+    source: Warehouse,
+    rows_of: Callable[[Sequence[int]], DataFrame],
+    year_column: str,
+    output: str,
+    years: tuple[int, int],
     redo: Sequence[int] = (),
-    years_per_pass: int = 7,
+    years_per_pass: int = YEARS_PER_PASS,
 ) -> DataFrame:
-    """Store an extraction in a table divided by year, and return the stored rows of the years.
+    """Complete a table divided by ``year_column`` with ``rows_of`` its missing years, and return all the years.
 
-    Years that ``output`` already has are kept unless they are listed in ``redo``. The others are written in
-    passes of one scan each, and a stop loses at most the current pass.
+    Stored years are kept unless they are listed in ``redo``. Each pass is committed by itself, so a stop loses at
+    most one. The table remembers the query that made it and refuses any other.
     """
-    rows = extraction(Warehouse(spark, warehouse))
-    rows = rows.select(rows.columns[0], F.year(time).alias("extract_year"), *rows.columns[1:])
-    output = output or work_folder(spark, "by-year")
-    table = PartitionedTable(spark, output, rows.schema, Partitioning.by_period(time, "year"))
     wanted = range(years[0], years[1] + 1)
+    example = rows_of(wanted[:1])
+    table = PartitionedTable(source.spark, output, example.schema, Partitioning("year", year_column))
+    year, stored_definition = table.notes.get("made_by", (wanted[0], None))
+    definition = _definition(source, example if year == wanted[0] else rows_of([year]))
+    if stored_definition not in (None, definition):
+        raise ValueError(f"{output} holds the years of another extraction; give this one an output of its own")
+
     pending = [year for year in wanted if year in redo or year not in table.partitions]
     for done in range(0, len(pending), years_per_pass):
         batch = pending[done : done + years_per_pass]
-        table.replace(batch, rows.where(any_of(in_years(time, year, year) for year in batch)))
+        table.replace(batch, rows_of(batch), made_by=(year, definition))
 
     stored = table.read(wanted)
-    counts = dict.fromkeys(wanted, 0) | dict(stored.groupBy("extract_year").count().collect())
+    counts = dict.fromkeys(wanted, 0) | dict(stored.groupBy(year_column).count().collect())
     log.info("%d rows in %s; per year: %s", sum(counts.values()), table.folder, counts)
     return stored
 
 
+def yearly_extract(
+    spark: SparkSession,
+    warehouse: str,
+    output: str | None = None,
+    years: tuple[int, int] = (2006, 2026),
+    extraction: Extraction = abdominal_ct,
+    time: str = "start_date",
+    redo: Sequence[int] = (),
+    years_per_pass: int = YEARS_PER_PASS,
+) -> DataFrame:
+    """Store an extraction in a table divided by the year of its column ``time``, and return the stored years.
+
+    Years that ``output`` already has are kept unless they are listed in ``redo``; those of another extraction are
+    refused. The others are written in passes of one scan each, and a stop loses at most the current pass.
+    """
+    source, output = Warehouse(spark, warehouse), output or work_folder(spark, "by-year")
+    rows_of = partial(_extract, source, extraction, time)
+    return store_by_year(source, rows_of, "extract_year", output, years, redo, years_per_pass)
+
+
 def yearly_volume_audit(
     spark: SparkSession,
     warehouse: str,
@@ -61,8 +107,8 @@ def yearly_volume_audit(
     threshold: int = NEAR_GATEWAY_CAP,
 ) -> DataFrame:
     """Count an extraction's rows in every year of a range, flagging those too large for a SQL gateway."""
-    rows = extraction(Warehouse(spark, warehouse)).where(in_years(time, *years))
-    counts = rows.groupBy(F.year(time).alias("year")).count()
+    rows = _extract(Warehouse(spark, warehouse), extraction, time, range(years[0], years[1] + 1))
+    counts = rows.groupBy(F.col("extract_year").alias("year")).count()
     totals = counts.agg(
         F.map_from_entries(F.collect_list(F.struct("year", "count"))).alias("by_year"),
         F.zeroifnull(F.sum("count")).alias("total_rows"),

@@ -15,20 +15,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlake.functions.times import instant
 from cohortlake.sources.files import exists, qualified, work_folder
-from cohortlake.sources.schemas import locate
+from cohortlake.sources.schemas import HOSPITAL_KEYS, locate
 from cohortlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 PRIMARY = "clinical"
 VALIDATION = "clinical_validation"
-KEY_NAMES = {VALIDATION: {"patient_ref": "nhc", "episode_ref": "episode_sap"}}
+KEY_NAMES = {VALIDATION: HOSPITAL_KEYS}
+# The view property that names the warehouse behind a view.
+OWNER = "cohortlake.warehouse"
 
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _may_replace(spark: SparkSession, view: str, folder: str) -> bool:
+    """Whether a name is free, or a view of this warehouse, or of any in a catalog that no other process sees."""
+    if not spark.catalog.tableExists(view):
+        return True
+    owner = dict(spark.sql(f"SHOW TBLPROPERTIES {view}").collect()).get(OWNER)
+    return owner == folder or (owner is not None and spark.conf.get("spark.sql.catalogImplementation") == "in-memory")
+
+
 @dataclass(frozen=True)
 class Schema:
     """The schema that serves a request, which is the ``requested`` one unless that does not exist."""
@@ -50,19 +64,29 @@ class Schema:
     def table(self, name: str) -> DataFrame:
         return self.with_own_keys(self.warehouse.table(name))
 
+    def _query(self, table: str) -> str:
+        dataset, rows = locate(table)
+        stored, served = self.warehouse.stored_keys(dataset), KEY_NAMES.get(self.requested, {})
+        columns = ", ".join(
+            f"{_quoted(stored.get(column, column))} AS {_quoted(served.get(column, column))}"
+            for column in self.warehouse.table(table).columns
+        )
+        path = _quoted(qualified(self.warehouse.spark, self.warehouse.path(dataset)))
+        return f"SELECT {columns} FROM parquet.{path} WHERE {rows}"
+
     def publish(self, tables: Iterable[str]) -> None:
-        """Check tables and create views of them under the requested schema's name and key naming."""
-        spark, tables = self.warehouse.spark, list(tables)
-        self.warehouse.verify(tables)
-        database, keys = _quoted(self.requested), KEY_NAMES.get(self.requested, {})
+        """Check tables and create views of them under the requested schema's name and key naming.
+
+        Nothing is created if one of the names is taken by someone else's table or view.
+        """
+        spark, database = self.warehouse.spark, _quoted(self.requested)
+        folder = qualified(spark, self.warehouse.folder)
+        views = {f"{database}.{_quoted(name)}": self._query(name) for name in tables}
+        if taken := [view for view in views if not _may_replace(spark, view, folder)]:
+            raise ValueError(f"{', '.join(taken)} does not belong to {folder}; choose another schema name")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION ?", [work_folder(spark, "views")])
-        for name in tables:
-            dataset, rows = locate(name)
-            columns = self.warehouse.table(name).columns
-            renamed = ", ".join(f"{_quoted(column)} AS {_quoted(keys.get(column, column))}" for column in columns)
-            path = _quoted(qualified(spark, self.warehouse.path(dataset)))
-            view = f"{database}.{_quoted(name)}"
-            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {renamed} FROM parquet.{path} WHERE {rows}")
+        for view, query in views.items():
+            spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('{OWNER}' = {_literal(folder)}) AS {query}")
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run Spark SQL written against the requested schema, with ``:name`` markers bound to values.

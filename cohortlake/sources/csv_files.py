@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.operators.rows import sort_nulls_last
+from cohortlake.operators.rows import sort_for_export
 from cohortlake.sources import files
 from cohortlake.sources.versions import Version, latest_version, new_version
 
@@ -49,7 +49,7 @@ def export_csv(
     ``order``, nulls last. The byte order mark makes spreadsheet programs read accents correctly.
     """
     if order:
-        rows = sort_nulls_last(rows, *order)
+        rows = sort_for_export(rows, *order)
     if byte_order_mark:
         rows = rows.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
     with new_version(rows.sparkSession, folder) as version:

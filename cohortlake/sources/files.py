@@ -1,6 +1,5 @@
 """Paths on any file system that Spark can reach, and the shared work folder."""
 
-import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,10 +11,6 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions import ColumnOrName
 
-log = logging.getLogger(__name__)
-
-FILES_NAMED_IN_LOG = 20
-
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -96,16 +91,6 @@ def file_name(address: ColumnOrName) -> Column:
     return F.url_decode(F.replace(F.substring_index(address, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
-def report_problems(problems: DataFrame, what: str) -> int:
-    """Warn about inputs that gave no rows, given as (``file``, ``problem``), and return their number."""
-    named = problems.orderBy("file").limit(FILES_NAMED_IN_LOG).collect()
-    total = len(named) if len(named) < FILES_NAMED_IN_LOG else problems.count()
-    if total:
-        examples = "; ".join(f"{row.file} ({row.problem})" for row in named)
-        log.warning("%d %s skipped: %s%s", total, what, examples, "; ..." if total > len(named) else "")
-    return total
-
-
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under ``spark.checkpoint.dir``, which every executor can reach and which outlives them."""
     context = spark.sparkContext

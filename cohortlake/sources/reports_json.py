@@ -1,38 +1,43 @@
 """Clinical notes as they are delivered: files that each hold one JSON array of reports."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.operators.notes import outline
 from cohortlake.sources import files
+from cohortlake.sources.csv_files import BYTE_ORDER_MARK
 from cohortlake.sources.schemas import TABLES
-from cohortlake.sources.tables import save_table
+from cohortlake.sources.tables import report_problems, save_table
 
-EMPTY_ARRAY = r"^\x{FEFF}?\s*\[\s*\]\s*\z"
-EMPTY_ARRAY_BYTES = 1_000
 
+def _exceptions(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` that is an ``empty`` array or anything but one array.
 
-def _empty_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``file`` that is a well-formed array without reports. Only tiny files are opened."""
-    tiny = spark.read.format("binaryFile").load(path).where(F.col("length") <= EMPTY_ARRAY_BYTES)
-    return tiny.where(F.col("content").cast("string").rlike(EMPTY_ARRAY)).select(F.input_file_name().alias("file"))
+    Spark's reader stops after a file's first value, so it would pass over further arrays, lines or garbage.
+    """
+    text = F.ltrim(F.col("content").cast("string"), F.lit(BYTE_ORDER_MARK))
+    # A mark put behind the text comes second in a list only if the text is exactly one value.
+    mark = uuid.uuid4().hex
+    second = F.get_json_object(F.concat(F.lit("["), text, F.lit(f',"{mark}"]')), "$[1]")
+    one_array, empty = text.rlike(r"^\s*\[") & second.eqNullSafe(mark), text.rlike(r"^\s*\[\s*\]\s*\z")
+    deliveries = spark.read.format("binaryFile").load(path)
+    return deliveries.where(empty | ~one_array).select(F.input_file_name().alias("file"), empty.alias("empty"))
 
 
 def load_reports(spark: SparkSession, path: str, output: str) -> DataFrame:
     """Store the reports of all files as a nested table in ``output`` and return an outline of each record.
 
-    A file that does not parse as the declared schema is left out whole and named in the log. Stored rows name
-    their ``source_file``.
+    A file that is not exactly one array of the declared schema is left out whole, and listed in the table
+    ``output/problems``. Stored rows name their ``source_file``.
     """
-    # Such files are found by their absence. A corrupt-record column would hold the whole file once per record.
-    scan = spark.read.json(
-        files.require(spark, path, "the report files"),
-        schema=TABLES["clinical_reports"].schema,
-        multiLine=True,
-        mode="DROPMALFORMED",
-    )
-    stored = save_table(scan.withColumn("source_file", F.input_file_name()), output)
-    parsed = stored.select(F.col("source_file").alias("file")).distinct().union(_empty_deliveries(spark, path))
+    exceptions = files.materialize(_exceptions(spark, files.require(spark, path, "the report files")), "odd-files")
+    # Mistyped files are found by their absence. A corrupt-record column would hold the whole file once per record.
+    scan = spark.read.json(path, schema=TABLES["clinical_reports"].schema, multiLine=True, mode="DROPMALFORMED")
+    records = scan.withColumn("source_file", F.input_file_name())
+    stored = save_table(records.join(exceptions, F.col("source_file") == F.col("file"), "left_anti"), output)
+    parsed = exceptions.where("empty").select("file").union(stored.select("source_file").distinct())
     unparsed = files.scanned_files(scan).join(parsed, "file", "left_anti")
-    files.report_problems(unparsed.withColumn("problem", F.lit("does not parse")), "report files")
+    report_problems(unparsed.withColumn("problem", F.lit("does not parse")), "report files", f"{output}/problems")
     return outline(stored)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from cohortlake.functions.parsing import local_date, local_time
 from cohortlake.operators.rows import keep_unmatched
 from cohortlake.sources import files
-from cohortlake.sources.tables import save_screened
+from cohortlake.sources.tables import report_problems, save_screened
 
 RESPONSE = "data struct<cols: array<struct<name: string>>, rows: array<array<string>>>, _corrupt_record string"
 STUDY_COLUMNS = "accession_number string, nhc bigint, prov_descr string, start_date string"
@@ -37,7 +37,8 @@ def decode_responses(responses: DataFrame, schema: str, output: str) -> DataFram
     )
     decoded = rows.select(*values, F.col("file").alias("_file"), F.col("problem").alias("_problem"))
     stored = save_screened(decoded, output, F.col("_problem").isNull())
-    files.report_problems(stored.quarantine.select("_file", "_problem").toDF("file", "problem"), "responses")
+    problems = stored.quarantine.select("_file", "_problem").toDF("file", "problem")
+    report_problems(problems, "responses", f"{output}/problems")
     return stored.accepted.select(*fields.names)
 
 

@@ -21,6 +21,8 @@ from cohortlake.sources.warehouse import SchemaError, Warehouse
 
 log = logging.getLogger(__name__)
 
+ID_COLUMNS = ("nhc", "sap")
+
 
 class Case(NamedTuple):
     """A line of a cohort given in code: patient number, anchor date, case code, diagnosis and group label."""
@@ -36,31 +38,40 @@ class Case(NamedTuple):
 Cohort = str | DataFrame | Sequence[Case] | None
 
 
-def _as_roster(lines: DataFrame) -> DataFrame:
-    id_column = next((name for name in ("nhc", "sap") if name in lines.columns), None)
+def _as_roster(lines: DataFrame, needs: Sequence[str], id_column: str | None = None) -> DataFrame:
+    given = {name.lower() for name in lines.columns}
     if id_column is None:
-        raise SchemaError("The cohort needs a column nhc or sap with the patient numbers")
+        found = [name for name in ID_COLUMNS if name in given]
+        if not found:
+            raise SchemaError("The cohort needs a column nhc or sap with the patient numbers")
+        if len(found) > 1:
+            raise SchemaError("The cohort has both nhc and sap; choose one as the id_column of read_roster")
+        id_column = found[0]
+    if missing := [name for name in (id_column, *needs) if name.lower() not in given]:
+        raise SchemaError(f"The cohort needs a column {missing[0]}")
     return conform_columns(lines.withColumn("nhc", rounded_id(strip(id_column))), TABLES["roster"].columns)
 
 
-def read_roster(spark: SparkSession, path: str) -> DataFrame:
-    """Read cohort CSV files into the declared roster schema, matching columns by header.
+def read_roster(spark: SparkSession, path: str, id_column: str | None = None, needs: Sequence[str] = ()) -> DataFrame:
+    """Read cohort CSV files into the declared roster schema, matching columns by header in any case.
 
-    The id column may be called ``nhc`` or ``sap``; the others are optional. ``line_no`` is the file order.
+    The ids are in ``id_column``, by default whichever of ``nhc`` and ``sap`` there is. Other columns may be
+    missing unless they are among the ``needs``. ``line_no`` is the file order.
     """
-    return materialize(_as_roster(read_csv(spark, path, "line_no")), "roster-lines")
+    return materialize(_as_roster(read_csv(spark, path, "line_no"), needs, id_column), "roster-lines")
+
 
+def open_roster(warehouse: Warehouse, cohort: Cohort, *needs: str) -> DataFrame:
+    """The lines of a cohort, which must have the columns that the job ``needs``.
 
-def open_roster(warehouse: Warehouse, cohort: Cohort) -> DataFrame:
-    """The lines of a cohort. A DataFrame needs a unique ``line_no``, since it has no order of its own."""
+    A DataFrame also needs a unique ``line_no``, since it has no order of its own.
+    """
     if cohort is None:
         return warehouse.table("roster")
     if isinstance(cohort, str):
-        return read_roster(warehouse.spark, cohort)
+        return read_roster(warehouse.spark, cohort, needs=needs)
     if isinstance(cohort, DataFrame):
-        if "line_no" not in cohort.columns:
-            raise SchemaError("The cohort needs a column line_no that puts its lines in order")
-        return _as_roster(cohort)
+        return _as_roster(cohort, ["line_no", *needs])
     lines = [
         case._asdict() | {"line_no": number, "data_donacio": case.data_donacio and str(case.data_donacio)}
         for number, case in enumerate(cohort, 1)
@@ -76,8 +87,8 @@ def warn_of_repeats(roster: DataFrame) -> None:
         log.warning("%d lines repeat a patient number; each patient's first line is kept", repeats)
 
 
-def load_cohort(spark: SparkSession, path: str) -> DataFrame:
+def load_cohort(spark: SparkSession, path: str, id_column: str | None = None) -> DataFrame:
     """Load cohort CSV files as one typed row per patient, taken from that patient's first line."""
-    roster = read_roster(spark, path)
+    roster = read_roster(spark, path, id_column)
     warn_of_repeats(roster)
     return listed_patients(roster).drop("line_no")

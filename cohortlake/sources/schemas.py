@@ -29,6 +29,9 @@ def _siblings(dataset: str, **own_columns: str) -> dict[str, Table]:
     }
 
 
+# What the keys are called in a warehouse that holds the hospital's own numbers.
+HOSPITAL_KEYS = {"patient_ref": "nhc", "episode_ref": "episode_sap"}
+
 _PERIOD = "start_date timestamp_ntz, end_date timestamp_ntz"
 _RESULT = "result_date timestamp_ntz, result_num double, result_txt string, units string, ou_med_ref string"
 _CODING = "code string, catalog string, class string"

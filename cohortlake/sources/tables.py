@@ -1,6 +1,7 @@
 """Result tables in Parquet. The notes of a table's latest version name the folders that make it up."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import logging
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,12 @@ from cohortlake.operators.rows import collect_bounded
 from cohortlake.sources import files
 from cohortlake.sources.versions import Version, all_versions, latest_version, new_version
 
+log = logging.getLogger(__name__)
+
 MAX_PARTITIONS = 100_000
+FILES_NAMED_IN_LOG = 20
+LAYER = "_layer"
+LAYERS_MERGED = 4
 
 
 def _read(spark: SparkSession, version: Version, folders: Iterable[str | None]) -> DataFrame:
@@ -19,6 +25,21 @@ def _read(spark: SparkSession, version: Version, folders: Iterable[str | None])
     return spark.read.schema(StructType.fromJson(version.notes["schema"])).parquet(*paths)
 
 
+def _newest_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    newest = rows.groupBy(*keys).agg(F.max(LAYER).alias(LAYER))
+    return rows.join(newest, newest.columns, "left_semi").select(*rows.columns)
+
+
+def _read_layers(spark: SparkSession, version: Version, stacks: Collection[Sequence]) -> DataFrame:
+    """The rows of some partitions, each given by its stack of (folder, tier). Single layers need no resolving."""
+    keys = version.notes["keys"]
+    layered = [stack for stack in stacks if keys and len(stack) > 1]
+    rows = _read(spark, version, (folder for stack in stacks if not keys or len(stack) == 1 for folder, _ in stack))
+    if layered:
+        rows = rows.union(_newest_groups(_read(spark, version, (one for stack in layered for one, _ in stack)), keys))
+    return rows.drop(LAYER)
+
+
 def _write_partitions(rows: DataFrame, version: Version, column: str) -> dict[str, str]:
     """Write one folder per value of ``column`` and return the folders by value."""
     rows.write.partitionBy(column).parquet(version.path)
@@ -32,6 +53,8 @@ def read_table(spark: SparkSession, folder: str) -> DataFrame:
     version = latest_version(spark, folder)
     if version is None:
         raise FileNotFoundError(f"No finished table in {folder}")
+    if "layers" in version.notes:
+        return _read_layers(spark, version, version.notes["layers"].values())
     return _read(spark, version, version.notes["folders"].values())
 
 
@@ -53,6 +76,18 @@ def save_table(rows: DataFrame, folder: str, notes: Mapping[str, Any] | None = N
     return _read(rows.sparkSession, version, [version.name])
 
 
+def report_problems(problems: DataFrame, what: str, folder: str) -> int:
+    """Store every (``file``, ``problem``) of inputs that gave no rows as a table, and return their number.
+
+    The warning names that table and its first files.
+    """
+    stored = save_table(problems.select("file", "problem"), folder)
+    if total := stored.count():
+        examples = "; ".join(f"{file} ({problem})" for file, problem in stored.orderBy("file").take(FILES_NAMED_IN_LOG))
+        log.warning("%d %s skipped: %s. The table %s lists them all", total, what, examples, folder)
+    return total
+
+
 class Screened(NamedTuple):
     accepted: DataFrame
     quarantine: DataFrame
@@ -95,8 +130,8 @@ class Partitioning(NamedTuple):
         return rows.withColumn(self.name, F.expr(self.expression)).hint("rebalance", self.name)
 
 
-class PartitionedTable:
-    """A table that is updated by rewriting only the partitions that change. It starts out empty."""
+class _DividedTable:
+    """A table with a folder or more for each partition. It starts out empty."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, partitioning: Partitioning):
         self.spark, self.folder, self.partitioning = spark, folder, partitioning
@@ -113,6 +148,14 @@ class PartitionedTable:
     def notes(self) -> dict[str, Any]:
         return self._version.notes
 
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        values = rows.selectExpr(self.partitioning.expression).distinct()
+        return [row[0] for row in collect_bounded(values, MAX_PARTITIONS, "table partitions")]
+
+
+class PartitionedTable(_DividedTable):
+    """A table that is updated by rewriting only the partitions that change."""
+
     @property
     def partitions(self) -> set[int]:
         """The partitions written so far, including those that turned out empty."""
@@ -122,10 +165,6 @@ class PartitionedTable:
         wanted = self.partitions if partitions is None else partitions
         return _read(self.spark, self._version, (self.notes["folders"].get(str(value)) for value in wanted))
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        values = rows.selectExpr(self.partitioning.expression).distinct()
-        return [row[0] for row in collect_bounded(values, MAX_PARTITIONS, "table partitions")]
-
     def replace(self, partitions: Iterable[int], rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the content of ``partitions``. The rows and the notes become visible together."""
         with new_version(self.spark, self.folder, based_on=self._version) as version:
@@ -144,3 +183,50 @@ class PartitionedTable:
         """Let ``changes`` replace all stored rows with their keys. The keys must decide the partition."""
         changed = changes.select(*keys)
         self.merge(changes, lambda stored: changes.unionByName(stored.join(changed, list(keys), "left_anti")))
+
+
+class LayeredTable(_DividedTable):
+    """A table for many small updates, each written as a layer of just its own rows.
+
+    With ``keys``, a layer's rows replace all earlier rows with their keys; without, layers add up. Whenever a
+    partition gets ``LAYERS_MERGED`` layers of one tier they become one of the next. So its number of layers, and the
+    times that any row is rewritten, grow only with the logarithm of the number of updates.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, partitioning: Partitioning, keys: Sequence[str] = ()
+    ):
+        super().__init__(spark, folder, schema, partitioning)
+        if self.notes["folders"] and self.notes.get("keys") != list(keys):
+            raise ValueError(f"{folder} is not a layered table with the keys {list(keys)}")
+        self.keys = list(keys)
+
+    def read(self, partitions: Iterable[int]) -> DataFrame:
+        layers = self.notes.get("layers")
+        if layers is None:
+            return _read(self.spark, self._version, [])
+        return _read_layers(self.spark, self._version, [layers.get(str(value), []) for value in partitions])
+
+    def add(self, rows: DataFrame, partitions: Iterable[int]) -> None:
+        """Lay rows over the ``partitions`` that they fall into, merging the layers there that are due."""
+        layers, tiers, due = dict(self.notes.get("layers", {})), {}, []
+        for value in map(str, partitions):
+            stack, tier, peers = layers.get(value, []), 0, LAYERS_MERGED - 1
+            while len(stack) >= peers and stack[-peers][1] == tier:
+                due += [folder for folder, _ in stack[-peers:]]
+                stack, tier = stack[:-peers], tier + 1
+            layers[value], tiers[value] = stack, tier
+
+        with new_version(self.spark, self.folder, based_on=self._version) as version:
+            rows = rows.withColumn(LAYER, F.lit(version.number))
+            if due:
+                rows = rows.unionByName(_read(self.spark, self._version, due))
+                rows = _newest_groups(rows, self.keys) if self.keys else rows
+            # Sorted files let a reader that asks for a few keys skip most of a large layer.
+            arranged = self.partitioning.arrange(rows).sortWithinPartitions(self.partitioning.name, rows.columns[0])
+            version.notes.update(self.notes)
+            for value, folder in _write_partitions(arranged, version, self.partitioning.name).items():
+                layers[value] = [*layers[value], (folder, tiers[value])]
+            folders = {folder: folder for stack in layers.values() for folder, _ in stack}
+            version.notes.update(keys=self.keys, layers=layers, folders=folders)
+        self._version = version

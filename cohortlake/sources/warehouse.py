@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from cohortlake.functions.predicates import any_of, present
 from cohortlake.operators.notes import as_notes
 from cohortlake.operators.rows import union_by_name
 from cohortlake.sources import files
-from cohortlake.sources.schemas import DATASETS, TABLES, dataset_schema, locate
+from cohortlake.sources.schemas import DATASETS, HOSPITAL_KEYS, TABLES, dataset_schema, locate
 
 
 class SchemaError(ValueError):
@@ -35,24 +35,48 @@ def _leaf_types(data_type: DataType, name: str = "") -> dict[str, str]:
     if isinstance(data_type, ArrayType):
         return _leaf_types(data_type.elementType, f"{name}[]")
     if isinstance(data_type, StructType):
-        nested = (_leaf_types(field.dataType, f"{name}.{field.name}".lstrip(".")) for field in data_type)
+        nested = (_leaf_types(part.dataType, f"{name}.{part.name}".lstrip(".")) for part in data_type)
         return {leaf: kind for leaves in nested for leaf, kind in leaves.items()}
     return {name: data_type.simpleString()}
 
 
 @dataclass(frozen=True)
 class Warehouse:
+    """Serves its keys as ``patient_ref`` and ``episode_ref``, also if they are stored as ``nhc`` and ``episode_sap``."""
+
     spark: SparkSession
     folder: str
+    _opened: dict[str, DataFrame] = field(default_factory=dict, compare=False, repr=False)
 
     def path(self, dataset: str) -> str:
         return f"{self.folder}/{dataset}.parquet"
 
-    def dataset(self, name: str) -> DataFrame:
-        """A dataset with the rows of all its tables."""
+    def _stored(self, dataset: str) -> DataFrame:
+        if dataset not in self._opened:
+            path = files.require(self.spark, self.path(dataset), f"the dataset {dataset}")
+            self._opened[dataset] = self.spark.read.parquet(path)
+        return self._opened[dataset]
+
+    def stored_keys(self, dataset: str) -> dict[str, str]:
+        """The stored name of each key that a dataset holds under another."""
+        columns = self._stored(dataset).columns
+        keys = HOSPITAL_KEYS.keys() & dataset_schema(dataset).names if dataset in DATASETS else HOSPITAL_KEYS
+        return {key: HOSPITAL_KEYS[key] for key in keys if key not in columns and HOSPITAL_KEYS[key] in columns}
+
+    def dataset(self, name: str, undeclared: bool = False) -> DataFrame:
+        """A dataset with the rows of all its tables, and with its ``undeclared`` columns only on request.
+
+        Fails if a declared column is missing or has another type.
+        """
+        rows = self._stored(name).withColumnsRenamed({stored: key for key, stored in self.stored_keys(name).items()})
         if name not in DATASETS:
-            return self.spark.read.parquet(files.require(self.spark, self.path(name), f"the table {name}"))
-        return self.spark.read.schema(dataset_schema(name)).parquet(self.path(name))
+            return rows
+        schema, stored = dataset_schema(name), _leaf_types(rows.schema)
+        for column, declared in _leaf_types(schema).items():
+            if stored.get(column) != declared:
+                found = stored.get(column, "missing")
+                raise SchemaError(f"Column {column} of {name} should be {declared} but is {found}")
+        return rows if undeclared else rows.selectExpr(*schema.names)
 
     def table(self, name: str) -> DataFrame:
         """A table with its declared schema. Undeclared ones, such as ``surgery``, are served as stored."""
@@ -68,14 +92,9 @@ class Warehouse:
         return [name for name, table in TABLES.items() if table.dataset in stored] + sorted(stored - DATASETS)
 
     def verify(self, tables: Iterable[str]) -> None:
-        """Fail if a declared column is missing or has another type. Spark would read a missing one as null."""
+        """Check the tables' columns now rather than when each is first used."""
         for dataset in sorted({TABLES[name].dataset for name in tables if name in TABLES}):
-            path = files.require(self.spark, self.path(dataset), f"the dataset {dataset}")
-            stored = _leaf_types(self.spark.read.parquet(path).schema)
-            for column, declared in _leaf_types(dataset_schema(dataset)).items():
-                if stored.get(column) != declared:
-                    found = stored.get(column, "missing")
-                    raise SchemaError(f"Column {column} of {dataset} should be {declared} but is {found}")
+            self.dataset(dataset)
 
     def notes(self) -> DataFrame:
         """The clinical reports without identifying fields, in the form that ``operators.notes`` works on."""

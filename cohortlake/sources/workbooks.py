@@ -16,17 +16,18 @@ from zipfile import BadZipFile
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, NumericType, StructField
 
 from cohortlake.functions.parsing import DECIMAL_NUMBER, iso_timestamp
 from cohortlake.functions.predicates import is_finite
-from cohortlake.operators.rows import sort_nulls_last
+from cohortlake.operators.rows import sort_for_export
 from cohortlake.operators.sheets import typed_cells
 from cohortlake.sources import files, xlsx_codec
 from cohortlake.sources.schemas import TABLES
+from cohortlake.sources.tables import report_problems
 from cohortlake.sources.versions import Version, new_version
 from cohortlake.sources.xlsx_codec import read_cells, write_cells
 
@@ -40,10 +41,12 @@ UNREADABLE = "unreadable"
 DAMAGE = (BadZipFile, EOFError, LookupError, OSError, ParseError, RuntimeError, ValueError, zlib.error)
 
 
-def read_workbooks(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame:
+def read_workbooks(
+    spark: SparkSession, path: str, sheet: str | None = None, problems_output: str | None = None
+) -> DataFrame:
     """The cells of one XLSX file or a folder of them, from one ``sheet`` or all.
 
-    Files that are unreadable or lack the sheet give no cells and are reported in the log.
+    Files that are unreadable or lack the sheet give no cells and are listed in the table ``problems_output``.
     """
     scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]")
     scan = scan.load(files.require(spark, path, "the workbooks"))
@@ -70,7 +73,8 @@ def read_workbooks(spark: SparkSession, path: str, sheet: str | None = None) ->
     problem = F.when(F.col("broken"), UNREADABLE).otherwise(f"no sheet {sheet}" if sheet else "no sheet")
     listed = files.scanned_files(scan).select(files.file_name("file").alias("file"))
     problems = listed.join(seen, "file", "left").where(~F.col("broken").eqNullSafe(False))
-    if files.report_problems(problems.withColumn("problem", problem), "workbooks"):
+    folder = problems_output or files.work_folder(spark, "workbook-problems")
+    if report_problems(problems.withColumn("problem", problem), "workbooks", folder):
         # A file can turn out to be damaged after some of its cells were read.
         return cells.join(cells.where(broken).select("workbook"), "workbook", "left_anti")
     return cells
@@ -83,9 +87,11 @@ def open_cells(spark: SparkSession, path: str, sheet: str | None = None) -> Data
     return spark.read.schema(TABLES["workbook_cells"].schema).parquet(files.require(spark, path, "the cell table"))
 
 
-def read_sheet(spark: SparkSession, path: str, sheet: str, header_row: int = 0) -> DataFrame:
+def read_sheet(
+    spark: SparkSession, path: str, sheet: str, header_row: int = 0, problems_output: str | None = None
+) -> DataFrame:
     """Read a named sheet of every workbook as typed cells, each with its column's header."""
-    return typed_cells(read_workbooks(spark, path, sheet), sheet, header_row)
+    return typed_cells(read_workbooks(spark, path, sheet, problems_output), sheet, header_row)
 
 
 def write_workbooks(cells: DataFrame, folder: str) -> None:
@@ -101,8 +107,9 @@ def write_workbooks(cells: DataFrame, folder: str) -> None:
     address = quote(files.qualified(cells.sparkSession, folder), safe=":/@")
     files.create_folder(cells.sparkSession, folder)
 
-    def pack(rows: Iterator[Row]) -> None:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(address)
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         for name, workbook in groupby(rows, lambda row: row[0]):
             if "/" in name:
                 raise ValueError("A workbook's name must be a plain file name")
@@ -111,8 +118,9 @@ def write_workbooks(cells: DataFrame, folder: str) -> None:
             with system.open_output_stream(draft) as file:
                 write_cells(file, (row[1:] for row in workbook))
             system.move(draft, f"{root}/{name}")
+            yield pa.record_batch({"workbook": [name]})
 
-    checked.repartition("workbook").sortWithinPartitions(*place).foreachPartition(pack)
+    checked.repartition("workbook").sortWithinPartitions(*place).mapInArrow(pack, "workbook string").count()
 
 
 def _as_cell(field: StructField) -> Column:
@@ -128,7 +136,7 @@ def _as_cell(field: StructField) -> Column:
 def export_xlsx(rows: DataFrame, folder: str, order: Sequence[str], sheet: str = "Sheet1") -> Version:
     """Write a new version of a spreadsheet export: workbooks with a header row, sorted by name and ``order``."""
     # Stored before use, because a repeated task could hand out other row ids.
-    ordered = sort_nulls_last(rows, *order).withColumn("_id", F.monotonically_increasing_id())
+    ordered = sort_for_export(rows, *order).withColumn("_id", F.monotonically_increasing_id())
     ordered = files.materialize(ordered, "spreadsheet-rows")
     part = F.call_function("div", F.col("_id"), F.lit(ROWS_PER_WORKBOOK))
     body = ordered.select(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cohortlake.operators.cohorts import WINDOW_MONTHS, anchored_cases
+from cohortlake.operators.cohorts import ANCHOR, WINDOW_MONTHS, anchored_cases
 from cohortlake.operators.imaging import ABDOMINAL_CT, ABDOMINAL_MRI, imaging_studies, studies_around_anchor
 from cohortlake.sources.rosters import Cohort, open_roster
 from cohortlake.sources.warehouse import Warehouse
@@ -28,7 +28,7 @@ def watch_imaging(
     """
     source = Warehouse(spark, warehouse)
     studies = imaging_studies(feed.read(spark, "provisions"), source.codes(ABDOMINAL_CT, ABDOMINAL_MRI))
-    matches = studies_around_anchor(anchored_cases(open_roster(source, cohort), months), studies)
+    matches = studies_around_anchor(anchored_cases(open_roster(source, cohort, ANCHOR), months), studies)
     writer = matches.select(*StructType.fromDDL(MATCH_COLUMNS).names).writeStream.format("parquet")
     return feed.start(spark, writer.option("path", f"{output}/matches"), output)
 

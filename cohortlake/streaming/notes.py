@@ -16,8 +16,9 @@ from cohortlake.operators.notes import (
     version_rank,
 )
 from cohortlake.sources.files import staged
-from cohortlake.sources.tables import PartitionedTable, Partitioning, read_table
+from cohortlake.sources.tables import LayeredTable, PartitionedTable, Partitioning, read_table
 from cohortlake.streaming.feeds import Feed
+from cohortlake.streaming.groups import of_groups
 from cohortlake.vocabulary import CHEST_PAIN, ENDOPHTHALMITIS, INFECTION
 
 WATCHED_CONCEPTS = {"infection": INFECTION, "endophthalmitis": ENDOPHTHALMITIS, "chest_pain": CHEST_PAIN}
@@ -36,15 +37,17 @@ def maintain_latest_sections(spark: SparkSession, feed: Feed, output: str, bucke
     """
     reports = as_notes(feed.read(spark, "clinical_reports")).select("report_id", "version", "patient_ref", "sections")
     partitioning = Partitioning.by_neighbourhood("report_id", buckets)
-    table = PartitionedTable(spark, f"{output}/table", _section_rows(reports).schema, partitioning)
+    table = LayeredTable(spark, f"{output}/table", _section_rows(reports).schema, partitioning, ["report_id"])
 
     def replace_outdated(batch: DataFrame) -> None:
         first_rows = table.read(table.partitions_of(batch)).where(F.zeroifnull("section_pos") <= 1)
+        first_rows = of_groups(first_rows, batch, ["report_id"])
         stored = first_rows.select("report_id", F.col("version").alias("stored"))
         higher = latest_versions(batch).join(stored, "report_id", "left").where(version_rank() > version_rank("stored"))
         with staged(spark, higher.drop("stored")) as winners:
             fresh = _section_rows(distinct_versions(batch).join(winners, winners.columns, "left_semi"))
-            table.merge(winners, lambda rows: fresh.unionByName(rows.join(winners, "report_id", "left_anti")))
+            if touched := table.partitions_of(winners):
+                table.add(fresh, touched)
 
     return feed.apply(reports, output, replace_outdated)
 

@@ -1,22 +1,23 @@
 """Warehouse codes and defaults that several jobs share."""
 
-from datetime import datetime
-
-# When the warehouse snapshot was taken. Open intervals end here unless a job is given another ``as_of``.
-SNAPSHOT_TIME = datetime(2026, 7, 1)
-
 # An event belongs to an episode only if both keys agree.
 EPISODE_KEYS = ("patient_ref", "episode_ref")
 
 # Episode types.
-EMERGENCY = "EM"
+EMERGENCY, NEWBORN = "EM", "HOSP_RN"
 INPATIENT_TYPES = ("HOSP", "HOSP_IQ")
-ADMISSION_TYPES = (*INPATIENT_TYPES, "HOSP_RN", "HAH")
+ADMISSION_TYPES = (*INPATIENT_TYPES, NEWBORN, "HAH")
 BEDDED_TYPES = (EMERGENCY, *ADMISSION_TYPES)
 
 # Bedside measurement codes: systolic and diastolic pressure, heart rate and temperature.
 VITAL_SIGNS = ("TAS", "TAD", "FC", "TEMP")
 
+# The ATC class of antibacterials for systemic use.
+ANTIBACTERIALS = ("J01",)
+
+# The labels of the cancer group and the surveillance group.
+STUDY_GROUPS = ("CRC", "LynchP")
+
 # Results of a susceptibility test.
 SENSITIVE, RESISTANT = "S", "R"
 

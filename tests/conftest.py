@@ -3,9 +3,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from cohortlake import clock
 from cohortlake.session import get_session
 from tests.awkward import awkward_datasets
-from tests.support import sample_warehouse, write_warehouse
+from tests.support import SNAPSHOT_TIME, sample_warehouse, write_warehouse
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -25,6 +26,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def pinned_clock() -> None:
+    clock.pin(SNAPSHOT_TIME)
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     return sample_warehouse("sf0.01")

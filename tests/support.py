@@ -21,8 +21,13 @@ from cohortlake.sources.schemas import DATASETS, dataset_schema
 
 at = datetime.fromisoformat
 
+# When the sample warehouses were extracted.
+SNAPSHOT_TIME = datetime(2026, 7, 1)
+
 
 def sample_warehouse(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{size}"
 
 
@@ -32,6 +37,11 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def records(columns: str, rows: Iterable[Sequence], **common: object) -> list[dict]:
+    """Rows for a dataset, from the names of some columns, their values, and the values that all rows share."""
+    return [common | dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def write_dataset(path: Path, dataset: str, rows: Iterable[Mapping]) -> None:
     """Write rows in a dataset's declared schema. Columns that a row leaves out are null."""
     path.parent.mkdir(parents=True, exist_ok=True)

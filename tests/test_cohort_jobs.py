@@ -186,3 +186,25 @@ def test_rejected_lines_are_quarantined_unchanged(spark, hospital, tmp_path):
             (6, None, "missing_id"),
         ],
     )
+
+
+def test_a_workbook_with_an_nhc_column_does_not_take_over_the_ids(spark, tmp_path):
+    sheets = {
+        "a.xlsx": [["SAP", "Status"], ["1", "CRC"], ["2", "CRC"]],
+        "b.xlsx": [["SAP", "Status", "NHC"], ["3", "CRC", "999"]],
+    }
+    cells = [
+        {"workbook": name, "sheet": "Hoja1", "row_no": row, "col_no": column, "cell_type": "text", "cell_value": value}
+        for name, lines in sheets.items()
+        for row, values in enumerate(lines)
+        for column, value in enumerate(values)
+    ]
+    extract = workbooks_to_ct_extract(spark, write_warehouse(tmp_path, workbook_cells=cells))
+    assert_rows(extract.select("nhc"), [(1,), (2,), (3,)])
+
+
+@pytest.mark.parametrize(("job", "column"), [(ct_cohort_extract, "status"), (imaging_around_anchor, "data_donacio")])
+def test_a_list_without_a_column_that_the_job_needs_is_refused(spark, hospital, tmp_path, job, column):
+    (tmp_path / "ids.csv").write_text(f"nhc\n{ANA}\n")
+    with pytest.raises(SchemaError, match=column):
+        job(spark, hospital, str(tmp_path / "ids.csv"))

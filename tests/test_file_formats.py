@@ -11,7 +11,7 @@ import pytest
 from cohortlake.sources.csv_files import export_csv, read_csv
 from cohortlake.sources.reports_json import load_reports
 from cohortlake.sources.responses import decode_studies, load_responses
-from cohortlake.sources.rosters import load_cohort
+from cohortlake.sources.rosters import load_cohort, read_roster
 from cohortlake.sources.schemas import TABLES
 from cohortlake.sources.tables import read_table
 from cohortlake.sources.warehouse import SchemaError, Warehouse
@@ -42,6 +42,15 @@ def test_a_cohort_without_ids_is_refused(spark, tmp_path):
         load_cohort(spark, str(tmp_path))
 
 
+def test_headers_match_in_any_case_and_doubtful_lists_are_refused(spark, tmp_path):
+    (tmp_path / "list.csv").write_text("SAP,nhc,Status\n1,999,CRC\n")
+    assert tuples(load_cohort(spark, str(tmp_path), "sap"), "nhc", "status") == [(1, "CRC")]
+    with pytest.raises(SchemaError, match="both nhc and sap"):
+        load_cohort(spark, str(tmp_path))
+    with pytest.raises(SchemaError, match="needs a column data_donacio"):
+        read_roster(spark, str(tmp_path), "sap", needs=["status", "data_donacio"])
+
+
 def test_workbooks_keep_every_value_and_position(spark, tmp_path):
     texts = [*HARD_TEXTS, "", " ", "<&>", "_x0041_", "\x00\x1f"]
     days = ["1850-01-01T00:00:00", "1900-02-28T12:00:00", "1900-03-01T00:00:00", "9999-12-31T23:59:59"]
@@ -133,6 +142,18 @@ def test_reports_are_stored_whole_and_bad_files_reported(spark, awkward, tmp_pat
     assert re.findall(r"(\w+)\.json \(does not parse\)", caplog.text) == ["cut", "mistyped", "zero"]
 
 
+def test_a_report_file_is_loaded_in_full_or_listed_as_a_problem(spark, tmp_path):
+    one, folder = '{"id": "1"}', tmp_path / "in"
+    # The damage is made up for the test.
+    bad = [f"[{one}][{one}]", f"{one}\n{one}", f"[{one}] garbage", f"[{one}]]", f"[{one}],[{one}]"] * 5
+    folder.mkdir()
+    for name, text in {**dict(enumerate(bad)), "good": f" [{one},{one}]\n", "empty": f"[{' ' * 5_000}]"}.items():
+        (folder / f"{name} file.json").write_text(text)
+    assert load_reports(spark, str(folder), str(tmp_path / "out")).count() == 2
+    listed = tuples(read_table(spark, str(tmp_path / "out/problems")), "file")
+    assert sorted(int(Path(file).name.partition("%")[0]) for (file,) in listed) == list(range(25))
+
+
 def response(names: list[str], *rows: list) -> str:
     return json.dumps({"data": {"cols": [{"name": name, "type": "any"} for name in names], "rows": rows}})
 

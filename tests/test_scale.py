@@ -60,6 +60,7 @@ def test_no_cross_join_forced_broadcast_global_window_or_row_udf(spark, sample,
         ("vitals_during_episode", ["In(rc_sap_ref", "GreaterThanOrEqual(result_date,2024"]),
         ("reports_last_30_days", ["GreaterThanOrEqual(creation_date,2026-06-01)"]),
         ("search_reports_by_type", ["In(type"]),
+        ("ordered_section_concat", ["In(id"]),
     ],
 )
 def test_filters_reach_the_scan(spark, sample, name, pushed):
@@ -77,6 +78,26 @@ def test_stacked_tables_scan_each_dataset_once(spark, sample):
     assert plan(JOBS["code_lookup"](spark, sample)).count("FileScan") == 6
 
 
+@pytest.mark.parametrize(("name", "facts"), [("cohort_timeline", 5), ("episode_context_join", 2)])
+def test_fact_tables_are_scanned_once(spark, awkward, name, facts):
+    rows = JOBS[name](spark, awkward)
+    rows.collect()
+    scanned = re.findall(r"(\w+)\.parquet\]", plan(rows).partition("== Initial Plan ==")[0])
+    scanned = [table for table in scanned if table not in ("roster", "movements")]
+    assert len(scanned) == len(set(scanned)) == facts
+
+
+def test_a_callers_filter_passes_below_the_sort(spark, sample):
+    assert "EqualTo(patient_ref,5)" in plan(JOBS["labs_in_period"](spark, sample).where("patient_ref = 5"))
+
+
+def test_ten_wide_patients_have_all_their_pairs_counted(spark, tmp_path):
+    codings = [{"source": "diagnostics", "patient_ref": n % 10, "code": f"{n // 10:03d}"} for n in range(3_000)]
+    pairs = JOBS["diagnosis_pairs"](spark, write_warehouse(tmp_path, codings=codings), min_patients=1)
+    assert re.search(r"hashpartitioning\(patient_ref#\w+, first#", plan(pairs))
+    assert tuples(pairs.groupBy("patients_both").count()) == [(10, 300 * 299 // 2)]
+
+
 def test_a_patient_with_every_diagnosis_is_counted_without_pairing_them_all(spark, tmp_path):
     categories = list(map("".join, product(string.ascii_letters, repeat=3)))
     rows = [(0, code) for code in categories] + [(1 + number // 2, code) for number, code in enumerate(categories)]

@@ -13,7 +13,14 @@ from cohortlake.plans.clinical.vitals import rc_episode_backfill
 from cohortlake.plans.warehouse.codes import code_dictionary
 from cohortlake.plans.warehouse.yearly import yearly_extract
 from cohortlake.sources.files import staged, work_folder
-from cohortlake.sources.tables import PartitionedTable, Partitioning, read_table, save_table, superseded_versions
+from cohortlake.sources.tables import (
+    LayeredTable,
+    PartitionedTable,
+    Partitioning,
+    read_table,
+    save_table,
+    superseded_versions,
+)
 from cohortlake.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_rows, at, frame, sql_file, stop_at_call, tuples, write_warehouse
 
@@ -60,6 +67,22 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert [Path(path).name for path in superseded_versions(spark, str(tmp_path))] == ["v000001", "v000003"]
 
 
+def test_layers_replace_whole_groups_and_stay_few(spark, tmp_path):
+    def rows(pairs):
+        return frame(spark, "key int, value int", pairs)
+
+    table, expected = LayeredTable(spark, str(tmp_path), rows([]).schema, Partitioning("part", "0"), ["key"]), {}
+    layers = []
+    for update in range(17):
+        key = update % 5
+        expected[key] = [(key, update)] * (1 + update % 3)
+        table.add(rows(expected[key]), [0])
+        layers.append(len(table.notes["folders"]))
+    assert layers == [1, 2, 3, 1, 2, 3, 4, 2, 3, 4, 5, 3, 4, 5, 6, 1, 2]
+    assert_rows(read_table(spark, str(tmp_path)), sum(expected.values(), []))
+    assert len(superseded_versions(spark, str(tmp_path))) == 16
+
+
 def test_a_table_refuses_another_layout_and_an_outdated_writer(spark, tmp_path):
     rows, halves = spark.range(3), Partitioning("part", "id % 2")
     first, second = (PartitionedTable(spark, str(tmp_path), rows.schema, halves) for _ in range(2))
@@ -91,6 +114,27 @@ def test_yearly_extract_completes_missing_years_and_redoes_single_ones(spark, em
     assert extract("third", [2020, 2021], redo=[2021, 2022]) == [(2020, "first"), (2021, "third"), (2023, "second")]
 
 
+def test_an_extraction_is_told_its_year_and_never_served_anothers_rows(spark, empty, tmp_path):
+    def new_year(month: int):
+        def extraction(source: Warehouse, year: int):
+            return source.spark.sql(f"SELECT {year} AS told, TIMESTAMP_NTZ '{year}-{month}-01' AS start_date")
+
+        return extraction
+
+    for last in (2020, 2021):
+        stored = yearly_extract(spark, empty, str(tmp_path), (2020, last), new_year(1))
+    assert_rows(stored.drop("start_date"), [(2020, 2020), (2021, 2021)])
+    with pytest.raises(ValueError, match="another extraction"):
+        yearly_extract(spark, empty, str(tmp_path), (2021, 2021), new_year(2))
+
+
+def test_a_redelivered_load_with_another_value_is_merged(spark, tmp_path):
+    result = {"source": "labs", "patient_ref": 1, "extrac_date": at("2024-01-05"), "lab_sap_ref": "LAB110"}
+    for value in (1.0, 2.0):
+        warehouse = write_warehouse(tmp_path / str(value), measurements=[result | {"result_num": value}])
+        assert tuples(labs_incremental_merge(spark, warehouse, str(tmp_path / "out"), []), "result_num") == [(value,)]
+
+
 def test_lab_loads_merge_in_any_order_and_rejects_are_quarantined(spark, tmp_path):
     result = {"source": "labs", "patient_ref": 1, "extrac_date": at("2024-01-05"), "lab_sap_ref": "LAB110"}
     measurements = [

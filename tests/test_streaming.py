@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohortlake.sources.rosters import Case
-from cohortlake.sources.tables import PartitionedTable
+from cohortlake.sources.tables import LayeredTable
 from cohortlake.streaming import imaging, notes, stays, vitals
 from cohortlake.streaming.feeds import STATE_SETTINGS, Feed
 from tests.support import assert_rows, at, note, stop_at_call, write_dataset, write_warehouse
@@ -65,6 +65,14 @@ def test_a_batch_leaves_other_days_files_alone(spark, deliver, output):
     assert stored[0] < stored[1]
 
 
+def test_a_one_row_batch_writes_only_its_own_row_and_group(spark, deliver, output):
+    reading = {"source": "rc", "rc_sap_ref": "FC", "result_date": at("2020-01-01"), "result_num": 60.0}
+    deliver(vitals.maintain_daily_vitals, "measurements", [reading | {"patient_ref": n} for n in range(1_500)])
+    deliver(vitals.maintain_daily_vitals, "measurements", [reading | {"patient_ref": 7, "result_num": 80.0}])
+    assert [spark.read.parquet(f"{output}/{part}/v000003").count() for part in ("received", "table")] == [1, 1]
+    assert_rows(vitals.daily_vitals(spark, output).groupBy("mean_value").count(), [(60.0, 1_499), (70.0, 1)])
+
+
 def test_imaging_matches(spark, deliver, output, tmp_path, lose_last_commit):
     codes = [{"set_name": "mri_abdominal", "kind": "provision", "code": "9530"}]
     static = write_warehouse(tmp_path / "static", code_sets=codes)
@@ -141,6 +149,6 @@ def test_ward_stays_are_joined_and_renumbered(spark, deliver, output):
     assert_rows(arrive((1, 8, 9), (1, 4, 6), (2, 0, 1)), [*apart, other])
     assert_rows(arrive((1, 6, 8), (1, 4, 6)), [(1, 1, hour(4), hour(9), 3), other])
     # Stop between storing the movement and revising the stays.
-    with stop_at_call(PartitionedTable, "replace", 1), pytest.raises(StreamingQueryException):
+    with stop_at_call(LayeredTable, "add", 2), pytest.raises(StreamingQueryException):
         arrive((1, 1, 2))
     assert_rows(arrive(), [(1, 1, hour(1), hour(2), 1), (1, 2, hour(4), hour(9), 3), other])

@@ -54,6 +54,14 @@ def test_published_tables_have_only_their_own_rows_and_columns(spark, awkward):
     assert "infusion_rate" in perfusions.columns and not {"source", "dose", "given"} & set(perfusions.columns)
 
 
+def test_someone_elses_view_is_never_replaced(spark, awkward):
+    spark.sql("CREATE DATABASE shared")
+    spark.sql("CREATE VIEW shared.episodes AS SELECT 'theirs' AS owner")
+    with pytest.raises(ValueError, match="choose another schema"):
+        sql_query(spark, awkward, "SELECT * FROM shared.episodes", schema="shared")
+    assert tuples(spark.table("shared.episodes")) == [("theirs",)]
+
+
 def test_a_parameter_is_only_ever_a_value(spark, awkward):
     statement = "SELECT accession_number, category FROM Clinical.PROVISIONS WHERE prov_descr = :text"
     assert not sql_query(spark, awkward, statement, {"text": "d'alta"}).isEmpty()
