@@ -1,12 +1,13 @@
 """Reading a corpus, staging intermediate tables, and joins and numbering that no frequent key can unbalance."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions import ColumnOrName
+from cohortlake.operators.rows import spare_name
 from cohortlake.session import temporary_settings
 from cohortlake.sources.files import require, staged
 
@@ -45,14 +46,6 @@ def shard_count(spark: SparkSession, entries: int, entries_per_shard: int) -> in
     return max(shuffle_partitions(spark), -(-entries // entries_per_shard))
 
 
-def spare_name(name: str, *frames: DataFrame) -> str:
-    """A name for a working column that none of the frames uses."""
-    taken = {column.lower() for frame in frames for column in frame.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread: ColumnOrName, how: str = "left") -> DataFrame:
     """Join a table that has one row per ``key``, dealing each key's rows over many tasks by ``spread``.
 
@@ -62,19 +55,3 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread: ColumnOrName, ho
     salted = rows.withColumn(salt, F.pmod(F.hash(spread), F.lit(SALTS)))
     copies = salted.select(key, salt).distinct().join(table, key)
     return salted.join(copies, [key, salt], how).drop(salt)
-
-
-def number_rows(rows: DataFrame, key: str, identity: Sequence[str], name: str) -> DataFrame:
-    """Number each key's rows from 0 without gaps, in an order scrambled by their ``identity`` columns.
-
-    Rows are numbered within slices, and only one count per slice is carried along the key.
-    """
-    part, before = spare_name("part", rows), spare_name("before", rows)
-    sliced = rows.withColumn(part, F.pmod(F.xxhash64(*identity), F.lit(shuffle_partitions(rows.sparkSession))))
-    count = F.count("*")
-    starts = sliced.groupBy(key, part).agg(
-        (F.sum(count).over(Window.partitionBy(key).orderBy(part)) - count).alias(before)
-    )
-    within = F.row_number().over(Window.partitionBy(key, part).orderBy(*identity)) - 1
-    numbered = sliced.withColumn(name, within).join(starts, [key, part])
-    return numbered.withColumn(name, F.col(before) + F.col(name)).drop(part, before)

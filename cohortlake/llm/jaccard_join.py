@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm.batches import slices, text_blocks
 from cohortlake.llm.columns import div, or_empty
-from cohortlake.llm.frames import Stage, lookup, read_corpus, spare_name, staging
+from cohortlake.llm.frames import Stage, lookup, read_corpus, staging
 from cohortlake.llm.partenum import PartEnum, rarest_signatures
 from cohortlake.llm.shared_keys import Postings, shared_keys
 from cohortlake.llm.shingles import Sets, shingle_sets
 from cohortlake.operators.components import connected_components
+from cohortlake.operators.rows import spare_name
 from cohortlake.sources.files import materialize
 
 SHINGLE_WORDS = 5

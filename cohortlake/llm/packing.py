@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.llm.best_fit import OpenBins
-from cohortlake.llm.frames import read_corpus, spare_name
+from cohortlake.llm.frames import read_corpus
 from cohortlake.llm.tokens import token_pieces
 from cohortlake.llm.word_cache import tokenizer_file
+from cohortlake.operators.rows import spare_name
 from cohortlake.sources.files import materialize
 
 SEQUENCE_TOKENS = 4_096

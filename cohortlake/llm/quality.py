@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.llm.columns import indexes, let, or_empty
-from cohortlake.llm.frames import read_corpus, spare_name
+from cohortlake.llm.frames import read_corpus
+from cohortlake.operators.rows import spare_name
 
 log = logging.getLogger(__name__)
 

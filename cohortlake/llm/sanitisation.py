@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.text import lowered
 from cohortlake.llm.columns import let, or_empty
-from cohortlake.llm.frames import Stage, lookup, read_corpus, spare_name, staging
+from cohortlake.llm.frames import Stage, lookup, read_corpus, staging
 from cohortlake.llm.identifiers import (
     IDENTIFIERS,
     find_identifiers,
@@ -26,6 +26,7 @@ from cohortlake.llm.identifiers import (
     locate,
     replace_spans,
 )
+from cohortlake.operators.rows import spare_name
 from cohortlake.sources.files import materialize
 
 TERM_KIND = "term"

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm.best_fit import OpenBins
 from cohortlake.llm.columns import div, or_empty
-from cohortlake.llm.frames import lookup, number_rows, read_corpus, spare_name
+from cohortlake.llm.frames import lookup, read_corpus
+from cohortlake.operators.rows import number_rows, spare_name
 from cohortlake.sources.files import materialize
 
 # Group sizes are raised to so many significant bits: by under 0.05%, to one of fewer than 110,000 values.

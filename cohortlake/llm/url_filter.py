@@ -14,7 +14,8 @@ from cohortlake.llm import bloom
 from cohortlake.llm.batches import offsets_of
 from cohortlake.llm.bloom import might_contain
 from cohortlake.llm.columns import ascii_lower, or_empty
-from cohortlake.llm.frames import SALTS, spare_name
+from cohortlake.llm.frames import SALTS
+from cohortlake.operators.rows import spare_name
 
 ALLOW, BLOCK = "allow", "block"
 HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)\??([^#]*)"
