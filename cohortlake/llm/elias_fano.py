@@ -32,7 +32,8 @@ def encode(values: np.ndarray) -> np.ndarray:
 
     highs = np.zeros(((largest >> width) + count + 1) // 64 * 64 + 64, bool)
     highs[(values >> width) + index + 1] = True
-    return np.concatenate([np.array([count, width], np.uint64), lows, np.packbits(highs, bitorder="little").view("<u8")])
+    header = np.array([count, width], np.uint64)
+    return np.concatenate([header, lows, np.packbits(highs, bitorder="little").view("<u8")])
 
 
 class _Ones:

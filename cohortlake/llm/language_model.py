@@ -53,7 +53,8 @@ LOOKUPS_AT_ONCE = 2**15
 PSEUDO_COUNT = 0.5
 FOLDS, HELD_OUT_FOLD = 5, 1
 DESCRIPTION = "model.json"
-SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+SCORES = """doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long,
+    base_score double, score double"""
 
 
 def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -78,7 +78,8 @@ def _place_groups(groups: DataFrame, shards: int | None, capacity: int | None) -
     slices = F.sequence(div(F.col("first"), RANKS_PER_SLICE), div(F.col("last"), RANKS_PER_SLICE))
     ranked = number_rows(groups, "size", ["group"], "rank").withColumn("slice", div(F.col("rank"), RANKS_PER_SLICE))
     placed = ranked.join(plan.withColumn("slice", F.explode(slices)), ["size", "slice"])
-    return placed.where(F.col("rank").between(F.col("first"), F.col("last"))).select("group", F.col("shard").cast("int"))
+    in_range = F.col("rank").between(F.col("first"), F.col("last"))
+    return placed.where(in_range).select("group", F.col("shard").cast("int"))
 
 
 def assign_shards(

@@ -120,9 +120,8 @@ def judge_urls(
     )
 
     suspects = probed.where(F.size(hits) > 0)
-    confirmed = suspects.select(hits, salt).distinct().withColumn("key", F.explode(hits)).join(
-        entries.hint("shuffle_hash"), "key"
-    )
+    possible = suspects.select(hits, salt).distinct().withColumn("key", F.explode(hits))
+    confirmed = possible.join(entries.hint("shuffle_hash"), "key")
     winners = confirmed.groupBy(hits, salt).agg(F.max("entry").alias(winner))
     judged = probed.where(F.size(hits) == 0).unionByName(
         suspects.join(winners, [hits, salt], "left"), allowMissingColumns=True
