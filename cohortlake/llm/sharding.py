@@ -95,13 +95,14 @@ def assign_shards(
     """
     if (shards is None) == (capacity is None) or (shards or capacity or 0) < 1:
         raise ValueError("Give either a positive number of shards or a positive capacity")
-    member = spare_name("member", rows)
+    member, own_columns = spare_name("member", rows), [f"`{name}`" for name in rows.drop("shard", "slot").columns]
     rows = materialize(rows.withColumn(member, F.struct(F.col(group).alias("value"))), "rows-to-shard")
     total = F.greatest(F.sum(F.greatest(F.col(size).cast("long"), F.lit(0))), F.lit(1))
     groups = rows.groupBy(F.col(member).alias("group")).agg(_size_class(total).alias("size"))
     placed = _place_groups(materialize(groups, "groups-to-shard"), shards, capacity).toDF(member, "shard")
     sharded = lookup(rows.drop("shard", "slot"), placed, member, key, "inner").drop(member)
-    return number_rows(materialize(sharded, "sharded-rows"), "shard", [key, group], "slot")
+    numbered = number_rows(materialize(sharded, "sharded-rows"), "shard", [key, group], "slot")
+    return numbered.select(*own_columns, "shard", "slot")
 
 
 def document_shards(spark: SparkSession, corpus: str, shards: int = SHARDS) -> DataFrame:
