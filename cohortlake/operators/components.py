@@ -1,10 +1,15 @@
 """Connected components."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.sources.files import materialize
 
+LINKS_PER_TASK = 250_000
+
 
 def _links(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Every link once, whichever way it was given, and none from a node to itself."""
@@ -13,17 +18,39 @@ def _links(edges: DataFrame, left: str, right: str) -> DataFrame:
     return materialize(links.distinct(), "links")
 
 
-def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+def _label_small_graph(links: DataFrame) -> DataFrame:
+    """Union-find in a single task, for links that have been counted and are few."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node: object) -> object:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = node = parents[parent]
+            return node
+
+        for batch in batches:
+            for ends in zip(batch["low"].to_pylist(), batch["high"].to_pylist()):
+                low, high = sorted(map(root, ends))
+                parents[high] = low
+        if parents:
+            columns = [pa.array(values, batch["low"].type) for values in (list(parents), list(map(root, parents)))]
+            yield pa.record_batch(columns, names=["node", "component"])
+
+    return links.coalesce(1).mapInArrow(label, links.toDF("node", "component").schema)
+
+
+def connected_components(edges: DataFrame, left: str, right: str, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Label every ``node`` that is linked to another with a ``component``, which is one of its members.
 
     Each step merges every node into the neighbour with the lowest hash and goes on with the smaller graph.
     The hash changes from step to step, so the number of steps is logarithmic even for one long chain
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020). Once no more than
+    ``links_per_task`` links are left, one task saves the many small steps that would remain.
     """
     links = _links(edges, left, right)
-    labels = links.select(F.col("low").alias("node"), F.col("low").alias("component")).limit(0)
     steps = []
-    while not links.isEmpty():
+    while links.count() > links_per_task:
         low_hash, high_hash = (F.xxhash64(end, F.lit(len(steps))) for end in ("low", "high"))
         favourite = F.when(low_hash <= high_hash, F.col("low")).otherwise(F.col("high"))
         merges = materialize(
@@ -37,6 +64,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         links = _links(renamed, "new_low", "new_high")
 
     # Going back from the smallest graph keeps the total work linear.
+    labels = _label_small_graph(links)
     for merges in reversed(steps):
         followed = merges.join(labels.withColumnRenamed("node", "merged"), "merged", "left")
         labels = followed.select("node", F.coalesce("component", "merged").alias("component"))

@@ -2,6 +2,8 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 
+import pytest
+
 from cohortlake.operators.components import connected_components
 from cohortlake.plans.care.exposure import bed_exposure_reach
 from cohortlake.plans.care.pathways import patient_journeys
@@ -26,13 +28,14 @@ def carriers(onsets: dict[int, float]) -> list[dict]:
     ]
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("links_per_task", [0, 50, 1_000])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, links_per_task):
     chain = [(node, node + 1) for node in range(300)]
     star = [(1_000, node) for node in range(1_001, 1_100)]
     ring = [(-1, -2), (-2, -3), (-3, -1), (-2, -1)]
     edges = frame(spark, "a bigint, b bigint", [*chain, *star, *ring, (5_000, 5_000), (None, 7)])
     members = defaultdict(list)
-    for node, component in tuples(connected_components(edges, "a", "b")):
+    for node, component in tuples(connected_components(edges, "a", "b", links_per_task)):
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == [[-3, -2, -1], list(range(301)), list(range(1_000, 1_100))]
     assert all(component in nodes for component, nodes in members.items())
