@@ -13,16 +13,22 @@ from cohortlake.sources.files import require, staged
 
 SALTS = 128
 SMALL_TABLE_BYTES = 64 << 20
+BROADCAST_BYTES = 4 << 20
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Stage = Callable[[DataFrame], DataFrame]
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all the files that rows are made from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size()))
+
+
 def read_corpus(spark: SparkSession, corpus: str, table: str = "documents") -> DataFrame:
     """A table of a corpus folder. One of a few small files is dealt to all cores, since text work is CPU-bound."""
     rows = spark.read.parquet(require(spark, f"{corpus}/{table}.parquet", f"the {table}"))
-    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    cores = spark.sparkContext.defaultParallelism
+    size, cores = _input_bytes(rows), spark.sparkContext.defaultParallelism
     return rows.repartition(cores) if size < SMALL_TABLE_BYTES and len(rows.inputFiles()) < cores else rows
 
 
@@ -46,11 +52,19 @@ def shard_count(spark: SparkSession, entries: int, entries_per_shard: int) -> in
     return max(shuffle_partitions(spark), -(-entries // entries_per_shard))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcasting only if it is made from at most ``BROADCAST_BYTES`` of files."""
+    return F.broadcast(table) if _input_bytes(table) <= BROADCAST_BYTES else table
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread: ColumnOrName, how: str = "left") -> DataFrame:
     """Join a table that has one row per ``key``, dealing each key's rows over many tasks by ``spread``.
 
-    A table row is copied only to the salts that its key's rows use, for which ``rows`` is read twice.
+    A table row is copied only to the salts that its key's rows use, for which ``rows`` is read twice. A small
+    table is broadcast instead.
     """
+    if (marked := broadcast_if_small(table)) is not table:
+        return rows.join(marked, key, how)
     salt = spare_name("salt", rows, table)
     salted = rows.withColumn(salt, F.pmod(F.hash(spread), F.lit(SALTS)))
     copies = salted.select(key, salt).distinct().join(table, key)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm.batches import slices, text_blocks
 from cohortlake.llm.columns import div, or_empty
-from cohortlake.llm.frames import Stage, lookup, read_corpus, staging
+from cohortlake.llm.frames import Stage, broadcast_if_small, lookup, read_corpus, staging
 from cohortlake.llm.partenum import PartEnum, rarest_signatures
 from cohortlake.llm.shared_keys import Postings, shared_keys
 from cohortlake.llm.shingles import Sets, shingle_sets
@@ -100,9 +100,9 @@ def _reach(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_buckets(members: DataFrame, probed: int) -> DataFrame:
-    """The members of buckets that hold several groups and more members than have been ``probed``.
+    """The buckets that hold several groups and more members than have been ``probed``.
 
-    Each gets its bucket's ``total`` of members, its ``largest`` group and, as ``pivot``, its least peculiar member.
+    Each has its ``total`` of members, its ``largest`` group and, as ``pivot``, its least peculiar member.
     """
     centrality = F.struct((F.col("reach") / F.col("size")).alias("centrality"), "holder")
     groups = members.groupBy("key", "group").agg(F.count("*").alias("members"), F.max(centrality).alias("pivot"))
@@ -112,7 +112,7 @@ def _open_buckets(members: DataFrame, probed: int) -> DataFrame:
         F.max("pivot").holder.alias("pivot"),
     )
     is_open = (F.col("total") > F.col("largest.members")) & (F.col("total") > probed)
-    return lookup(members, buckets.where(is_open), "key", "holder", "inner")
+    return buckets.where(is_open)
 
 
 def _candidates(members: DataFrame, probes: int) -> DataFrame:
@@ -134,17 +134,17 @@ def _candidates(members: DataFrame, probes: int) -> DataFrame:
         return side.select("key", member, F.pmod(F.hash("holder"), own).alias(own_name), every)
 
     askers = tiled(members.where(asks), "one", rows, columns, "row", "column")
-    pairs = askers.join(tiled(members.where(is_probe), "other", columns, rows, "column", "row"), ["key", "row", "column"])
+    answerers = tiled(members.where(is_probe), "other", columns, rows, "column", "row")
+    pairs = askers.join(answerers, ["key", "row", "column"])
     possible = pairs.where("one.group != other.group AND one.size <= other.reach AND other.size <= one.reach")
     named = possible.select("one.holder", "one.group", "other.holder", "other.group")
     return named.toDF("one", "one_group", "other", "other_group").distinct()
 
 
 def _links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    for side in ("one", "other"):
-        shingles = sets.select(F.col("holder").alias(side), F.col("shingles").alias(f"{side}_shingles"))
-        spread = F.pmod(F.hash("one", "other"), F.lit(8))
-        candidates = lookup(candidates, shingles, side, spread, "inner")
+    """The candidates whose sets are similar. One probe may be in a large share of them."""
+    one, other = (sets.select("holder", "shingles").toDF(side, f"{side}_shingles") for side in ("one", "other"))
+    candidates = lookup(candidates, other, "other", "one", "inner").join(one, "one")
     common = F.size(F.array_intersect("one_shingles", "other_shingles")).cast("long")
     both = F.size("one_shingles").cast("long") + F.size("other_shingles")
     return candidates.where((100 + percent) * common >= percent * both)
@@ -155,18 +155,18 @@ def _regroup(rows: DataFrame, merges: DataFrame) -> DataFrame:
     return renamed.withColumn("group", F.coalesce("merged", "group")).drop("merged")
 
 
-def _merges(members: DataFrame, sets: DataFrame, percent: int, stage: Stage) -> Iterator[DataFrame]:
-    """For each pass over the open buckets, the groups that it merges and their new names."""
-    members, probed = members.withColumn("group", F.col("holder")), 0
-    columns = members.columns
+def _groups(buckets: DataFrame, sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
+    """The ``group`` of every holder that might have a partner."""
+    holders, probed = stage(_reach(sets, percent).withColumn("group", F.col("holder"))), 0
     for probes in (PROBE_GROWTH**step for step in count()):
-        members = stage(_open_buckets(members, probed))
-        if members.isEmpty():
-            return
+        members = buckets.join(broadcast_if_small(holders), "holder")
+        undecided = stage(_open_buckets(members, probed))
+        if not undecided.count():
+            return holders.select("holder", "group")
+        members = stage(lookup(members, undecided, "key", "holder", "inner"))
         links = _links(stage(_candidates(members, probes)), sets, percent)
-        merges = stage(connected_components(links, "one_group", "other_group"))
-        yield merges
-        members, probed = stage(_regroup(members.select(columns), merges)), max(probes, 2)
+        holders = stage(_regroup(holders, stage(connected_components(links, "one_group", "other_group"))))
+        buckets, probed = members.select("key", "holder"), max(probes, 2)
 
 
 def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -177,10 +177,7 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
         with staging(documents.sparkSession) as briefly:
             buckets = stage(_buckets(texts, profiles, words, scheme, briefly))
         sets = stage(_sets(texts, profiles, buckets, words))
-        reach = stage(_reach(sets, percent))
-        groups = reach.select("holder", F.col("holder").alias("group"))
-        for merges in _merges(stage(buckets.join(reach, "holder")), sets, percent, stage):
-            groups = stage(_regroup(groups, merges))
+        groups = _groups(buckets, sets, percent, stage)
         grouped = lookup(profiles, groups, "holder", "row").withColumn("group", F.coalesce("group", "holder"))
         return materialize(grouped.drop("holder"), "similar-groups")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, sample_warehouse
 
-ODD_TEXTS = [None, "", " \t\n", "one", "One", "ÉCOLE école İ ß", "a\xa0b c 😀😀 漢字かな", "﻿x\x00y\x1fz\r\n"]
+ODD_TEXTS = [None, "", " \t\n", "one", "One", "ÉCOLE école İ ß", "a\xa0b\u2028c 😀😀 漢字かな", "\ufeffx\x00y\x1fz\r\n"]
 # Names that the operators use for results or for their own work.
 CLASHING = """
     key keys hits salt winner entry part before member group item row block shard slot size rank count identity
@@ -26,7 +26,8 @@ def documents(spark: SparkSession, texts: Iterable[str | None], partitions: int
 
 def awkward_documents(spark: SparkSession, text: str) -> DataFrame:
     """The text twice under id 1 and once without an id, a null text under id 2, and clashing columns."""
-    return with_clashing_columns(frame(spark, "doc_id long, text string", [(1, text), (1, text), (None, text), (2, None)]))
+    rows = [(1, text), (1, text), (None, text), (2, None)]
+    return with_clashing_columns(frame(spark, "doc_id long, text string", rows))
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
@@ -54,9 +55,11 @@ def spark_hash(*values: str | int | bytes) -> int:
     """Spark's ``xxhash64`` of strings, longs and raw bytes, without sign."""
     state = 42
     for value in values:
-        state = xxhash.xxh64_intdigest(value.to_bytes(8, "little") if isinstance(value, int) else _as_bytes(value), state)
+        state = xxhash.xxh64_intdigest(_as_bytes(value), state)
     return state
 
 
-def _as_bytes(value: str | bytes) -> bytes:
+def _as_bytes(value: str | int | bytes) -> bytes:
+    if isinstance(value, int):
+        return value.to_bytes(8, "little")
     return value.encode() if isinstance(value, str) else value

@@ -78,4 +78,5 @@ def test_a_full_word_cache_gives_the_same_ids():
     cache = WordCache(lambda words: [[len(word)] for word in words], capacity=4)
     words = ["x" * length for length in (*range(100), *range(100))]
     for _ in range(2):
-        assert [int.from_bytes(ids, "little") for ids in cache.ids(pa.array(words)).to_pylist()] == list(map(len, words))
+        found = cache.ids(pa.array(words)).to_pylist()
+        assert [int.from_bytes(ids, "little") for ids in found] == list(map(len, words))

@@ -54,6 +54,7 @@ def test_odd_texts_and_awkward_rows(spark):
     assert likenesses(spark, None, ODD_TEXTS) == [1, 1, 1, 0, 0, 0, 0, 0]
     rows = awkward_documents(spark, "a b")
     assert with_fingerprints(rows).columns == rows.columns
-    assert_rows(with_fingerprints(rows).groupBy("fingerprint").count(), [(by_definition("a b"), 3), (by_definition(""), 1)])
+    counts = with_fingerprints(rows).groupBy("fingerprint").count()
+    assert_rows(counts, [(by_definition("a b"), 3), (by_definition(""), 1)])
     assert with_fingerprints(documents(spark, [])).count() == 0
     assert spark.range(1).select(likeness(F.lit(None).cast("string"), F.lit("0"))).first()[0] is None

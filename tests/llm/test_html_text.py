@@ -24,7 +24,7 @@ NOTICE = f"<div>{prose(4, 25)}</div>"
         f'<main><div>{TITLE}{STORY}</div><section id="readerComments"><article>{CHATTER}</article></section></main>',
         f'<article><header>{TITLE}</header><div class="ad">Buy</div>{STORY}<div>{LINKS}</div><footer>Tags</footer>',
         f"<form><table><tr><td>{LINKS}<td>{TITLE}{STORY}<tr><td>Imprint</table><button>Send</button></form>",
-        f'{LINKS}<div>{TITLE}<p hidden>No</p>{STORY}<form>{NOTICE}</form><div style="display: none">{CHATTER}</div></div>',
+        f'{LINKS}<div>{TITLE}<p hidden>No</p>{STORY}<form>{NOTICE}</form><div style="display: none">{CHATTER}',
         f"<head><title>No</title><style>p{{}}</style><script>'</p>'</script></head>{TITLE}<!-- no -->{STORY}",
         f"{LINKS}<div>{TITLE}{'<br><br>'.join(PARAGRAPHS)}</div>{NOTICE}",
         f"{LINKS}<div>{TITLE}<p><b>{'<p>'.join(PARAGRAPHS)}</div></span></div>",
@@ -47,7 +47,7 @@ def test_inline_markup_entities_and_white_space():
 
 def test_broken_and_extreme_pages():
     assert main_text("<div>" * 20_000 + "deep") == "deep"
-    assert main_text("<p>a<![oddity]>b &#" + "9" * 5_000 + ";") == "ab �"
+    assert main_text("<p>a<![oddity]>b &#" + "9" * 5_000 + ";") == "ab \ufffd"
     assert len(main_text("<p>word</p>" * 50_000).split()) == 50_000
 
 
@@ -62,6 +62,7 @@ def test_sample_pages_give_their_articles(spark):
 
 
 def test_awkward_rows(spark):
-    pages = frame(spark, "html string, text int", [(None, 1), ("", 1), (f"<nav>{LINKS}</nav>", 1), ("x", 1), ("x", None)])
+    rows = [(None, 1), ("", 1), (f"<nav>{LINKS}</nav>", 1), ("x", 1), ("x", None)]
+    pages = frame(spark, "html string, text int", rows)
     assert_rows(with_main_text(with_clashing_columns(pages)).select("text"), zip(["", "", "", "x", "x"]))
     assert with_main_text(pages.limit(0)).count() == 0

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortlake.llm import jaccard_join
+from cohortlake.llm import frames, jaccard_join
 from cohortlake.llm.batches import mix
 from cohortlake.llm.jaccard_join import drop_near_duplicates, similar_groups
 from cohortlake.llm.partenum import PartEnum
@@ -70,7 +70,9 @@ def test_groups_equal_brute_force(spark):
     assert_rows(similar_groups(documents(spark, texts)), brute_force(texts))
 
 
-def test_dense_small_sets_equal_brute_force(spark):
+def test_dense_small_sets_equal_brute_force_in_small_tiles_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(jaccard_join, "TILE_MEMBERS", 4)
     draw = random.Random(7)
     texts = [" ".join(draw.sample("abcdefghijklmnopqrst", draw.randint(1, 13))) for _ in range(400)]
     assert_rows(similar_groups(documents(spark, texts), words=1, percent=75), brute_force(texts, 1, 75))

@@ -6,13 +6,19 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from cohortlake.llm.packing import WORD_TOKENIZER, assemble_sequences, pack_sequences, packed_documents, packing_manifest
+from cohortlake.llm.packing import (
+    WORD_TOKENIZER,
+    assemble_sequences,
+    pack_sequences,
+    packed_documents,
+    packing_manifest,
+)
 from cohortlake.llm.tokens import token_pieces
 from cohortlake.llm.word_cache import tokenizer_file
 from tests.llm.support import ODD_TEXTS, awkward_documents, documents, prose, sample_column
 from tests.support import assert_rows, frame, sample_warehouse, tuples
 
-FRAGMENTS = [*"aZé ÉΣßİ×.,'!|<>1\n\t\xa0\x1ć̸😀漢", " ", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "the"]
+FRAGMENTS = [*"aZé ÉΣßİ×.,'!|<>1\n\t\xa0\x1c\u0301\u0338😀漢", " ", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "the"]
 
 
 def plain_pieces(texts, name, limit):

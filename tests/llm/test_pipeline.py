@@ -10,7 +10,8 @@ COLUMNS = "doc_id long, text string, lang string, n_chars long"
 
 
 def corpus(spark, texts):
-    return with_clashing_columns(frame(spark, COLUMNS, [(doc_id, text, None, len(text or "")) for doc_id, text in texts]))
+    rows = [(doc_id, text, None, len(text or "")) for doc_id, text in texts]
+    return with_clashing_columns(frame(spark, COLUMNS, rows))
 
 
 def test_every_stage_takes_effect(spark):

@@ -4,7 +4,16 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from cohortlake.llm.quality import MEASURES, RULES, Rule, assess, first_objection, keep_good, profile_rules, quality_report
+from cohortlake.llm.quality import (
+    MEASURES,
+    RULES,
+    Rule,
+    assess,
+    first_objection,
+    keep_good,
+    profile_rules,
+    quality_report,
+)
 from tests.llm.support import ODD_TEXTS, awkward_documents, documents, prose, sample_column, words_of
 from tests.support import assert_rows, sample_warehouse, tuples
 
@@ -20,7 +29,8 @@ def measures(text):
 
 
 def test_measures_equal_brute_force(spark):
-    texts = [*ODD_TEXTS, "a a a", "a a a a", "x\n \nx\n \nx \nx\r\n<#>", "a b c d a b c", prose(1, 100_000) + " a b" * 9]
+    texts = [*ODD_TEXTS, "a a a", "a a a a", "x\n \nx\n \nx \nx\r\n<#>", "a b c d a b c"]
+    texts.append(prose(1, 100_000) + " a b" * 9)
     assessed = assess(documents(spark, texts)).select("doc_id", *MEASURES)
     assert_rows(assessed, [(number, *measures(text)) for number, text in enumerate(texts)])
 
@@ -60,9 +70,12 @@ def test_verdicts_agree_with_the_labels_of_the_sample(spark):
     report = quality_report(spark, sample_warehouse("sf0.01"))
     assert "Python" not in report._jdf.queryExecution().executedPlan().toString()
     rows = tuples(report, "doc_id", "n_words", "n_repeat_words", "base_failed", "kept")
-    assert all(failed == (words < 50 or 2 * repeats > words) and not (failed and kept) for _, words, repeats, failed, kept in rows)
+    for _, words, repeats, failed, kept in rows:
+        assert failed == (words < 50 or 2 * repeats > words) and not (failed and kept)
     labels = dict(zip(*(sample_column("labels", name, "sf0.01") for name in ("doc_id", "quality"))))
-    assert np.mean([kept == labels[doc_id] for doc_id, *_, kept in rows if doc_id in labels]) > 0.98
+    # The labels take no account of length, so they say nothing about the texts that are too short.
+    agreed = [kept == labels[doc_id] for doc_id, words, *_, kept in rows if doc_id in labels and words >= 50]
+    assert np.mean(agreed) > 0.99
 
 
 def test_awkward_rows(spark):

@@ -55,7 +55,7 @@ def test_identifiers_equal_those_of_the_plain_patterns(spark, tmp_path):
 def test_identifiers_are_masked_and_all_else_stays(spark):
     long = "1 " * 200_000 + "x" * 200_000
     texts = {
-        "😀 ann@example.com﻿, 10.0.0.1 or 10.0.0.256": "😀 [EMAIL]﻿, [IP] or 10.0.0.256",
+        "😀 ann@example.com\ufeff, 10.0.0.1 or 10.0.0.256": "😀 [EMAIL]\ufeff, [IP] or 10.0.0.256",
         f"{CARD}; +1 (555) 555-0100": "[CARD]; [PHONE]",
         "root@10.0.0.1.example.com!": "[EMAIL]!",
         "+1 555 555.1.2.3@example.com!": "[PHONE][EMAIL]!",

@@ -63,7 +63,7 @@ def test_sample_documents_come_back_exactly(spark, library):
 def test_odd_ids_are_decoded(spark, pieces, library):
     word, half_a_character = library.piece_to_id("▁the"), library.piece_to_id("<0xC3>")
     ids = frame(spark, "ids array<int>", zip([None, [], [1, word, 2], [word, half_a_character], [word, None, 10**6]]))
-    assert [text for (text,) in tuples(ids.select(pieces.decode("ids")))] == ["", "", "the", "the�", "the ⁇  ⁇ "]
+    assert [text for (text,) in tuples(ids.select(pieces.decode("ids")))] == ["", "", "the", "the\ufffd", "the ⁇  ⁇ "]
 
 
 def test_awkward_rows(spark, pieces):

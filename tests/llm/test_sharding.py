@@ -72,7 +72,8 @@ def test_sample_documents_fill_all_shards_about_equally(spark):
 
 
 def test_awkward_rows(spark):
-    rows = with_clashing_columns(frame(spark, COLUMNS, [(1, 5, None), (1, 5, None), (None, None, "a"), (2, 2**40, "b")]))
+    values = [(1, 5, None), (1, 5, None), (None, None, "a"), (2, 2**40, "b")]
+    rows = with_clashing_columns(frame(spark, COLUMNS, values))
     sharded = assign_shards(rows, "bytes", "family", "id", shards=3)
     assert sorted(sharded.columns) == sorted(rows.columns)
     assert checked_loads(tuples(sharded, "bytes", "family", "shard", "slot")) == [2**40, 10, 0]

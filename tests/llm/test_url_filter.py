@@ -11,7 +11,12 @@ from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows, frame, tuples
 
 RULE_COLUMNS = "host string, path string, verdict string"
-RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
 
 
 def urls(spark, addresses):
@@ -21,7 +26,8 @@ def urls(spark, addresses):
 def brute_force(url):
     found = re.search(r"://([^/?#]*)([^?#]*)", url or "")
     host, path = (re.sub("[A-Z]", lambda letter: letter[0].lower(), found[1]), found[2]) if found else ("", "")
-    fits = [(own + start, verdict) for own, start, verdict in RULES if f".{host}".endswith(f".{own}") and path.startswith(start)]
+    of_host = (rule for rule in RULES if f".{host}".endswith(f".{rule[0]}"))
+    fits = [(own + start, verdict) for own, start, verdict in of_host if path.startswith(start)]
     return url, host, path, *max(fits, key=lambda fit: len(fit[0]), default=(None, "allow"))
 
 
@@ -35,7 +41,8 @@ def test_the_filter_misses_nothing_and_passes_few_strangers(spark):
 def test_verdicts_equal_brute_force_even_with_a_saturated_filter(spark, max_filter_bytes):
     hosts = ["net", "a.b.Example.NET", "notexample.net", "example.com", "É.org", "example.net:80", "planet", ""]
     paths = ["", "/", "/en", "/en/1?x=/de/", "/EN/", "/de/#top", "/fr/é\n", "?q=/fr/", "/en/" + "x" * 100_000]
-    addresses = [None, "", "example.net/en/", "x?to=http://a.net/", *(f"http://{h}{p}" for h, p in product(hosts, paths))]
+    addresses = [None, "", "example.net/en/", "x?to=http://a.net/"]
+    addresses += [f"http://{host}{path}" for host, path in product(hosts, paths)]
     listed = urls(spark, (f"http://elsewhere.test/{number}" for number in range(2_000)))
     judged = judge_urls(urls(spark, addresses * 2), frame(spark, RULE_COLUMNS, RULES * 2), listed, max_filter_bytes)
     assert_rows(judged, map(brute_force, addresses * 2))
