@@ -62,7 +62,8 @@ def annual_unit_activity(
     moves = lasting(source.table("movements"), as_of)
 
     def report(wanted: Sequence[int]) -> DataFrame:
-        touched = F.filter(F.lit(list(wanted)), lambda year: year.between(F.year("start_date"), F.year("effective_end")))
+        first, last = F.year("start_date"), F.year("effective_end")
+        touched = F.filter(F.lit(list(wanted)), lambda year: year.between(first, last))
         parts = extraction(moves.withColumn("report_year", F.explode(touched)), F.col("report_year"))
         parts = parts.where(F.col("since") < F.col("until"))
         counts = parts.groupBy(UNIT_YEAR).agg(

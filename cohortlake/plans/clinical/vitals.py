@@ -111,14 +111,14 @@ def hourly_vitals_grid(
     Hours without any value are left out. Each measured hour offers its values to the next few, so no episode is
     sorted or expanded into its empty hours.
     """
-    source, signs = Warehouse(spark, warehouse), {code.lower(): code for code in codes}
+    source, signs = Warehouse(spark, warehouse), {code.lower(): F.col("rc_sap_ref") == code for code in codes}
     readings = source.table("rc").where(F.col("rc_sap_ref").isin(*codes) & is_finite("result_num"))
     readings = readings.select("patient_ref", "result_date", "rc_sap_ref", "result_num")
     episodes = _episodes(source, episode_types, as_of)
     during = interval_join(episodes, readings, ["patient_ref"], EPISODE, "result_date")
     measured = during.groupBy(*episodes.columns, elapsed("hour", "start_date", "result_date").alias("measured")).agg(
         F.count("*").alias("readings"),
-        *(F.median(F.when(F.col("rc_sap_ref") == code, F.col("result_num"))).alias(sign) for sign, code in signs.items()),
+        *(F.median(F.when(is_sign, F.col("result_num"))).alias(sign) for sign, is_sign in signs.items()),
     )
 
     age = F.col("age")

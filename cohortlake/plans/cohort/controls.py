@@ -27,7 +27,7 @@ MATCHES_PER_GRANT = 10_000
 
 
 def _grants(slots: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Rows that give ``n`` slots of a ``need``, from ``first_slot`` on, a ``pool``'s people from ``first_person`` on."""
+    """Give ``n`` slots of a ``need``, from ``first_slot`` on, a ``pool``'s people from ``first_person`` on."""
     schema = StructType([slots.schema["need"], candidates.schema["pool"]])
     schema = schema.add("first_slot", "long").add("first_person", "long").add("n", "long")
     arrow_schema = to_arrow_schema(schema)
@@ -81,5 +81,5 @@ def matched_controls(
     matches = _grants(slots, candidates).repartition("need", "first_slot").withColumn("step", step)
     matches = matches.selectExpr("need", "first_slot + step AS slot_no", "pool", "first_person + step AS person_no")
     chosen = matches.join(number_rows(candidates, "pool", ["patient_ref"], "person_no"), ["pool", "person_no"])
-    filled = number_rows(slots, "need", ["nhc"], "slot_no").join(chosen, ["need", "slot_no"], "left")
+    filled = number_rows(slots, "need", ["nhc"], "slot_no").join(chosen.drop(*STRATUM), ["need", "slot_no"], "left")
     return filled.select("nhc", "slot", ANCHOR, *STRATUM, F.col("patient_ref").alias("control_ref"))

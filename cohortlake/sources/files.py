@@ -35,6 +35,13 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
+def stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """A file's modification time and length. None for a folder, whose own say nothing about its content."""
+    system, location = _locate(spark, path)
+    status = system.getFileStatus(location)
+    return (status.getModificationTime(), status.getLen()) if status.isFile() else None
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, sorted; none if the folder does not exist."""
     system, location = _locate(spark, folder)

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +41,15 @@ def _leaf_types(data_type: DataType, name: str = "") -> dict[str, str]:
     return {name: data_type.simpleString()}
 
 
+@lru_cache
+def _file_schema(spark: SparkSession, path: str, stamp: tuple[int, int]) -> StructType:
+    """Reading a schema takes a Spark job, which is not repeated while a file keeps its ``stamp``."""
+    return spark.read.parquet(path).schema
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """Serves its keys as ``patient_ref`` and ``episode_ref``, also if they are stored as ``nhc`` and ``episode_sap``."""
+    """Serves its keys as ``patient_ref`` and ``episode_ref``, even if stored as ``nhc`` and ``episode_sap``."""
 
     spark: SparkSession
     folder: str
@@ -54,7 +61,9 @@ class Warehouse:
     def _stored(self, dataset: str) -> DataFrame:
         if dataset not in self._opened:
             path = files.require(self.spark, self.path(dataset), f"the dataset {dataset}")
-            self._opened[dataset] = self.spark.read.parquet(path)
+            stamp = files.stamp(self.spark, path)
+            reader = self.spark.read.schema(_file_schema(self.spark, path, stamp)) if stamp else self.spark.read
+            self._opened[dataset] = reader.parquet(path)
         return self._opened[dataset]
 
     def stored_keys(self, dataset: str) -> dict[str, str]:
@@ -68,7 +77,9 @@ class Warehouse:
 
         Fails if a declared column is missing or has another type.
         """
-        rows = self._stored(name).withColumnsRenamed({stored: key for key, stored in self.stored_keys(name).items()})
+        rows = self._stored(name)
+        for key, stored_name in self.stored_keys(name).items():
+            rows = rows.withColumnRenamed(stored_name, key)
         if name not in DATASETS:
             return rows
         schema, stored = dataset_schema(name), _leaf_types(rows.schema)

@@ -32,7 +32,10 @@ def test_controls_are_suitable_used_once_and_leave_no_slot_empty_without_need(sp
     def day(within: int) -> date:
         return date(2000, 1, 1) + timedelta(days=60 * draw.randrange(within))
 
-    people = {n: (draw.choice([1, 2, -1]), draw.choice([day(12)] * 9 + [None]), draw.choice([day(20), None])) for n in range(400)}
+    def person() -> tuple:
+        return draw.choice([1, 2, -1]), draw.choice([day(12)] * 9 + [None]), draw.choice([day(20), None])
+
+    people = {n: person() for n in range(400)}
     lines = [(n, n, draw.choice(["CRC", "CRC ", "LynchP"]), str(day(20))) for n in range(-1, 150)]
     datasets = {
         "demographics": records("patient_ref sex birth_date exitus_date", [(n, *own) for n, own in people.items()]),
@@ -42,11 +45,13 @@ def test_controls_are_suitable_used_once_and_leave_no_slot_empty_without_need(sp
 
     def suits(candidate: int, anchor: date, sex: int | None, year: int | None) -> bool:
         own_sex, birth, death = people[candidate]
-        return candidate >= 150 and own_sex == sex != -1 and birth and birth.year == year and birth <= anchor < (death or date.max)
+        alive = birth and birth <= anchor < (death or date.max)
+        return candidate >= 150 and own_sex == sex != -1 and alive and birth.year == year
 
     controls = {row[:2]: row[-1] for row in rows}
     used = [control for control in controls.values() if control is not None]
-    assert sorted(row[:2] for row in rows) == [(n, slot) for n, _, label, _ in lines if label != "LynchP" for slot in (1, 2)]
+    cases = [nhc for _, nhc, label, _ in lines if label != "LynchP"]
+    assert sorted(row[:2] for row in rows) == [(nhc, slot) for nhc in cases for slot in (1, 2)]
     assert 30 < len(used) == len(set(used)) < len(rows)
     for nhc, _, *case, control in rows:
         if control is None:

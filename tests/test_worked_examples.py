@@ -91,13 +91,15 @@ def test_resistance_counts_each_patients_first_isolate(run):
     tests = [(1, hour(1), "b", "R"), (1, hour(1), "a", "S"), (1, hour(0), "c", "I")]
     tests += [(2, hour(5), "d", "S"), (2, hour(5), "d", "R"), (2, hour(5), "d", "R"), (2, hour(-1), "e", "S")]
     names = {"source": "antibiograms", "micro_ref": "coli", "antibiotic_ref": "amp"}
-    found = run("resistance_rates", microbiology=records("patient_ref extrac_date antibiogram_ref sensitivity", tests, **names))
+    tests = records("patient_ref extrac_date antibiogram_ref sensitivity", tests, **names)
+    found = run("resistance_rates", microbiology=tests)
     assert_rows(found, [(2024, "coli", "amp", 2, 1, 0.5), (2023, "coli", "amp", 1, 0, 0.0)])
 
 
 def test_doses_and_infusions_do_not_multiply(run):
     own = {"patient_ref": 1, "treatment_ref": 7}
-    segments = [(10, hour(0), hour(1.5)), (2, at("2026-06-30 22:00"), None), (9, hour(1), hour(0)), (-1, hour(0), hour(1))]
+    segments = [(10, hour(0), hour(1.5)), (2, at("2026-06-30 22:00"), None)]
+    segments += [(9, hour(1), hour(0)), (-1, hour(0), hour(1))]
     medications = [
         *records("drug_ref", zip(["a", "a", "b", None]), source="prescriptions", **own),
         *records("given", zip(["X", "x", None, None]), source="administrations", **own),
@@ -117,22 +119,25 @@ def test_a_stay_opened_today_appears_unless_the_clock_is_pinned(run):
 
 
 def test_code_cohorts_by_prefix_substring_and_description(run):
-    rows = [("E11.9", None, hour(2)), ("250", "P", hour(3)), ("V250", None, hour(1)), ("e11", "P", None), (None, "P", None)]
+    rows = [("E11.9", None, hour(2)), ("250", "P", hour(3)), ("V250", None, hour(1))]
+    rows += [("e11", "P", None), (None, "P", None)]
     found = run("diagnosis_code_cohort", codings=records("code class diag_date", rows, source="diagnostics"))
     expected = [("prefix", "250|E11.9", 2, hour(2), True), ("substring", "250|E11.9|V250", 3, hour(1), True)]
     assert_rows(found.drop("patient_ref", "episode_ref"), expected)
 
     rows = [("50.59", "Hígado"), ("50.59", "Hígado"), ("150.5", None), ("5015", "de fetge")]
     found = run("procedure_cohort", codings=records("code descr", rows, source="procedures"))
-    expected = [("prefix", "50.59", 2), ("substring", "50.59", 2), ("substring", "150.5", 1), ("description", "5015", 1)]
+    expected = [("prefix", "50.59", 2), ("substring", "50.59", 2), ("substring", "150.5", 1)]
+    expected += [("description", "5015", 1)]
     assert_rows(found.where("NOT is_primary").select("match_mode", "code", "occurrences"), expected)
     with pytest.raises(ValueError, match="match modes"):
         run("diagnosis_code_cohort", {"modes": ["description"]})
 
 
 def test_unit_activity_splits_at_new_year_and_counts_overlaps_once(run):
-    moves = [(1, 1, "U", 1, hour(-12), hour(24)), (1, 2, "U", 2, hour(12), hour(36)), (2, None, "U", 3, hour(36), hour(48))]
-    found = run("annual_unit_activity", movements=records(MOVE, [*moves, (3, 3, "U", 4, hour(-6), hour(0))]))
+    moves = [(1, 1, "U", 1, hour(-12), hour(24)), (1, 2, "U", 2, hour(12), hour(36))]
+    moves += [(2, None, "U", 3, hour(36), hour(48)), (3, 3, "U", 4, hour(-6), hour(0))]
+    found = run("annual_unit_activity", movements=records(MOVE, moves))
     assert_rows(found, [(2023, "U", 2, 2, 0, 0.75, 2), (2024, "U", 2, 2, 1, 2.0, 1)])
 
 
@@ -161,7 +166,8 @@ def test_a_survey_takes_the_latest_bed_and_closed_culture_bounds(run):
 
 
 def test_suspected_infection_includes_both_ends_of_the_window(run):
-    doses = [(1, hour(48), None), (1, hour(47.9), None), (2, hour(144), None), (2, hour(73), "X"), (3, hour(144.1), None)]
+    doses = [(1, hour(48), None), (1, hour(47.9), None), (2, hour(144), None)]
+    doses += [(2, hour(73), "X"), (3, hour(144.1), None)]
     cultures = [(1, "X"), (1, None), (2, None), (3, "X")]
     given = {"source": "administrations", "patient_ref": 1, "atc_ref": "J01C"}
     found = run(
@@ -190,7 +196,8 @@ def test_the_baseline_table_compares_the_groups(run):
 
 
 def test_the_section_catalog_takes_labels_from_a_csv_file(run, tmp_path):
-    (tmp_path / "labels.csv").write_text("kind,code,label\nsection,EVOL,Progress\nsection,EVOL,Story\nreport_type,EVOL,No\n")
+    labels = "kind,code,label\nsection,EVOL,Progress\nsection,EVOL,Story\nreport_type,EVOL,No\n"
+    (tmp_path / "labels.csv").write_text(labels)
     reports = [note("a", "1", ("EVOL", " "), ("EVOL", "")), note("b", "1", ("EVOL", ""), (None, "x")), note("c", "1")]
     found = run("report_section_catalog", {"labels": str(tmp_path / "labels.csv")}, clinical_reports=reports * 2)
     assert_rows(found, [(None, "EVOL", None, "Progress", 2, 1, 2 / 3), (None, None, None, None, 1, 1, 1 / 3)])
