@@ -25,6 +25,7 @@ FURNITURE_WORDS = frozenset(
     notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe
     toolbar widget""".split()
 )
+ARTICLE_WORDS = frozenset("article entry post story".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 PROSE = HEADINGS | {"", "blockquote", "p", "pre"}
@@ -32,9 +33,12 @@ PARTS_OF_PROSE = PROSE | {"dl", "ol", "table", "tbody", "ul"}
 MENU_LINK_SHARE = 0.6
 
 
+def _name_words(node: Node) -> set[str]:
+    return {word.lower() for word in NAME_WORD.findall(node.names)}
+
+
 def _marks(node: Node) -> set[str]:
-    words = {word.lower() for word in NAME_WORD.findall(node.names)}
-    return (words & FURNITURE_WORDS) | ({node.tag} & FURNITURE_TAGS)
+    return (_name_words(node) & FURNITURE_WORDS) | ({node.tag} & FURNITURE_TAGS)
 
 
 def _holders(nodes: list[Node], *tags: str) -> set[Node]:
@@ -63,7 +67,7 @@ def _drop_furniture(body: Node) -> None:
     def stays(node: Node) -> bool:
         if not node.tag or not (marks := _marks(node)) or node in holds_main:
             return True
-        if marks == {"header"} and node in in_article:
+        if marks == {"header"} and (node in in_article or _name_words(node) & ARTICLE_WORDS):
             if node.tag not in HEADINGS:
                 node.children = [child for child in node.children if child.tag in HEADINGS or child in holds_title]
             return True
@@ -92,6 +96,12 @@ def _heart(nodes: list[Node], density: dict[Node, float]) -> Node:
     return max(nodes, key=lambda node: sum(density[child] for child in node.children))
 
 
+def _is_title(node: Node) -> bool:
+    """A main heading that is no link, by itself or in a box with other headings."""
+    parts = [node] if node.tag == "h1" else node.children
+    return not node.links and "h1" in (tags := {part.tag for part in parts}) and tags <= HEADINGS
+
+
 def _article(heart: Node, density: dict[Node, float], threshold: float) -> list[Node]:
     """The subtrees that make up the article: its heart, and what continues it on the way to the body."""
     chosen = [heart]
@@ -110,7 +120,7 @@ def _article(heart: Node, density: dict[Node, float], threshold: float) -> list[
             continues = is_twin or (other.tag in PROSE and not has_title)
             if other is node:
                 widened += chosen
-            elif (other.tag == "h1" and not has_title) or (continues and density[other] >= threshold):
+            elif (_is_title(other) and not has_title) or (continues and density[other] >= threshold):
                 widened.append(other)
         chosen = widened
     return chosen

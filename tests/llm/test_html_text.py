@@ -28,8 +28,9 @@ NOTICE = f"<div>{prose(4, 25)}</div>"
         f"<head><title>No</title><style>p{{}}</style><script>'</p>'</script></head>{TITLE}<!-- no -->{STORY}",
         f"{LINKS}<div>{TITLE}{'<br><br>'.join(PARAGRAPHS)}</div>{NOTICE}",
         f"{LINKS}<div>{TITLE}<p><b>{'<p>'.join(PARAGRAPHS)}</div></span></div>",
+        f'{LINKS}<div><div class="post-header">{TITLE}</div><div class="post-body">{STORY}</div></div>{NOTICE}',
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_the_article_is_found_in_every_layout(page):
     assert main_text(page) == " ".join(["Title", *PARAGRAPHS])
