@@ -13,7 +13,7 @@ from cohortlake.sources.files import require, staged
 
 SALTS = 128
 SMALL_TABLE_BYTES = 64 << 20
-BROADCAST_BYTES = 4 << 20
+BROADCAST_BYTES = 10 << 20
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Stage = Callable[[DataFrame], DataFrame]

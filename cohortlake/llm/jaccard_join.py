@@ -2,9 +2,11 @@
 
 1. Documents with the same set of shingles are one ``holder``, so exact copies cost nothing further.
 2. PartEnum signatures put every two similar sets into a common bucket.
-3. Each bucket's members are compared with one of them, and the links found are merged into groups. Only members
-   outside their bucket's largest group go on, against ever more of the others and at last against all. So no link
-   between two groups is missed, and the pairs within a group are never listed.
+3. Each bucket's members are compared with one of them, and the links found are merged into groups. That settles
+   nearly all buckets, and the pairs within a group are never listed.
+4. Only members outside their bucket's largest group go on, against ever more of the others and at last against all,
+   so no link between two groups is missed. A crowded bucket is first divided by its members' rarest shingles, which
+   keeps the outliers of a large group of copies from meeting all of it.
 
 Shingles and sets are told apart by 64-bit hashes.
 """
@@ -14,7 +16,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlake.llm.batches import slices, text_blocks
@@ -32,6 +34,8 @@ PERCENT = 80
 SHINGLES_PER_BLOCK = 1 << 20
 PROBE_GROWTH = 64
 TILE_MEMBERS = 512
+CROWD = 32
+MEMBER = ["key", "holder", "size", "reach"]
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -80,12 +84,12 @@ def _sets(texts: DataFrame, profiles: DataFrame, buckets: DataFrame, words: int)
 
     examples = profiles.groupBy("holder").agg(F.min("row").alias("row"))
     wanted = examples.join(buckets.select("holder").distinct(), "holder")
-    chosen = texts.select("row", "text").join(wanted, "row", "left_semi").dropDuplicates(["row"])
+    chosen = texts.select("row", "text").join(broadcast_if_small(wanted), "row", "left_semi").dropDuplicates(["row"])
     return chosen.mapInArrow(shingle, "holder long, size long, shingles array<long>")
 
 
-def _reach(sets: DataFrame, percent: int) -> DataFrame:
-    """The holders that share enough shingles to have a partner, with the size that a partner can at most ``reach``."""
+def _shared_shingles(sets: DataFrame) -> DataFrame:
+    """The (``holder``, ``size``, ``key``, ``frequency``) of each shingle that is in more than one of the sets."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[Postings]:
         for batch in batches:
@@ -93,26 +97,43 @@ def _reach(sets: DataFrame, percent: int) -> DataFrame:
                 elements, sizes = Sets.from_arrow(block["shingles"])
                 yield Postings(block["holder"].to_numpy(), sizes, sizes, elements, np.zeros_like(elements))
 
-    shared = shared_keys(sets, post, _total_size(sets)).groupBy("holder", F.col("note").alias("size")).count()
-    size, common = F.col("size"), F.least("count", "size")
-    reach = div(common * (100 + percent), percent) - size
-    return shared.where(100 * common >= percent * size).select("holder", "size", reach.alias("reach"))
+    return shared_keys(sets, post, _total_size(sets)).withColumnRenamed("note", "size")
 
 
-def _open_buckets(members: DataFrame, probed: int) -> DataFrame:
-    """The buckets that hold several groups and more members than have been ``probed``.
+def _with_reach(rows: DataFrame, common: Column, percent: int) -> DataFrame:
+    """Given at most so many ``common`` shingles: the rows that can have a partner, and the size it can ``reach``."""
+    bounded, size = rows.withColumn("common", F.least(common.cast("long"), "size")), F.col("size")
+    reach = div(F.col("common") * (100 + percent), percent) - size
+    return bounded.where(100 * F.col("common") >= percent * size).withColumn("reach", reach)
 
-    Each has its ``total`` of members, its ``largest`` group and, as ``pivot``, its least peculiar member.
+
+def _divide(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Finer buckets for the members of crowded ones, by shingle.
+
+    Two similar members meet at the rarest shingle that they share, and there they can share only commoner ones.
+    """
+    own_sets = sets.join(broadcast_if_small(crowd.select("holder").distinct()), "holder", "left_semi")
+    commoner = F.row_number().over(Window.partitionBy("holder").orderBy(F.desc("frequency"), F.desc("key")))
+    return _with_reach(_shared_shingles(own_sets), commoner, percent).withColumn("key", F.bitwise_not("key"))
+
+
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that hold several groups.
+
+    Each has its ``total`` of members, its ``largest`` group, its ``smallest`` set size and, as ``pivot``, its least
+    peculiar member.
     """
     centrality = F.struct((F.col("reach") / F.col("size")).alias("centrality"), "holder")
-    groups = members.groupBy("key", "group").agg(F.count("*").alias("members"), F.max(centrality).alias("pivot"))
+    groups = members.groupBy("key", "group").agg(
+        F.count("*").alias("members"), F.max(centrality).alias("pivot"), F.min("size").alias("smallest")
+    )
     buckets = groups.groupBy("key").agg(
         F.sum("members").alias("total"),
         F.max(F.struct("members", "group")).alias("largest"),
+        F.min("smallest").alias("smallest"),
         F.max("pivot").holder.alias("pivot"),
     )
-    is_open = (F.col("total") > F.col("largest.members")) & (F.col("total") > probed)
-    return buckets.where(is_open)
+    return buckets.where(F.col("total") > F.col("largest.members"))
 
 
 def _candidates(members: DataFrame, probes: int) -> DataFrame:
@@ -144,7 +165,7 @@ def _candidates(members: DataFrame, probes: int) -> DataFrame:
 def _links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The candidates whose sets are similar. One probe may be in a large share of them."""
     one, other = (sets.select("holder", "shingles").toDF(side, f"{side}_shingles") for side in ("one", "other"))
-    candidates = lookup(candidates, other, "other", "one", "inner").join(one, "one")
+    candidates = lookup(candidates, other, "other", "one", "inner").join(broadcast_if_small(one), "one")
     common = F.size(F.array_intersect("one_shingles", "other_shingles")).cast("long")
     both = F.size("one_shingles").cast("long") + F.size("other_shingles")
     return candidates.where((100 + percent) * common >= percent * both)
@@ -157,16 +178,28 @@ def _regroup(rows: DataFrame, merges: DataFrame) -> DataFrame:
 
 def _groups(buckets: DataFrame, sets: DataFrame, percent: int, stage: Stage) -> DataFrame:
     """The ``group`` of every holder that might have a partner."""
-    holders, probed = stage(_reach(sets, percent).withColumn("group", F.col("holder"))), 0
+    shared = _shared_shingles(sets).groupBy("holder", "size").count()
+    holders = stage(_with_reach(shared, F.col("count"), percent).select("holder", "size", "reach"))
+    buckets = buckets.join(broadcast_if_small(holders), "holder")
+    groups = holders.select("holder", F.col("holder").alias("group"))
     for probes in (PROBE_GROWTH**step for step in count()):
-        members = buckets.join(broadcast_if_small(holders), "holder")
-        undecided = stage(_open_buckets(members, probed))
-        if not undecided.count():
-            return holders.select("holder", "group")
-        members = stage(lookup(members, undecided, "key", "holder", "inner"))
+        members = buckets.join(broadcast_if_small(groups), "holder")
+        undecided = stage(_open_buckets(members))
+        fullest = undecided.agg(F.max("total")).first()[0]
+        if fullest is None:
+            return groups
+        members = stage(lookup(members, undecided, "key", "holder", "inner").where("reach >= smallest"))
         links = _links(stage(_candidates(members, probes)), sets, percent)
-        holders = stage(_regroup(holders, stage(connected_components(links, "one_group", "other_group"))))
-        buckets, probed = members.select("key", "holder"), max(probes, 2)
+        groups = stage(_regroup(groups, stage(connected_components(links, "one_group", "other_group"))))
+        if fullest <= (covered := max(probes, 2)):
+            return groups
+
+        total = F.col("total")
+        if probes == 1 and fullest > CROWD:
+            finer = stage(_divide(members.where(total > CROWD), sets, percent).select(MEMBER))
+            buckets = members.where(total.between(covered + 1, CROWD)).select(MEMBER).union(finer)
+        else:
+            buckets = members.where(total > covered).select(MEMBER)
 
 
 def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:

@@ -78,8 +78,17 @@ def test_dense_small_sets_equal_brute_force_in_small_tiles_without_broadcasts(sp
     assert_rows(similar_groups(documents(spark, texts), words=1, percent=75), brute_force(texts, 1, 75))
 
 
-def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
-    texts = [f"{prose(1, 80)} ending{number}" for number in range(2_000)]
+def test_a_large_group_of_near_copies_with_outliers_is_not_expanded_into_pairs(spark, monkeypatch):
+    def changed(*places):
+        words = prose(1, 100).split()
+        for place, variant in places:
+            words[10 * place] = f"variant{variant}"
+        return " ".join(words)
+
+    # Every change of an outlier is also that of some copy, but four are too many to link with any.
+    copies = [changed((1 + number % 9, number // 9)) for number in range(1_800)]
+    outliers = [changed(*((place, number) for place in (1, 3, 5, 7))) for number in range(200)]
+    texts = copies + outliers
     compared, links = [], jaccard_join._links
 
     def counting_links(pairs, *others):
@@ -88,7 +97,7 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypa
 
     monkeypatch.setattr(jaccard_join, "_links", counting_links)
     groups = similar_groups(documents(spark, texts))
-    assert_rows(groups.select("component_id").distinct(), [(0,)])
+    assert_rows(groups.select("component_id"), zip([0] * 1_800 + list(range(1_800, 2_000))))
     assert sum(compared) < 10 * len(texts)
 
 
