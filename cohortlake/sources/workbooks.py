@@ -103,7 +103,7 @@ def write_workbooks(cells: DataFrame, folder: str) -> None:
     is_number = (kind == "number") & value.rlike(DECIMAL_NUMBER) & is_finite(value.try_cast("double"))
     is_date = (kind == "date") & iso_timestamp(value).isNotNull()
     place = ["workbook", "sheet", "row_no", "col_no"]
-    checked = cells.select(*place, F.when(is_number | is_date, kind).otherwise("text"), value)
+    checked = cells.select(*place, F.when(is_number | is_date, kind).otherwise("text").alias("cell_type"), value)
     address = quote(files.qualified(cells.sparkSession, folder), safe=":/@")
     files.create_folder(cells.sparkSession, folder)
 
