@@ -7,7 +7,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortlake.llm.batches import bucket_of, deal, find_sorted, mix, pack_integers, run_starts, unpack_all
+from cohortlake.llm.batches import (
+    bucket_of,
+    deal,
+    find_sorted,
+    mix,
+    offsets_of,
+    pack_integers,
+    positions_in_runs,
+    run_starts,
+    unpack_integers,
+)
 from cohortlake.llm.frames import shard_count
 from cohortlake.llm.messages import MESSAGES, message_batch, per_shard
 
@@ -30,8 +40,10 @@ class Postings(NamedTuple):
 
 def _messages(postings: Postings, shards: int) -> pa.RecordBatch:
     """Send each key to its home shard, unless this block alone has so many that they must be spread."""
-    keys, tags = postings.keys, postings.tags + 1
-    owners = np.repeat(np.arange(len(postings.counts)), postings.counts)
+    ascending = np.argsort(postings.holders.view(np.uint64), kind="stable")
+    owners = np.repeat(ascending, postings.counts[ascending])
+    places = offsets_of(postings.counts)[owners] + positions_in_runs(postings.counts[ascending])
+    keys, tags = postings.keys[places], postings.tags[places] + 1
     homes = bucket_of(keys, shards)
 
     most, ordered = len(keys) // (16 * shards) + 2, np.sort(keys)
@@ -43,7 +55,10 @@ def _messages(postings: Postings, shards: int) -> pa.RecordBatch:
     def packed(rows: np.ndarray, warn: bool) -> bytes:
         starts = np.flatnonzero(run_starts(owners[rows]))
         own = owners[rows[starts]]
-        runs = postings.holders[own], postings.notes[own], np.diff(starts, append=len(rows))
+        # The more shards there are, the more of a message is holders. Each is sent once, as a step from the last.
+        opens = run_starts(postings.holders[own])
+        steps = np.diff(postings.holders[own[opens]], prepend=0)
+        runs = steps, opens, postings.notes[own], np.diff(starts, append=len(rows))
         away = (homes[rows] + 1) * (hot[rows] & (not warn))
         return pack_integers(*runs, keys[rows] & LOWER_HALF, np.where(warn, WARNING, tags[rows]), away)
 
@@ -53,8 +68,13 @@ def _messages(postings: Postings, shards: int) -> pa.RecordBatch:
     return message_batch([shard for shard, _ in sent], [0] * len(sent), [data for _, data in sent])
 
 
+def _unpacked(message: pa.Scalar) -> list[np.ndarray]:
+    steps, opens, *others = unpack_integers(message.as_py())
+    return [np.cumsum(steps)[np.cumsum(opens) - 1], *others]
+
+
 def _shared_in_shard(shard: int, messages: pa.Table) -> Iterator[pa.RecordBatch]:
-    holders, notes, counts, keys, tags, away = unpack_all(data.as_py() for data in messages["data"])
+    holders, notes, counts, keys, tags, away = map(np.concatenate, zip(*map(_unpacked, messages["data"])))
     owners = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
 
     def found(rows: np.ndarray, home: np.ndarray | int, frequency: np.ndarray) -> pa.RecordBatch:
