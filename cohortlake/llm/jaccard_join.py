@@ -74,7 +74,7 @@ def _total_size(rows: DataFrame) -> int:
     return rows.agg(F.zeroifnull(F.sum("size"))).first()[0]
 
 
-def _sets(texts: DataFrame, profiles: DataFrame, buckets: DataFrame, words: int) -> DataFrame:
+def _sets(texts: DataFrame, profiles: DataFrame, buckets: DataFrame, words: int, stage: Stage) -> DataFrame:
     """The ``size`` and ``shingles`` of every holder that is in a bucket."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +83,7 @@ def _sets(texts: DataFrame, profiles: DataFrame, buckets: DataFrame, words: int)
             yield pa.record_batch({"holder": sets.ids, "size": sets.sizes, "shingles": sets.to_arrow()})
 
     examples = profiles.groupBy("holder").agg(F.min("row").alias("row"))
-    wanted = examples.join(buckets.select("holder").distinct(), "holder")
+    wanted = stage(examples.join(buckets.select("holder").distinct(), "holder").select("row"))
     chosen = texts.select("row", "text").join(broadcast_if_small(wanted), "row", "left_semi").dropDuplicates(["row"])
     return chosen.mapInArrow(shingle, "holder long, size long, shingles array<long>")
 
@@ -209,7 +209,7 @@ def _grouped(documents: DataFrame, words: int, percent: int) -> DataFrame:
         profiles = stage(_profiles(texts, words))
         with staging(documents.sparkSession) as briefly:
             buckets = stage(_buckets(texts, profiles, words, scheme, briefly))
-        sets = stage(_sets(texts, profiles, buckets, words))
+        sets = stage(_sets(texts, profiles, buckets, words, stage))
         groups = _groups(buckets, sets, percent, stage)
         grouped = lookup(profiles, groups, "holder", "row").withColumn("group", F.coalesce("group", "holder"))
         return materialize(grouped.drop("holder"), "similar-groups")
