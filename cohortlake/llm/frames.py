@@ -52,9 +52,13 @@ def shard_count(spark: SparkSession, entries: int, entries_per_shard: int) -> in
     return max(shuffle_partitions(spark), -(-entries // entries_per_shard))
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a table is made from at most ``BROADCAST_BYTES`` of files. Stage it first to judge it by its own size."""
+    return _input_bytes(table) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcasting only if it is made from at most ``BROADCAST_BYTES`` of files."""
-    return F.broadcast(table) if _input_bytes(table) <= BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread: ColumnOrName, how: str = "left") -> DataFrame:
@@ -63,8 +67,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread: ColumnOrName, ho
     A table row is copied only to the salts that its key's rows use, for which ``rows`` is read twice. A small
     table is broadcast instead.
     """
-    if (marked := broadcast_if_small(table)) is not table:
-        return rows.join(marked, key, how)
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, how)
     salt = spare_name("salt", rows, table)
     salted = rows.withColumn(salt, F.pmod(F.hash(spread), F.lit(SALTS)))
     copies = salted.select(key, salt).distinct().join(table, key)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.llm.batches import slices, text_blocks
 from cohortlake.llm.columns import div, or_empty
-from cohortlake.llm.frames import Stage, broadcast_if_small, lookup, read_corpus, staging
+from cohortlake.llm.frames import Stage, broadcast_if_small, is_small, lookup, read_corpus, staging
 from cohortlake.llm.partenum import PartEnum, rarest_signatures
 from cohortlake.llm.shared_keys import Postings, shared_keys
 from cohortlake.llm.shingles import Sets, shingle_sets
@@ -36,6 +36,7 @@ PROBE_GROWTH = 64
 TILE_MEMBERS = 512
 CROWD = 32
 MEMBER = ["key", "holder", "size", "reach"]
+PAIR = ["one", "one_group", "other", "other_group"]
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -137,7 +138,10 @@ def _open_buckets(members: DataFrame) -> DataFrame:
 
 
 def _candidates(members: DataFrame, probes: int) -> DataFrame:
-    """Pairs of a member and a probe of another group: the pivot, or about ``probes`` of the bucket's members."""
+    """Pairs of a member and a probe of another group: the pivot, or about ``probes`` of the bucket's members.
+
+    A pair's ``tile`` divides the many pairs of a large bucket's probe and keeps those of any other together.
+    """
     if probes == 1:
         is_probe = F.col("holder") == F.col("pivot")
         asks = ~is_probe
@@ -158,17 +162,21 @@ def _candidates(members: DataFrame, probes: int) -> DataFrame:
     answerers = tiled(members.where(is_probe), "other", columns, rows, "column", "row")
     pairs = askers.join(answerers, ["key", "row", "column"])
     possible = pairs.where("one.group != other.group AND one.size <= other.reach AND other.size <= one.reach")
-    named = possible.select("one.holder", "one.group", "other.holder", "other.group")
-    return named.toDF("one", "one_group", "other", "other_group").distinct()
+    named = possible.select("one.holder", "one.group", "other.holder", "other.group", "row").toDF(*PAIR, "row")
+    return named.groupBy(PAIR).agg(F.max("row").alias("tile"))
 
 
 def _links(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The candidates whose sets are similar. One probe may be in a large share of them."""
+    """The candidates whose sets are similar. A probe's set travels once per tile, not once per pair."""
     one, other = (sets.select("holder", "shingles").toDF(side, f"{side}_shingles") for side in ("one", "other"))
-    candidates = lookup(candidates, other, "other", "one", "inner").join(broadcast_if_small(one), "one")
+    if is_small(sets):
+        pairs = candidates.join(F.broadcast(one), "one").join(F.broadcast(other), "other")
+    else:
+        probes = other.join(broadcast_if_small(candidates.select("other", "tile").distinct()), "other")
+        pairs = one.join(broadcast_if_small(candidates), "one").join(probes, ["other", "tile"])
     common = F.size(F.array_intersect("one_shingles", "other_shingles")).cast("long")
     both = F.size("one_shingles").cast("long") + F.size("other_shingles")
-    return candidates.where((100 + percent) * common >= percent * both)
+    return pairs.where((100 + percent) * common >= percent * both)
 
 
 def _regroup(rows: DataFrame, merges: DataFrame) -> DataFrame:
