@@ -78,3 +78,11 @@ def time_slice(time: ColumnOrName, days: int = SLICE_DAYS) -> Column:
     first, last = map(F.lit, SLICED_SPAN)
     day = F.least(F.greatest(as_column(time).cast("date"), first), last)
     return F.coalesce((F.unix_date(day) / days).cast("int"), F.lit(0))
+
+
+def hour_slice(time: ColumnOrName) -> Column:
+    """Like ``time_slice``, by the hour. It suits points in time, which are not repeated per slice as intervals are."""
+    first, last = map(instant, SLICED_SPAN)
+    moment = F.least(F.greatest(as_column(time).cast("timestamp_ntz"), first), last)
+    # A join on a slice that Spark takes for nullable gains filters that keep it from reusing a shuffle.
+    return F.coalesce(elapsed("hour", first, moment), F.lit(0))

@@ -1,9 +1,9 @@
 """Computations along each key's timeline that never bring a whole key into one task.
 
 A window partitioned by patient gives a monitored or placeholder patient a single task. These operators
-partition by key and time slice instead. Only one summary row per slice is then put in order per key, and the
-calendar bounds how many of those there are. They repartition explicitly, because Spark would accept input that
-happens to be partitioned by key alone.
+partition by key and hour instead, which spreads even a burst of a few days. Only one summary row per such slice is
+then put in order per key, and the calendar bounds those to about half a million. They repartition explicitly,
+because Spark would accept input that happens to be partitioned by key alone.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlake.functions.predicates import present
-from cohortlake.functions.times import time_slice
+from cohortlake.functions.times import hour_slice
 from cohortlake.operators.rows import nulls_last, union_by_name
 
 
@@ -48,7 +48,7 @@ def running(
         return frame.withColumns(results)
 
     values = {name: measure.value for name, measure in measures.items()}
-    sliced = rows.withColumns({**values, "_slice": time_slice(order[0]), "_carried": F.lit(False)})
+    sliced = rows.withColumns({**values, "_slice": hour_slice(order[0]), "_carried": F.lit(False)})
     totals = sliced.groupBy(*keys, "_slice").agg(
         *(measure.aggregate(name).alias(name) for name, measure in measures.items())
     )
@@ -112,7 +112,7 @@ def number_runs(
     position = F.struct(*nulls_last(order))
     fields = [column for column in distinct.columns if column not in keys]
     packed = distinct.select(
-        *keys, time_slice(time).alias("_slice"), F.struct(position.alias("_position"), *fields).alias("_row")
+        *keys, hour_slice(time).alias("_slice"), F.struct(position.alias("_position"), *fields).alias("_row")
     ).repartition(*keys, "_slice")
 
     def linked(previous: Column, current: Column) -> Column:
@@ -148,7 +148,7 @@ def number_moments(rows: DataFrame, keys: Sequence[str], time: str, name: str, p
     """
     cell, row = [*keys, "_slice"], F.col("_row")
     packed = rows.where(present(*keys, time)).select(
-        *keys, time_slice(time).alias("_slice"), F.struct(time, *rows.drop(*keys, time).columns).alias("_row")
+        *keys, hour_slice(time).alias("_slice"), F.struct(time, *rows.drop(*keys, time).columns).alias("_row")
     )
     in_slice = Window.partitionBy(*cell).orderBy(row[time])
     ranked = packed.repartition(*cell).withColumns(

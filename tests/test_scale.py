@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortlake.jobs import all_jobs
 from cohortlake.operators.cohorts import anchored_cases, around_anchor, of_cohort
 from cohortlake.operators.intervals import Span, interval_join
-from cohortlake.operators.ordered import Measure, number_runs, running
+from cohortlake.operators.ordered import Measure, number_moments, number_runs, running
 from cohortlake.session import temporary_settings
 from cohortlake.sources.rosters import Case, open_roster
 from cohortlake.sources.warehouse import Warehouse
@@ -147,6 +147,19 @@ def test_one_patients_timeline_is_spread_over_the_tasks(one_patient):
     assert counted.agg(F.max("n")).first()[0] == 34_999 and numbered.agg(F.max("run")).first()[0] == 1
 
 
+def test_a_burst_within_one_week_is_spread_over_the_tasks(spark):
+    times = F.lit("2024-01-04").cast("timestamp_ntz") + F.col("id") * F.lit(timedelta(minutes=1))
+    burst, patient = spark.range(10_000).withColumns({"patient_ref": F.col("id") % 1, "time": times}), ["patient_ref"]
+    results = {
+        "nvl(n, 0) = id": running(burst, patient, ["time"], before={"n": Measure(F.sum, F.lit(1))}),
+        "n = id DIV 7 + 1": number_runs(burst, patient, ["time"], lambda _, row: row.id % 7 > 0, "n"),
+        "n = id + 1": number_moments(burst, patient, "time", "n", "previous"),
+    }
+    for is_right, rows in results.items():
+        assert largest_share(rows) < 0.25
+        assert rows.where(is_right).count() == 10_000
+
+
 def test_a_cohort_join_is_split_even_when_a_grouping_by_patient_follows(spark, one_patient):
     small = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
