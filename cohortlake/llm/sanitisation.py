@@ -8,11 +8,18 @@ of an entity's information a term gives away:
 
 which is 1 for a term that never occurs without the entity. In the entity's texts, a term at or above the threshold
 is replaced by its generalisation if that stays below the threshold, and removed otherwise.
+
+Every entity is judged, even that of a single text. There, however, any word found nowhere else has a disclosure of
+1, be it a name or a typo. So a term must also be tied to the entity by more than chance, in either of two ways:
+
+- It recurs with the entity: (texts with both) * PMI > log(size of the corpus). It is then masked wherever it stands.
+- It stands near an identifier: within so few words that, at the corpus's rate of one-off terms, at most one of those
+  is expected there. It is then masked throughout that text.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlake.functions.text import lowered
@@ -33,7 +40,6 @@ TERM_KIND = "term"
 TERM = r"[\p{L}\p{N}\p{M}]+"
 REMOVED = "[REMOVED]"
 MAX_DISCLOSURE = 0.95
-MIN_TEXTS = 3
 
 Generalise = Callable[[Column], Column]
 
@@ -49,8 +55,8 @@ def _terms(text: Column, generalise: Generalise) -> Column:
     return let(terms, lambda own: F.array_union(own, F.array_compact(F.transform(own, lambda term: generalise(term)))))
 
 
-def _recurring(mentions: DataFrame, min_texts: int) -> DataFrame:
-    """The (``key``, ``entity``) of entities in ``min_texts`` or more texts, with their documents ``with_entity``.
+def _entities(mentions: DataFrame) -> DataFrame:
+    """The (``key``, ``entity``) of all entities, with their documents ``with_entity``.
 
     Entities that occur in exactly the same texts are revealed by the same terms, so one stands for all. A long
     address list therefore costs no more than a single address.
@@ -58,40 +64,61 @@ def _recurring(mentions: DataFrame, min_texts: int) -> DataFrame:
     entities = mentions.groupBy("entity").agg(
         F.count("*").alias("texts"), F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64("key")).alias("where")
     )
-    standing = entities.where(F.col("texts") >= min_texts).groupBy("where", "with_entity").agg(F.min("entity"))
+    standing = entities.groupBy("where", "with_entity").agg(F.min("entity"))
     return lookup(mentions, standing.drop("where").toDF("with_entity", "entity"), "entity", "key", "inner")
 
 
-def _revealing(
-    documents: DataFrame, meetings: DataFrame, generalise: Generalise, max_disclosure: float, min_texts: int
-) -> DataFrame:
-    """The (``entity``, ``term``) pairs among the meetings whose disclosure over all documents is too high."""
-    total = documents.count()
-    terms = documents.select(F.explode(_terms(or_empty("text"), generalise)).alias("term"))
+def _corpus_counts(documents: DataFrame, stage: Stage, generalise: Generalise) -> tuple[DataFrame, int, float]:
+    """Each ``term`` with its ``count`` of documents, their total, and how many words to either side count as near."""
+    texts = documents.select(or_empty("text").alias("text"))
+    counts = stage(texts.select(F.explode(_terms(F.col("text"), generalise)).alias("term")).groupBy("term").count())
+    lengths = texts.select(F.regexp_count("text", F.lit(TERM)).alias("words"))
+    total, words = lengths.agg(F.count("*"), F.zeroifnull(F.sum("words"))).first()
+    one_offs = counts.where((F.col("count") == 1) & F.col("term").rlike(f"^{TERM}$")).count()
+    return counts, total, words / (2 * max(one_offs, 1))
+
+
+def _revealing(meetings: DataFrame, counts: DataFrame, total: int, max_disclosure: float) -> DataFrame:
+    """The (``entity``, ``term``) pairs among the meetings whose disclosure is too high, and whether each ``recurs``."""
     together = meetings.groupBy("entity", "with_entity", "term").agg(
         F.count("*").alias("texts"), F.sum("copies").alias("with_both")
     )
-    counted = lookup(together.where(F.col("texts") >= min_texts), terms.groupBy("term").count(), "term", "entity")
+    counted = lookup(together, counts, "term", "entity")
     information = F.log(total / F.col("with_entity"))
-    shared = information + F.log(F.col("with_both") / F.greatest("count", "with_both"))
-    # Chance alone puts a few rare terms beside a very common entity.
-    beyond_chance = F.col("texts") * shared > F.log(F.lit(total))
-    return counted.where((shared >= max_disclosure * information) & beyond_chance).select("entity", "term")
-
-
-def _term_spans(texts: DataFrame, risks: DataFrame, generalise: Generalise) -> DataFrame:
-    """The spans of the (``key``, ``term``) risks, each with its generalisation unless that is a risk too."""
+    shared = information + F.log(F.col("with_both") / F.col("count"))
+    recurs = F.col("texts") * shared > F.log(F.lit(total))
+    # An entity that is in every text has no information to give away.
+    too_high = (information > 0) & (shared >= max_disclosure * information)
+    return counted.where(too_high).select("entity", "term", recurs.alias("recurs"))
+
+
+def _with_distance(words: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """Add each word's ``distance`` in words from the nearest identifier of its text. A neighbour's is 1."""
+    is_word, place = F.col("kind") == TERM_KIND, F.col("place")
+    so_far = Window.partitionBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    forwards, backwards = so_far.orderBy("start"), so_far.orderBy(F.desc("start"))
+    both = words.unionByName(identifiers.select("key", "kind", "start"), allowMissingColumns=True)
+    placed = both.withColumn("place", F.count_if(is_word).over(forwards))
+    anchor = F.when(~is_word, place)
+    distance = F.least(place - F.max(anchor).over(forwards), F.min(anchor).over(backwards) + 1 - place)
+    return placed.withColumn("distance", distance).where(is_word).drop("place")
+
+
+def _term_spans(
+    texts: DataFrame, identifiers: DataFrame, risks: DataFrame, reach: float, generalise: Generalise
+) -> DataFrame:
+    """The spans of the risks that recur or are within reach, each with its generalisation unless that is a risk too."""
     exposed = texts.join(risks, "key", "left_semi").select("key", lowered("text").alias("text"))
-    found = locate(exposed, {TERM_KIND: TERM}).withColumnRenamed("match", "term").join(risks, ["key", "term"])
+    words = _with_distance(locate(exposed, {TERM_KIND: TERM}).withColumnRenamed("match", "term"), identifiers)
+    near = F.min("distance").over(Window.partitionBy("key", "term")) <= reach
+    found = words.join(risks, ["key", "term"]).withColumn("near", near).where(F.col("recurs") | F.col("near"))
     general_risks = risks.select("key", F.col("term").alias("general"), F.lit(REMOVED).alias("removal"))
     judged = found.withColumn("general", generalise(F.col("term"))).join(general_risks, ["key", "general"], "left")
     replacement = F.coalesce("removal", "general", F.lit(REMOVED))
     return judged.select("key", "kind", "start", "end", replacement.alias("replacement"))
 
 
-def _spans_by_text(
-    documents: DataFrame, stage: Stage, generalise: Generalise, max_disclosure: float, min_texts: int
-) -> DataFrame:
+def _spans_by_text(documents: DataFrame, stage: Stage, generalise: Generalise, max_disclosure: float) -> DataFrame:
     """The ``spans`` of every distinct text that has any, under its ``key``."""
     text = F.col("text")
     holders = documents.where(has_identifier(text)).groupBy(_text_key(text).alias("key"))
@@ -104,13 +131,15 @@ def _spans_by_text(
         return F.repeat(F.lit(" "), span.end - F.greatest(span.start, span.covered))
 
     mentions = found.select("key", "entity").distinct().join(holders.select("key", "copies"), "key")
-    recurring = stage(_recurring(mentions, min_texts))
-    contexts = holders.join(recurring, "key", "left_semi").join(gather_spans(direct), "key")
+    entities = stage(_entities(mentions))
+    meetings = holders.select("key", F.explode(_terms(text, generalise)).alias("term")).join(entities, "key")
+    counts, total, reach = _corpus_counts(documents, stage, generalise)
+    revealing = stage(_revealing(meetings, counts, total, max_disclosure))
+    risks = meetings.join(revealing, ["entity", "term"]).groupBy("key", "term")
+    risks = stage(risks.agg(F.bool_or("recurs").alias("recurs")))
+    contexts = holders.join(gather_spans(direct), "key")
     contexts = stage(contexts.select("key", replace_spans(text, F.col("spans"), blanks).alias("text")))
-    meetings = contexts.select("key", F.explode(_terms(text, generalise)).alias("term")).join(recurring, "key")
-    revealing = stage(_revealing(documents, meetings, generalise, max_disclosure, min_texts))
-    risks = stage(meetings.join(revealing, ["entity", "term"], "left_semi").select("key", "term").distinct())
-    return gather_spans(direct.unionByName(_term_spans(contexts, risks, generalise)))
+    return gather_spans(direct.unionByName(_term_spans(contexts, found, risks, reach, generalise)))
 
 
 def _text_key(text: Column) -> Column:
@@ -118,24 +147,21 @@ def _text_key(text: Column) -> Column:
 
 
 def sanitise(
-    documents: DataFrame,
-    max_disclosure: float = MAX_DISCLOSURE,
-    min_texts: int = MIN_TEXTS,
-    generalise: Generalise = initial,
+    documents: DataFrame, max_disclosure: float = MAX_DISCLOSURE, generalise: Generalise = initial
 ) -> DataFrame:
     """Add or replace ``spans`` and ``sanitised`` for rows with a ``doc_id`` and a ``text``.
 
     ``spans`` lists (``kind``, ``start``, ``end``) in text order. In ``sanitised``, identifiers read ``[EMAIL]`` and
-    so on, and revealing terms read as their generalisation or ``[REMOVED]``. A term counts as revealing only if it
-    meets the entity in ``min_texts`` different texts, so exact copies are no evidence. ``generalise`` maps a
-    lower-case term to a broader one or to null.
+    so on, and revealing terms read as their generalisation or ``[REMOVED]``. A term counts as revealing if its
+    disclosure reaches ``max_disclosure`` and it either recurs with the entity or stands near an identifier, as the
+    module describes. ``generalise`` maps a lower-case term to a broader one or to null.
 
     A text without identifiers, even a null one, comes back unchanged with no spans. Texts of any length are read
     whole, spans of different kinds may overlap, repeated rows and null ids stay, and no rows give none.
     """
     key, found = spare_name("key", documents), spare_name("found", documents)
     with staging(documents.sparkSession) as stage:
-        spans = _spans_by_text(documents.select("text"), stage, generalise, max_disclosure, min_texts)
+        spans = _spans_by_text(documents.select("text"), stage, generalise, max_disclosure)
         spans = materialize(spans.toDF(key, found), "personal-data-spans")
     joined = lookup(documents.withColumn(key, _text_key(F.col("text"))), spans, key, "doc_id")
     listed = F.transform(found, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))

@@ -62,7 +62,14 @@ def test_identifiers_are_masked_and_all_else_stays(spark):
         f"{long} z@example.com": f"{long} [EMAIL]",
         "z@example.com " * 20_000: "[EMAIL] " * 20_000,
     } | {text: text for text in ODD_TEXTS}
-    assert sanitised(spark, texts) == list(texts.values())
+    # Words that also occur without an identifier reveal none.
+    harmless = f"{long} or 10.0.0.256"
+    assert sanitised(spark, [*texts, harmless]) == [*texts.values(), harmless]
+
+    expected = list(texts.values())
+    expected[0] = "😀 [EMAIL]\ufeff, [IP] o* 1*.[REMOVED].[REMOVED].[REMOVED]"
+    expected[4] = "1 " * 200_000 + "[REMOVED] [EMAIL]"
+    assert sanitised(spark, texts) == expected
 
 
 def test_revealing_terms_are_generalised_or_removed(spark):
@@ -70,14 +77,31 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     others = [f"someone of rank wrote note {number}" for number in range(60)]
     copies = ["Only Xavier knows x@example.com"] * 10
     masked = [f"s* of [REMOVED] wrote note {number}: [EMAIL]" for number in range(3)]
-    assert sanitised(spark, own + others + copies) == masked + others + ["Only Xavier knows [EMAIL]"] * 10
+    assert sanitised(spark, own + others + copies) == masked + others + ["o* [REMOVED] [REMOVED] [EMAIL]"] * 10
 
     # Half of Quixby's texts now lack the address: a disclosure of log(0.5 * 22) / log(22) = 0.78.
     diluted = own + others + ["Quixby"] * 3
     assert sanitised(spark, diluted, max_disclosure=0.8)[0] == "s* of Quixby wrote note 0: [EMAIL]"
+    # Each note's number also has the address in half of its texts, and stands right beside it.
+    masked = ["s* of [REMOVED] wrote note [REMOVED]: [EMAIL]"] * 3
     assert sanitised(spark, diluted, max_disclosure=0.75) == masked + diluted[3:]
 
 
+def test_entities_of_one_or_two_texts_are_protected(spark):
+    others = [f"someone of rank wrote note {number}" for number in range(60)]
+    gap = "of rank " * 10
+    texts = {
+        "Sandoval wrote a@example.com": "s* wrote [EMAIL]",
+        f"b@example.com of Rowntree {gap} Rowntree": f"[EMAIL] of r* {gap} r*",
+        f"Winslow {gap} c@example.com": f"w* {gap} [EMAIL]",
+        f"c@example.com {gap} Winslow": f"[EMAIL] {gap} w*",
+        "Norcott wrote norcott@example.com": "n* wrote [EMAIL]",
+        "someone wrote norcott@example.com": "someone wrote [EMAIL]",
+        f"Serendipity {gap} d@example.com": f"Serendipity {gap} [EMAIL]",
+    }
+    assert sanitised(spark, [*texts, *others]) == [*texts.values(), *others]
+
+
 def test_awkward_rows(spark):
     rows = awkward_documents(spark, "é a@example.com")
     result = sanitise(rows)
