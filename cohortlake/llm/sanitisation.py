@@ -12,9 +12,11 @@ is replaced by its generalisation if that stays below the threshold, and removed
 Every entity is judged, even that of a single text. There, however, any word found nowhere else has a disclosure of
 1, be it a name or a typo. So a term must also be tied to the entity by more than chance, in either of two ways:
 
-- It recurs with the entity: (texts with both) * PMI > log(size of the corpus). It is then masked wherever it stands.
+- It recurs with the entity: (texts with both) * PMI > log(number of texts). It is then masked wherever it stands.
 - It stands near an identifier: within so few words that, at the corpus's rate of one-off terms, at most one of those
   is expected there. It is then masked throughout that text.
+
+All counts are over distinct texts, so exact copies never change a verdict.
 """
 
 from collections.abc import Callable
@@ -56,37 +58,43 @@ def _terms(text: Column, generalise: Generalise) -> Column:
 
 
 def _entities(mentions: DataFrame) -> DataFrame:
-    """The (``key``, ``entity``) of all entities, with their documents ``with_entity``.
+    """The (``key``, ``entity``) of all entities, with the number of texts ``with_entity``.
 
     Entities that occur in exactly the same texts are revealed by the same terms, so one stands for all. A long
     address list therefore costs no more than a single address.
     """
     entities = mentions.groupBy("entity").agg(
-        F.count("*").alias("texts"), F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64("key")).alias("where")
+        F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("key")).alias("where")
     )
     standing = entities.groupBy("where", "with_entity").agg(F.min("entity"))
     return lookup(mentions, standing.drop("where").toDF("with_entity", "entity"), "entity", "key", "inner")
 
 
 def _corpus_counts(documents: DataFrame, stage: Stage, generalise: Generalise) -> tuple[DataFrame, int, float]:
-    """Each ``term`` with its ``count`` of documents, their total, and how many words to either side count as near."""
-    texts = documents.select(or_empty("text").alias("text"))
-    counts = stage(texts.select(F.explode(_terms(F.col("text"), generalise)).alias("term")).groupBy("term").count())
-    lengths = texts.select(F.regexp_count("text", F.lit(TERM)).alias("words"))
-    total, words = lengths.agg(F.count("*"), F.zeroifnull(F.sum("words"))).first()
-    one_offs = counts.where((F.col("count") == 1) & F.col("term").rlike(f"^{TERM}$")).count()
-    return counts, total, words / (2 * max(one_offs, 1))
+    """Each ``term`` with its ``count`` of distinct texts, their total, and how many words to either side are near."""
+    texts = documents.select(or_empty("text").alias("text")).distinct()
+    # One extra row per text, without a term, counts the texts and their words in the same pass.
+    listed = F.array_append(_terms(F.col("text"), generalise), F.lit(None))
+    sized = texts.select("text", F.regexp_count("text", F.lit(TERM)).alias("words"))
+    terms = sized.select(F.explode(listed).alias("term"), "words")
+    is_extra = F.col("term").isNull()
+    sums = F.count("*").alias("count"), F.sum(F.when(is_extra, F.col("words"))).alias("words")
+    counts = stage(terms.groupBy("term").agg(*sums))
+    total, words, one_offs = counts.agg(
+        F.zeroifnull(F.sum(F.when(is_extra, F.col("count")))),
+        F.zeroifnull(F.sum("words")),
+        F.count_if((F.col("count") == 1) & F.col("term").rlike(f"^{TERM}$")),
+    ).first()
+    return counts.drop("words"), total, words / (2 * max(one_offs, 1))
 
 
 def _revealing(meetings: DataFrame, counts: DataFrame, total: int, max_disclosure: float) -> DataFrame:
     """The (``entity``, ``term``) pairs among the meetings whose disclosure is too high, and whether each ``recurs``."""
-    together = meetings.groupBy("entity", "with_entity", "term").agg(
-        F.count("*").alias("texts"), F.sum("copies").alias("with_both")
-    )
+    together = meetings.groupBy("entity", "with_entity", "term").agg(F.count("*").alias("with_both"))
     counted = lookup(together, counts, "term", "entity")
     information = F.log(total / F.col("with_entity"))
     shared = information + F.log(F.col("with_both") / F.col("count"))
-    recurs = F.col("texts") * shared > F.log(F.lit(total))
+    recurs = F.col("with_both") * shared > F.log(F.lit(total))
     # An entity that is in every text has no information to give away.
     too_high = (information > 0) & (shared >= max_disclosure * information)
     return counted.where(too_high).select("entity", "term", recurs.alias("recurs"))
@@ -122,7 +130,7 @@ def _spans_by_text(documents: DataFrame, stage: Stage, generalise: Generalise, m
     """The ``spans`` of every distinct text that has any, under its ``key``."""
     text = F.col("text")
     holders = documents.where(has_identifier(text)).groupBy(_text_key(text).alias("key"))
-    holders = stage(holders.agg(F.first(text).alias("text"), F.count("*").alias("copies")))
+    holders = stage(holders.agg(F.first(text).alias("text")))
     found = stage(find_identifiers(holders))
     placeholder = F.create_map(*(F.lit(part) for one in IDENTIFIERS for part in (one.kind, f"[{one.kind.upper()}]")))
     direct = found.withColumn("replacement", placeholder[F.col("kind")]).drop("entity")
@@ -130,8 +138,7 @@ def _spans_by_text(documents: DataFrame, stage: Stage, generalise: Generalise, m
     def blanks(span: Column) -> Column:
         return F.repeat(F.lit(" "), span.end - F.greatest(span.start, span.covered))
 
-    mentions = found.select("key", "entity").distinct().join(holders.select("key", "copies"), "key")
-    entities = stage(_entities(mentions))
+    entities = stage(_entities(found.select("key", "entity").distinct()))
     meetings = holders.select("key", F.explode(_terms(text, generalise)).alias("term")).join(entities, "key")
     counts, total, reach = _corpus_counts(documents, stage, generalise)
     revealing = stage(_revealing(meetings, counts, total, max_disclosure))
@@ -154,7 +161,7 @@ def sanitise(
     ``spans`` lists (``kind``, ``start``, ``end``) in text order. In ``sanitised``, identifiers read ``[EMAIL]`` and
     so on, and revealing terms read as their generalisation or ``[REMOVED]``. A term counts as revealing if its
     disclosure reaches ``max_disclosure`` and it either recurs with the entity or stands near an identifier, as the
-    module describes. ``generalise`` maps a lower-case term to a broader one or to null.
+    module describes. Exact copies count as one text. ``generalise`` maps a lower-case term to a broader one or to null.
 
     A text without identifiers, even a null one, comes back unchanged with no spans. Texts of any length are read
     whole, spans of different kinds may overlap, repeated rows and null ids stay, and no rows give none.

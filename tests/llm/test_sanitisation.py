@@ -80,7 +80,7 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert sanitised(spark, own + others + copies) == masked + others + ["o* [REMOVED] [REMOVED] [EMAIL]"] * 10
 
     # Half of Quixby's texts now lack the address: a disclosure of log(0.5 * 22) / log(22) = 0.78.
-    diluted = own + others + ["Quixby"] * 3
+    diluted = own + others + ["Quixby", "Quixby!", "Quixby?"]
     assert sanitised(spark, diluted, max_disclosure=0.8)[0] == "s* of Quixby wrote note 0: [EMAIL]"
     # Each note's number also has the address in half of its texts, and stands right beside it.
     masked = ["s* of [REMOVED] wrote note [REMOVED]: [EMAIL]"] * 3
@@ -102,6 +102,21 @@ def test_entities_of_one_or_two_texts_are_protected(spark):
     assert sanitised(spark, [*texts, *others]) == [*texts.values(), *others]
 
 
+def test_copies_change_no_verdict(spark):
+    def verdicts(texts):
+        results = sanitise(documents(spark, texts)).select("text", "sanitised", "spans").distinct()
+        return tuples(results.orderBy("text"))
+
+    gap = "of rank " * 10
+    own = [f"Sandoval {gap}{mark} a@example.com" for mark in ".!?"] + [f"Serendipity {gap} b@example.com"]
+    corpus = own + [f"someone of rank wrote note {number}" for number in range(12)]
+    once = verdicts(corpus)
+    masked = [f"s* {gap}{mark} [EMAIL]" for mark in "!.?"] + [f"Serendipity {gap} [EMAIL]"]
+    assert [text for _, text, _ in once[:4]] == masked
+    assert verdicts(corpus * 100) == once
+    assert verdicts(corpus + own * 1_000) == once
+
+
 def test_awkward_rows(spark):
     rows = awkward_documents(spark, "é a@example.com")
     result = sanitise(rows)
