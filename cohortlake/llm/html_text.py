@@ -88,12 +88,9 @@ def composite_density(node: Node, body: Node) -> float:
 
 
 def _heart(nodes: list[Node], density: dict[Node, float]) -> Node:
-    """The element with the greatest density sum, inside ``main`` or ``article`` if these hold text of any weight."""
-    for tag in ("main", "article"):
-        inside = _within(nodes, tag)
-        if 10 * sum(node.chars - node.link_chars for node in inside if not node.tag) > nodes[0].chars:
-            nodes = [node for node in nodes if node in inside]
-    return max(nodes, key=lambda node: sum(density[child] for child in node.children))
+    """The element with the greatest density sum. Among equals, one inside ``main`` or ``article`` goes first."""
+    marked = _within(nodes, "main", "article")
+    return max(nodes, key=lambda node: (sum(density[child] for child in node.children), node in marked))
 
 
 def _is_title(node: Node) -> bool:
@@ -102,22 +99,28 @@ def _is_title(node: Node) -> bool:
     return not node.links and "h1" in (tags := {part.tag for part in parts}) and tags <= HEADINGS
 
 
-def _article(heart: Node, density: dict[Node, float], threshold: float) -> list[Node]:
-    """The subtrees that make up the article: its heart, and what continues it on the way to the body."""
-    chosen = [heart]
+def _article(nodes: list[Node], heart: Node, density: dict[Node, float], threshold: float) -> list[Node]:
+    """The subtrees that make up the article: its heart, and what continues it on the way to the body.
+
+    The ``article`` element around the heart is never split, and its like beside it join if they reach the threshold.
+    """
+    holds_article, holds_title = _holders(nodes, "article"), _holders(nodes, "h1")
+    enclosing = next((node for node in heart.path() if node.tag == "article"), None)
+    chosen, titled = [heart], False
     for node in heart.path():
-        if node.tag == "article":
-            return [node]
-        if node.parent is None or node.tag == "main":
+        if node is enclosing:
+            chosen, titled = [node], node in holds_title
+        if node.parent is None:
             break
         if chosen == [node] and node.tag in PARTS_OF_PROSE and node.parent.parent:
             chosen = [node.parent]
             continue
-        has_title = any(child.tag == "h1" for part in chosen for child in (part, *part.children))
+        has_title = titled or any(child.tag == "h1" for part in chosen for child in (part, *part.children))
         widened = []
         for other in node.parent.children:
             is_twin = (other.tag, other.names) == (node.tag, node.names) and (node.names or node.tag == "section")
-            continues = is_twin or (other.tag in PROSE and not has_title)
+            is_sequel = other.tag == node.tag and other in holds_article and node in holds_article
+            continues = is_twin or is_sequel or (other.tag in PROSE and not has_title)
             if other is node:
                 widened += chosen
             elif (_is_title(other) and not has_title) or (continues and density[other] >= threshold):
@@ -137,7 +140,7 @@ def _blocks(html: str) -> Iterator[str]:
     def is_menu(node: Node) -> bool:
         return node.tag not in PROSE and density[node] <= threshold and node.link_chars > MENU_LINK_SHARE * node.chars
 
-    for part in _article(heart, density, threshold):
+    for part in _article(nodes, heart, density, threshold):
         yield from (node.text for node in part.walk(is_menu) if node.text)
 
 
@@ -150,7 +153,7 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     """Add or replace the ``text`` of each row's whole ``html``. No row is shuffled, dropped or merged.
 
     A page that is null, empty or all furniture gives an empty text. Markup may be broken or nested to any depth.
-    Of two equally dense subtrees the first wins.
+    Of two equally dense subtrees, one inside ``main`` or ``article`` wins, and otherwise the first.
     """
 
     @F.arrow_udf("string")

@@ -41,6 +41,18 @@ def test_an_article_in_several_boxes_is_whole():
     assert main_text(LINKS + boxes) == " ".join(PARAGRAPHS * 2)
 
 
+@pytest.mark.parametrize("box", ["div", "main"])
+def test_teaser_cards_do_not_displace_a_denser_story(box):
+    cards = f'<article><h2><a href="/x">Another page</a></h2><p>{prose(5, 15)}</p></article>' * 4
+    assert main_text(f"{LINKS}<div>{TITLE}{STORY}</div><{box}>{cards}</{box}>") == " ".join(["Title", *PARAGRAPHS])
+
+
+@pytest.mark.parametrize("part", [f"<article>{STORY}</article>", f"<div><article>{STORY}</article></div>"], ids=[0, 1])
+def test_a_story_in_several_article_elements_is_whole(part):
+    page = f"{LINKS}<main>{TITLE}{part * 3}<article>{LINKS}</article></main>"
+    assert main_text(page) == " ".join(["Title", *PARAGRAPHS * 3])
+
+
 def test_inline_markup_entities_and_white_space():
     page = '<p>\n un<b>bro</b>ken &amp;amp; caf&eacute;&#33;\t<a href="/">link</a>, 1 &lt; 2 </p><ul><li>a<li>b</ul>'
     assert main_text(page) == "unbroken &amp; café! link, 1 < 2 a b"
