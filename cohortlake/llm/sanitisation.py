@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.text import lowered
 from cohortlake.llm.columns import let, or_empty
-from cohortlake.llm.frames import Stage, lookup, read_corpus, staging
+from cohortlake.llm.frames import SALTS, Stage, lookup, read_corpus, shuffle_partitions, staging
 from cohortlake.llm.identifiers import (
     IDENTIFIERS,
     find_identifiers,
@@ -35,13 +35,16 @@ from cohortlake.llm.identifiers import (
     locate,
     replace_spans,
 )
-from cohortlake.operators.rows import spare_name
+from cohortlake.operators.rows import spare_name, union_by_name
 from cohortlake.sources.files import materialize
 
 TERM_KIND = "term"
 TERM = r"[\p{L}\p{N}\p{M}]+"
 REMOVED = "[REMOVED]"
 MAX_DISCLOSURE = 0.95
+# The most rows of two broadcast tables. They decide how much is shuffled, never what is found.
+COPY_FILTER_ROWS = 1 << 18
+COMMON_TERMS = 1 << 19
 
 Generalise = Callable[[Column], Column]
 
@@ -70,9 +73,22 @@ def _entities(mentions: DataFrame) -> DataFrame:
     return lookup(mentions, standing.drop("where").toDF("with_entity", "entity"), "entity", "key", "inner")
 
 
+def _distinct_texts(documents: DataFrame, stage: Stage) -> DataFrame:
+    """Each ``text`` once. Only those that may have a copy are shuffled, as told by a bitmap of the repeated hashes."""
+    texts, digest = documents.select(or_empty("text").alias("text")), F.col("digest")
+    hashed = texts.withColumn("digest", F.xxhash64("text"))
+    slot = F.pmod(F.shiftright(digest, 6), F.lit(COPY_FILTER_ROWS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(digest, F.lit(64)).cast("int"))
+    repeated = hashed.groupBy("digest").count().where(F.col("count") > 1)
+    bitmap = stage(repeated.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")))
+    marked = hashed.join(F.broadcast(bitmap), slot == F.col("slot"), "left")
+    alone = F.zeroifnull("bits").bitwiseAND(bit) == 0
+    return marked.where(alone).select("text").union(marked.where(~alone).select("text").distinct())
+
+
 def _corpus_counts(documents: DataFrame, stage: Stage, generalise: Generalise) -> tuple[DataFrame, int, float]:
     """Each ``term`` with its ``count`` of distinct texts, their total, and how many words to either side are near."""
-    texts = documents.select(or_empty("text").alias("text")).distinct()
+    texts = _distinct_texts(documents, stage)
     # One extra row per text, without a term, counts the texts and their words in the same pass.
     listed = F.array_append(_terms(F.col("text"), generalise), F.lit(None))
     sized = texts.select("text", F.regexp_count("text", F.lit(TERM)).alias("words"))
@@ -88,25 +104,60 @@ def _corpus_counts(documents: DataFrame, stage: Stage, generalise: Generalise) -
     return counts.drop("words"), total, words / (2 * max(one_offs, 1))
 
 
-def _revealing(meetings: DataFrame, counts: DataFrame, total: int, max_disclosure: float) -> DataFrame:
-    """The (``entity``, ``term``) pairs among the meetings whose disclosure is too high, and whether each ``recurs``."""
-    together = meetings.groupBy("entity", "with_entity", "term").agg(F.count("*").alias("with_both"))
-    counted = lookup(together, counts, "term", "entity")
+def _verdict(with_both: Column, total: int, max_disclosure: float) -> tuple[Column, Column]:
+    """Whether a term of ``count`` texts discloses too much of an entity of ``with_entity``, and whether it recurs."""
     information = F.log(total / F.col("with_entity"))
-    shared = information + F.log(F.col("with_both") / F.col("count"))
-    recurs = F.col("with_both") * shared > F.log(F.lit(total))
+    shared = information + F.log(with_both / F.col("count"))
     # An entity that is in every text has no information to give away.
     too_high = (information > 0) & (shared >= max_disclosure * information)
-    return counted.where(too_high).select("entity", "term", recurs.alias("recurs"))
+    return too_high, with_both * shared > F.log(F.lit(total))
 
 
-def _with_distance(words: DataFrame, identifiers: DataFrame) -> DataFrame:
-    """Add each word's ``distance`` in words from the nearest identifier of its text. A neighbour's is 1."""
+def _candidates(meetings: DataFrame, counts: DataFrame, total: int, max_disclosure: float) -> DataFrame:
+    """The meetings of an entity and a term that may be revealing, with the term's ``count`` if it is a common one.
+
+    Most meetings are with a term so common that it would be harmless even if it stood in all the entity's texts.
+    """
+    occurrences = counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    common = counts.where(F.col("count") > occurrences / COMMON_TERMS)
+    too_high_at_worst, _ = _verdict(F.col("with_entity"), total, max_disclosure)
+    return meetings.join(F.broadcast(common), "term", "left").where(F.isnull("count") | too_high_at_worst)
+
+
+def _risks(candidates: DataFrame, counts: DataFrame, total: int, max_disclosure: float) -> DataFrame:
+    """Per text ``key``, each ``term`` that discloses too much of one of its entities, and whether it ``recurs``."""
+    salted = candidates.withColumn("salt", F.pmod(F.hash("key"), F.lit(SALTS)))
+    together = salted.groupBy("entity", "with_entity", "term", "count").agg(
+        F.count("*").alias("with_both"), F.collect_set("salt").alias("salts")
+    )
+    # Only terms that are not common still lack their count, so none of them unbalances this join.
+    rare = together.where(F.isnull("count")).drop("count").join(counts.hint("merge"), "term")
+    counted = together.dropna(subset="count").unionByName(rare)
+    too_high, recurs = _verdict(F.col("with_both"), total, max_disclosure)
+    revealing = counted.where(too_high).withColumn("recurs", recurs)
+    copies = revealing.select("entity", "term", "recurs", F.explode("salts").alias("salt"))
+    met = salted.join(copies.hint("merge"), ["entity", "term", "salt"])
+    return met.groupBy("key", "term").agg(F.bool_or("recurs").alias("recurs"))
+
+
+def _by_text(rows: DataFrame) -> DataFrame:
+    """Deal rows by ``key``. Tables dealt alike stay so in a union, where a window per text then needs no shuffle."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "key")
+
+
+def _risky_words(texts: DataFrame, identifiers: DataFrame, risks: DataFrame) -> DataFrame:
+    """Each occurrence of a risk, with its ``distance`` in words from the nearest identifier. A neighbour's is 1.
+
+    The texts come dealt by key. Their identifiers and risks are brought to them, so that no word is shuffled.
+    """
+    words = locate(texts, {TERM_KIND: TERM}).withColumnRenamed("match", "term")
+    merged = union_by_name([words, _by_text(identifiers.select("key", "kind", "start")), _by_text(risks)])
     is_word, place = F.col("kind") == TERM_KIND, F.col("place")
     so_far = Window.partitionBy("key").rowsBetween(Window.unboundedPreceding, 0)
     forwards, backwards = so_far.orderBy("start"), so_far.orderBy(F.desc("start"))
-    both = words.unionByName(identifiers.select("key", "kind", "start"), allowMissingColumns=True)
-    placed = both.withColumn("place", F.count_if(is_word).over(forwards))
+    # A risk's own row has no kind. It only hands ``recurs`` on to the words of its term.
+    marked = merged.withColumn("recurs", F.max("recurs").over(Window.partitionBy("key", "term"))).dropna(subset="kind")
+    placed = marked.withColumn("place", F.count_if(is_word).over(forwards)).where(~is_word | F.isnotnull("recurs"))
     anchor = F.when(~is_word, place)
     distance = F.least(place - F.max(anchor).over(forwards), F.min(anchor).over(backwards) + 1 - place)
     return placed.withColumn("distance", distance).where(is_word).drop("place")
@@ -116,11 +167,9 @@ def _term_spans(
     texts: DataFrame, identifiers: DataFrame, risks: DataFrame, reach: float, generalise: Generalise
 ) -> DataFrame:
     """The spans of the risks that recur or are within reach, each with its generalisation unless that is a risk too."""
-    exposed = texts.join(risks, "key", "left_semi").select("key", lowered("text").alias("text"))
-    words = _with_distance(locate(exposed, {TERM_KIND: TERM}).withColumnRenamed("match", "term"), identifiers)
     near = F.min("distance").over(Window.partitionBy("key", "term")) <= reach
-    found = words.join(risks, ["key", "term"]).withColumn("near", near).where(F.col("recurs") | F.col("near"))
-    general_risks = risks.select("key", F.col("term").alias("general"), F.lit(REMOVED).alias("removal"))
+    found = _risky_words(texts, identifiers, risks).withColumn("near", near).where(F.col("recurs") | F.col("near"))
+    general_risks = risks.select("key", F.col("term").alias("general"), F.lit(REMOVED).alias("removal")).hint("merge")
     judged = found.withColumn("general", generalise(F.col("term"))).join(general_risks, ["key", "general"], "left")
     replacement = F.coalesce("removal", "general", F.lit(REMOVED))
     return judged.select("key", "kind", "start", "end", replacement.alias("replacement"))
@@ -138,14 +187,17 @@ def _spans_by_text(documents: DataFrame, stage: Stage, generalise: Generalise, m
     def blanks(span: Column) -> Column:
         return F.repeat(F.lit(" "), span.end - F.greatest(span.start, span.covered))
 
-    entities = stage(_entities(found.select("key", "entity").distinct()))
-    meetings = holders.select("key", F.explode(_terms(text, generalise)).alias("term")).join(entities, "key")
-    counts, total, reach = _corpus_counts(documents, stage, generalise)
-    revealing = stage(_revealing(meetings, counts, total, max_disclosure))
-    risks = meetings.join(revealing, ["entity", "term"]).groupBy("key", "term")
-    risks = stage(risks.agg(F.bool_or("recurs").alias("recurs")))
-    contexts = holders.join(gather_spans(direct), "key")
-    contexts = stage(contexts.select("key", replace_spans(text, F.col("spans"), blanks).alias("text")))
+    with staging(documents.sparkSession) as briefly:
+        counts, total, reach = _corpus_counts(documents, briefly, generalise)
+        entities = briefly(_entities(found.select("key", "entity").distinct()))
+        listed = holders.select("key", _terms(text, generalise).alias("terms")).join(entities.hint("merge"), "key")
+        # A plain explode would have the terms computed again, for a filter on empty lists.
+        meetings = listed.select(*entities.columns, F.explode_outer("terms").alias("term"))
+        candidates = briefly(_candidates(meetings, counts, total, max_disclosure))
+        risks = stage(_risks(candidates, counts, total, max_disclosure))
+    at_risk = gather_spans(direct).join(risks.select("key").distinct(), "key", "left_semi")
+    exposed = _by_text(holders).join(at_risk.hint("merge"), "key")
+    contexts = exposed.select("key", lowered(replace_spans(text, F.col("spans"), blanks)).alias("text"))
     return gather_spans(direct.unionByName(_term_spans(contexts, found, risks, reach, generalise)))
 
 

@@ -4,9 +4,12 @@ import hashlib
 import random
 import re
 
+import pytest
+
+from cohortlake.llm import sanitisation
 from cohortlake.llm.sanitisation import personal_data_report, sanitise
-from tests.llm.support import ODD_TEXTS, awkward_documents, documents, sample_column
-from tests.support import assert_rows, tuples
+from tests.llm.support import ODD_TEXTS, awkward_documents, documents, prose, sample_column
+from tests.support import assert_rows, plan_metric, tuples
 
 CARD = "4111 1111-1111 1111"
 FRAGMENTS = [*"..--  ++@()_é😀\n", "a", "b.c", "x@y.z", "1", "25", "007", "256", "1.2.3", "+34 6", "5550100", CARD]
@@ -117,6 +120,41 @@ def test_copies_change_no_verdict(spark):
     assert verdicts(corpus + own * 1_000) == once
 
 
+def shuffled(spark, folder, texts, metric):
+    documents(spark, texts).write.parquet(str(folder / "texts"))
+    with plan_metric("Exchange", metric) as values:
+        result = sanitise(spark.read.parquet(str(folder / "texts")))
+    return sum(values), [text for (text,) in tuples(result.orderBy("doc_id"), "sanitised")]
+
+
+def test_texts_without_a_copy_or_an_identifier_are_not_shuffled(spark, tmp_path):
+    others = [f"{number} {'someone of rank wrote ' * 500}" for number in range(200)]
+    size, texts = shuffled(spark, tmp_path, ["Sandoval wrote a@example.com", *others], "dataSize")
+    assert texts == ["s* wrote [EMAIL]", *others]
+    assert 0 < size < sum(map(len, others)) / 10
+
+
+def test_harmless_words_around_identifiers_are_not_shuffled_one_by_one(spark, tmp_path):
+    filler, others = "of rank " * 10_000, [f"someone of rank wrote note {number}" for number in range(60)]
+    rows, texts = shuffled(spark, tmp_path, [f"{filler}Sandoval a@example.com", *others], "shuffleRecordsWritten")
+    assert texts == [f"{filler}s* [EMAIL]", *others]
+    assert 0 < rows < 2_000
+
+
+@pytest.mark.parametrize("common_terms", [1, 200])
+def test_the_sizes_of_the_broadcast_tables_change_no_verdict(spark, monkeypatch, common_terms):
+    draw, words = random.Random(2), prose(1, 400).split()
+    weights = [1 / rank for rank in range(1, len(words) + 1)]
+    texts = [" ".join(draw.choices(words, weights, k=12)) for _ in range(200)]
+    texts[:60] = [f"{text} Name{n % 3} user{n % 3}@example.com 10.0.0.{n}" for n, text in enumerate(texts[:60])]
+    texts += texts[::4]
+    expected = sanitised(spark, texts)
+    assert not any("Name" in text for text in expected)
+    monkeypatch.setattr(sanitisation, "COMMON_TERMS", common_terms)
+    monkeypatch.setattr(sanitisation, "COPY_FILTER_ROWS", 1)
+    assert sanitised(spark, texts) == expected
+
+
 def test_awkward_rows(spark):
     rows = awkward_documents(spark, "é a@example.com")
     result = sanitise(rows)

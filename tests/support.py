@@ -3,8 +3,8 @@
 import inspect
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -13,7 +13,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -74,6 +74,32 @@ def stop_at_call(owner: type, method: str, number: int) -> AbstractContextManage
     return patch.object(owner, method, guarded)
 
 
+@contextmanager
+def plan_metric(operator: str, metric: str) -> Iterator[list[int]]:
+    """Gather a metric of every such operator in the plans of the Parquet tables that the block writes."""
+    values, write = [], DataFrameWriter.parquet
+
+    def visit(node) -> None:
+        name, children = node.nodeName(), node.children()
+        if name == operator:
+            values.append(node.metrics().apply(metric).value())
+        elif name == "AdaptiveSparkPlan":
+            visit(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            visit(node.plan())
+        for number in range(children.size()):
+            visit(children.apply(number))
+
+    def measured(writer: DataFrameWriter, path: str) -> None:
+        execution = writer._df._jdf.queryExecution()
+        execution.toRdd().count()
+        visit(execution.executedPlan())
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", measured):
+        yield values
+
+
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows in the order they come in, optionally only some columns."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
