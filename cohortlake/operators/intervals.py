@@ -16,7 +16,7 @@ from cohortlake.functions import ColumnOrName
 from cohortlake.functions.predicates import present
 from cohortlake.functions.times import SLICE_DAYS, instant, midnight, seconds_between, time_slice
 from cohortlake.operators.ordered import Measure, running
-from cohortlake.operators.rows import nulls_last, union_by_name
+from cohortlake.operators.rows import nulls_last, shuffled_unless_few, union_by_name
 
 EPOCH = date(1970, 1, 1)
 BROADCAST_BYTES = 64 * 2**20
@@ -198,6 +198,7 @@ def window_aggregates(
     Time is cut into blocks of that length, so a window is the rest of one block plus the beginning of the
     next. Running aggregates give both parts, and an event is read once however many windows hold it
     (van Herk, Pattern Recognition Letters 13, 1992). Only blocks that the ``rarer`` side uses are sorted.
+    That side is counted first, and its blocks are broadcast only if they are few.
     """
     cell = [*keys, "_block"]
     folds = [measure.aggregate(name).alias(name) for name, measure in measures.items()]
@@ -216,9 +217,9 @@ def window_aggregates(
     edges = edges.withColumn("_block", block("_time"))
     blocked = events.where(present(*keys, time)).withColumns({"_time": F.col(time), "_block": block(time)})
     if rarer == "windows":
-        blocked = _in_cells_of(blocked, edges, cell)
+        blocked = _in_cells_of(blocked, shuffled_unless_few(edges.select(*cell)), cell)
     else:
-        edges = _in_cells_of(edges, blocked, cell)
+        edges = _in_cells_of(edges, shuffled_unless_few(blocked.select(*cell)), cell)
 
     instants = (
         blocked.groupBy(*cell, "_time")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions.predicates import present
 from cohortlake.operators.intervals import window_aggregates
 from cohortlake.operators.ordered import Measure, running
-from cohortlake.operators.rows import first_per_key, union_by_name
+from cohortlake.operators.rows import first_per_key, shuffled_unless_few, union_by_name
 from cohortlake.sources.files import materialize, staged, work_folder
 from cohortlake.sources.warehouse import Warehouse
 from cohortlake.vocabulary import RESISTANT
@@ -31,7 +31,7 @@ def _handovers(moves: DataFrame, within: timedelta) -> DataFrame:
 
 def _beds_left(exposures: DataFrame, moves: DataFrame) -> DataFrame:
     """The beds that episodes leave at or after an exposure, each with the lowest carrier behind it by then."""
-    departures = moves.join(exposures.select("episode_ref"), "episode_ref", "left_semi").select(
+    departures = moves.join(shuffled_unless_few(exposures.select("episode_ref")), "episode_ref", "left_semi").select(
         "episode_ref", F.col("end_date").alias("time"), "place_ref"
     )
     # Exposures have no bed, so they sort before a departure at the same instant.
@@ -93,7 +93,8 @@ def bed_exposure_reach(spark: SparkSession, warehouse: str, hours: int = 24) ->
         hops += 1
         with staged(spark, _beds_left(frontier, moves)) as beds:
             earliest = reader.parquet(folder).groupBy("episode_ref").agg(F.min("time").alias("earliest"))
-            exposed = _next_occupants(beds, moves, within).join(earliest, "episode_ref", "left")
+            # A broadcast would gather all the episodes reached so far anew at every hop.
+            exposed = _next_occupants(beds, moves, within).join(earliest.hint("merge"), "episode_ref", "left")
             sooner = exposed.where(F.isnull("earliest") | (F.col("time") < F.col("earliest")))
             frontier = store(sooner.drop("earliest"), hops)
     log.info("Hop %d found no new exposure", hops)

@@ -7,7 +7,7 @@ import pytest
 from cohortlake.operators.components import connected_components
 from cohortlake.plans.care.exposure import bed_exposure_reach
 from cohortlake.plans.care.pathways import patient_journeys
-from tests.support import assert_matches_sql, assert_rows, at, frame, sql_file, tuples, write_warehouse
+from tests.support import assert_matches_sql, assert_rows, at, frame, plan_metric, sql_file, tuples, write_warehouse
 
 
 def hour(number: float):
@@ -74,3 +74,13 @@ def test_exposure_in_a_crowded_ward_matches_a_walk_over_all_handovers(spark, tmp
     result = bed_exposure_reach(spark, warehouse)
     assert max(tuples(result, "hops")) > (3,)
     assert_matches_sql(result, warehouse, sql_file(bed_exposure_reach).read_text())
+
+
+def test_exposure_broadcasts_neither_all_moves_nor_all_episodes_reached(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cohortlake.operators.rows.BROADCAST_KEYS", 100)
+    moves = beds(*((1_000 * hop + bed, bed, 50 * hop, 50 * hop + 49) for bed in range(500) for hop in range(3)))
+    warehouse = write_warehouse(tmp_path, movements=moves, microbiology=carriers(dict.fromkeys(range(500), 0)))
+    with plan_metric("BroadcastExchange", "numOutputRows") as broadcast:
+        result = bed_exposure_reach(spark, warehouse)
+    assert max(broadcast, default=0) <= 100
+    assert_rows(result, [(1_000 * hop + bed, hop, bed) for bed in range(500) for hop in range(3)])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.jobs import all_jobs
 from cohortlake.operators.cohorts import anchored_cases, around_anchor, of_cohort
-from cohortlake.operators.intervals import Span, interval_join
+from cohortlake.operators.intervals import Span, interval_join, window_aggregates
 from cohortlake.operators.ordered import Measure, number_moments, number_runs, running
 from cohortlake.session import temporary_settings
 from cohortlake.sources.rosters import Case, open_roster
@@ -117,6 +117,17 @@ def test_intervals_are_broadcast_only_if_they_make_few_slices(spark, sample, end
     assert ("Broadcast" in text) == broadcast
 
 
+@pytest.mark.parametrize("rarer", ["windows", "events"])
+@pytest.mark.parametrize(("copies", "broadcast"), [(1, True), (3_000, False)])
+def test_the_rarer_sides_blocks_are_broadcast_only_if_they_are_few(spark, rarer, copies, broadcast):
+    stored = frame(spark, "patient_ref bigint, time timestamp_ntz", [(n, at("2024-01-01")) for n in range(1_000)])
+    rows = stored.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    day, counted = timedelta(days=1), {"n": Measure(F.sum, F.lit(1))}
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        text = plan(window_aggregates(rows, rows, ["patient_ref"], "time", day, "time", counted, rarer=rarer))
+    assert ("Broadcast" in text) == broadcast
+
+
 def test_a_short_list_of_cases_is_broadcast_and_narrows_the_scan(spark, sample):
     source = Warehouse(spark, sample)
     cases = anchored_cases(open_roster(source, [Case(1, "2024-06-15")]))
