annual_unit_activity: stop shuffling a summary for every movement

Symptom: The yearly unit report shuffled about ten times the bytes that it read.
Evidence: Both running aggregates were sliced by the hour, where a slice holds about one row, so their summaries were nearly as many as the rows and went through several more shuffles; 11 MB of movements wrote 113 MB of shuffle and read 142 MB.
Fix: Slice only as finely as a key needs: a patient's movements stay whole unless there are over 10,000 in a unit and year (a broadcast of at most 10,000 key hashes says which), and a unit's net changes of occupancy, which also give its patient-days, go by the week.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 485 -> 357 s, shuffle 1.14 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.29 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 185 -> 134 MB; at 6 GB of input CPU 1555 -> 1022 s, shuffle 6.33 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.75 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 434 -> 385 s, shuffle 1.04 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.38 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 185 -> 118 MB.

@@ -30,13 +30,18 @@ def running(
     order: Sequence[str],
     before: Mapping[str, Measure] | None = None,
     after: Mapping[str, Measure] | None = None,
+    slices: Column | None = None,
 ) -> DataFrame:
     """Add aggregates over all earlier (``before``) or all later (``after``) rows of the same key.
 
     ``order`` starts with a time column. A row is not part of its own aggregates, which are null where there
     is no other row.
+
+    ``slices`` replaces the hour and affects only speed. Its numbers must not fall as a key's time goes on. A key
+    for which it is null throughout stays in one task, and so needs no summary rows.
     """
     before, after = before or {}, after or {}
+    slices = hour_slice(order[0]) if slices is None else slices
     measures = {**before, **after}
 
     def accumulate(frame: DataFrame, partition: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -48,8 +53,8 @@ def running(
         return frame.withColumns(results)
 
     values = {name: measure.value for name, measure in measures.items()}
-    sliced = rows.withColumns({**values, "_slice": hour_slice(order[0]), "_carried": F.lit(False)})
-    totals = sliced.groupBy(*keys, "_slice").agg(
+    sliced = rows.withColumns({**values, "_slice": slices, "_carried": F.lit(False)})
+    totals = sliced.where(present("_slice")).groupBy(*keys, "_slice").agg(
         *(measure.aggregate(name).alias(name) for name, measure in measures.items())
     )
     # Each slice gains one leading row that stands for all the slices on either side of it.

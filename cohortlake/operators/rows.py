@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from cohortlake.functions import ColumnOrName
 
 BROADCAST_KEYS = 2**21
+CROWDED_ROWS = 10_000
+CROWDED_KEYS = 10_000
 
 
 def listed_values(spark: SparkSession, name: str, values: Iterable[str | int]) -> DataFrame:
@@ -99,6 +101,18 @@ def shuffled_unless_few(keys: DataFrame) -> DataFrame:
     return keys if keys.count() <= BROADCAST_KEYS else keys.hint("merge")
 
 
+def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Divide the rows into those of ordinary keys and those of keys with more than ``CROWDED_ROWS``.
+
+    Only the ``CROWDED_KEYS`` largest count as crowded, which bounds the broadcast; any other holds less than one
+    in that many rows. Keys go by their hash, so null is one too, and by chance an ordinary one counts as crowded.
+    """
+    key, crowded = F.hash(*keys), F.col("_crowded")
+    sizes = rows.groupBy(key.alias("_crowded")).count().where(F.col("count") > CROWDED_ROWS)
+    largest = F.broadcast(sizes.orderBy(F.desc("count"), crowded).limit(CROWDED_KEYS))
+    return rows.join(largest, key == crowded, "left_anti"), rows.join(largest, key == crowded, "left_semi")
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch rows that should be few, such as column names, and fail rather than fetch more than ``limit``."""
     found = rows.limit(limit + 1).collect()

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.predicates import present
-from cohortlake.functions.times import SECONDS_PER, midnight, seconds_between
+from cohortlake.functions.times import SECONDS_PER, hour_slice, instant, midnight, seconds_between, time_slice
+from cohortlake.operators.intervals import EPOCH
 from cohortlake.operators.ordered import Measure, running
+from cohortlake.operators.rows import split_crowded, union_by_name
 from cohortlake.operators.stays import lasting
 from cohortlake.plans.warehouse.yearly import YEARS_PER_PASS, store_by_year
 from cohortlake.sources.files import work_folder
@@ -27,17 +29,23 @@ def time_in_beds(moves: DataFrame, year: Column) -> DataFrame:
 def _occupancy(parts: DataFrame) -> DataFrame:
     """Patient-days and peak per unit and year. A patient's part counts only beyond the reach of their earlier ones."""
     patient = [*UNIT_YEAR, "patient_ref"]
-    longest = parts.groupBy(*patient, "since").agg(F.max("until").alias("until"))
-    reached = running(longest, patient, ["since"], before={"reach": Measure(F.max, F.col("until"))})
+    # Only a patient with a crowd of parts, such as a placeholder, is worth thinning out and spreading over tasks.
+    ordinary, crowded = split_crowded(parts.select(*patient, "since", "until"), patient)
+    longest = crowded.groupBy(*patient, "since").agg(F.max("until").alias("until"))
+    timelines = union_by_name([ordinary, longest.withColumn("hour", hour_slice("since"))])
+    reach = {"reach": Measure(F.max, F.col("until"))}
+    reached = running(timelines, patient, ["since", "until"], before=reach, slices=F.col("hour"))
     disjoint = reached.withColumn("since", F.greatest("since", "reach")).where(F.col("since") < F.col("until"))
 
-    edges = disjoint.withColumn("seconds", seconds_between("since", "until")).selectExpr(
-        *UNIT_YEAR, "stack(2, since, 1, seconds, until, -1, NULL) AS (time, change, seconds)"
-    )
-    instants = edges.groupBy(*UNIT_YEAR, "time").agg(*(F.sum(name).alias(name) for name in ("change", "seconds")))
-    levels = running(instants, UNIT_YEAR, ["time"], before={"present": Measure(F.sum, F.col("change"))})
+    change = F.col("change")
+    edges = disjoint.selectExpr(*UNIT_YEAR, "stack(2, since, 1, until, -1) AS (time, change)")
+    instants = edges.groupBy(*UNIT_YEAR, "time").agg(F.sum(change).alias("change")).where(change != 0)
+    level = {"present": Measure(F.sum, change)}
+    levels = running(instants, UNIT_YEAR, ["time"], before=level, slices=time_slice("time"))
+    # The lengths of the parts add up to the sum of their ends less the sum of their starts.
+    seconds = F.sum(-change * seconds_between(instant(EPOCH), "time"))
     return levels.groupBy(UNIT_YEAR).agg(
-        (F.sum("seconds").cast("double") / SECONDS_PER["day"]).alias("patient_days"),
+        (seconds.cast("double") / SECONDS_PER["day"]).alias("patient_days"),
         F.max("present").alias("peak_patients"),
     )
 

@@ -13,10 +13,11 @@ from cohortlake.jobs import all_jobs
 from cohortlake.operators.cohorts import anchored_cases, around_anchor, of_cohort
 from cohortlake.operators.intervals import Span, interval_join, window_aggregates
 from cohortlake.operators.ordered import Measure, number_moments, number_runs, running
+from cohortlake.operators.rows import split_crowded
 from cohortlake.session import temporary_settings
 from cohortlake.sources.rosters import Case, open_roster
 from cohortlake.sources.warehouse import Warehouse
-from tests.support import at, frame, sql_file, tuples, write_warehouse
+from tests.support import assert_matches_sql, at, frame, plan_metric, records, sql_file, tuples, write_warehouse
 
 JOBS = all_jobs()
 # Jobs that store results on the way return a plan that only reads them back.
@@ -180,3 +181,34 @@ def test_a_cohort_join_is_split_even_when_a_grouping_by_patient_follows(spark, o
         latest = one_patient.groupBy("patient_ref").agg(F.max("time"))
         latest.collect()
         assert "skew=true" in plan(latest)
+
+
+def test_only_the_largest_keys_are_crowded_and_no_row_is_lost(spark, monkeypatch):
+    monkeypatch.setattr("cohortlake.operators.rows.CROWDED_ROWS", 2)
+    monkeypatch.setattr("cohortlake.operators.rows.CROWDED_KEYS", 2)
+    rows = frame(spark, "k int", [(key,) for key, size in {1: 1, 2: 3, 3: 4, None: 5}.items() for _ in range(size)])
+    ordinary, crowded = (dict(tuples(part.groupBy("k").count())) for part in split_crowded(rows, ["k"]))
+    assert ordinary == {1: 1, 2: 3} and crowded == {3: 4, None: 5}
+
+
+def bed_moves(patients: list[int]) -> list[dict]:
+    """A made-up movement for each of the patients in turn. One starts every two hours and lasts for three."""
+    starts = (at("2024-01-01") + timedelta(hours=2 * number) for number in range(len(patients)))
+    moves = [(patient, patient, start, start + timedelta(hours=3)) for patient, start in zip(patients, starts)]
+    return records("patient_ref episode_ref start_date end_date", moves, ou_loc_ref="U", place_ref=1)
+
+
+def test_unit_activity_does_not_shuffle_a_summary_for_every_movement(spark, tmp_path):
+    moves = bed_moves([number // 10 for number in range(2_000)])
+    with plan_metric("Exchange", "shuffleRecordsWritten") as shuffled:
+        report = JOBS["annual_unit_activity"](spark, write_warehouse(tmp_path, movements=moves))
+    assert tuples(report) == [(2024, "U", 200, 200, 0, 200 * 21 / 24, 2)]
+    assert len(moves) <= sum(shuffled) < 4 * len(moves)
+
+
+@pytest.mark.parametrize(("rows", "keys"), [(0, 10_000), (1, 3)])
+def test_unit_activity_is_the_same_whichever_patients_are_crowded(spark, awkward, monkeypatch, rows, keys):
+    monkeypatch.setattr("cohortlake.operators.rows.CROWDED_ROWS", rows)
+    monkeypatch.setattr("cohortlake.operators.rows.CROWDED_KEYS", keys)
+    job = JOBS["annual_unit_activity"]
+    assert_matches_sql(job(spark, awkward), awkward, sql_file(job).read_text(encoding="utf-8"))

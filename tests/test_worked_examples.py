@@ -141,6 +141,16 @@ def test_unit_activity_splits_at_new_year_and_counts_overlaps_once(run):
     assert_rows(found, [(2023, "U", 2, 2, 0, 0.75, 2), (2024, "U", 2, 2, 1, 2.0, 1)])
 
 
+def test_unit_activity_skips_incomplete_movements_and_resumes_with_copies_counted_once(run, tmp_path):
+    moves = 3 * [(1, None, "U", 1, hour(-24), hour(12))] + [(1, 1, "U", 2, hour(-24), hour(6))]
+    moves += [(2, 2, "U", 1, hour(12), hour(24)), (3, 3, "U", 1, hour(5), hour(5)), (3, 3, "U", 1, None, hour(5))]
+    moves += [(*keys, hour(0), hour(9)) for keys in [(None, 4, "U", 1), (4, 4, None, 1), (4, 4, "U", None)]]
+    output, movements = str(tmp_path / "report"), records(MOVE, moves)
+    run("annual_unit_activity", {"output": output, "years": (2023, 2023)}, movements=movements)
+    found = run("annual_unit_activity", {"output": output}, movements=movements)
+    assert_rows(found, [(2023, "U", 1, 1, 0, 1.0, 1), (2024, "U", 2, 2, 1, 1.0, 1)])
+
+
 def test_hourly_values_are_carried_for_six_hours_within_the_episode(run):
     values = [("FC", hour(0.5), 60), ("FC", hour(1.4), 70), ("TEMP", hour(9.5), 37), ("FC", hour(11), 99)]
     readings = records("rc_sap_ref result_date result_num", values, source="rc", patient_ref=1)
