@@ -16,7 +16,7 @@ from cohortlake.functions import ColumnOrName
 from cohortlake.functions.predicates import present
 from cohortlake.functions.times import SLICE_DAYS, instant, midnight, seconds_between, time_slice
 from cohortlake.operators.ordered import Measure, running
-from cohortlake.operators.rows import nulls_last, shuffled_unless_few, union_by_name
+from cohortlake.operators.rows import nulls_last, shuffled_unless_few, split_crowded, union_by_name
 
 EPOCH = date(1970, 1, 1)
 BROADCAST_BYTES = 64 * 2**20
@@ -107,50 +107,59 @@ def intervals_with_event(
 
 
 def _merged_pieces(intervals: DataFrame, keys: Sequence[str], span: Span, rank: Column) -> DataFrame:
-    """Per slice, the intervals as pieces ``_from`` to ``_until``, with their ``_weight`` and ``_best`` rank.
+    """By key and slice, the intervals as pieces ``_from`` to ``_until``, with their ``_weight`` and ``_best`` rank.
 
-    Bounds outside a slice make no difference within it, so all intervals that cross it become one piece.
+    Bounds outside a slice make no difference within it, so the best of the intervals that cross it can stand for
+    them all, as it can for copies. That takes a shuffle of its own, which only crowded keys repay.
     """
 
     def within_slice(bound: str, beyond: date) -> Column:
         return F.coalesce(F.when(time_slice(bound) == F.col("_slice"), F.col(bound)), instant(beyond))
 
-    bounds = {"_from": within_slice(span.start, date.min), "_until": within_slice(span.end, date.max)}
-    return (
-        _per_slice(intervals.where(present(*keys)), span)
-        .withColumns(bounds)
-        .groupBy(*keys, "_slice", *bounds)
-        .agg(F.min(rank).alias("_best"), F.count("*").alias("_weight"))
-    )
+    cell = [*keys, "_slice"]
+    bounds = within_slice(span.start, date.min).alias("_from"), within_slice(span.end, date.max).alias("_until")
+    ordinary, crowded = (_per_slice(part, span) for part in split_crowded(intervals.where(present(*keys)), keys))
+    best = (F.min_by(f"`{name}`", rank).alias(name) for name in intervals.drop(*keys).columns)
+    merged = crowded.groupBy(*cell, *bounds).agg(F.count("*").alias("_weight"), *best).drop("_from", "_until")
+    # Pieces compress so well that Spark, left to choose, would gather too many of them in a task.
+    partitions = int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = union_by_name([ordinary.withColumn("_weight", F.lit(1)), merged]).repartition(partitions, *cell)
+    return pieces.select(*cell, *bounds, rank.alias("_best"), "_weight")
 
 
 def _segments(pieces: DataFrame, cell: Sequence[str]) -> DataFrame:
     """Cut overlapping pieces into disjoint segments ``_at`` to ``_next``, with ``n_covering`` and the ``_best`` rank.
 
     A sweep along the timeline knows at each bound how many pieces are open and which one started last. That
-    settles a segment unless this piece has already ended inside a longer one. Only those segments are joined to
-    the pieces around them.
+    settles a segment unless this piece has already ended inside a longer one. There a new stretch begins, in which
+    the starts of the open pieces are repeated; within a stretch the last start always wins. No step leaves the
+    ``cell``, so pieces partitioned by it are not shuffled again.
     """
 
-    def edge(at: str, change: Column, started: Column) -> Column:
-        return F.struct(F.col(at).alias("_at"), change.alias("_change"), started.alias("_piece"))
+    def edge(at: str, change: Column, rank: Column) -> Column:
+        return F.struct(F.col(at).alias("_at"), change.alias("_change"), rank.alias("_best"))
 
-    starts = edge("_from", F.col("_weight"), F.struct("_best", "_until"))
-    edges = pieces.select(*cell, F.inline(F.array(starts, edge("_until", -F.col("_weight"), F.lit(None)))))
+    start, end = edge("_from", F.col("_weight"), F.col("_best")), edge("_until", -F.col("_weight"), F.lit(None))
+    is_start, is_segment = F.col("_change") > 0, (F.col("n_covering") > 0) & (F.col("_next") > F.col("_at"))
     timeline = Window.partitionBy(*cell).orderBy("_at")
-    swept = edges.withColumns(
-        {
-            "n_covering": F.sum("_change").over(timeline),
-            "_piece": F.min("_piece").over(timeline),
-            "_next": F.lead("_at").over(timeline),
-        }
-    ).where((F.col("n_covering") > 0) & (F.col("_next") > F.col("_at")))
-
-    segment, settled = [*cell, "_at", "_next", "n_covering"], F.col("_piece._until") > F.col("_at")
-    # The pieces far outnumber the stored rows that Spark sizes them by, so they must not be broadcast.
-    around = swept.where(~settled).join(pieces.hint("merge"), list(cell)).where(Span("_from", "_until").holds("_at"))
-    nested = around.groupBy(*segment).agg(F.min("_best").alias("_best"))
-    return swept.where(settled).select(*segment, "_piece._best").unionByName(nested)
+    n_covering, last_ended = F.sum("_change").over(timeline), F.min_by("_until", "_best").over(timeline) <= F.col("_at")
+    swept = pieces.select(*cell, "_until", F.inline(F.array(start, end))).withColumns(
+        {"n_covering": n_covering, "_nested": last_ended & (n_covering > 0), "_next": F.lead("_at").over(timeline)}
+    )
+    numbered = swept.withColumn("_own", F.count_if(is_segment & F.col("_nested")).over(timeline))
+    numbered = numbered.where(is_start | is_segment | (F.col("_own") > 0))
+
+    # A start is needed until its piece ends, or until a better one begins that ends with it.
+    same_end = Window.partitionBy(*cell, "_until").orderBy("_at", F.desc("_best"))
+    needed_until = F.lead(F.col("_own") - F.col("_nested").cast("int")).over(same_end)
+    repeated = (
+        numbered.withColumn("_last", F.greatest("_own", needed_until))
+        .where(is_start | is_segment)
+        .withColumn("_stretch", F.explode(F.sequence("_own", "_last")))
+    )
+    ranked = repeated.withColumn("_best", F.min("_best").over(Window.partitionBy(*cell, "_stretch").orderBy("_at")))
+    segments = ranked.where(is_segment & (F.col("_stretch") == F.col("_own")))
+    return segments.select(*cell, "_at", "_next", "n_covering", "_best")
 
 
 def covering_interval(

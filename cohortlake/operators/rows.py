@@ -109,7 +109,7 @@ def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     """
     key, crowded = F.hash(*keys), F.col("_crowded")
     sizes = rows.groupBy(key.alias("_crowded")).count().where(F.col("count") > CROWDED_ROWS)
-    largest = F.broadcast(sizes.orderBy(F.desc("count"), crowded).limit(CROWDED_KEYS))
+    largest = sizes.orderBy(F.desc("count"), crowded).limit(CROWDED_KEYS).select(crowded)
     return rows.join(largest, key == crowded, "left_anti"), rows.join(largest, key == crowded, "left_semi")
 
 

@@ -212,3 +212,21 @@ def test_unit_activity_is_the_same_whichever_patients_are_crowded(spark, awkward
     monkeypatch.setattr("cohortlake.operators.rows.CROWDED_KEYS", keys)
     job = JOBS["annual_unit_activity"]
     assert_matches_sql(job(spark, awkward), awkward, sql_file(job).read_text(encoding="utf-8"))
+
+
+@pytest.mark.parametrize(("patients", "most_per_episode"), [(200, 60), (1, 5)])
+def test_backfill_shuffles_an_episode_once_a_week_at_most(spark, tmp_path, monkeypatch, patients, most_per_episode):
+    monkeypatch.setattr("cohortlake.operators.rows.CROWDED_ROWS", 100)
+    year = {"episode_type_ref": "HOSP", "start_date": at("2024-01-01"), "end_date": at("2025-01-01")}
+    episodes = records("episode_ref patient_ref", [(number, number % patients) for number in range(200)], **year)
+    readings = records("patient_ref result_date", [(0, at("2024-06-01"))], source="rc")
+    warehouse = write_warehouse(tmp_path, episodes=episodes, measurements=readings)
+    with (
+        temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}),
+        plan_metric("Exchange", "shuffleRecordsWritten") as shuffled,
+        plan_metric("BroadcastExchange", "numOutputRows") as broadcast,
+    ):
+        filled = JOBS["rc_episode_backfill"](spark, warehouse)
+    assert tuples(filled, "episode_ref", "n_candidates") == [(200 - patients, 200 // patients)]
+    assert 0 < sum(shuffled) < most_per_episode * len(episodes)
+    assert max(broadcast, default=0) <= 1

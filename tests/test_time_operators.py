@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cohortlake.operators import intervals as ops
 from cohortlake.operators.intervals import Span
 from cohortlake.operators.ordered import Measure, asof_join, number_runs, running
+from cohortlake.operators.rows import CROWDED_ROWS
 from tests.support import assert_rows, frame
 
 DICE = random.Random(7)
@@ -119,8 +120,10 @@ def test_near_intervals_loses_no_match(spans, events):
     assert matches[0] == matches[1] > 0
 
 
+@pytest.mark.parametrize("crowded_rows", [CROWDED_ROWS, 50, 0])
 @pytest.mark.parametrize("closed", [False, True])
-def test_covering_interval(spans, events, closed):
+def test_covering_interval(spans, events, closed, crowded_rows, monkeypatch):
+    monkeypatch.setattr("cohortlake.operators.rows.CROWDED_ROWS", crowded_rows)
     expected = []
     for event in EVENTS:
         holding = [span for span in SPANS if _holds(span, event, closed)]

@@ -151,6 +151,18 @@ def test_unit_activity_skips_incomplete_movements_and_resumes_with_copies_counte
     assert_rows(found, [(2023, "U", 1, 1, 0, 1.0, 1), (2024, "U", 2, 2, 1, 1.0, 1)])
 
 
+def test_backfill_returns_to_the_outer_episode_and_keeps_odd_readings(run):
+    periods = [(1, 0, 100), (2, 10, 50), (3, 20, 25), (4, 20, 22), (5, 40, 60), (6, 55, 58), (7, 70, 70), (8, 90, 80)]
+    episodes = [(number, 1, "HOSP", hour(start), hour(end)) for number, start, end in periods]
+    episodes += [episodes[5], (9, None, "HOSP", hour(0), None), (10, 1, "HOSP", None, None)]
+    answers = {21: (4, 4), 22: (3, 3), 25: (2, 2), 50: (5, 2), 55: (6, 4), 58: (5, 2), 70: (1, 1), 100: (None, 0)}
+    expected = [(1, hour(time), *answer) for time, answer in answers.items()]
+    expected += [expected[0], (None, hour(21), None, 0), (1, None, None, 0), (2, hour(21), None, 0)]
+    readings = records("patient_ref result_date", [row[:2] for row in expected], source="rc", episode_ref=99)
+    found = run("rc_episode_backfill", episodes=records(EPISODE, episodes), measurements=readings)
+    assert_rows(found.drop("rc_sap_ref", "result_num"), expected)
+
+
 def test_hourly_values_are_carried_for_six_hours_within_the_episode(run):
     values = [("FC", hour(0.5), 60), ("FC", hour(1.4), 70), ("TEMP", hour(9.5), 37), ("FC", hour(11), 99)]
     readings = records("rc_sap_ref result_date result_num", values, source="rc", patient_ref=1)
