rc_episode_backfill: resolve overlapping episodes before slicing them

Symptom: Filling in the episode of bedside readings shuffled over four times the bytes of its tables.
Evidence: Episodes were repeated for every week and then went through four shuffles to resolve overlaps; 34 MB of input wrote 148 MB of shuffle, of which the readings were only 78 MB.
Fix: Sweep a patient's episodes whole in one shuffle and cut only the result into four-week slices; patients with over 256 episodes (a broadcast of at most 10,000 key hashes) still go by the week. This completes the work begun in d54113b and lets Spark split a burst of readings again.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 594 -> 440 s, shuffle 1.75 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.46 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 487 -> 411 MB; at 6 GB of input CPU 1736 -> 1161 s, shuffle 10.52 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 2.78 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 738 -> 508 MB; with hot keys, at 1 GB of input CPU 571 -> 478 s, shuffle 1.68 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.55 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 487 -> 411 MB.

@@ -16,10 +16,14 @@ from cohortlake.functions import ColumnOrName
 from cohortlake.functions.predicates import present
 from cohortlake.functions.times import SLICE_DAYS, instant, midnight, seconds_between, time_slice
 from cohortlake.operators.ordered import Measure, running
-from cohortlake.operators.rows import nulls_last, shuffled_unless_few, split_crowded, union_by_name
+from cohortlake.operators.rows import crowded_keys, nulls_last, shuffled_unless_few, split_crowded, union_by_name
 
 EPOCH = date(1970, 1, 1)
 BROADCAST_BYTES = 64 * 2**20
+# A key with no more intervals than this is swept whole, as slice 0: an event could be compared with them all.
+UNSLICED_INTERVALS = 256
+# Such a key is sliced only to spread its events over tasks, and longer slices repeat fewer of its intervals.
+LONG_SLICE_DAYS = 4 * SLICE_DAYS
 
 
 class Span(NamedTuple):
@@ -109,21 +113,22 @@ def intervals_with_event(
 def _merged_pieces(intervals: DataFrame, keys: Sequence[str], span: Span, rank: Column) -> DataFrame:
     """By key and slice, the intervals as pieces ``_from`` to ``_until``, with their ``_weight`` and ``_best`` rank.
 
-    Bounds outside a slice make no difference within it, so the best of the intervals that cross it can stand for
-    them all, as it can for copies. That takes a shuffle of its own, which only crowded keys repay.
+    Only crowded keys are cut into slices. Bounds outside a slice make no difference within it, so the best of the
+    intervals that cross it can stand for them all, as it can for copies.
     """
 
     def within_slice(bound: str, beyond: date) -> Column:
-        return F.coalesce(F.when(time_slice(bound) == F.col("_slice"), F.col(bound)), instant(beyond))
+        return F.coalesce(F.when(F.col("_slice").isin(0, time_slice(bound)), F.col(bound)), instant(beyond))
 
     cell = [*keys, "_slice"]
     bounds = within_slice(span.start, date.min).alias("_from"), within_slice(span.end, date.max).alias("_until")
-    ordinary, crowded = (_per_slice(part, span) for part in split_crowded(intervals.where(present(*keys)), keys))
+    ordinary, crowded = split_crowded(intervals, keys, UNSLICED_INTERVALS)
+    whole = ordinary.withColumns({"_slice": F.lit(0), "_weight": F.lit(1)})
     best = (F.min_by(f"`{name}`", rank).alias(name) for name in intervals.drop(*keys).columns)
-    merged = crowded.groupBy(*cell, *bounds).agg(F.count("*").alias("_weight"), *best).drop("_from", "_until")
+    merged = _per_slice(crowded, span).groupBy(*cell, *bounds).agg(F.count("*").alias("_weight"), *best)
     # Pieces compress so well that Spark, left to choose, would gather too many of them in a task.
     partitions = int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = union_by_name([ordinary.withColumn("_weight", F.lit(1)), merged]).repartition(partitions, *cell)
+    pieces = union_by_name([whole, merged.drop("_from", "_until")]).repartition(partitions, *cell)
     return pieces.select(*cell, *bounds, rank.alias("_best"), "_weight")
 
 
@@ -162,6 +167,12 @@ def _segments(pieces: DataFrame, cell: Sequence[str]) -> DataFrame:
     return segments.select(*cell, "_at", "_next", "n_covering", "_best")
 
 
+def _in_long_slices(segments: DataFrame) -> DataFrame:
+    """Repeat the segments of keys that were swept whole for each long slice that they touch."""
+    touched = F.sequence(time_slice("_at", LONG_SLICE_DAYS), time_slice("_next", LONG_SLICE_DAYS))
+    return segments.withColumn("_slice", F.explode(F.when(F.col("_slice") == 0, touched).otherwise(F.array("_slice"))))
+
+
 def covering_interval(
     events: DataFrame,
     intervals: DataFrame,
@@ -179,14 +190,21 @@ def covering_interval(
     """
     if span.closed:
         intervals, span = intervals.withColumn(span.end, F.col(span.end) + timedelta.resolution), Span(*span[:2])
+    intervals = intervals.where(present(*keys) & span.holds(span.start))
     cell = [*keys, "_slice"]
     rank = F.struct((instant(EPOCH) - F.col(span.start)).alias("_age"), *ties, *nulls_last(details))
-    segments = _segments(_merged_pieces(intervals, keys, span, rank), cell).hint("merge").alias("segment")
-    sliced = events.withColumn("_slice", time_slice(time)).alias("event")
+    segments = _segments(_merged_pieces(intervals, keys, span, rank), cell)
+    segments = segments.select(*cell, "_at", "_next", "n_covering", *(f"_best.{name}" for name in details))
+    crowded = crowded_keys(intervals, keys, UNSLICED_INTERVALS)
+    segments, ordinary_slice = _in_long_slices(segments), time_slice(time, LONG_SLICE_DAYS)
+
+    marked = events.join(crowded, F.hash(*keys) == F.col("_crowded"), "left")
+    sliced = marked.withColumn("_slice", F.when(present("_crowded"), time_slice(time)).otherwise(ordinary_slice))
     same_cell = [F.col(f"event.{key}") == F.col(f"segment.{key}") for key in cell]
-    return sliced.join(segments, [*same_cell, Span("_at", "_next").holds(time)], "left").select(
+    holds = Span("_at", "_next").holds(time)
+    return sliced.alias("event").join(segments.hint("merge").alias("segment"), [*same_cell, holds], "left").select(
         *(f"event.{name}" for name in (*keys, time, *events.drop(*keys, time).columns)),
-        *(f"_best.{name}" for name in details),
+        *(f"segment.{name}" for name in details),
         F.zeroifnull("n_covering").alias("n_covering"),
     )
 

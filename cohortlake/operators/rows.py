@@ -101,16 +101,21 @@ def shuffled_unless_few(keys: DataFrame) -> DataFrame:
     return keys if keys.count() <= BROADCAST_KEYS else keys.hint("merge")
 
 
-def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Divide the rows into those of ordinary keys and those of keys with more than ``CROWDED_ROWS``.
+def crowded_keys(rows: DataFrame, keys: Sequence[str], most: int | None = None) -> DataFrame:
+    """The hashes, as ``_crowded``, of the keys with more than ``most`` rows, by default ``CROWDED_ROWS``.
 
     Only the ``CROWDED_KEYS`` largest count as crowded, which bounds the broadcast; any other holds less than one
     in that many rows. Keys go by their hash, so null is one too, and by chance an ordinary one counts as crowded.
     """
-    key, crowded = F.hash(*keys), F.col("_crowded")
-    sizes = rows.groupBy(key.alias("_crowded")).count().where(F.col("count") > CROWDED_ROWS)
-    largest = sizes.orderBy(F.desc("count"), crowded).limit(CROWDED_KEYS).select(crowded)
-    return rows.join(largest, key == crowded, "left_anti"), rows.join(largest, key == crowded, "left_semi")
+    sizes = rows.groupBy(F.hash(*keys).alias("_crowded")).count()
+    large = sizes.where(F.col("count") > (CROWDED_ROWS if most is None else most))
+    return large.orderBy(F.desc("count"), "_crowded").limit(CROWDED_KEYS).select("_crowded")
+
+
+def split_crowded(rows: DataFrame, keys: Sequence[str], most: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Divide the rows into those of ordinary keys and those of the ``crowded_keys``."""
+    largest, listed = crowded_keys(rows, keys, most), F.hash(*keys) == F.col("_crowded")
+    return rows.join(largest, listed, "left_anti"), rows.join(largest, listed, "left_semi")
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

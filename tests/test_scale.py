@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.jobs import all_jobs
 from cohortlake.operators.cohorts import anchored_cases, around_anchor, of_cohort
-from cohortlake.operators.intervals import Span, interval_join, window_aggregates
+from cohortlake.operators.intervals import Span, covering_interval, interval_join, window_aggregates
 from cohortlake.operators.ordered import Measure, number_moments, number_runs, running
 from cohortlake.operators.rows import split_crowded
 from cohortlake.session import temporary_settings
@@ -214,9 +214,9 @@ def test_unit_activity_is_the_same_whichever_patients_are_crowded(spark, awkward
     assert_matches_sql(job(spark, awkward), awkward, sql_file(job).read_text(encoding="utf-8"))
 
 
-@pytest.mark.parametrize(("patients", "most_per_episode"), [(200, 60), (1, 5)])
-def test_backfill_shuffles_an_episode_once_a_week_at_most(spark, tmp_path, monkeypatch, patients, most_per_episode):
-    monkeypatch.setattr("cohortlake.operators.rows.CROWDED_ROWS", 100)
+@pytest.mark.parametrize(("patients", "most_per_episode"), [(200, 16), (1, 5)])
+def test_backfill_does_not_shuffle_an_episode_for_every_week(spark, tmp_path, monkeypatch, patients, most_per_episode):
+    monkeypatch.setattr("cohortlake.operators.intervals.UNSLICED_INTERVALS", 100)
     year = {"episode_type_ref": "HOSP", "start_date": at("2024-01-01"), "end_date": at("2025-01-01")}
     episodes = records("episode_ref patient_ref", [(number, number % patients) for number in range(200)], **year)
     readings = records("patient_ref result_date", [(0, at("2024-06-01"))], source="rc")
@@ -230,3 +230,26 @@ def test_backfill_shuffles_an_episode_once_a_week_at_most(spark, tmp_path, monke
     assert tuples(filled, "episode_ref", "n_candidates") == [(200 - patients, 200 // patients)]
     assert 0 < sum(shuffled) < most_per_episode * len(episodes)
     assert max(broadcast, default=0) <= 1
+
+
+SPLIT_EARLY = {
+    "spark.sql.autoBroadcastJoinThreshold": "256k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
+
+@pytest.fixture
+def burst(spark) -> DataFrame:
+    """An event every second, all of one patient."""
+    times = F.lit("2024-01-04").cast("timestamp_ntz") + F.col("id") * F.lit(timedelta(seconds=1))
+    return spark.range(20_000, numPartitions=8).select((F.col("id") % 1).alias("patient_ref"), times.alias("time"))
+
+
+def test_a_mass_of_events_in_one_interval_is_spread_over_the_tasks(spark, burst):
+    schema = "patient_ref bigint, s timestamp_ntz, e timestamp_ntz, unit string"
+    stays = frame(spark, schema, [(0, at("2024-01-01"), at("2024-02-01"), "U")])
+    with temporary_settings(spark, SPLIT_EARLY):
+        placed = covering_interval(burst, stays, ["patient_ref"], Span("s", "e"), "time", ["unit"])
+        assert largest_share(placed) < 0.25
+        assert tuples(placed, "unit", "n_covering") == [("U", 1)] * 20_000

@@ -123,7 +123,7 @@ def test_near_intervals_loses_no_match(spans, events):
 @pytest.mark.parametrize("crowded_rows", [CROWDED_ROWS, 50, 0])
 @pytest.mark.parametrize("closed", [False, True])
 def test_covering_interval(spans, events, closed, crowded_rows, monkeypatch):
-    monkeypatch.setattr("cohortlake.operators.rows.CROWDED_ROWS", crowded_rows)
+    monkeypatch.setattr("cohortlake.operators.intervals.UNSLICED_INTERVALS", crowded_rows)
     expected = []
     for event in EVENTS:
         holding = [span for span in SPANS if _holds(span, event, closed)]
