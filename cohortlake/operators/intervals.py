episode_context_join: shuffle the lab results once instead of twice

Symptom: Adding the episode type and unit to lab results shuffled far more bytes than its tables hold.
Evidence: The results were shuffled by episode and week to meet the movements (26 MB) and again by episode for its type (30 MB), out of 78 MB for 46 MB of input.
Fix: Join the episode type to the episode's timeline of movements, gaps included, so that one join gives a result both; Spark can still split an episode with a mass of results, and no table is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 519 -> 402 s, shuffle 1.97 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.37 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 478 -> 235 MB; at 6 GB of input CPU 1586 -> 911 s, shuffle 11.89 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.21 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 466 -> 363 s, shuffle 2.01 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 478 -> 268 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions import ColumnOrName
 from cohortlake.functions.predicates import present
-from cohortlake.functions.times import SLICE_DAYS, instant, midnight, seconds_between, time_slice
+from cohortlake.functions.times import SLICE_DAYS, SLICED_SPAN, instant, midnight, seconds_between, time_slice
 from cohortlake.operators.ordered import Measure, running
 from cohortlake.operators.rows import crowded_keys, nulls_last, shuffled_unless_few, split_crowded, union_by_name
 
@@ -164,7 +164,7 @@ def _segments(pieces: DataFrame, cell: Sequence[str]) -> DataFrame:
     )
     ranked = repeated.withColumn("_best", F.min("_best").over(Window.partitionBy(*cell, "_stretch").orderBy("_at")))
     segments = ranked.where(is_segment & (F.col("_stretch") == F.col("_own")))
-    return segments.select(*cell, "_at", "_next", "n_covering", "_best")
+    return segments.select(*cell, "_stretch", "_at", "_next", "n_covering", "_best")
 
 
 def _in_long_slices(segments: DataFrame) -> DataFrame:
@@ -173,6 +173,36 @@ def _in_long_slices(segments: DataFrame) -> DataFrame:
     return segments.withColumn("_slice", F.explode(F.when(F.col("_slice") == 0, touched).otherwise(F.array("_slice"))))
 
 
+def _whole_timelines(segments: DataFrame, per_cell: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """The segments and the gaps around them, each with the columns of ``per_cell``. A null bound is no limit.
+
+    The segments stay in the sweep's order until they are joined, so they are not sorted again.
+    """
+
+    def part(at: Column, until: Column, covered: bool, exists: Column) -> Column:
+        return F.when(exists, F.struct(at.alias("_at"), until.alias("_next"), F.lit(covered).alias("_covered")))
+
+    at, until, timeline = F.col("_at"), F.col("_next"), Window.partitionBy(*cell).orderBy("_stretch", "_at")
+    linked = segments.withColumns({"_before": F.lag(at).over(timeline), "_after": F.lead(at).over(timeline)})
+    parts = F.array(
+        part(F.lit(None), at, False, F.isnull("_before")),
+        part(at, until, True, present("_at")),
+        part(until, F.col("_after"), False, ~until.eqNullSafe(F.col("_after"))),
+    )
+    names = segments.drop(*cell, "_stretch", "_at", "_next").columns
+    values = (F.when(F.col("_part._covered"), F.col(name)).alias(name) for name in names)
+    filled = linked.join(per_cell, list(cell), "full").withColumn("_part", F.explode(parts)).where(present("_part"))
+    return filled.select(*cell, "_part._at", "_part._next", *values, *per_cell.drop(*cell).columns)
+
+
+def _in_every_slice(rows: DataFrame, keys: Sequence[str], crowded: DataFrame) -> DataFrame:
+    """Repeat the rows of ``crowded`` keys for each slice of the calendar. The others have only slice 0."""
+    calendar = F.sequence(*(time_slice(F.lit(day)) for day in SLICED_SPAN))
+    marked = rows.where(present(*keys)).join(crowded, F.hash(*keys) == F.col("_crowded"), "left")
+    slices = F.when(present("_crowded"), calendar).otherwise(F.lit([0]))
+    return marked.withColumn("_slice", F.explode(slices)).drop("_crowded")
+
+
 def covering_interval(
     events: DataFrame,
     intervals: DataFrame,
@@ -181,12 +211,16 @@ def covering_interval(
     time: str,
     details: Sequence[str],
     ties: Sequence[ColumnOrName] = (),
+    per_key: DataFrame | None = None,
 ) -> DataFrame:
     """Add to every event the ``details`` of the latest-started interval that holds it, and ``n_covering``.
 
     Among equal starts the smallest ``ties`` win, then the smallest details, nulls last. Events outside all
     intervals stay, with null details. Overlaps are resolved among the intervals alone, so the events are read
     and joined once.
+
+    The columns of ``per_key`` are added as by a left join on the keys, whatever the time. They travel with the
+    intervals, which saves shuffling the events for that join.
     """
     if span.closed:
         intervals, span = intervals.withColumn(span.end, F.col(span.end) + timedelta.resolution), Span(*span[:2])
@@ -194,14 +228,21 @@ def covering_interval(
     cell = [*keys, "_slice"]
     rank = F.struct((instant(EPOCH) - F.col(span.start)).alias("_age"), *ties, *nulls_last(details))
     segments = _segments(_merged_pieces(intervals, keys, span, rank), cell)
-    segments = segments.select(*cell, "_at", "_next", "n_covering", *(f"_best.{name}" for name in details))
+    segments = segments.select("*", *(f"_best.{name}" for name in details)).drop("_best")
     crowded = crowded_keys(intervals, keys, UNSLICED_INTERVALS)
-    segments, ordinary_slice = _in_long_slices(segments), time_slice(time, LONG_SLICE_DAYS)
+    if per_key is None:
+        segments, ordinary_slice = _in_long_slices(segments), time_slice(time, LONG_SLICE_DAYS)
+    else:
+        # As in any join on the keys alone, it is left to Spark to split a key with a mass of events.
+        segments = _whole_timelines(segments, _in_every_slice(per_key, keys, crowded), cell)
+        details, ordinary_slice = [*details, *per_key.drop(*keys).columns], F.lit(0)
 
     marked = events.join(crowded, F.hash(*keys) == F.col("_crowded"), "left")
     sliced = marked.withColumn("_slice", F.when(present("_crowded"), time_slice(time)).otherwise(ordinary_slice))
     same_cell = [F.col(f"event.{key}") == F.col(f"segment.{key}") for key in cell]
-    holds = Span("_at", "_next").holds(time)
+    # An event without a time belongs to the gap before all intervals.
+    begun, ended = F.coalesce(F.col(time) >= F.col("_at"), F.isnull("_at")), F.col(time) >= F.col("_next")
+    holds = begun & ~ended.eqNullSafe(True)
     return sliced.alias("event").join(segments.hint("merge").alias("segment"), [*same_cell, holds], "left").select(
         *(f"event.{name}" for name in (*keys, time, *events.drop(*keys, time).columns)),
         *(f"segment.{name}" for name in details),

@@ -49,10 +49,10 @@ def with_care_context(events: DataFrame, time: str, source: Warehouse, as_of: da
     Where movements overlap, the one that started last counts.
     """
     moves = source.table("movements").withColumn("end_date", effective_end("end_date", as_of))
-    place = ["ou_loc_ref", "care_level_type_ref"]
-    placed = covering_interval(events, moves, EPISODE_KEYS, Span("start_date", "end_date"), time, place)
+    place, span = ["ou_loc_ref", "care_level_type_ref"], Span("start_date", "end_date")
     episodes = source.table("episodes").select(*EPISODE_KEYS, "episode_type_ref")
-    return placed.join(episodes, list(EPISODE_KEYS), "left").select(*events.columns, "episode_type_ref", *place)
+    placed = covering_interval(events, moves, EPISODE_KEYS, span, time, place, per_key=episodes)
+    return placed.select(*events.columns, "episode_type_ref", *place)
 
 
 def episode_context_join(spark: SparkSession, warehouse: str, as_of: datetime | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from cohortlake.operators.cohorts import anchored_cases, around_anchor, of_cohor
 from cohortlake.operators.intervals import Span, covering_interval, interval_join, window_aggregates
 from cohortlake.operators.ordered import Measure, number_moments, number_runs, running
 from cohortlake.operators.rows import split_crowded
+from cohortlake.plans.clinical.labs import with_care_context
 from cohortlake.session import temporary_settings
 from cohortlake.sources.rosters import Case, open_roster
 from cohortlake.sources.warehouse import Warehouse
@@ -253,3 +254,15 @@ def test_a_mass_of_events_in_one_interval_is_spread_over_the_tasks(spark, burst)
         placed = covering_interval(burst, stays, ["patient_ref"], Span("s", "e"), "time", ["unit"])
         assert largest_share(placed) < 0.25
         assert tuples(placed, "unit", "n_covering") == [("U", 1)] * 20_000
+
+
+def test_lab_results_are_shuffled_once_and_one_episodes_mass_of_them_is_split(spark, tmp_path, burst):
+    episodes = records("episode_ref patient_ref episode_type_ref", [(0, 0, "HOSP")])
+    source = Warehouse(spark, write_warehouse(tmp_path / "in", episodes=episodes, movements=bed_moves([0] * 50)))
+    results = burst.withColumn("episode_ref", F.col("patient_ref") * 2)
+    with temporary_settings(spark, SPLIT_EARLY), plan_metric("Exchange", "shuffleRecordsWritten") as shuffled:
+        placed = with_care_context(results, "time", source, None)
+        placed.write.parquet(str(tmp_path / "out"))
+        assert largest_share(placed) < 0.25
+        assert not re.search(r"BroadcastHashJoin \[patient_ref", plan(placed))
+    assert 20_000 <= sum(shuffled) < 21_000

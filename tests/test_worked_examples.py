@@ -163,6 +163,28 @@ def test_backfill_returns_to_the_outer_episode_and_keeps_odd_readings(run):
     assert_rows(found.drop("rc_sap_ref", "result_num"), expected)
 
 
+@pytest.mark.parametrize("unsliced", [256, 1, 0])
+def test_lab_results_keep_their_episode_type_outside_all_movements(run, monkeypatch, unsliced):
+    monkeypatch.setattr("cohortlake.operators.intervals.UNSLICED_INTERVALS", unsliced)
+    episodes = [(1, 1, "HOSP"), (2, 1, "EM"), (4, None, "HAH"), (5, 1, "AM"), (5, 1, "AM")]
+    stays = [(1, "A", 0, 10), (1, "A", 0, 10), (1, None, 2, 4), (1, "B", 900, 1_400), (3, "C", 0, 10), (5, "D", 0, 10)]
+    moves = [(1, episode, unit, 1, hour(start), hour(end)) for episode, unit, start, end in stays]
+    moves += [(None, 4, "E", 1, hour(0), None), (1, 2, "F", 1, None, None), (1, 2, "F", 1, hour(9), hour(0))]
+    units = {-999_999: None, -1: None, 0: "A", 2: None, 4: "A", 10: None, 500: None, 1_100: "B", 999_999: None}
+    once = [(1, 1, hour(time), "HOSP", unit) for time, unit in units.items()]
+    once += [once[2], (1, 1, None, "HOSP", None), (1, 2, hour(1), "EM", None), (1, 2, None, "EM", None)]
+    once += [(1, 3, hour(1), None, "C"), (2, 1, hour(1), None, None)]
+    once += [(None, 4, hour(1), None, None), (1, None, hour(1), None, None)]
+    twice = [(1, 5, hour(1), "AM", "D"), (1, 5, hour(11), "AM", None)]
+    found = run(
+        "episode_context_join",
+        episodes=records("episode_ref patient_ref episode_type_ref", episodes),
+        movements=records(MOVE, moves),
+        measurements=records("patient_ref episode_ref extrac_date", [row[:3] for row in once + twice], source="labs"),
+    )
+    assert_rows(found.drop("lab_sap_ref", "result_num", "care_level_type_ref"), once + twice * 2)
+
+
 def test_hourly_values_are_carried_for_six_hours_within_the_episode(run):
     values = [("FC", hour(0.5), 60), ("FC", hour(1.4), 70), ("TEMP", hour(9.5), 37), ("FC", hour(11), 99)]
     readings = records("rc_sap_ref result_date result_num", values, source="rc", patient_ref=1)
